@@ -72,7 +72,8 @@ def latest_values(order: str = "time_cycles, row_id") -> str:
 
 
 # The prediction for the inputs x under the joined intercept and weights.
-PREDICT = "IF(list_count(x) = len(x), intercept + list_dot_product(weights, x), NULL)"
+PREDICT = """IF(list_count(x) = len(x),
+    intercept + list_dot_product(weights, list_transform(x, lambda c: coalesce(c, 0))), NULL)"""
 
 LAST_FIVE = "PARTITION BY unit_number ORDER BY time_cycles, row_id ROWS 4 PRECEDING"
 HAS_KEYS = "unit_number IS NOT NULL AND time_cycles IS NOT NULL"
