@@ -1,9 +1,9 @@
 """Helpers for running the DuckDB statements and comparing results."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 
@@ -21,9 +21,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert [_plain(t) for t in actual.schema.types] == [_plain(t) for t in expected.schema.types]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        differing = {c: (got[c], wanted[c]) for c in got if not _close(got[c], wanted[c])}
-        assert not differing, f"{differing} in {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
 
 def rows_of(frame, *columns) -> list[tuple]:
@@ -36,14 +36,18 @@ def _plain(kind: pa.DataType) -> str:
     return f"list of {_plain(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _in_order(table: pa.Table) -> pa.Table:
     exact = [f.name for f in table.schema if not _plain(f.type).endswith("double")]
-    return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
-
-
-def _close(a, b) -> bool:
-    if a == b:
-        return True
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7) or (math.isnan(a) and math.isnan(b))
-    return False
+    return table.sort_by([(name, "ascending") for name in exact])
+
+
+def _assert_same_values(name: str, got: pa.Array, wanted: pa.Array) -> None:
+    np.testing.assert_array_equal(got.is_null(), wanted.is_null(), f"nulls of {name}")
+    got, wanted = got.drop_null(), wanted.drop_null()
+    if pa.types.is_list(got.type):
+        np.testing.assert_array_equal(got.value_lengths(), wanted.value_lengths(), name)
+        _assert_same_values(name, got.flatten(), wanted.flatten())
+    elif pa.types.is_floating(got.type):
+        np.testing.assert_allclose(got, wanted, rtol=1e-7, atol=1e-7, err_msg=name)
+    else:
+        np.testing.assert_array_equal(got, wanted, name)

@@ -12,4 +12,12 @@ BAND_WINDOW = 5
 # Units are dealt into this many folds by their number; fold 0 is the validation fleet.
 N_FOLDS = 5
 
+# The settings of the three nonlinear models that a study compares.
+SVR_C = 10.0
+SVR_EPSILON = 0.1
+FOREST_TREES = 100
+FOREST_DEPTH = 12
+BOOSTING_ROUNDS = 100
+BOOSTING_DEPTH = 6
+BOOSTING_RATE = 0.1
 SEED = 42

@@ -8,6 +8,9 @@ _FIELD = r"\S+"
 _WHOLE_NUMBER = r"\A\s*+([+-]?\d++)(?:\.0*+)?\s*+\z"
 _NEVER_IN_A_NUMBER = r"[^\d\s.eE+-]"
 
+# The opposite class, spelled out because Java then matches it with one table lookup per character.
+_ONLY_NUMBER_CHARACTERS = r"\A[0123456789.eE+\- \t\r]*\z"
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but white space."""
@@ -17,10 +20,14 @@ def is_blank(line: Column) -> Column:
 def numeric_fields(line: Column) -> Column:
     """A line's fields, with every character that no decimal number has replaced by ``?``.
 
-    Spark's cast would accept ``41.2f``, ``0x1p3`` or ``NaN``. Spoiling those in one pass over
-    the line lets a plain cast judge each field, instead of one pattern match per field.
+    Spark's cast would accept ``41.2f`` or ``0x1p3``. Spoiling those lets a plain cast judge each
+    field. Most lines have nothing to spoil, and are split several times faster without a pattern.
     """
-    return F.regexp_extract_all(F.regexp_replace(line, _NEVER_IN_A_NUMBER, "?"), F.lit(_FIELD), 0)
+    blank = F.lit(" ")
+    spaced = F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank)
+    plain = F.array_remove(F.split(spaced, " "), "")
+    spoiled = F.regexp_extract_all(F.regexp_replace(line, _NEVER_IN_A_NUMBER, "?"), F.lit(_FIELD), 0)
+    return F.when(line.rlike(_ONLY_NUMBER_CHARACTERS), plain).otherwise(spoiled)
 
 
 def whole_number(text: Column) -> Column:

@@ -4,6 +4,8 @@ Expressions that repeat for every channel are written as SQL, because one parsed
 cheaper to hand to the JVM than a tree of ``Column`` calls.
 """
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """A column name that is safe to embed in SQL."""
@@ -13,3 +15,10 @@ def quoted(name: str) -> str:
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of ``value``."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def strings(values: Iterable[str]) -> str:
+    """An array literal of strings."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    literals = ", ".join(f"'{value}'" for value in escaped)
+    return f"cast(array({literals}) AS array<string>)"

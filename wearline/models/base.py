@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.runtime import cached
@@ -31,12 +31,12 @@ class Regressor:
         """Add the unclipped ``prediction``, which is null where an input is."""
         return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """The parameters in JSON form. A large model puts files in ``folder`` instead."""
         return {f.name: np.asarray(getattr(self, f.name)).tolist() for f in fields(self)}
 
     @classmethod
-    def load(cls, folder: str, saved: dict) -> Regressor:
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Regressor:
         """The inverse of ``save``."""
         return cls(**{k: np.array(v) if isinstance(v, list) else v for k, v in saved.items()})
 
@@ -56,7 +56,7 @@ def task_count(rows: DataFrame, n_rows: int, min_rows_per_task: int) -> int:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(n_rows / min_rows_per_task))
-    return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.models.base import Regressor
 from wearline.models.linear import LinearRegressor
 from wearline.models.svr import KernelRegressor, LinearSVRegressor
-from wearline.models.trees import MLlibRegressor
+from wearline.models.trees import ForestRegressor, MLlibRegressor
 from wearline.operators.profile import Ranges
 from wearline.operators.scaling import scaled_sql
 from wearline.runtime import small_frame
@@ -17,7 +17,14 @@ from wearline.sources.versions import Versions
 
 _REGRESSORS = {
     kind.__name__: kind
-    for kind in (Regressor, LinearRegressor, LinearSVRegressor, KernelRegressor, MLlibRegressor)
+    for kind in (
+        Regressor,
+        LinearRegressor,
+        LinearSVRegressor,
+        KernelRegressor,
+        ForestRegressor,
+        MLlibRegressor,
+    )
 }
 
 
@@ -57,7 +64,7 @@ class LifeModel:
                 "recipe": recipe,
                 "ranges": dict(self.ranges),
                 "kind": type(self.regressor).__name__,
-                "regressor": self.regressor.save(folder),
+                "regressor": self.regressor.save(spark, folder),
             }
 
         Versions(spark, path).publish(write)
@@ -70,9 +77,9 @@ class LifeModel:
             raise FileNotFoundError(f"No model has been saved to {path}")
         if "alias_of" in version.manifest:
             name, number = version.manifest["alias_of"]
-            version = next(Versions(spark, _sibling(path, name)).newest_first(before=number + 1))
+            version = Versions(spark, _sibling(path, name)).get(number)
         saved = version.manifest
-        regressor = _REGRESSORS[saved["kind"]].load(version.folder, saved["regressor"])
+        regressor = _REGRESSORS[saved["kind"]].load(spark, version.folder, saved["regressor"])
         return cls(saved["name"], {c: tuple(r) for c, r in saved["ranges"].items()}, regressor)
 
 
@@ -87,7 +94,7 @@ def point_to(spark: SparkSession, alias_path: str, name: str) -> None:
 
     Later saves under ``name`` don't move the alias.
     """
-    number = Versions(spark, _sibling(alias_path, name)).numbers()[-1]
+    number = Versions(spark, _sibling(alias_path, name)).latest().number
     Versions(spark, alias_path).publish(lambda _: {"alias_of": [name, number]})
 
 

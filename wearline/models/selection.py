@@ -84,7 +84,7 @@ def compare_models(
     trained on all examples, so it needs no second fit. It is chosen on the units that it is scored
     on, which flatters its score a little.
     """
-    models = fit_candidates(candidates, training.materialized(), outputs.path("models"))
+    models = fit_candidates(candidates, training.staged(), outputs.path("models"))
     observed = last_observation(in_service, training.features, keys)
     units = materialize(attach_truth(observed, truth, keys))
     left_out = units.agg(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.defaults import SEED
+from wearline.defaults import SEED, SVR_C, SVR_EPSILON
 from wearline.models.base import Regressor, resident
 from wearline.models.linear import LinearRegressor
 from wearline.models.moments import moments_of
@@ -68,8 +68,8 @@ class LinearSVR:
     Iteration stops once a pass lowers the objective by less than the share ``tolerance``.
     """
 
-    c: float = 10.0
-    epsilon: float = 0.1
+    c: float = SVR_C
+    epsilon: float = SVR_EPSILON
     tolerance: float = 1e-4
     max_passes: int = 200
 

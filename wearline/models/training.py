@@ -7,17 +7,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.defaults import N_FOLDS, RUL_CAP
+from wearline.defaults import BOOSTING_ROUNDS, FOREST_TREES, N_FOLDS, RUL_CAP
 from wearline.models.base import Learner
 from wearline.models.life import LifeModel
 from wearline.models.linear import LeastSquares
 from wearline.models.svr import KernelSVR
-from wearline.models.trees import boosted_trees, random_forest
-from wearline.operators.labels import cap_rul, label_rul
-from wearline.operators.profile import ChannelProfile, Ranges, profile_channels
+from wearline.models.trees import RandomForest, boosted_trees
+from wearline.operators.labels import cap_rul, profile_and_label
+from wearline.operators.profile import ChannelProfile, Ranges
 from wearline.operators.readings import complete
 from wearline.operators.scaling import apply_minmax
-from wearline.runtime import materialize
+from wearline.runtime import stage
 from wearline.schema import CHANNELS, READING_KEYS, RUL, UNIT, Keys
 
 
@@ -47,9 +47,8 @@ class TrainingSet:
         channels: tuple[str, ...] = CHANNELS,
     ) -> TrainingSet:
         """Drop dead channels, label with capped remaining life, keep complete rows and scale."""
-        profile = profile_channels(failed, channels, keys)
-        labelled = cap_rul(label_rul(failed, keys), cap)
-        return cls(to_examples(labelled, profile.feature_ranges, keys), profile)
+        profile, labelled = profile_and_label(failed, keys, channels)
+        return cls(to_examples(cap_rul(labelled, cap), profile.feature_ranges, keys), profile)
 
     @property
     def features(self) -> list[str]:
@@ -66,9 +65,9 @@ class TrainingSet:
         further = to_examples(labelled, self.profile.feature_ranges, keys)
         return replace(self, examples=self.examples.unionByName(further))
 
-    def materialized(self) -> TrainingSet:
+    def staged(self) -> TrainingSet:
         """The same set, computed once for several fits."""
-        return replace(self, examples=materialize(self.examples))
+        return replace(self, examples=stage(self.examples))
 
     def split(self) -> tuple[TrainingSet, TrainingSet]:
         """The examples to train on, and those of the held-out units to validate on."""
@@ -89,11 +88,13 @@ def fit_linear(failed: DataFrame) -> LifeModel:
     return TrainingSet.of(failed).fit(LeastSquares(), "linear")
 
 
-def standard_candidates() -> dict[str, Learner]:
+def standard_candidates(
+    trees: int = FOREST_TREES, rounds: int = BOOSTING_ROUNDS
+) -> dict[str, Learner]:
     """The four kinds of regressor that a study compares, in leaderboard order."""
     return {
         "linear": LeastSquares(),
         "svr": KernelSVR(),
-        "forest": random_forest(),
-        "boosted": boosted_trees(),
+        "forest": RandomForest(trees),
+        "boosted": boosted_trees(rounds),
     }

@@ -2,38 +2,41 @@
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearline.defaults import BOOSTING_DEPTH, FOREST_DEPTH
 from wearline.functions.metrics import rmse
 from wearline.models.base import Learner
+from wearline.models.life import LifeModel
 from wearline.models.selection import fit_candidates, refit_best
 from wearline.models.training import TrainingSet
-from wearline.models.trees import MLlibLearner, boosted_trees, labelled_vectors, random_forest
+from wearline.models.trees import MLlibLearner, RandomForest, boosted_trees, labelled_vectors
 from wearline.operators.evaluation import select_best
-from wearline.runtime import small_frame
+from wearline.runtime import concurrently, small_frame
 from wearline.schema import PREDICTION, RUL
 from wearline.sources.store import Outputs
 
 
-def feature_importance(training: TrainingSet, learner: MLlibLearner | None = None) -> DataFrame:
-    """Each feature's share of the squared error that the ensemble's splits remove, ranked."""
-    fitted = training.fit(learner or random_forest(), "forest").regressor
-    shares = fitted.model.featureImportances.toArray().tolist() if fitted.n_train else []
+def feature_importance(training: TrainingSet, forest: RandomForest) -> DataFrame:
+    """Each feature's share of the squared error that the forest's splits remove, ranked."""
+    fitted = training.fit(forest, "forest").regressor
+    shares = fitted.importances().tolist() if fitted.n_train else []
     ranked = sorted(zip(training.features, shares), key=lambda pair: -pair[1])
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
     schema = "feature string, importance double, rank_no int"
     return small_frame(training.examples.sparkSession, rows, schema)
 
 
-def boosting_curve(training: TrainingSet, learner: MLlibLearner | None = None) -> DataFrame:
+def boosting_curve(training: TrainingSet, learner: MLlibLearner) -> DataFrame:
     """The error on training and held-out units after each round of one boosted fit."""
-    sides = training.materialized().split()
+    sides = training.staged().split()
     sizes = [side.examples.count() for side in sides]
     rows = []
     if all(sizes):
-        model = sides[0].fit(learner or boosted_trees(), "boosted").regressor.model
+        model = sides[0].fit(learner, "boosted").regressor.model
         vectors = (labelled_vectors(side.examples, training.features) for side in sides)
         curves = [model.evaluateEachIteration(side, "squared") for side in vectors]
         rows = [(n, *sizes, *map(math.sqrt, mse)) for n, mse in enumerate(zip(*curves), start=1)]
@@ -42,31 +45,25 @@ def boosting_curve(training: TrainingSet, learner: MLlibLearner | None = None) -
     return select_best(curve, "valid_rmse", "round_no")
 
 
-def depth_candidates() -> dict[tuple[str, int], Learner]:
-    """Each tree ensemble at its usual depth and a shallower one, by name and depth."""
-    forests = {("forest", depth): random_forest(depth=depth) for depth in (8, 12)}
-    return forests | {("boosted", depth): boosted_trees(depth=depth) for depth in (3, 6)}
+def depth_candidates(trees: int, rounds: int) -> dict[tuple[str, int], Learner]:
+    """Each tree ensemble at a shallow depth and at its usual one, by name and depth."""
+    forests = {("forest", depth): RandomForest(trees, depth) for depth in (8, FOREST_DEPTH)}
+    boosted = {("boosted", depth): boosted_trees(rounds, depth) for depth in (3, BOOSTING_DEPTH)}
+    return forests | boosted
 
 
 def tune_depth(
-    training: TrainingSet,
-    outputs: Outputs,
-    candidates: Mapping[tuple[str, int], Learner] | None = None,
+    training: TrainingSet, candidates: Mapping[tuple[str, int], Learner], outputs: Outputs
 ) -> DataFrame:
     """Compare the candidates on held-out units, then fit the winner on all units and save it."""
-    candidates = candidates or depth_candidates()
-    training = training.materialized()
+    training = training.staged()
     train, valid = training.split()
     sizes = [train.examples.count(), valid.examples.count()]
     rows = []
     if all(sizes):
         learners = {f"{name}_depth_{depth}": c for (name, depth), c in candidates.items()}
-        errors = [
-            model.regressor.predict(valid.examples, training.features)
-            .agg(rmse(F.col(RUL), F.col(PREDICTION)))
-            .first()[0]
-            for model in fit_candidates(learners, train, outputs.path("candidates"))
-        ]
+        models = fit_candidates(learners, train, outputs.path("candidates"))
+        errors = concurrently(outputs.spark, (partial(_error, model, valid) for model in models))
         best = errors.index(min(errors))
         refit_best(*list(learners.items())[best], training, outputs)
         rows = [(*c, *sizes, errors[i], i == best) for i, c in enumerate(candidates)]
@@ -75,3 +72,8 @@ def tune_depth(
         "valid_rmse double, is_best boolean"
     )
     return small_frame(outputs.spark, rows, schema)
+
+
+def _error(model: LifeModel, held_out: TrainingSet) -> float:
+    scored = model.regressor.predict(held_out.examples, held_out.features)
+    return scored.agg(rmse(F.col(RUL), F.col(PREDICTION))).first()[0]

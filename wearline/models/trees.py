@@ -1,24 +1,42 @@
-"""MLlib regressors: the random forest, gradient boosting, and any other estimator."""
+"""MLlib regressors: gradient boosting, the random forest, and any other estimator."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+import numpy as np
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.param import Params
+from pyspark.ml.regression import (
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.defaults import SEED
+from wearline.defaults import (
+    BOOSTING_DEPTH,
+    BOOSTING_RATE,
+    BOOSTING_ROUNDS,
+    FOREST_DEPTH,
+    FOREST_TREES,
+    SEED,
+)
 from wearline.functions.sqltext import quoted
-from wearline.models.base import Regressor, resident
+from wearline.models.base import Regressor, resident, task_count
 from wearline.operators.readings import has_all
-from wearline.runtime import shared_folder
+from wearline.runtime import concurrently, shared_folder
 from wearline.schema import PREDICTION, RUL
 
-_MIN_ROWS_PER_TASK = 40_000
+_MIN_ROWS_PER_TASK = 20_000
+
+# Every task of a deep forest ships statistics for every tree node, however few rows it has.
+_MIN_ROWS_PER_FOREST_TASK = 100_000
+_GROVES = 8
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:
@@ -44,12 +62,12 @@ class MLlibRegressor(Regressor):
         prediction = F.when(has_all(inputs), F.col(PREDICTION))
         return scored.select(*rows.columns, prediction.alias(PREDICTION))
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         PipelineModel([self.model]).save(f"{folder}/mllib")
         return {"n_train": self.n_train}
 
     @classmethod
-    def load(cls, folder: str, saved: dict) -> MLlibRegressor:
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> MLlibRegressor:
         return cls(saved["n_train"], PipelineModel.load(f"{folder}/mllib").stages[0])
 
 
@@ -60,8 +78,7 @@ class MLlibLearner:
     estimator: Estimator
 
     def __repr__(self) -> str:
-        settings = sorted((p.name, value) for p, value in self.estimator.extractParamMap().items())
-        return f"{type(self.estimator).__name__}({settings})"
+        return _with_settings(self.estimator)
 
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
         # MLlib cuts the lineage of its iterations only if the session has a checkpoint folder.
@@ -72,20 +89,94 @@ class MLlibLearner:
             return MLlibRegressor(n_rows, self.estimator.fit(labelled_vectors(rows, inputs)))
 
 
-def random_forest(trees: int = 100, depth: int = 12, seed: int = SEED) -> MLlibLearner:
-    """Bagged regression trees, with all features eligible at every split."""
-    return MLlibLearner(
-        RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, cacheNodeIds=True
-        )
-    )
+def _with_settings(stage: Params) -> str:
+    if isinstance(stage, Pipeline):
+        return f"Pipeline({[_with_settings(part) for part in stage.getStages()]})"
+    values = sorted((param.name, value) for param, value in stage.extractParamMap().items())
+    return f"{type(stage).__name__}({values})"
 
 
 def boosted_trees(
-    rounds: int = 100, depth: int = 6, rate: float = 0.1, seed: int = SEED
+    rounds: int = BOOSTING_ROUNDS,
+    depth: int = BOOSTING_DEPTH,
+    rate: float = BOOSTING_RATE,
+    seed: int = SEED,
 ) -> MLlibLearner:
     """Gradient boosting under squared error; each round corrects the share ``rate`` of the error.
 
     MLlib fits its trees to the gradient, which is twice the residual, so its step is half the rate.
     """
     return MLlibLearner(GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate / 2, seed=seed))
+
+
+@dataclass(frozen=True, eq=False)
+class ForestRegressor(Regressor):
+    """The mean of all trees in several MLlib forests, the ``groves``."""
+
+    groves: Sequence[RandomForestRegressionModel]
+
+    @property
+    def sizes(self) -> list[int]:
+        """The number of trees in each grove."""
+        return [grove.getNumTrees for grove in self.groves]
+
+    def importances(self) -> np.ndarray:
+        """Each input's share of the squared error that the splits remove; 0 without any split."""
+        totals = np.dot(self.sizes, [grove.featureImportances.toArray() for grove in self.groves])
+        return totals / (totals.sum() or 1)
+
+    def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        scored = rows.withColumn("features", feature_vector(inputs))
+        for i, grove in enumerate(self.groves):
+            scored = grove.transform(scored).withColumnRenamed(PREDICTION, f"_grove_{i}")
+        votes = sum(F.col(f"_grove_{i}") * size for i, size in enumerate(self.sizes))
+        prediction = F.when(has_all(inputs), votes / sum(self.sizes))
+        return scored.select(*rows.columns, prediction.alias(PREDICTION))
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        saves = (partial(grove.save, f"{folder}/grove-{i}") for i, grove in enumerate(self.groves))
+        concurrently(spark, saves)
+        return {"n_train": self.n_train, "n_groves": len(self.groves)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> ForestRegressor:
+        paths = (f"{folder}/grove-{i}" for i in range(saved["n_groves"]))
+        groves = concurrently(spark, (partial(RandomForestRegressionModel.load, p) for p in paths))
+        return cls(saved["n_train"], groves)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Bagged regression trees, with all features eligible at every split.
+
+    The trees are independent, so they are grown as several MLlib forests with their own seeds, each
+    on all rows. Where the rows don't fill the cluster these run side by side. Where they do, they
+    run in turn, and the executors hold bootstrap counts for only a few trees at a time.
+    """
+
+    trees: int = FOREST_TREES
+    depth: int = FOREST_DEPTH
+    seed: int = SEED
+
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
+        spark = examples.sparkSession
+        with resident(examples.select(RUL, *inputs), _MIN_ROWS_PER_FOREST_TASK) as (rows, n_rows):
+            if n_rows == 0:
+                return Regressor(0)
+            # Twice as many tasks as cores keep them busy while a grove plans its next level.
+            slots = 2 * spark.sparkContext.defaultParallelism
+            at_once = max(1, slots // task_count(rows, n_rows, _MIN_ROWS_PER_FOREST_TASK))
+            fits = [partial(g.fit, labelled_vectors(rows, inputs)) for g in self.estimators()]
+            return ForestRegressor(n_rows, concurrently(spark, fits, at_once))
+
+    def estimators(self) -> list[RandomForestRegressor]:
+        """One MLlib estimator per grove."""
+        groves = np.array_split(np.arange(self.trees), min(self.trees, _GROVES))
+        # MLlib adds the partition number to its seed, so neighbouring seeds would repeat draws.
+        seeds = np.random.default_rng(self.seed).integers(2**62, size=len(groves)).tolist()
+        return [
+            RandomForestRegressor(
+                numTrees=len(grove), maxDepth=self.depth, featureSubsetStrategy="all", seed=seed
+            )
+            for grove, seed in zip(groves, seeds)
+        ]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP
 from wearline.models.linear import LeastSquares
-from wearline.operators.histories import recent_readings, rolling_mean_names, rolling_means
-from wearline.operators.labels import attach_truth, cap_rul, label_rul
+from wearline.operators.histories import recent_readings
+from wearline.operators.labels import attach_truth, cap_rul, profile_and_label
 from wearline.operators.readings import complete
-from wearline.operators.scaling import fit_minmax, select_features
-from wearline.schema import PREDICTION, READING_KEYS, Keys
+from wearline.operators.rolling import rolling_mean_names, rolling_means
+from wearline.operators.scaling import select_features
+from wearline.schema import PREDICTION, READING_KEYS, RUL, Keys
 
 
 def window_linear_forecast(
@@ -23,14 +24,18 @@ def window_linear_forecast(
     keys: Keys = READING_KEYS,
 ) -> DataFrame:
     """Fit on the trailing means at every training reading, and score each unit at its last one."""
-    features = list(fit_minmax(failed, keys=keys))
+    profile, labelled = profile_and_label(failed, keys)
+    features = profile.live
     inputs = rolling_mean_names(features, windows)
-    labelled = cap_rul(label_rul(select_features(failed, features, keys), keys), cap)
-    examples = complete(rolling_means(labelled, features, windows, keys).drop(*features))
+    readings = cap_rul(labelled, cap).select(*keys.columns, *features, RUL)
+    examples = complete(rolling_means(readings, features, windows, keys))
     regressor = LeastSquares().fit(examples, list(inputs))
 
     newest_first = Window.partitionBy(*keys.unit).orderBy(*map(F.desc, keys.order))
-    means = [F.expr(f"avg({c}) FILTER (WHERE _age <= {n}) AS {name}") for name, (c, n) in inputs.items()]
+    means = [
+        F.expr(f"avg({c}) FILTER (WHERE _age <= {window}) AS {name}")
+        for name, (c, window) in inputs.items()
+    ]
     latest = (
         recent_readings(select_features(in_service, features, keys), max(windows), keys)
         .withColumn("_age", F.row_number().over(newest_first))

@@ -6,27 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.statistics import pearson
-from wearline.operators.readings import cells, one_row_per_column
 from wearline.operators.reduction import reduce_rows
 from wearline.runtime import small_frame
 from wearline.schema import RUL
 
 
-def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str = RUL) -> DataFrame:
-    """Rank ``columns`` by signed correlation with ``target``, undefined ones last."""
-    correlations = (
-        cells(rows.withColumn("_target", F.col(target)), columns, "column_name", ["_target"])
-        .groupBy("column_name")
-        .agg(pearson(F.col("value"), F.col("_target")).alias("correlation"))
-    )
-    # Correlations that differ only by rounding noise are a tie.
-    strongest_first = Window.orderBy(F.round("correlation", 12).desc_nulls_last(), "column_name")
-    return one_row_per_column(correlations, columns, "column_name").select(
-        F.row_number().over(strongest_first).alias("rank_no"), "column_name", "correlation"
-    )
-
-
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of ``columns``, from a single pass over the rows.
 
@@ -48,14 +32,29 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_frame(rows.sparkSession, pairs, schema)
 
 
+def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str = RUL) -> DataFrame:
+    """Rank ``columns`` by signed correlation with the ``target`` among them, undefined last."""
+    with_target = correlation_matrix(rows, columns).where(F.col("column_b") == target)
+    # Correlations that differ only by rounding noise are a tie.
+    strongest_first = Window.orderBy(F.round("correlation", 12).desc_nulls_last(), "column_a")
+    return with_target.select(
+        F.row_number().over(strongest_first).alias("rank_no"),
+        F.col("column_a").alias("column_name"),
+        "correlation",
+    )
+
+
 def _pair_moments(matrix: np.ndarray) -> np.ndarray:
     """Six square tables whose cell [a, b] describes column a on the rows that also have b.
 
     They hold the count, mean, centred squares, centred products with b, minimum and maximum.
     """
     present = ~np.isnan(matrix)
-    # Sums are taken around the median, because sensors vary little around a large level.
-    level = np.nanmedian(np.where(present.any(axis=0), matrix, 0), axis=0)
+    # Sums are taken around the fullest rows, so that nearly every pair is measured from its own
+    # values. Sensors vary little around a large level, which would drown that variation.
+    fullest_first = np.argsort(-present.sum(axis=1), kind="stable")
+    donors = fullest_first[present[fullest_first].argmax(axis=0)]
+    level = np.nan_to_num(matrix[donors, np.arange(matrix.shape[1])])
     offsets, mask = np.where(present, matrix - level, 0), present.astype(float)
     n, sums = mask.T @ mask, offsets.T @ mask
     mean = sums / np.maximum(n, 1)
@@ -66,12 +65,12 @@ def _pair_moments(matrix: np.ndarray) -> np.ndarray:
 
 
 def _pair_minimum(matrix: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Complete rows count for every pair, so only rows with gaps are visited per column."""
-    complete = present.all(axis=1)
-    shared = matrix[complete].min(axis=0, initial=np.inf)
-    gappy, gappy_present = matrix[~complete], present[~complete]
-    per_column = [np.fmin.reduce(gappy[has], axis=0, initial=np.inf) for has in gappy_present.T]
-    return np.minimum(shared[:, None], np.column_stack(per_column))
+    """A column's lowest row serves every partner that it has; only the others need a search."""
+    filled = np.where(present, matrix, np.inf)
+    minimum = np.repeat(filled.min(axis=0)[:, None], matrix.shape[1], axis=1)
+    for a, b in np.argwhere(~present[filled.argmin(axis=0)]):
+        minimum[a, b] = filled[:, a].min(where=present[:, b], initial=np.inf)
+    return minimum
 
 
 def _merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,23 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.defaults import BAND_WINDOW
 from wearline.functions.sqltext import quoted
-from wearline.operators.readings import placed
+from wearline.operators.readings import latest_per_key, placed
 from wearline.operators.skew import Segments, last_rows
 from wearline.schema import READING_KEYS, Keys
 
-
-def latest_values(columns: Sequence[str], keys: Keys = READING_KEYS) -> list[Column]:
-    """Aggregates that give each column's last non-null value in history order."""
-    position = f"struct({', '.join(map(quoted, keys.order))})"
-    return [
-        F.expr(f"max_by({c}, {position}) FILTER (WHERE {c} IS NOT NULL) AS {c}")
-        for c in map(quoted, columns)
-    ]
+_BITS_PER_MASK = 63
 
 
 def last_observation(
@@ -26,10 +18,33 @@ def last_observation(
 ) -> DataFrame:
     """One row per unit: its ``last_cycle`` and the latest known value of each column.
 
-    Columns are taken one by one, so a gap in the last reading is filled from an earlier one.
+    Columns are taken one by one, so a gap in the last reading is filled from an earlier one. Of a
+    unit's readings with gaps in the same columns only the latest can matter, so each task first
+    reduces its readings to those, and a history of any length leaves a handful to be ordered.
     """
-    last_cycle = F.max(keys.cycle).alias("last_cycle")
-    return placed(readings, keys).groupBy(*keys.unit).agg(last_cycle, *latest_values(columns, keys))
+    masks = _gap_masks(columns)
+    rows = placed(readings, keys).select(*keys.columns, *columns).withColumns(masks)
+    candidates = latest_per_key(rows, [*keys.unit, *masks], keys.order)
+    in_order = Window.partitionBy(*keys.unit).orderBy(*keys.order)
+    latest = "max_by({0}, IF({0} IS NULL, NULL, _place)) AS {0}"
+    return (
+        candidates.withColumn("_place", F.row_number().over(in_order))
+        .groupBy(*keys.unit)
+        .agg(
+            F.max(keys.cycle).alias("last_cycle"),
+            *(F.expr(latest.format(quoted(c))) for c in columns),
+        )
+    )
+
+
+def _gap_masks(columns: Sequence[str]) -> dict[str, Column]:
+    """Whole numbers with one bit for each of ``columns``, set where it is null."""
+    masks = {}
+    for start in range(0, len(columns), _BITS_PER_MASK):
+        covered = enumerate(columns[start : start + _BITS_PER_MASK])
+        bits = (f"IF({quoted(c)} IS NULL, {1 << bit}L, 0L)" for bit, c in covered)
+        masks[f"_gaps_{start}"] = F.expr(" | ".join(bits))
+    return masks
 
 
 def recent_readings(readings: DataFrame, n: int, keys: Keys = READING_KEYS) -> DataFrame:
@@ -42,41 +57,6 @@ def history_segments(readings: DataFrame, window: int = 1, keys: Keys = READING_
     return Segments.of(readings, keys.unit, keys.order, window)
 
 
-def rolling_std(
-    readings: DataFrame,
-    columns: Sequence[str],
-    window: int = BAND_WINDOW,
-    keys: Keys = READING_KEYS,
-) -> DataFrame:
-    """Replace each column by its sample deviation over the unit's last ``window`` readings.
-
-    Windows count rows, not cycles. The result is null with fewer than two values.
-    """
-    rows = placed(readings, keys).select(*keys.columns, *columns)
-    return history_segments(rows, window, keys).trailing(
-        rows, window, lambda frame: {c: F.stddev_samp(c).over(frame) for c in columns}
-    )
-
-
-def rolling_mean_names(columns: Sequence[str], windows: Sequence[int]) -> dict[str, tuple[str, int]]:
-    """The columns that ``rolling_means`` adds, each with its source column and window."""
-    return {f"{c}_mean_{window}": (c, window) for window in windows for c in columns}
-
-
-def rolling_means(
-    readings: DataFrame, columns: Sequence[str], windows: Sequence[int], keys: Keys = READING_KEYS
-) -> DataFrame:
-    """Add each column's mean over each of the trailing ``windows``; null without values."""
-
-    def means(frame: WindowSpec) -> dict[str, Column]:
-        frames = {window: frame.rowsBetween(1 - window, Window.currentRow) for window in windows}
-        names = rolling_mean_names(columns, windows)
-        return {name: F.avg(c).over(frames[window]) for name, (c, window) in names.items()}
-
-    rows = placed(readings, keys)
-    return history_segments(rows, max(windows), keys).trailing(rows, max(windows), means)
-
-
 def sliding_windows(
     readings: DataFrame,
     columns: Sequence[str],
@@ -84,7 +64,7 @@ def sliding_windows(
     partial: bool = False,
     keys: Keys = READING_KEYS,
 ) -> DataFrame:
-    """Add ``window_values``, the columns of the last ``length`` readings, and their ``first_cycle``.
+    """Add ``window_values``, the columns of the last ``length`` readings, and its ``first_cycle``.
 
     Readings come oldest first, with nulls kept in place. The shorter windows at the start of a
     history are kept only if ``partial``.

@@ -1,13 +1,18 @@
 """Remaining-life labels, from a unit's own failure or from truth learned afterwards."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP
 from wearline.operators.lifespans import last_cycles
+from wearline.operators.profile import ChannelProfile, profile_channels
 from wearline.operators.readings import placed, with_unit
 from wearline.operators.skew import lookup
-from wearline.schema import READING_KEYS, RUL, TRUE_RUL, Keys
+from wearline.runtime import concurrently
+from wearline.schema import CHANNELS, READING_KEYS, RUL, TRUE_RUL, Keys
 
 
 def label_rul(failed: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
@@ -19,6 +24,14 @@ def label_rul(failed: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     return dated.withColumn(RUL, F.col("last_cycle") - F.col(keys.cycle)).drop("last_cycle")
 
 
+def profile_and_label(
+    failed: DataFrame, keys: Keys = READING_KEYS, channels: Sequence[str] = CHANNELS
+) -> tuple[ChannelProfile, DataFrame]:
+    """``profile_channels`` and ``label_rul``, whose first passes over the fleet can overlap."""
+    passes = [partial(profile_channels, failed, channels, keys), partial(label_rul, failed, keys)]
+    return tuple(concurrently(failed.sparkSession, passes))
+
+
 def capped(rul: Column, cap: int = RUL_CAP) -> Column:
     """``rul`` clipped from above. Unlike with ``least``, null stays null."""
     return F.when(rul > cap, cap).otherwise(rul)

@@ -21,18 +21,15 @@ def parse_telemetry(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
     A line is rejected, with a ``reason``, if it has too many fields or if its unit or cycle is no
     whole number. An absent or unreadable channel is only null. Works on streams too.
     """
-    # Producing the fields with a generator splits each line once. As a plain column, the split
-    # would be repeated in every filter that Spark pushes below it.
-    split = lines.withColumn("_fields", F.explode(F.array(numeric_fields(F.col("line_text")))))
-    typed = split.select(
-        *lines.columns,
-        F.size("_fields").alias("n_fields"),
-        whole_number(F.get("_fields", 0)).alias(UNIT),
-        whole_number(F.get("_fields", 1)).alias(CYCLE),
-        *(
-            F.expr(f"try_cast(get(_fields, {i}) AS double) AS {quoted(channel)}")
-            for i, channel in enumerate(channels, start=2)
-        ),
+    split = _with_computed_once(lines, _fields=numeric_fields(F.col("line_text")))
+    keyed = _with_computed_once(
+        split,
+        n_fields=F.size("_fields"),
+        **{key: whole_number(F.get("_fields", i)) for i, key in enumerate((UNIT, CYCLE))},
+    )
+    typed = keyed.withColumn("_values", F.col("_fields").try_cast("array<double>")).selectExpr(
+        "* EXCEPT (_fields, _values)",
+        *(f"get(_values, {i}) AS {quoted(c)}" for i, c in enumerate(channels, start=2)),
     )
     reason = (
         F.when(F.col("n_fields") == 0, None)
@@ -43,7 +40,17 @@ def parse_telemetry(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
     status = (
         F.when(F.col("n_fields") == 0, BLANK).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
     )
-    return finite_channels(typed, channels).withColumns({"reason": reason, "status": status})
+    return _with_computed_once(finite_channels(typed, channels), reason=reason, status=status)
+
+
+def _with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` through a one-row generator.
+
+    As plain columns they would be computed again in every filter that Spark pushes below them, and
+    the whole parse would become one generated method, too long for the JVM to compile.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """What a table holds: shapes, gaps, distinct values and dead channels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.sqltext import quoted
+from wearline.functions.sqltext import double, quoted, strings
 from wearline.operators.readings import cells, has_all, one_row_per_column
 from wearline.schema import CHANNELS, READING_KEYS, SENSORS, Keys
 
@@ -83,20 +83,25 @@ def table_shape(table: DataFrame, dead: Sequence[str] = ()) -> DataFrame:
 
 
 def summarise_columns(
-    rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], by: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistics: Mapping[str, str],
+    by: Sequence[str] = (),
+    arguments: Callable[[str], Iterable[str]] = lambda column: (),
 ) -> DataFrame:
     """Aggregate many columns in one pass, and give each a row with its number and name.
 
-    ``statistics`` maps output names to SQL aggregates in which ``{0}`` stands for the column.
+    ``statistics`` maps output names to SQL aggregates in which ``{0}`` stands for the column, and
+    ``{1}`` onwards for its ``arguments``.
     """
     fields = ", ".join(f"{sql} AS {name}" for name, sql in statistics.items())
-    summaries = ", ".join(f"struct({fields.format(quoted(c))})" for c in columns)
-    if not columns:
-        summaries = f"struct({fields.format('double(NULL)')})"
+    summaries = [f"struct({fields.format(quoted(c), *arguments(c))})" for c in columns]
+    # Without columns there are no rows, but the result still needs its types.
+    summaries = summaries or [f"struct({fields.format(double(None))})"]
     return (
         rows.groupBy(*by)
-        .agg(F.expr(f"array({summaries})").alias("_summaries"))
-        .select("*", F.posexplode(F.lit(list(columns)).cast("array<string>")))
+        .agg(F.expr(f"array({', '.join(summaries)})").alias("_summaries"))
+        .select("*", F.expr(f"posexplode({strings(columns)})"))
         .selectExpr(*by, "pos AS column_no", "col AS column_name", "_summaries[pos] AS _summary")
         .select(*by, "column_no", "column_name", "_summary.*")
     )
@@ -118,16 +123,25 @@ def column_info(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("column_no", "column_name", type_name, "n_present")
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``weight``, or number of occurrences, of each non-null ``value`` per ``column_name``."""
+    values = ", ".join(f"double({quoted(c)})" for c in columns)
+    return (
+        rows.selectExpr(f"posexplode(array({values}))")
+        .where("col IS NOT NULL")
+        .groupBy("pos", "col")
+        .count()
+        .selectExpr(f"{strings(columns)}[pos] AS column_name", "col AS value", "count AS weight")
+    )
+
+
 def constant_columns(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Each channel's exact number of distinct values, and whether that makes it dead.
 
     ``profile_channels`` is much cheaper when only the verdict is needed.
     """
-    counts = (
-        cells(readings, channels, "channel")
-        .groupBy("channel")
-        .agg(F.count_distinct("value").alias("n_distinct"))
-    )
+    by_channel = value_counts(readings, channels).groupBy(F.col("column_name").alias("channel"))
+    counts = by_channel.agg(F.count("*").alias("n_distinct"))
     complete = one_row_per_column(counts, channels, "channel", ["n_distinct"])
     return complete.withColumn("is_dead", F.col("n_distinct") <= 1)
 

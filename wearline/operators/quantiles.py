@@ -5,31 +5,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.profile import summarise_columns
-from wearline.operators.readings import cells, one_row_per_column
+from wearline.operators.profile import summarise_columns, value_counts
+from wearline.operators.readings import one_row_per_column
 from wearline.operators.skew import Segments
 from wearline.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 NORMAL_RANGE = {"q05": 0.05, "q50": 0.5, "q95": 0.95}
 
-# A sketched quantile is off by at most 1 / accuracy in rank.
-SKETCH_ACCURACY = 4000
-
-
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each non-null value occurs in each column, computed once for repeated use."""
-    values = cells(rows, columns, "column_name").where(F.col("value").isNotNull())
-    return materialize(values.groupBy("column_name", "value").agg(F.count("*").alias("weight")))
+# The rank of a sketched quantile is off by less than about 3 / size, 99 times in 100 (Karnin, Lang
+# and Liberty, 2016). A sketch holds about 3 * size values.
+SKETCH_SIZE = 8192
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles of each column."""
-    return describe_counts(value_counts(rows, columns), columns)
+    return describe_counts(materialize(value_counts(rows, columns)), columns)
 
 
 def describe_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``describe_columns`` from ``value_counts``.
+    """``describe_columns`` from ``value_counts``, which are read more than once.
 
     Spark's exact ``percentile`` gathers all distinct values of a column in one task. Ranking the
     counts in segments gives the same answer for any number of distinct values.
@@ -69,17 +64,19 @@ def approx_quantiles(
     columns: Sequence[str],
     quantiles: Mapping[str, float],
     by: Sequence[str] = (),
-    accuracy: int = SKETCH_ACCURACY,
+    size: int = SKETCH_SIZE,
 ) -> DataFrame:
     """Exact count and extremes with sketched ``quantiles``, per group of ``by`` and column."""
-    shares = ", ".join(map(str, quantiles.values()))
     statistics = {
         "n_values": "count({0})",
         "min_value": "double(min({0}))",
-        "estimates": f"percentile_approx(double({{0}}), array({shares}), {accuracy})",
+        "sketch": f"kll_sketch_agg_double(double({{0}}), {size})",
         "max_value": "double(max({0}))",
     }
-    estimates = [F.col("estimates")[i].alias(name) for i, name in enumerate(quantiles)]
-    return summarise_columns(rows, columns, statistics, by).select(
+    estimates = (
+        f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
+        for name, share in quantiles.items()
+    )
+    return summarise_columns(rows, columns, statistics, by).selectExpr(
         *by, "column_name", "n_values", "min_value", *estimates, "max_value"
     )

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearline.runtime import shuffle_partitions
+
 Summarise = Callable[[np.ndarray], np.ndarray]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -112,10 +114,8 @@ def _split_by(batch: pa.RecordBatch, key: str) -> Iterator[tuple[object, np.ndar
 def _partials(rows: DataFrame, run: Callable, schema: str, merge: Merge) -> DataFrame:
     """Partial summaries, already merged once on a cluster that makes too many for one place."""
     spark = rows.sparkSession
-    n_tasks = max(
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(_TASKS_PER_CORE * cores, shuffle_partitions(spark))
     partials = rows.coalesce(n_tasks).mapInArrow(run, schema)
     if n_tasks <= int(spark.conf.get(FAN_IN_SETTING, str(_DEFAULT_FAN_IN))):
         return partials

@@ -10,17 +10,22 @@ is split. Every row is processed, and results are the same wherever the splits f
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wearline.defaults import SEED
+from wearline.functions.sqltext import quoted
+from wearline.runtime import shuffle_partitions
 
 SEGMENT_ROWS_SETTING = "spark.wearline.minSegmentRows"
-BROADCAST_CELLS_SETTING = "spark.wearline.maxBroadcastCells"
-_DEFAULTS = {SEGMENT_ROWS_SETTING: 50_000, BROADCAST_CELLS_SETTING: 4_000_000}
+_DEFAULT_SEGMENT_ROWS = 50_000
 
 # No table is cut into more segments than this. It bounds the probes and all that is broadcast
 # about segments, whatever the size of the table.
@@ -32,27 +37,22 @@ SEGMENT = "_segment"
 BORROWED = "_borrowed"
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def _probes(keys: DataFrame, per_segment: int) -> DataFrame | None:
     """Draw ``per_segment`` keys per segment's worth of rows; None if nothing can be heavy."""
-    total = keys.count()
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * partitions)
-    segment_rows = max(_setting(keys, SEGMENT_ROWS_SETTING), per_segment, total / n_segments)
+    spark, total = keys.sparkSession, keys.count()
+    n_segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
+    min_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
+    segment_rows = max(min_rows, per_segment, total / n_segments)
     if total < 2 * segment_rows:
         return None
     return keys.sample(per_segment / segment_rows, SEED)
 
 
-def _pinned(splits: DataFrame) -> DataFrame | None:
+def _pinned(splits: DataFrame, drawn: pa.Table) -> DataFrame | None:
     """Fix the outcome of a draw, so that every branch of a plan and every retry splits alike."""
-    table = splits.toArrow()
-    if table.num_rows == 0:
+    if drawn.num_rows == 0:
         return None
-    return F.broadcast(splits.sparkSession.createDataFrame(table, splits.schema))
+    return F.broadcast(splits.sparkSession.createDataFrame(drawn, splits.schema))
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,9 @@ class Segments:
 
     group: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None
     min_rows: int
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def of(
@@ -80,16 +81,21 @@ class Segments:
         step = max(_PROBES_PER_SEGMENT, window)
         probes = _probes(rows.select(*group, *order), step)
         if probes is None:
-            return cls(tuple(group), tuple(order), None, step)
+            return cls(tuple(group), tuple(order), step)
         positions = F.sort_array(F.collect_list(F.struct(*order)))
-        starts = f"transform(sequence(1, int(size(_probes) / {step}) - 1), i -> _probes[i * {step}])"
+        starts = F.transform(
+            F.sequence(F.lit(step), F.size("_probes") - step, F.lit(step)),
+            lambda position: F.col("_probes")[position],
+        )
         cuts = (
             probes.groupBy(*group)
             .agg(positions.alias("_probes"))
             .where(F.size("_probes") >= 2 * step)
-            .select(*group, F.expr(starts).alias("_cuts"))
+            .select(*group, starts.alias("_cuts"))
         )
-        return cls(tuple(group), tuple(order), _pinned(cuts), step)
+        drawn = cuts.toArrow()
+        most_cuts = pc.max(pc.list_value_length(drawn["_cuts"])).as_py() or 0
+        return cls(tuple(group), tuple(order), step, _pinned(cuts, drawn), most_cuts)
 
     @property
     def window(self) -> WindowSpec:
@@ -166,9 +172,8 @@ class Segments:
         numbered = rows.withColumn(SEGMENT, F.lit(0))
         if self.cuts is None:
             return numbered
-        most_cuts = max(n for (n,) in self.cuts.select(F.size("_cuts")).collect())
         numbered = numbered.join(self.cuts, list(self.group), "inner" if heavy_only else "left")
-        for bit in reversed(range(most_cuts.bit_length())):
+        for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(SEGMENT) + 2**bit
             reached = F.try_element_at("_cuts", further) <= F.struct(*self.order)
             numbered = numbered.withColumn(
@@ -190,11 +195,12 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], n: in
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or left.
 
-    The table is counted and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of each heavy key dealt over several tasks that all get a copy of its table row.
+    Spark can't tell the size of an aggregate in advance, so the table is measured, and broadcast
+    if it is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, with
+    the rows of each heavy key dealt over several tasks that all get a copy of its table row.
     """
     on = list(on)
-    if table.count() * len(table.columns) <= _setting(rows, BROADCAST_CELLS_SETTING):
+    if _size_in_bytes(table) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
     shares = _heavy_key_shares(rows.select(on))
     if shares is None:
@@ -207,10 +213,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return dealt.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    """Eight bytes per row and cell, and the length as text of every cell that isn't a number."""
+    others = [f.name for f in table.schema if not isinstance(f.dataType, NumericType)]
+    lengths = (f"coalesce(octet_length(string({quoted(c)})), 0)" for c in others)
+    row_size = " + ".join([str(8 * (len(table.columns) + 1)), *lengths])
+    return table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()[0][0]
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, prefix = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)
+
+
 def _heavy_key_shares(keys: DataFrame) -> DataFrame | None:
     """The number of tasks that each heavy key needs; None if there is no such key."""
     probes = _probes(keys, _PROBES_PER_SEGMENT)
     if probes is None:
         return None
     n_shares = (F.count("*") / _PROBES_PER_SEGMENT).cast("int").alias("_shares")
-    return _pinned(probes.groupBy(keys.columns).agg(n_shares).where("_shares > 1"))
+    shares = probes.groupBy(keys.columns).agg(n_shares).where("_shares > 1")
+    return _pinned(shares, shares.toArrow())

@@ -4,25 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP
-from wearline.operators.labels import cap_rul, label_rul
-from wearline.operators.readings import latest_per_key, placed
+from wearline.operators.labels import capped
+from wearline.operators.lifespans import last_cycles
+from wearline.operators.readings import placed, union_all
 from wearline.operators.skew import lookup
 from wearline.schema import READING_KEYS, RUL, Keys
 
-IS_UPDATE = "_is_update"
-
 
 def one_per_cycle(readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
-    """The last reading to come for each unit and cycle, whole."""
-    return latest_per_key(placed(readings, keys), keys.unit_cycle, keys.sequence)
+    """The last reading to come for each unit and cycle, whole.
 
+    Most cycles come once, so only keys are shuffled to find those that don't, and the wide rows
+    are then checked against that list.
+    """
+    rows = placed(readings, keys)
+    # A plain number, unlike a struct, can be aggregated without sorting.
+    position = F.struct(*keys.sequence) if len(keys.sequence) > 1 else F.col(keys.sequence[0])
+    repeated = (
+        rows.groupBy(*keys.unit_cycle)
+        .agg(F.max(position).alias("_last"), F.count("*").alias("_n"))
+        .where("_n > 1")
+        .drop("_n")
+    )
+    marked = lookup(rows, repeated, keys.unit_cycle, "left")
+    return marked.where(F.coalesce(F.col("_last") == position, F.lit(True))).select(rows.columns)
 
-def apply_updates(stored: DataFrame, updates: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
-    """One reading per unit and cycle, where any update beats any stored row.
 
-    ``IS_UPDATE`` tells which side the winner came from.
-    """
-    return _winners(_stacked(stored, updates, keys), keys)
+def apply_updates(stored: DataFrame, updates: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
+    """The ``updates`` and the stored rows that they don't replace. Both have one row per cycle."""
+    replaced = updates.select(*keys.unit_cycle, F.lit(1).alias("_replaced"))
+    kept = lookup(stored, replaced, keys.unit_cycle, "left").where("_replaced IS NULL")
+    return kept.select(stored.columns).unionByName(updates)
 
 
 def labelled_changes(
@@ -31,19 +43,12 @@ def labelled_changes(
     """The rows to merge into a labelled table so that it reflects ``updates``.
 
     These are the updates themselves, and the stored rows whose label moves because their unit
-    turned out to live longer. Only units named in the updates are looked at.
+    turned out to live longer. Both inputs have one row per cycle.
     """
-    units = placed(updates, keys).select(*keys.unit).distinct()
-    touched = lookup(stored, units, keys.unit).withColumnRenamed(RUL, "_earlier_rul")
-    relabelled = cap_rul(label_rul(_stacked(touched, updates, keys), keys), cap)
-    changed = F.col(IS_UPDATE) | (F.col(RUL) != F.col("_earlier_rul"))
-    return _winners(relabelled, keys).where(changed).select(stored.columns)
-
-
-def _stacked(stored: DataFrame, updates: DataFrame, keys: Keys) -> DataFrame:
-    old, new = stored.withColumn(IS_UPDATE, F.lit(False)), updates.withColumn(IS_UPDATE, F.lit(True))
-    return placed(old.unionByName(new, allowMissingColumns=True), keys)
-
-
-def _winners(stacked: DataFrame, keys: Keys) -> DataFrame:
-    return latest_per_key(stacked, keys.unit_cycle, (IS_UPDATE, *keys.sequence))
+    units = updates.select(*keys.unit).distinct()
+    known = lookup(stored.where(F.col(RUL) == 0), units, keys.unit)
+    ends = last_cycles(union_all(rows.select(*keys.unit_cycle) for rows in (known, updates)), keys)
+    label = capped(F.col("last_cycle") - F.col(keys.cycle), cap)
+    merged = apply_updates(stored, updates.withColumn(RUL, F.lit(None).cast("bigint")), keys)
+    changed = lookup(merged, ends, keys.unit).where(~F.col(RUL).eqNullSafe(label))
+    return changed.withColumn(RUL, label).select(stored.columns)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.statistics import varies
+from wearline.functions.sqltext import double
 from wearline.operators.profile import ChannelProfile, Ranges, summarise_columns
-from wearline.operators.readings import cells, placed, with_unit
+from wearline.operators.readings import placed, with_unit
 from wearline.operators.skew import Segments
 from wearline.runtime import small_frame
 from wearline.schema import READING_KEYS, RUL, Keys
@@ -75,45 +75,35 @@ def sensor_health(
     )
 
 
-def ranged_cells(rows: DataFrame, ranges: Ranges, keep: Sequence[str]) -> DataFrame:
-    """One row per row and ``channel``, with its ``value`` and the range ``lo`` to ``hi``."""
-    values = cells(rows, list(ranges), "channel", keep)
-    return values.join(F.broadcast(_range_table(rows, ranges)), "channel")
-
-
-def range_statistics() -> list[Column]:
-    """Aggregates over ``ranged_cells``: how many values there are and where they lie."""
-    value = F.col("value")
-    return [
-        F.count(value).alias("n_values"),
-        F.count_if(value.isNull()).alias("n_missing"),
-        F.count_if(value < F.col("lo")).alias("n_below"),
-        F.count_if(value > F.col("hi")).alias("n_above"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    ]
+def range_statistics(rows: DataFrame, ranges: Ranges, by: Sequence[str]) -> DataFrame:
+    """Per group of ``by`` and ``channel``: its values, its gaps and how they lie to its range."""
+    statistics = {
+        "n_values": "count({0})",
+        "n_missing": "count(*) - count({0})",
+        "n_below": "count_if({0} < {1})",
+        "n_above": "count_if({0} > {2})",
+        "min_value": "min({0})",
+        "max_value": "max({0})",
+    }
+    found = summarise_columns(rows, list(ranges), statistics, by, lambda c: map(double, ranges[c]))
+    return found.selectExpr(*by, "column_name AS channel", *statistics)
 
 
 def range_drift(
     in_service: DataFrame, training: ChannelProfile, keys: Keys = READING_KEYS
 ) -> DataFrame:
     """Per channel: values and units outside the training range, and whether it came alive."""
-    values = ranged_cells(with_unit(in_service, keys), training.ranges, keys.unit)
-    stray_unit = F.when(~F.col("value").between(F.col("lo"), F.col("hi")), F.struct(*keys.unit))
-    drift = values.groupBy("channel").agg(
-        *range_statistics(),
-        F.count_distinct(stray_unit).alias("n_units_outside"),
-        (F.col("channel").isin(*training.dead) & varies(F.col("value"))).alias("came_alive"),
+    per_unit = range_statistics(with_unit(in_service, keys), training.ranges, keys.unit)
+    counts = ["n_values", "n_below", "n_above"]
+    drift = per_unit.groupBy("channel").agg(
+        *(F.sum(count).alias(count) for count in counts),
+        F.count_if(F.expr("n_below + n_above > 0")).alias("n_units_outside"),
+        (F.min("min_value") < F.max("max_value")).alias("varies"),
     )
-    counts = ["n_values", "n_below", "n_above", "n_units_outside"]
+    ranges = [(channel, lo, hi) for channel, (lo, hi) in training.ranges.items()]
     return (
-        _range_table(in_service, training.ranges)
+        small_frame(in_service.sparkSession, ranges, "channel string, lo double, hi double")
         .join(F.broadcast(drift), "channel", "left")
-        .select("channel", "lo", "hi", *counts, "came_alive")
-        .fillna({**dict.fromkeys(counts, 0), "came_alive": False})
+        .fillna(0, [*counts, "n_units_outside"])
+        .selectExpr("* EXCEPT (varies)", "lo <=> hi AND varies IS TRUE AS came_alive")
     )
-
-
-def _range_table(like: DataFrame, ranges: Ranges) -> DataFrame:
-    rows = [(channel, lo, hi) for channel, (lo, hi) in ranges.items()]
-    return small_frame(like.sparkSession, rows, "channel string, lo double, hi double")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.defaults import BAND_WINDOW, RUL_CAP
 from wearline.operators import correlation, wear
-from wearline.operators.histories import rolling_std
 from wearline.operators.labels import cap_rul, label_rul
 from wearline.operators.profile import drop_constant_columns, profile_channels
-from wearline.schema import SENSORS
+from wearline.operators.rolling import rolling_std
+from wearline.schema import SENSORS, SETTINGS
 from wearline.sources.tables import failed_fleet, fleet_in_service
 
 
@@ -42,7 +42,7 @@ def degradation_profile(
 
 def rolling_sensor_std(spark: SparkSession, data_dir: str, window: int = BAND_WINDOW) -> DataFrame:
     """Give every sensor's spread over the unit's last few readings, at each training reading."""
-    return rolling_std(failed_fleet(spark, data_dir), SENSORS, window)
+    return rolling_std(failed_fleet(spark, data_dir).drop(*SETTINGS), SENSORS, window)
 
 
 def fleet_wear_curves(spark: SparkSession, data_dir: str) -> DataFrame:

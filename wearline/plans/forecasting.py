@@ -5,6 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.defaults import (
+    BOOSTING_DEPTH,
+    BOOSTING_RATE,
+    BOOSTING_ROUNDS,
+    FOREST_DEPTH,
+    FOREST_TREES,
+    SVR_C,
+    SVR_EPSILON,
+)
 from wearline.models import training, windowed
 from wearline.models.base import Learner
 from wearline.models.life import point_to
@@ -13,11 +22,11 @@ from wearline.models.network import fit_window_network
 from wearline.models.scoring import evaluate_model, forecast
 from wearline.models.svr import KernelSVR, LinearSVR
 from wearline.models.training import TrainingSet
-from wearline.models.trees import boosted_trees, random_forest
+from wearline.models.trees import RandomForest, boosted_trees
 from wearline.operators.evaluation import score_forecast
 from wearline.operators.labels import attach_truth, cap_rul, end_of_life, label_from_truth
 from wearline.operators.updates import apply_updates, one_per_cycle
-from wearline.runtime import concurrently, materialize, small_frame
+from wearline.runtime import concurrently, small_frame, stage
 from wearline.sources.store import Outputs
 from wearline.sources.tables import (
     failed_fleet,
@@ -63,19 +72,49 @@ def evaluate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_model(model, fleet_in_service(spark, data_dir), service_truth(spark, data_dir))
 
 
-def svr_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each unit's remaining life with Gaussian-kernel support-vector regression."""
-    return _fit_and_forecast(KernelSVR(), "svr", data_dir, Outputs(spark, output_dir))
+def svr_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    c: float = SVR_C,
+    epsilon: float = SVR_EPSILON,
+) -> DataFrame:
+    """Predict each unit's remaining life with Gaussian-kernel support-vector regression.
+
+    Saves ``models/svr``, writes ``forecast`` and reports its ``errors`` against the truth.
+    """
+    return _fit_and_forecast(KernelSVR(c, epsilon), "svr", data_dir, Outputs(spark, output_dir))
+
+
+def forest_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
+) -> DataFrame:
+    """Predict each unit's remaining life with a random forest.
 
+    Saves ``models/forest``, writes ``forecast`` and reports its ``errors`` against the truth.
+    """
+    learner = RandomForest(trees, depth)
+    return _fit_and_forecast(learner, "forest", data_dir, Outputs(spark, output_dir))
 
-def forest_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each unit's remaining life with a random forest."""
-    return _fit_and_forecast(random_forest(), "forest", data_dir, Outputs(spark, output_dir))
 
+def boosted_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = BOOSTING_ROUNDS,
+    depth: int = BOOSTING_DEPTH,
+    rate: float = BOOSTING_RATE,
+) -> DataFrame:
+    """Predict each unit's remaining life with gradient-boosted trees.
 
-def boosted_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each unit's remaining life with gradient-boosted trees."""
-    return _fit_and_forecast(boosted_trees(), "boosted", data_dir, Outputs(spark, output_dir))
+    Saves ``models/boosted``, writes ``forecast`` and reports its ``errors`` against the truth.
+    """
+    learner = boosted_trees(rounds, depth, rate)
+    return _fit_and_forecast(learner, "boosted", data_dir, Outputs(spark, output_dir))
 
 
 def window_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +139,7 @@ def window_network_forecast(
     predicted = network.forecast(fleet_in_service(spark, data_dir))
     stored = _store_forecast(attach_truth(predicted, service_truth(spark, data_dir)), outputs)
     errors = outputs.reported("errors")
-    return stored.withColumns({name: F.lit(errors[name]).cast("double") for name in ("rmse", "mae")})
+    return stored.withColumns({m: F.lit(errors[m]).cast("double") for m in ("rmse", "mae")})
 
 
 def refresh_model_after_updates(
@@ -114,14 +153,12 @@ def refresh_model_after_updates(
     outputs = Outputs(spark, output_dir)
     in_use = outputs.path("models/in_use")
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
-    failed = failed_fleet(spark, data_dir)
-    readings = {
-        "before": one_per_cycle(failed),
-        "after": apply_updates(failed, failed_fleet_updates(spark, data_dir)),
-    }
+    deliveries = (failed_fleet(spark, data_dir), failed_fleet_updates(spark, data_dir))
+    stored, updates = concurrently(spark, (partial(_reduced, rows) for rows in deliveries))
+    readings = {"before": stored, "after": apply_updates(stored, updates)}
 
     def train(version: str) -> tuple[int, int, float | None]:
-        model = training.fit_linear(materialize(readings[version]))
+        model = training.fit_linear(readings[version])
         model.save(spark, outputs.path(f"models/{version}"))
         if version == "before" and Versions(spark, in_use).latest() is None:
             point_to(spark, in_use, version)
@@ -137,6 +174,10 @@ def refresh_model_after_updates(
     return small_frame(spark, rows, schema)
 
 
+def _reduced(readings: DataFrame) -> DataFrame:
+    return stage(one_per_cycle(readings))
+
+
 def _fit_and_forecast(learner: Learner, name: str, data_dir: str, outputs: Outputs) -> DataFrame:
     spark = outputs.spark
     model = TrainingSet.of(failed_fleet(spark, data_dir)).fit(learner, name)

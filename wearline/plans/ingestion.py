@@ -12,10 +12,10 @@ from wearline.sources.store import Outputs
 from wearline.sources.text import (
     LINE_ORIGIN,
     delivered_lines,
-    delivered_telemetry,
     delivered_truth,
     load_telemetry,
     load_truth,
+    telemetry_lines,
 )
 
 
@@ -43,16 +43,17 @@ def rejected_telemetry_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the lines that can't be loaded to ``quarantine``, with the reason, for repair."""
-    lines = rejected(delivered_telemetry(spark, data_dir), LINE_ORIGIN)
+    lines = rejected(parse_telemetry(telemetry_lines(spark, data_dir)), LINE_ORIGIN)
     return Outputs(spark, output_dir).write("quarantine", lines)
 
 
 def delivery_intake_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check each delivery before use: sizes, gaps, rejected lines and whether its truth lines up."""
-    parsed, truth = delivered_telemetry(spark, data_dir), delivered_truth(spark, data_dir)
-    return Outputs(spark, output_dir).write("intake_report", deliveries.intake_report(parsed, truth))
+    """Check each delivery before use: sizes, gaps, rejected lines and whether its truth fits."""
+    parsed = parse_telemetry(telemetry_lines(spark, data_dir))
+    report = deliveries.intake_report(parsed, delivered_truth(spark, data_dir))
+    return Outputs(spark, output_dir).write("intake_report", report)
 
 
 def dead_channels_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

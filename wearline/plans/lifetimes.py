@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP
 from wearline.operators import labels, lifespans
-from wearline.operators.quantiles import describe_counts, value_counts
+from wearline.operators.profile import value_counts
+from wearline.operators.quantiles import describe_counts
+from wearline.runtime import materialize
 from wearline.schema import READING_KEYS, RUL
 from wearline.sources.tables import failed_fleet, fleet_in_service, service_truth
 
@@ -20,7 +22,7 @@ def label_rul(spark: SparkSession, data_dir: str, cap: int = RUL_CAP) -> DataFra
 def label_summary(spark: SparkSession, data_dir: str, cap: int = RUL_CAP) -> DataFrame:
     """Summarise the capped training label, and show how much of it sits at the cap."""
     labelled = labels.cap_rul(labels.label_rul(failed_fleet(spark, data_dir)), cap)
-    counts = value_counts(labelled, [RUL])
+    counts = materialize(value_counts(labelled, [RUL]))
     n_at_cap = counts.where(F.col("value") == cap).agg(F.zeroifnull(F.sum("weight"))).scalar()
     return describe_counts(counts, [RUL]).drop("column_name").withColumn("n_at_cap", n_at_cap)
 

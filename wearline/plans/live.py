@@ -20,7 +20,7 @@ from wearline.sources.tables import failed_fleet, fleet_in_service, recorded_fee
 from wearline.sources.text import delivered_lines
 from wearline.sources.versions import Versions
 from wearline.streaming import daily, lines, silences, status, trajectories
-from wearline.streaming.batches import arrival_micros
+from wearline.streaming.batches import arrival_seconds
 from wearline.streaming.replay import replay
 
 _TRAJECTORY = (UNIT, CYCLE, "message_id", PREDICTION, "rolling_std")
@@ -98,7 +98,7 @@ def stream_ingest_lines(
 
 def _replay_feed(job: Callable[..., DataStreamWriter], data_dir: str, outputs: Outputs) -> Outputs:
     feed = recorded_feed(outputs.spark, data_dir)
-    replay(feed, arrival_micros(), outputs, partial(job, outputs=outputs))
+    replay(feed, arrival_seconds(), outputs, partial(job, outputs=outputs))
     return outputs
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP
 from wearline.operators import histories
-from wearline.operators.labels import attach_truth, cap_rul, label_rul
+from wearline.operators.labels import attach_truth, cap_rul, label_rul, profile_and_label
 from wearline.operators.profile import Ranges
-from wearline.operators.readings import stack_named, unplaced
+from wearline.operators.readings import unplaced
 from wearline.operators.scaling import apply_minmax, fit_minmax, select_features, with_all_channels
 from wearline.operators.updates import labelled_changes, one_per_cycle
 from wearline.operators.validation import check_truth_coverage
-from wearline.runtime import small_frame
+from wearline.runtime import concurrently, small_frame, stage
 from wearline.schema import CHANNELS, READING_KEYS, RUL, TRUE_RUL, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.tables import (
@@ -34,11 +34,12 @@ def prepare_training_table(
 
     Writes ``training_table`` and ``feature_ranges``. The result shows dead channels as null.
     """
-    failed, outputs = failed_fleet(spark, data_dir), Outputs(spark, output_dir)
-    ranges = fit_minmax(failed)
-    labelled = cap_rul(label_rul(select_features(failed, ranges)), cap)
-    stored = outputs.write("training_table", apply_minmax(labelled, ranges))
-    outputs.write("feature_ranges", _range_table(spark, ranges))
+    profile, labelled = profile_and_label(failed_fleet(spark, data_dir))
+    ranges = profile.feature_ranges
+    scaled = apply_minmax(cap_rul(labelled.drop(*profile.dead), cap), ranges)
+    stored, _ = Outputs(spark, output_dir).write_all(
+        {"training_table": scaled, "feature_ranges": _range_table(spark, ranges)}
+    )
     return with_all_channels(stored, READING_KEYS.columns, [RUL])
 
 
@@ -54,8 +55,12 @@ def prepare_test_table(
     outputs = Outputs(spark, output_dir)
     ranges = fit_minmax(failed_fleet(spark, data_dir))
     scaled = apply_minmax(histories.last_observation(in_service, list(ranges)), ranges)
-    stored = outputs.write("test_table", attach_truth(scaled, truth))
-    unpaired = outputs.write("unpaired_units", check_truth_coverage(in_service, truth))
+    stored, unpaired = outputs.write_all(
+        {
+            "test_table": attach_truth(scaled, truth),
+            "unpaired_units": check_truth_coverage(in_service, truth),
+        }
+    )
     outputs.report("unpaired_units", **dict(unpaired.groupBy("problem").count().collect()))
     return with_all_channels(stored, [UNIT, "last_cycle"], [TRUE_RUL])
 
@@ -69,8 +74,8 @@ def scale_test_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_windows(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """Turn training histories into labelled windows of readings, as input for sequence models."""
-    failed = failed_fleet(spark, data_dir)
-    windows = histories.sliding_windows(cap_rul(label_rul(failed)), list(fit_minmax(failed)), length)
+    profile, labelled = profile_and_label(failed_fleet(spark, data_dir))
+    windows = histories.sliding_windows(cap_rul(labelled), profile.live, length)
     return windows.select(*READING_KEYS.columns, "first_cycle", "window_values", RUL)
 
 
@@ -84,16 +89,21 @@ def upsert_training_readings(
     """
     outputs = Outputs(spark, output_dir)
     table = outputs.table("training_readings", key=READING_KEYS.unit_cycle)
-    rows = stack_named(
-        {"stored": failed_fleet(spark, data_dir), "update": failed_fleet_updates(spark, data_dir)},
-        "origin",
-    )
-    is_update = F.col("origin") == "update"
-    if not table.exists():
-        first_load = one_per_cycle(cap_rul(label_rul(rows.where(~is_update)), cap))
-        table.replace(first_load.select(*READING_KEYS.unit_cycle, "origin", "row_id", *CHANNELS, RUL))
-    outputs.write("quarantine", unplaced(rows))
-    table.merge(labelled_changes(table.read(), rows.where(is_update), cap))
+    stored = failed_fleet(spark, data_dir).withColumn("origin", F.lit("stored"))
+    updates = failed_fleet_updates(spark, data_dir).withColumn("origin", F.lit("update"))
+
+    def load_once() -> None:
+        if not table.exists():
+            rows = one_per_cycle(cap_rul(label_rul(stored), cap))
+            table.replace(rows.select(*READING_KEYS.unit_cycle, "origin", "row_id", *CHANNELS, RUL))
+
+    preparations = [
+        lambda: stage(one_per_cycle(updates)),
+        lambda: outputs.write("quarantine", unplaced(stored.unionByName(updates))),
+        load_once,
+    ]
+    delivery, *_ = concurrently(spark, preparations)
+    table.merge(labelled_changes(table.read(), delivery, cap))
     return table.read()
 
 

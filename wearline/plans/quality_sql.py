@@ -36,6 +36,6 @@ FLEET_RANGE_DRIFT = f"""{FLEETS}
 SELECT channel, lo, hi, count(x) AS n_values, count(*) FILTER (x < lo) AS n_below,
        count(*) FILTER (x > hi) AS n_above,
        count(DISTINCT unit_number) FILTER (x < lo OR x > hi) AS n_units_outside,
-       n_distinct <= 1 AND count(DISTINCT x) > 1 AS came_alive
+       lo IS NOT DISTINCT FROM hi AND count(DISTINCT x) > 1 AS came_alive
 FROM channels LEFT JOIN ({cells("test")} WHERE unit_number IS NOT NULL) USING (channel)
-GROUP BY channel, lo, hi, n_distinct"""
+GROUP BY channel, lo, hi"""

@@ -1,8 +1,11 @@
 """Whole studies: from inputs to a leaderboard, a saved winner and scored histories."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.defaults import BOOSTING_ROUNDS, FOREST_TREES
 from wearline.models import per_dataset
 from wearline.models.life import LifeModel
 from wearline.models.scoring import score_trajectories, trajectories
@@ -13,6 +16,7 @@ from wearline.operators.correlation import rank_correlations
 from wearline.operators.labels import cap_rul, label_rul
 from wearline.operators.profile import ChannelProfile
 from wearline.operators.readings import stack_named
+from wearline.runtime import concurrently
 from wearline.schema import CYCLE, DELIVERY_KEYS, READING_COLUMNS, READING_KEYS, RUL, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service, service_truth
@@ -20,15 +24,19 @@ from wearline.sources.text import SPLITS, load_telemetry, load_truth
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    rounds: int = BOOSTING_ROUNDS,
 ) -> DataFrame:
     """Train four kinds of regressor on the failed fleet, compare them in service, keep the best.
 
-    Writes ``predictions``, ``leaderboard`` and ``models``. A run that was stopped keeps the models
-    that it had finished.
+    Writes ``predictions``, ``leaderboard`` and ``models``, and reports what was ``left_out``. A run
+    that was stopped keeps the models that it had finished.
     """
     return compare_models(
-        standard_candidates(),
+        standard_candidates(trees, rounds),
         TrainingSet.of(failed_fleet(spark, data_dir)),
         fleet_in_service(spark, data_dir),
         service_truth(spark, data_dir),
@@ -37,11 +45,18 @@ def model_leaderboard(
 
 
 def best_model_trajectories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    rounds: int = BOOSTING_ROUNDS,
 ) -> DataFrame:
-    """Score every reading in service with the leaderboard's saved winner, with band and warning."""
+    """Score every reading in service with the leaderboard's saved winner, with band and warning.
+
+    Writes ``trajectories``, beside all that ``model_leaderboard`` does.
+    """
     outputs = Outputs(spark, output_dir)
-    model_leaderboard(spark, data_dir, outputs.folder)
+    model_leaderboard(spark, data_dir, outputs.folder, trees, rounds)
     winner = LifeModel.load(spark, outputs.path(BEST_MODEL))
     scored = trajectories(winner, fleet_in_service(spark, data_dir))
     figures = scored.drop(*READING_KEYS.columns).columns
@@ -50,23 +65,28 @@ def best_model_trajectories(
 
 
 def rul_study_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    rounds: int = BOOSTING_ROUNDS,
 ) -> DataFrame:
     """Run the whole study on all deliveries pooled, from raw text to the leaderboard.
 
     Loads ``telemetry``, ``truth`` and ``quarantine``; describes them under ``profile``; compares
     the four models as ``model_leaderboard`` does; and writes the winner's ``trajectories``.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs, keys = Outputs(spark, output_dir), DELIVERY_KEYS
     failed, in_service, truth = _load_deliveries(data_dir, outputs)
-    training = TrainingSet.of(failed, keys=DELIVERY_KEYS)
-    _describe_inputs(failed, in_service, truth, training.profile, outputs)
-    _describe_lives(failed, training.profile, outputs)
-
-    candidates = standard_candidates()
-    board = compare_models(candidates, training, in_service, truth, outputs, DELIVERY_KEYS)
+    training, candidates = TrainingSet.of(failed, keys=keys), standard_candidates(trees, rounds)
+    steps = [
+        partial(compare_models, candidates, training, in_service, truth, outputs, keys),
+        partial(_describe_inputs, failed, in_service, truth, training.profile, outputs),
+        partial(_describe_lives, failed, training.profile, outputs),
+    ]
+    board, *_ = concurrently(spark, steps)
     winner = LifeModel.load(spark, outputs.path(BEST_MODEL))
-    outputs.write("trajectories", score_trajectories(winner, in_service, truth, keys=DELIVERY_KEYS))
+    outputs.write("trajectories", score_trajectories(winner, in_service, truth, keys=keys))
     return board
 
 
@@ -85,9 +105,10 @@ def linear_study_per_dataset(
 
 
 def _load_deliveries(data_dir: str, outputs: Outputs) -> tuple[DataFrame, DataFrame, DataFrame]:
-    telemetry = load_telemetry(data_dir, outputs)
+    loads = [partial(load, data_dir, outputs) for load in (load_telemetry, load_truth)]
+    telemetry, truth = concurrently(outputs.spark, loads)
     failed, in_service = (telemetry.where(F.col("split_name") == split) for split in SPLITS)
-    return failed, in_service, load_truth(data_dir, outputs)
+    return failed, in_service, truth
 
 
 def _describe_inputs(

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.defaults import BOOSTING_ROUNDS, FOREST_TREES
 from wearline.models import experiments, tree_experiments
 from wearline.models.training import TrainingSet
+from wearline.models.trees import RandomForest, boosted_trees
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service, service_truth
 
@@ -37,21 +39,34 @@ def forward_feature_selection(
     return experiments.select_forward(TrainingSet.of(failed_fleet(spark, data_dir)), min_gain)
 
 
-def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_round_curve(
+    spark: SparkSession, data_dir: str, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
     """Show training and validation error after each boosting round, to see which are worthwhile."""
-    return tree_experiments.boosting_curve(TrainingSet.of(failed_fleet(spark, data_dir)))
+    training = TrainingSet.of(failed_fleet(spark, data_dir))
+    return tree_experiments.boosting_curve(training, boosted_trees(rounds))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, trees: int = FOREST_TREES
+) -> DataFrame:
     """Tell which channels the random forest relies on."""
-    return tree_experiments.feature_importance(TrainingSet.of(failed_fleet(spark, data_dir)))
+    training = TrainingSet.of(failed_fleet(spark, data_dir))
+    return tree_experiments.feature_importance(training, RandomForest(trees))
 
 
-def tune_tree_depth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_tree_depth(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    rounds: int = BOOSTING_ROUNDS,
+) -> DataFrame:
     """Choose the tree model and its depth on held-out failed units, and save it as ``models/best``.
 
     The fleet in service plays no part, so it stays an honest check. A run that was stopped keeps
     the candidates that it had finished.
     """
     training = TrainingSet.of(failed_fleet(spark, data_dir))
-    return tree_experiments.tune_depth(training, Outputs(spark, output_dir))
+    candidates = tree_experiments.depth_candidates(trees, rounds)
+    return tree_experiments.tune_depth(training, candidates, Outputs(spark, output_dir))

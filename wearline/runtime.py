@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,15 +27,22 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured and not (in_use and _lies_in(in_use, configured)):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not context.master.startswith("local"):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wearline-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="wearline-"))
         return context.getCheckpointDir()
 
 
+def _lies_in(path: str, folder: str) -> bool:
+    return path.rpartition("/")[0].endswith(urlparse(folder).path.rstrip("/"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
@@ -46,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` for tables as large as the input: compressed, and readable by column."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""
@@ -56,6 +71,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of values, such as coefficients or column names, as a DataFrame.
 
@@ -66,12 +102,14 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order.
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_most: int | None = None
+) -> list[Result]:
+    """Run independent Spark actions, ``at_most`` at a time, and return their results in order.
 
     Every action runs to its end even if another fails; the first failure is then raised.
     """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+    # Each thread needs its own copy of the caller's job properties, hence one wrapper per action.
+    with ThreadPoolExecutor(at_most) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

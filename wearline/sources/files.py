@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers don't offer."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -16,16 +17,22 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted relative names that match ``pattern``."""
-        depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder called ``name``."""
+        return self._files.exists(self._hadoop_path(self / name))
 
     def has_match(self, pattern: str) -> bool:
-        """Whether anything matches ``pattern``."""
+        """Whether any name matches ``pattern``."""
         return len(self._matches(pattern)) > 0
 
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match ``pattern``."""
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def size(self) -> int:
+        """The number of bytes in all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self / name))
@@ -36,7 +43,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which readers see whole or not at all."""
-        unfinished = self / f"{name}.part"
+        unfinished = self / f"{uuid.uuid4().hex}.part"
         stream = self._files.create(self._hadoop_path(unfinished), False)
         try:
             stream.write(text.encode())
@@ -50,8 +57,9 @@ class Folder:
 
     def move_in(self, source: str, name: str) -> None:
         """Move the file or folder at ``source`` here, under a name that isn't taken."""
-        target = self._hadoop_path(self / name)
-        if self._files.exists(target) or not self._files.rename(self._hadoop_path(source), target):
+        if self.has(name):
+            raise FileExistsError(self / name)
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(self / name)):
             raise OSError(f"Could not move {source} to {self / name}")
 
     def _matches(self, pattern: str):

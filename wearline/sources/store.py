@@ -1,7 +1,8 @@
 """Where jobs keep their results: Parquet tables that change atomically, and run reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,22 @@ from pyspark.sql.types import StructType
 from wearline.functions.sqltext import quoted
 from wearline.operators.readings import union_all
 from wearline.operators.skew import lookup
-from wearline.runtime import scratch_folder
-from wearline.sources.versions import Version, Versions
+from wearline.runtime import concurrently, scratch_folder
+from wearline.sources.files import Folder
+from wearline.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-# After this many merges a table is written out whole again, so that reading it stays cheap.
-MAX_PENDING_MERGES = 8
+# Small parts of a table are rewritten as one when there are this many.
+PARTS_PER_COMPACTION = 8
 
 
 class Table:
     """A stored table that is replaced, appended to or merged into, one version at a time.
 
-    A merge writes only its own rows, so its cost follows the size of the change and not that of
-    the table. On reading, they hide all earlier rows with the same non-null ``key``.
+    A version is a list of Parquet folders, its *parts*. Appending or merging adds a part, so it
+    costs what the change does and not what the table does. When the table is read, the rows of a
+    part hide those of earlier parts with the same ``key``, which must not be null.
 
     Streams number their versions by batch, and read with ``before`` set to the batch's version.
     A batch that runs again after a stop then sees the same input and writes nothing twice.
@@ -37,35 +40,30 @@ class Table:
         partition_by: Sequence[str] = (),
     ):
         self._spark = spark
-        self._path = path
+        self._path = str(path).rstrip("/")
         self._versions = Versions(spark, path)
         self._key = list(key)
         self._partition_by = list(partition_by)
 
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return bool(self._versions.numbers())
+    def exists(self, version: int | None = None) -> bool:
+        """Whether anything has been written, or whether ``version`` has."""
+        return bool(self._versions.latest()) if version is None else self._versions.has(version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, is_whole=True)
+        self._versions.publish(partial(self._write_part, rows, {}), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without key and partitions."""
         if self._key or self._partition_by:
             raise ValueError(f"{self._path} has a key or partitions; merge into it instead")
-        self._write(rows, version, is_whole=False)
+        self._versions.publish(partial(self._add_part, rows, version), version)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have one of their keys."""
         if not self._key:
             raise ValueError(f"{self._path} has no key to merge on")
-        layers = self._layers(version)
-        if len(layers) <= MAX_PENDING_MERGES:
-            self._write(rows, version, is_whole=False)
-        else:
-            frames = [*(self._scan([layer]) for layer in layers), rows]
-            self.replace(_newest_per_key(frames, self._key), version)
+        self._versions.publish(partial(self._add_part, rows, version), version)
 
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
@@ -73,45 +71,54 @@ class Table:
         A table that wasn't written by then is an error, or empty if its columns are given ``like``
         those of another.
         """
-        layers = self._layers(before)
-        if not layers:
-            if like is None:
-                raise FileNotFoundError(f"No table has been written to {self._path}")
-            return like.where(F.lit(False))
-        key = layers[-1].manifest["key"]
-        if not key or len(layers) == 1:
-            return self._scan(layers)
-        return _newest_per_key([self._scan([layer]) for layer in layers], key)
-
-    def _layers(self, before: int | None) -> list[Version]:
-        """The last whole version and the changes since, oldest first."""
-        layers = []
-        for version in self._versions.newest_first(before):
-            layers.append(version)
-            if version.manifest["is_whole"]:
-                break
-        return layers[::-1]
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].manifest["schema"])
-        rows = self._spark.read.schema(schema).parquet(*(v.folder for v in versions))
-        return rows.selectExpr(*map(quoted, schema.names))
-
-    def _write(self, rows: DataFrame, version: int | None, is_whole: bool) -> None:
-        def write(folder: str) -> dict:
-            rows.write.parquet(folder, partitionBy=self._partition_by or None)
-            return {"is_whole": is_whole, "key": self._key, "schema": rows.schema.jsonValue()}
-
-        self._versions.publish(write, version)
-
-
-def _newest_per_key(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, its rows in the last layer that has it. The first layer is the large one."""
-    numbered = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)]
-    newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_layer").alias("_newest"))
+        version = self._versions.latest(before)
+        if version is not None:
+            manifest = version.manifest
+            return _overlay(self._scan(manifest, list(manifest["parts"])), manifest["key"])
+        if like is None:
+            raise FileNotFoundError(f"No table has been written to {self._path}")
+        return like.where(F.lit(False))
+
+    def _scan(self, manifest: dict, parts: Sequence[str]) -> list[DataFrame]:
+        """The rows of each part; of all together if there is no key to tell them apart for."""
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self._path}/{part}" for part in parts]
+        groups = [[path] for path in paths] if manifest["key"] else [paths]
+        scans = (self._spark.read.schema(schema).parquet(*group) for group in groups)
+        return [scan.selectExpr(*map(quoted, schema.names)) for scan in scans]
+
+    def _add_part(self, rows: DataFrame, number: int | None, folder: str) -> dict:
+        previous = self._versions.latest(number)
+        sizes = previous.manifest["parts"] if previous else {}
+        small = _parts_to_compact(sizes)
+        if small:
+            rows = _overlay([*self._scan(previous.manifest, small), rows], self._key)
+        return self._write_part(rows, {p: n for p, n in sizes.items() if p not in small}, folder)
+
+    def _write_part(self, rows: DataFrame, kept: Mapping[str, int], folder: str) -> dict:
+        rows.write.parquet(folder, partitionBy=self._partition_by or None)
+        parts = {**kept, folder.rpartition("/")[2]: Folder(self._spark, folder).size()}
+        return {"parts": parts, "key": self._key, "schema": rows.schema.jsonValue()}
+
+
+def _parts_to_compact(sizes: Mapping[str, int]) -> list[str]:
+    """A part is rewritten only once the later ones outweigh it, so a large one rarely is."""
+    parts, weights = list(sizes), list(sizes.values())
+    for first in range(len(parts) - PARTS_PER_COMPACTION + 1):
+        if weights[first] <= sum(weights[first + 1 :]):
+            return parts[first:]
+    return []
+
+
+def _overlay(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, its rows in the last part that has it. The first part is the large one."""
+    if not key or len(parts) == 1:
+        return union_all(parts)
+    numbered = [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
+    newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_part").alias("_newest"))
     rows = lookup(union_all(numbered), newest, key, "left")
-    current = rows.where(F.col("_layer") == F.zeroifnull("_newest"))
-    return current.selectExpr(*map(quoted, layers[0].columns))
+    current = rows.where(F.col("_part") == F.zeroifnull("_newest"))
+    return current.selectExpr(*map(quoted, parts[0].columns))
 
 
 class Outputs:
@@ -136,8 +143,13 @@ class Outputs:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table called ``name`` and return what is now stored."""
         self.table(name).replace(rows)
+        log.info("Wrote %s", self.path(name))
         return self.read(name)
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """``write`` several tables side by side."""
+        return concurrently(self.spark, (partial(self.write, *table) for table in tables.items()))
+
     def report(self, name: str, **figures) -> None:
         """Log a few figures about the run, and keep them under ``reports``."""
         log.info("%s: %s", name, figures)

@@ -16,7 +16,7 @@ LINES_SCHEMA = "dataset string, line_no bigint, line_text string"
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds the table."""
-    return Folder(spark, data_dir).has_match(f"{name}.parquet")
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.operators.lines import ACCEPTED, accepted, parse_telemetry, parse_truth, rejected
 from wearline.operators.readings import stack_named
 from wearline.operators.skew import lookup
-from wearline.runtime import materialize, small_frame
+from wearline.runtime import materialize, small_frame, stage
 from wearline.schema import CHANNELS
 from wearline.sources.files import Folder
 from wearline.sources.store import Outputs
@@ -21,27 +21,48 @@ LINE_ORIGIN = ("split_name", "dataset", "line_no")
 FILE_PREFIXES = {"train": "train_", "test": "test_", "rul": "RUL_"}
 
 
+def file_pattern(kind: str) -> str:
+    """The names of all deliveries' 'train', 'test' or 'rul' files."""
+    return f"{FILE_PREFIXES[kind]}*.txt"
+
+
+def file_name(uri: Column) -> Column:
+    """The last part of a file's URI, unescaped."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def dataset_of(name: Column, kind: str) -> Column:
+    """The delivery to which the file called ``name`` belongs."""
+    return F.regexp_extract(name, rf"^{FILE_PREFIXES[kind]}(.*)\.txt$", 1)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_no`` and ``line_text`` of the files at ``path``, with each ``file`` name.
 
     Large files are read in splits by many tasks. A line's number is its place in its split plus
-    the number of lines in the file's earlier splits.
+    the number of lines in the file's earlier splits. Where Spark cuts the splits depends on the
+    executors that it has at the moment, so the files are scanned once and that scan is kept.
     """
     split = ["_path", "_split_start"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line_text"),
+    lines = stage(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line_text"),
+        )
     )
-    up_to_here = Window.partitionBy("_path").orderBy("_split_start")
-    offsets = (
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("_path").orderBy("_split_start"))
+    splits = (
         lines.groupBy(split)
         .agg(F.count("*").alias("n_lines"), F.max("_id").alias("last_id"))
-        .select(*split, (F.sum("n_lines").over(up_to_here) - F.col("last_id")).alias("_offset"))
+        .select(
+            *split,
+            file_name(F.col("_path")).alias("file"),
+            (last_line_no - F.col("last_id")).alias("_offset"),
+        )
     )
-    name = "url_decode(replace(substring_index(_path, '/', -1), '+', '%2B')) AS file"
-    numbered = lookup(lines, materialize(offsets.selectExpr("*", name)), split)
+    numbered = lookup(lines, materialize(splits), split)
     return numbered.selectExpr("file", "_id + _offset AS line_no", "line_text")
 
 
@@ -62,21 +83,21 @@ def delivered_lines(spark: SparkSession, input_dir: str, kind: str) -> DataFrame
 
     They come from the table ``<kind>_lines`` if the folder has it, and else from its text files.
     """
-    folder, prefix = Folder(spark, input_dir), FILE_PREFIXES[kind]
+    folder = Folder(spark, input_dir)
     if has_table(spark, input_dir, f"{kind}_lines"):
         return read_table(spark, input_dir, f"{kind}_lines", LINES_SCHEMA)
-    if folder.has_match(f"{prefix}*.txt"):
-        dataset = F.regexp_extract("file", rf"^{prefix}(.*)\.txt$", 1).alias("dataset")
-        return read_lines(spark, folder / f"{prefix}*.txt").select(dataset, "line_no", "line_text")
+    if folder.has_match(file_pattern(kind)):
+        dataset = dataset_of(F.col("file"), kind).alias("dataset")
+        lines = read_lines(spark, folder / file_pattern(kind))
+        return lines.select(dataset, "line_no", "line_text")
     if not folder.has_match("{*.txt,*_lines.parquet}"):
         raise FileNotFoundError(f"{input_dir} holds neither text files nor tables of lines")
     return small_frame(spark, [], LINES_SCHEMA)
 
 
-def delivered_telemetry(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The parsed lines of all training and test files, told apart by ``split_name``."""
-    lines = {split: delivered_lines(spark, input_dir, split) for split in SPLITS}
-    return parse_telemetry(stack_named(lines, "split_name"))
+def telemetry_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The lines of all training and test files, told apart by ``split_name``."""
+    return stack_named({s: delivered_lines(spark, input_dir, s) for s in SPLITS}, "split_name")
 
 
 def delivered_truth(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,16 +112,21 @@ def load_telemetry(input_dir: str, outputs: Outputs) -> DataFrame:
     again replaces its readings and its rejections together. Readings are laid out by split and
     dataset. ``quarantine`` is then rewritten from the few rejected lines.
     """
+    spark, file = outputs.spark, ["split_name", "dataset"]
+    lines = telemetry_lines(spark, input_dir)
+    if any(has_table(spark, input_dir, f"{split}_lines") for split in SPLITS):
+        # A table can hold its lines in any order, and every task would write to every dataset.
+        lines = lines.hint("rebalance", *file)
+
     is_accepted, dataset = F.col("status") == ACCEPTED, F.col("dataset")
-    folder_name = F.when(dataset.rlike(r"\A[\w.-]{1,100}\z"), dataset).otherwise(F.sha2(dataset, 256))
-    lines = delivered_telemetry(outputs.spark, input_dir).withColumns(
-        {
-            "line_text": F.when(~is_accepted, F.col("line_text")),
-            "dataset_folder": F.when(is_accepted, folder_name),
-        }
+    is_safe_name = dataset.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z")
+    folder_name = F.when(is_safe_name, dataset).otherwise(F.sha2(dataset, 256))
+    table = outputs.table("telemetry", key=file, partition_by=["split_name", "dataset_folder"])
+    table.merge(
+        parse_telemetry(lines)
+        .withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
+        .withColumn("dataset_folder", F.when(is_accepted, folder_name))
     )
-    table = outputs.table("telemetry", ["split_name", "dataset"], ["split_name", "dataset_folder"])
-    table.merge(lines)
     stored = table.read()
     outputs.write("quarantine", rejected(stored.where("dataset_folder IS NULL"), LINE_ORIGIN))
     return accepted(stored).drop("dataset_folder")

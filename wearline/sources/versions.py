@@ -1,20 +1,19 @@
 """All-or-nothing publication of tables, models and reports.
 
-Every write goes to a new subfolder, and counts only once its manifest is there. A job that stops
-half-way therefore leaves the previous version in place, and nothing is ever overwritten.
+Every write goes to a new subfolder, and counts only once a numbered manifest under ``_versions``
+names it. A job that stops half-way leaves the previous version in place, and nothing is ever
+overwritten.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from wearline.sources.files import Folder
 
-_MANIFEST = "_manifest.json"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -29,36 +28,37 @@ class Versions:
     """The numbered versions under one path. A path has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = Folder(spark, path)
+        self._path = str(path).rstrip("/")
+        self._manifests = Folder(spark, f"{self._path}/_versions")
 
-    def numbers(self) -> list[int]:
-        """The numbers of the finished versions, ascending."""
-        return sorted(self._subfolders())
+    def has(self, number: int) -> bool:
+        """Whether version ``number`` is finished."""
+        return self._manifests.has(f"{number}.json")
 
-    def newest_first(self, before: int | None = None) -> Iterator[Version]:
-        """Iterate over the finished versions, optionally only those numbered below ``before``."""
-        for number, name in sorted(self._subfolders().items(), reverse=True):
-            if before is None or number < before:
-                manifest = json.loads(self._root.read_text(f"{name}/{_MANIFEST}"))
-                yield Version(number, self._root / name, manifest)
+    def get(self, number: int) -> Version:
+        """The finished version ``number``."""
+        entry = json.loads(self._manifests.read_text(f"{number}.json"))
+        return Version(number, f"{self._path}/{entry['folder']}", entry["manifest"])
 
-    def latest(self) -> Version | None:
-        """The newest finished version, if there is one."""
-        return next(self.newest_first(), None)
+    def latest(self, before: int | None = None) -> Version | None:
+        """The newest finished version, or the newest numbered below ``before``, if there is one."""
+        number = self._latest_number(before)
+        return None if number < 0 else self.get(number)
 
     def publish(self, write: Callable[[str], dict], number: int | None = None) -> None:
         """Have ``write`` fill a new folder, then finish it with the manifest that it returns.
 
         Publishing a ``number`` again does nothing, which makes a replayed batch harmless.
         """
-        taken = self.numbers()
         if number is None:
-            number = max(taken, default=-1) + 1
-        if number not in taken:
-            name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
-            manifest = write(self._root / name)
-            self._root.write_text(f"{name}/{_MANIFEST}", json.dumps(manifest))
-
-    def _subfolders(self) -> dict[int, str]:
-        names = (match.split("/")[0] for match in self._root.glob(f"v*-*/{_MANIFEST}"))
-        return {int(name[1:].split("-")[0]): name for name in names}
+            number = self._latest_number() + 1
+        if not self.has(number):
+            name = f"v{number}-{uuid.uuid4().hex[:8]}"
+            entry = {"folder": name, "manifest": write(f"{self._path}/{name}")}
+            self._manifests.write_text(f"{number}.json", json.dumps(entry))
+
+    def _latest_number(self, before: int | None = None) -> int:
+        if before is not None:
+            return next(filter(self.has, reversed(range(before))), -1)
+        names = self._manifests.glob("*.json")
+        return max((int(name.removesuffix(".json")) for name in names), default=-1)

@@ -1,4 +1,8 @@
-"""What the streaming jobs share: message clean-up and exactly-once handling of micro-batches."""
+"""What the streaming jobs share: message clean-up and exactly-once handling of micro-batches.
+
+A batch numbers its writes to stored tables with a *version*. Versions start at 1, which leaves 0
+for whatever a table holds before the stream begins.
+"""
 
 from collections.abc import Callable
 
@@ -8,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wearline.operators.readings import finite_channels
 from wearline.runtime import cached
-from wearline.sources.store import Outputs
+from wearline.sources.store import Outputs, Table
 
 ARRIVAL = "_arrival"
 
@@ -17,39 +21,46 @@ ARRIVAL = "_arrival"
 ID_MEMORY = "1 hour"
 
 
-def arrival_micros() -> Column:
-    """``received_at``, which is in UTC, as microseconds since 1970 in any session time zone."""
-    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
+def arrival_seconds() -> Column:
+    """``received_at``, which is in UTC, as whole seconds since 1970 in any session time zone."""
+    return F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once, with finite channels and with ``ARRIVAL`` as its event time."""
     return (
         finite_channels(feed)
-        .withColumn(ARRIVAL, F.timestamp_micros(arrival_micros()))
+        .withColumn(ARRIVAL, F.timestamp_seconds(arrival_seconds()))
         .withWatermark(ARRIVAL, ID_MEMORY)
         .dropDuplicates(["message_id", ARRIVAL])
     )
 
 
 def each_batch(
-    stream: DataFrame,
-    outputs: Outputs,
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle(batch, version)``, with its checkpoint among the ``outputs``.
-
-    ``version`` numbers the batch's writes to stored tables. It starts at 1, which leaves version 0
-    for whatever a table holds before the stream begins.
-    """
+    """A writer that calls ``handle(rows, version)`` for the first batch and all that have rows."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.drop(ARRIVAL)) as rows:
-            # Upstream state is committed only if the batch is read in full, which a replayed batch
-            # whose writes are all skipped would otherwise never be.
-            rows.count()
-            handle(rows, batch_id + 1)
+            if rows.count() or batch_id == 0:
+                handle(rows, batch_id + 1)
+
+    return _checkpointed(stream.writeStream.foreachBatch(run), outputs)
+
+
+def merge_updates(aggregate: DataFrame, table: Table, outputs: Outputs) -> DataStreamWriter:
+    """A writer that merges the changed rows of a streaming ``aggregate`` into ``table``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if table.exists(batch_id + 1):
+            # Spark commits the state behind a replayed batch only if the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, batch_id + 1)
+
+    return _checkpointed(aggregate.writeStream.outputMode("update").foreachBatch(run), outputs)
+
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run)
+def _checkpointed(writer: DataStreamWriter, outputs: Outputs) -> DataStreamWriter:
     return writer.option("checkpointLocation", outputs.path("checkpoint"))

@@ -1,6 +1,7 @@
-"""Day-by-day summaries of the feed. A day's row is there from its first message, and is revised."""
+"""Day-by-day summaries of the feed. A day's row appears with its first message and is revised."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from wearline.defaults import WARNING_LEVEL
 from wearline.models.life import LifeModel
 from wearline.operators.profile import Ranges
 from wearline.operators.trajectories import warns
-from wearline.operators.validation import range_statistics, ranged_cells
+from wearline.operators.validation import range_statistics
+from wearline.runtime import concurrently
 from wearline.schema import CYCLE, PREDICTION, UNIT
 from wearline.sources.store import Outputs
-from wearline.streaming.batches import ARRIVAL, distinct_messages, each_batch
+from wearline.streaming.batches import ARRIVAL, distinct_messages, each_batch, merge_updates
 
 
 def daily_warnings(
@@ -26,11 +28,11 @@ def daily_warnings(
     """Keep in ``daily`` the exact numbers of messages, units and warned units per measured day.
 
     Lateness is judged per message, from its own two times, because a watermark would make it
-    depend on batch boundaries. Messages that don't count go to ``set_aside``.
+    depend on batch boundaries. Messages that don't count go to ``set_aside``. Each batch appends
+    its totals per unit and day to ``unit_days``, from which the days still open are summed again.
     """
-    day_and_unit = ["measured_day", UNIT]
-    unit_days = outputs.table("unit_days", key=day_and_unit)
-    daily, set_aside = outputs.table("daily", key=["measured_day"]), outputs.table("set_aside")
+    unit_days, set_aside = outputs.table("unit_days"), outputs.table("set_aside")
+    daily = outputs.table("daily", key=["measured_day"])
     reason = (
         F.when(F.col(UNIT).isNull(), "no_unit")
         .when(F.col(CYCLE).isNull(), "no_cycle")
@@ -38,22 +40,10 @@ def daily_warnings(
         .when(F.col("received_at") > F.col("measured_at") + max_delay, "late")
     )
 
-    def handle(batch: DataFrame, version: int) -> None:
-        set_aside.append(batch.withColumn("reason", reason).dropna(subset="reason"), version)
-        kept = batch.where(reason.isNull()).selectExpr(
-            "date(measured_at) AS measured_day", UNIT, "1L AS n_messages", PREDICTION
-        )
-        earlier = unit_days.read(before=version, like=kept)
-        touched = earlier.join(kept.select(day_and_unit).distinct(), day_and_unit, "left_semi")
-        totals = (
-            kept.unionByName(touched)
-            .groupBy(day_and_unit)
-            .agg(F.sum("n_messages").alias("n_messages"), F.min(PREDICTION).alias(PREDICTION))
-        )
-        unit_days.merge(totals, version)
-
-        first_day = F.lit(kept.agg(F.min("measured_day")).first()[0]).cast("date")
-        open_days = unit_days.read(before=version + 1).where(F.col("measured_day") >= first_day)
+    def update_days(kept: DataFrame, version: int) -> None:
+        unit_days.append(_per_unit_and_day(kept), version)
+        is_open = F.col("measured_day") >= kept.agg(F.min("measured_day")).scalar()
+        open_days = _per_unit_and_day(unit_days.read(before=version + 1).where(is_open))
         summary = open_days.groupBy("measured_day").agg(
             F.sum("n_messages").alias("n_messages"),
             F.count("*").alias("n_units"),
@@ -62,18 +52,27 @@ def daily_warnings(
         )
         daily.merge(summary, version)
 
+    def handle(batch: DataFrame, version: int) -> None:
+        unusable = batch.withColumn("reason", reason).where("reason IS NOT NULL")
+        kept = batch.where(reason.isNull()).selectExpr(
+            "date(measured_at) AS measured_day", UNIT, "1L AS n_messages", PREDICTION
+        )
+        writes = [partial(set_aside.append, unusable, version), partial(update_days, kept, version)]
+        concurrently(outputs.spark, writes)
+
     return each_batch(model.predict(distinct_messages(feed)), outputs, handle)
 
 
+def _per_unit_and_day(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("measured_day", UNIT).agg(
+        F.sum("n_messages").alias("n_messages"), F.min(PREDICTION).alias(PREDICTION)
+    )
+
+
 def daily_range_drift(feed: DataFrame, ranges: Ranges, outputs: Outputs) -> DataStreamWriter:
     """Keep in ``daily`` each channel's gaps and values outside ``ranges``, per day of arrival."""
-    day = F.col("received_at").cast("date").alias("received_day")
     # Grouping by the window as well lets Spark drop the state of days that are over.
-    drift = (
-        ranged_cells(distinct_messages(feed), ranges, [ARRIVAL, "received_at"])
-        .groupBy(F.window(ARRIVAL, "1 day"), day, "channel")
-        .agg(*range_statistics())
-        .drop("window")
-    )
+    days = {"window": F.window(ARRIVAL, "1 day"), "received_day": F.col("received_at").cast("date")}
+    drift = range_statistics(distinct_messages(feed).withColumns(days), ranges, list(days))
     daily = outputs.table("daily", key=["received_day", "channel"])
-    return each_batch(drift, outputs, daily.merge, "update")
+    return merge_updates(drift.drop("window"), daily, outputs)

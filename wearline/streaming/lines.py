@@ -24,27 +24,24 @@ def ingest_lines(lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
     unit = list(DELIVERY_KEYS.unit)
     origin = [c for c in lines.columns if c != "line_text"]
     telemetry, quarantine = outputs.table("telemetry"), outputs.table("quarantine")
-    units, ledger = outputs.table("units", key=unit), outputs.table("ledger", key=["dataset"])
+    units, ledger = outputs.table("units"), outputs.table("ledger", key=["dataset"])
 
-    def update_ledger(batch: DataFrame, version: int) -> None:
-        seen = accepted(batch).select(unit).distinct()
-        new_units = seen.join(units.read(before=version, like=seen), unit, "left_anti")
-        added = (
-            batch.groupBy("dataset")
-            .agg(*line_counts())
-            .join(new_units.groupBy("dataset").agg(F.count("*").alias("n_units")), "dataset", "left")
-            .fillna(0)
-        )
-        earlier = ledger.read(before=version, like=added).join(added, "dataset", "left_semi")
+    def update_ledger(batch: DataFrame, new_units: DataFrame, version: int) -> None:
+        counts = batch.groupBy("dataset").agg(*line_counts())
+        arrivals = new_units.selectExpr("dataset", "1L AS n_units")
+        added = counts.unionByName(arrivals, allowMissingColumns=True).fillna(0)
+        earlier = ledger.read(before=version, like=added).join(counts, "dataset", "left_semi")
         totals = [F.sum(count).alias(count) for count in LEDGER_COUNTS]
         ledger.merge(added.unionByName(earlier).groupBy("dataset").agg(*totals), version)
-        units.merge(new_units, version)
 
     def handle(batch: DataFrame, version: int) -> None:
+        seen = accepted(batch).select(unit).distinct()
+        new_units = seen.join(units.read(before=version, like=seen), unit, "left_anti")
         writes = [
             partial(telemetry.append, accepted(batch), version),
             partial(quarantine.append, rejected(batch, origin), version),
-            partial(update_ledger, batch, version),
+            partial(units.append, new_units, version),
+            partial(update_ledger, batch, new_units, version),
         ]
         concurrently(outputs.spark, writes)
 

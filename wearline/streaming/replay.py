@@ -1,12 +1,14 @@
-"""Feeding a recorded table through a streaming job, to backfill its tables or to rehearse it."""
+"""Backfill: a recorded table fed through a streaming job, in the order in which it arrived."""
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wearline.runtime import settings, shuffle_partitions
 from wearline.sources.files import Folder
 from wearline.sources.store import Outputs
 from wearline.sources.versions import Versions
@@ -14,6 +16,9 @@ from wearline.sources.versions import Versions
 MIN_BATCHES = 3
 _BATCH_ROWS_PER_CORE = 2_000_000
 
+# Every state partition writes files in every batch, so a thin recording gets few of them.
+_MIN_ROWS_PER_PARTITION = 10_000
+
 
 def replay(
     recorded: DataFrame,
@@ -25,22 +30,32 @@ def replay(
     """Stream all ``recorded`` rows through ``job`` in the order of the numeric ``clock``.
 
     The rows are laid out once as consecutive slices of about equal size. Each slice is then moved
-    into the folder that the stream watches and becomes one micro-batch. Calling this again on the
-    same outputs carries on after the last finished batch.
+    into the folder that the stream watches and becomes one micro-batch, which needs a file system
+    that renames folders atomically. Calling this again on the same outputs carries on after the
+    last finished batch.
     """
     spark = outputs.spark
     recordings = Versions(spark, outputs.path("replay/waiting"))
-    recordings.publish(lambda folder: _write_slices(recorded, clock, min_batches, folder), number=0)
-    waiting = Folder(spark, recordings.latest().folder)
-    landing = Folder(spark, outputs.path("replay/landed"))
+    recordings.publish(partial(_write_slices, recorded, clock, min_batches), number=0)
+    recording = recordings.get(0)
+    waiting, landing = Folder(spark, recording.folder), Folder(spark, outputs.path("replay/landed"))
     landing.create()
 
     reader = spark.readStream.schema(recorded.schema)
-    query = job(reader.parquet(landing.path, recursiveFileLookup=True)).start()
+    writer = job(reader.parquet(landing.path, recursiveFileLookup=True))
+    worthwhile = recording.manifest["rows_per_slice"] // _MIN_ROWS_PER_PARTITION + 1
+    stream_settings = {
+        "spark.sql.shuffle.partitions": min(shuffle_partitions(spark), worthwhile),
+        # The next slice is always ready, and evicts old state as an empty batch would.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    with settings(spark, stream_settings):
+        query = writer.start()
     try:
         for name in waiting.glob("slice=*"):
             landing.move_in(waiting / name, name)
             query.processAllAvailable()
+        # The last wait may have been ended by a listing that began before the last move.
         query.processAllAvailable()
     finally:
         query.stop()
@@ -51,12 +66,12 @@ def _write_slices(recorded: DataFrame, clock: Column, min_slices: int, folder: s
     if n_rows == 0:
         # One empty batch still creates the job's tables.
         recorded.write.parquet(f"{folder}/slice=0")
-        return {"n_rows": 0}
+        return {"rows_per_slice": 0}
     cores = recorded.sparkSession.sparkContext.defaultParallelism
     n_slices = max(min_slices, math.ceil(n_rows / (cores * _BATCH_ROWS_PER_CORE)))
     shares = [i / n_slices for i in range(1, n_slices + 1)]
-    ends = recorded.agg(F.percentile_approx(clock, shares)).first()[0]
-    slice_no = F.size(F.filter(F.lit(ends), lambda end: end < clock))
-    sliced = recorded.withColumn("slice", F.lpad(slice_no.cast("string"), 9, "0"))
-    sliced.write.parquet(folder, partitionBy="slice")
-    return {"n_rows": n_rows}
+    [(ends,)] = recorded.agg(F.percentile_approx(clock, shares)).collect()
+    slice_no = F.size(F.filter(F.lit(ends), lambda end: end < F.col("_clock")))
+    sliced = recorded.withColumn("_clock", clock).withColumn("slice", F.lpad(slice_no, 9, "0"))
+    sliced.drop("_clock").write.parquet(folder, partitionBy="slice")
+    return {"rows_per_slice": n_rows // n_slices}

@@ -1,15 +1,16 @@
 """Units that stop reporting. Time is the feed's own latest arrival, never the wall clock."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wearline.runtime import cached
+from wearline.runtime import cached, concurrently
 from wearline.schema import CYCLE, UNIT
 from wearline.sources.store import Outputs
-from wearline.streaming.batches import arrival_micros, each_batch
+from wearline.streaming.batches import arrival_seconds, each_batch
 
 
 def silent_units(
@@ -18,29 +19,38 @@ def silent_units(
     """Keep in ``silences`` every stretch longer than ``patience`` in which a unit sent nothing.
 
     A silence is recorded as soon as the feed has moved on far enough, and gets its ``resumed_at``
-    when the unit reports again. ``last_heard`` holds each unit's latest arrival between batches;
-    its row without a unit is there because such messages move the feed's time too.
+    when the unit reports again. Between batches, ``last_heard`` holds each unit's latest arrival
+    and ``clock`` that of the whole feed, which messages without a unit advance too.
     """
     silences = outputs.table("silences", key=[UNIT, "silent_from"])
-    last_heard = outputs.table("last_heard")
+    last_heard, clock = outputs.table("last_heard", key=[UNIT]), outputs.table("clock")
 
     def handle(batch: DataFrame, version: int) -> None:
-        bursts = _bursts(batch, patience)
+        arrivals = batch.select("received_at")
+        before = clock.read(before=version, like=arrivals)
+        now = arrivals.unionByName(before).agg(F.max("received_at").alias("received_at"))
+        due, is_open = F.col("silent_from") + patience, F.col("resumed_at").isNull()
+        is_silence = due < F.coalesce("resumed_at", now.scalar())
+        is_recorded = (is_open & (due < _latest(before))).eqNullSafe(True)
+
+        bursts = _bursts(batch.where(F.col(UNIT).isNotNull()), patience)
         known = last_heard.read(before=version, like=bursts.drop("first_at"))
         with cached(_pauses(bursts.unionByName(known, allowMissingColumns=True))) as pauses:
-            due = F.col("silent_from") + patience
-            is_open = F.col("resumed_at").isNull()
-            is_silence = due < F.coalesce("resumed_at", _latest_arrival(pauses))
-            is_recorded = (is_open & (due < _latest_arrival(known))).eqNullSafe(True)
-            silences.merge(pauses.dropna(subset=UNIT).where(is_silence & ~is_recorded), version)
-            last_heard.replace(pauses.where(is_open).drop("resumed_at"), version)
+            changed = pauses.where(is_silence & ~is_recorded).drop("is_new")
+            heard = pauses.where(is_open & F.col("is_new")).select(known.columns)
+            writes = [
+                partial(silences.merge, changed, version),
+                partial(last_heard.merge, heard, version),
+                partial(clock.replace, now, version),
+            ]
+            concurrently(outputs.spark, writes)
 
     return each_batch(feed.select(UNIT, CYCLE, "received_at"), outputs, handle)
 
 
 def _bursts(batch: DataFrame, patience: timedelta) -> DataFrame:
     """One row per unit and time slot. No silence fits inside a slot, so its ends say everything."""
-    slot = F.floor(arrival_micros() / (patience // timedelta(microseconds=1)))
+    slot = F.floor(arrival_seconds() / (patience // timedelta(seconds=1)))
     return (
         batch.groupBy(UNIT, slot.alias("slot"))
         .agg(
@@ -61,8 +71,9 @@ def _pauses(bursts: DataFrame) -> DataFrame:
         F.max("silent_from").over(so_far).alias("silent_from"),
         F.lead("first_at").over(in_time_order).alias("resumed_at"),
         F.max("last_cycle").over(so_far).alias("last_cycle"),
+        F.col("first_at").isNotNull().alias("is_new"),
     )
 
 
-def _latest_arrival(pauses: DataFrame) -> Column:
-    return pauses.agg(F.max("silent_from")).scalar()
+def _latest(arrivals: DataFrame) -> Column:
+    return arrivals.agg(F.max("received_at")).scalar()

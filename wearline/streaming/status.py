@@ -1,19 +1,28 @@
 """The current state of the fleet: stored histories, latest predictions and first alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearline.defaults import WARNING_LEVEL
+from wearline.functions.sqltext import quoted
 from wearline.models.life import LifeModel
 from wearline.models.scoring import score_readings
-from wearline.operators.histories import latest_values
-from wearline.operators.readings import earliest_per_key, finite_channels, placed, unplaced
+from wearline.operators.readings import (
+    earliest_per_key,
+    finite_channels,
+    latest_per_key,
+    placed,
+    unplaced,
+)
 from wearline.operators.trajectories import warning_flags, warns
 from wearline.operators.updates import one_per_cycle
+from wearline.runtime import concurrently
 from wearline.schema import CHANNELS, CYCLE, MESSAGE_KEYS, UNIT
 from wearline.sources.store import Outputs
-from wearline.streaming.batches import distinct_messages, each_batch
+from wearline.streaming.batches import distinct_messages, each_batch, merge_updates
 
 
 def upsert_readings(feed: DataFrame, history: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -27,13 +36,19 @@ def upsert_readings(feed: DataFrame, history: DataFrame, outputs: Outputs) -> Da
     from_history = [UNIT, CYCLE, "row_id", "bigint(NULL) AS message_id", *CHANNELS]
     from_feed = [UNIT, CYCLE, "bigint(NULL) AS row_id", "message_id", *CHANNELS]
 
-    readings.replace(one_per_cycle(history).selectExpr(from_history), version=0)
-    quarantine.replace(unplaced(history).selectExpr(*from_history, "reason"), version=0)
+    def store(rows: DataFrame, winners: DataFrame, layout: list[str], version: int) -> None:
+        writes = [
+            partial(readings.merge, winners.selectExpr(layout), version),
+            partial(quarantine.append, unplaced(rows).selectExpr(*layout, "reason"), version),
+        ]
+        concurrently(outputs.spark, writes)
 
     def handle(batch: DataFrame, version: int) -> None:
-        readings.merge(one_per_cycle(batch, MESSAGE_KEYS).selectExpr(from_feed), version)
-        quarantine.append(unplaced(batch).selectExpr(*from_feed, "reason"), version)
+        latest = latest_per_key(placed(batch), MESSAGE_KEYS.unit_cycle, MESSAGE_KEYS.sequence)
+        store(batch, latest, from_feed, version)
 
+    if not (readings.exists(0) and quarantine.exists(0)):
+        store(history, one_per_cycle(history), from_history, version=0)
     return each_batch(distinct_messages(feed), outputs, handle)
 
 
@@ -41,6 +56,8 @@ def fleet_status(
     feed: DataFrame, model: LifeModel, outputs: Outputs, level: float = WARNING_LEVEL
 ) -> DataStreamWriter:
     """Keep one row per reporting unit in ``status``, predicted from its latest known values."""
+    position = f"struct({', '.join(MESSAGE_KEYS.order)})"
+    latest = f"max_by({{0}}, {position}) FILTER (WHERE {{0}} IS NOT NULL) AS {{0}}"
     observed = (
         placed(distinct_messages(feed))
         .groupBy(UNIT)
@@ -48,11 +65,11 @@ def fleet_status(
             F.count("*").alias("n_messages"),
             F.max(CYCLE).alias("last_cycle"),
             F.max("received_at").alias("last_received_at"),
-            *latest_values(model.features, MESSAGE_KEYS),
+            *(F.expr(latest.format(quoted(feature))) for feature in model.features),
         )
     )
     status = warning_flags(model.predict(observed), level).drop(*model.features)
-    return each_batch(status, outputs, outputs.table("status", key=[UNIT]).merge, "update")
+    return merge_updates(status, outputs.table("status", key=[UNIT]), outputs)
 
 
 def first_warnings(
@@ -62,11 +79,12 @@ def first_warnings(
 
     A redelivered message finds its unit alerted already, so copies need no bookkeeping.
     """
-    alerts = outputs.table("alerts", key=[UNIT])
+    alerts = outputs.table("alerts")
 
     def handle(batch: DataFrame, version: int) -> None:
         first = earliest_per_key(batch, [UNIT], MESSAGE_KEYS.sequence)
-        alerts.merge(first.join(alerts.read(before=version, like=first), UNIT, "left_anti"), version)
+        alerted = alerts.read(before=version, like=first)
+        alerts.append(first.join(alerted, UNIT, "left_anti"), version)
 
     scored = score_readings(model, finite_channels(feed), MESSAGE_KEYS)
     return each_batch(scored.where(warns(level)), outputs, handle)

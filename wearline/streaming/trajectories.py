@@ -14,10 +14,15 @@ from wearline.defaults import BAND_WINDOW, WARNING_LEVEL
 from wearline.models.life import LifeModel
 from wearline.models.scoring import score_readings
 from wearline.operators.histories import history_segments, recent_readings
-from wearline.operators.readings import placed, unplaced
+from wearline.operators.readings import (
+    finite_channels,
+    latest_per_key,
+    placed,
+    stack_named,
+    unplaced,
+)
 from wearline.operators.skew import Segments, lookup
 from wearline.operators.trajectories import band_columns, uncertainty_band, warning_flags
-from wearline.operators.updates import IS_UPDATE, apply_updates
 from wearline.runtime import cached, concurrently
 from wearline.schema import CYCLE, MESSAGE_KEYS, PREDICTION, UNIT
 from wearline.sources.store import Outputs
@@ -77,22 +82,26 @@ def revise(
 ) -> DataStreamWriter:
     """Keep one row per unit and cycle in ``trajectories``, from the last message to arrive for it.
 
-    A batch rewrites only the rows whose window holds one of its messages.
+    A batch rewrites only the rows whose window holds one of its messages. Stored rows keep their
+    time of arrival, so a redelivered message can't undo a correction.
     """
     trajectories = outputs.table("trajectories", key=MESSAGE_KEYS.unit_cycle)
 
     def handle(batch: DataFrame, version: int) -> None:
         stored = trajectories.read(before=version, like=batch).select(batch.columns)
-        with cached(apply_updates(_context(stored, batch, window), batch, MESSAGE_KEYS)) as rows:
+        versions = stack_named({"new": batch, "stored": _context(stored, batch, window)}, "_origin")
+        latest = latest_per_key(versions, MESSAGE_KEYS.unit_cycle, MESSAGE_KEYS.sequence)
+        is_new = F.col("_origin") == "new"
+        with cached(latest) as rows:
             banded = history_segments(rows, window, MESSAGE_KEYS).trailing(
                 rows,
                 window,
-                lambda frame: {**band_columns(frame), "_touched": F.max(IS_UPDATE).over(frame)},
+                lambda frame: {**band_columns(frame), "_touched": F.max(is_new).over(frame)},
             )
-            revised = banded.where("_touched").drop("_touched", IS_UPDATE)
+            revised = banded.where("_touched").drop("_touched", "_origin")
             trajectories.merge(warning_flags(revised, level), version)
 
-    return each_batch(score_readings(model, distinct_messages(feed), MESSAGE_KEYS), outputs, handle)
+    return each_batch(score_readings(model, finite_channels(feed), MESSAGE_KEYS), outputs, handle)
 
 
 def _context(stored: DataFrame, batch: DataFrame, window: int) -> DataFrame:
