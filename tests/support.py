@@ -1,11 +1,37 @@
-"""Helpers for running the DuckDB statements and comparing results."""
+"""Helpers for building small inputs, running the DuckDB statements and comparing results."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from wearline.plans.shared_sql import FLEETS
+from wearline.runtime import small_frame
+from wearline.schema import CYCLE, RUL, UNIT
+
+
+def readings(spark, rows, channels=("x",)):
+    """Rows of (unit, cycle, channels...) as a DataFrame, with their place as ``row_id``."""
+    columns = ["row_id bigint", f"{UNIT} bigint", f"{CYCLE} bigint"]
+    schema = ", ".join([*columns, *(f"{channel} double" for channel in channels)])
+    return small_frame(spark, [(i, *row) for i, row in enumerate(rows)], schema)
+
+
+def training_examples(data_dir: str) -> tuple[pd.DataFrame, pd.Series, pd.Series]:
+    """The scaled features, labels and units of the complete training rows, made without Spark."""
+    ranges = run_sql(f"{FLEETS} SELECT * FROM features ORDER BY no", data_dir).to_pandas()
+    rows = run_sql(f"{FLEETS} SELECT * FROM histories", data_dir).to_pandas()
+    rows = rows.dropna(subset=ranges.channel)
+    scaled = (rows[ranges.channel] - ranges.lo.values) / ranges.span.values
+    return scaled, rows[RUL].astype(float), rows[UNIT]
+
+
+def root_mean_square(errors) -> float:
+    """The RMSE, given the errors."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, with each table of the folder as a view."""

@@ -1,24 +1,25 @@
 """Questions that take many least-squares fits. Each reads its examples once for all of them."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import N_FOLDS
 from wearline.functions.metrics import mae, rmse
-from wearline.models.linear import linear_combination
-from wearline.models.moments import Moments, moments_by, moments_of
+from wearline.functions.sqltext import quoted
+from wearline.models.moments import Moments, Solution, moments_by, moments_of
 from wearline.models.training import TrainingSet, fold_no
 from wearline.operators.evaluation import error_metrics, select_best
 from wearline.operators.histories import last_observation
 from wearline.operators.labels import attach_truth, capped
-from wearline.operators.readings import cells, complete
 from wearline.operators.scaling import apply_minmax
 from wearline.runtime import small_frame
-from wearline.schema import PREDICTION, RUL, TRUE_RUL, UNIT
+from wearline.schema import PREDICTION, RUL, UNIT
 
 _NO_UNITS = Row(n_units=0, rmse=None, mae=None)
 
@@ -28,15 +29,15 @@ def sweep_caps(
 ) -> DataFrame:
     """The test error of the linear model under each label cap, with the best cap marked."""
     training = TrainingSet.of(failed, cap=max(caps))
-    features = training.features
-    labels = [capped(F.col(RUL), cap).alias(f"cap_{cap}") for cap in caps]
-    moments = moments_of(training.examples.select(*features, *labels))
-    variants = {
-        str(cap): _fitted(moments, features, features, label=len(features) + i)
-        for i, cap in enumerate(caps)
+    n_features = len(training.features)
+    labels = [capped(F.col(RUL), cap).alias(f"label_{i}") for i, cap in enumerate(caps)]
+    moments = moments_of(training.examples.select(*training.features, *labels))
+    fits = {
+        cap: moments.solve(range(n_features), label)
+        for label, cap in enumerate(caps if moments else (), start=n_features)
     }
-    errors = _test_errors(variants, training, in_service, truth)
-    rows = [(int(cap), e.n_units, e.rmse, e.mae) for cap, e in errors.items()]
+    errors = _test_errors(fits, training, in_service, truth)
+    rows = [(cap, *errors.get(cap, _NO_UNITS)) for cap in caps]
     schema = "label_cap int, n_units bigint, rmse double, mae double"
     return select_best(small_frame(failed.sparkSession, rows, schema), "rmse", "label_cap")
 
@@ -45,12 +46,11 @@ def ablate_features(training: TrainingSet, in_service: DataFrame, truth: DataFra
     """The test error after refitting without each feature, on the same rows and units, ranked."""
     features = training.features
     moments = moments_of(training.examples.select(*features, RUL))
-    variants = {
-        lost: _fitted(moments, features, [f for f in features if f != lost])
-        for lost in [*features, "_none"]
-    }
-    errors = _test_errors(variants, training, in_service, truth)
-    rows = [(i, f, errors[f].rmse, errors["_none"].rmse) for i, f in enumerate(features)]
+    variants = range(len(features) + 1)
+    fits = {lost: _fit_without(moments, lost) for lost in variants if moments}
+    errors = _test_errors(fits, training, in_service, truth)
+    *without, full = (errors.get(lost, _NO_UNITS).rmse for lost in variants)
+    rows = [(i, feature, without[i], full) for i, feature in enumerate(features)]
     schema = "position int, feature string, rmse_without double, full_rmse double"
     most_missed_first = Window.orderBy(F.desc_nulls_last("rmse_without"), "position")
     return (
@@ -66,17 +66,16 @@ def cross_validate(training: TrainingSet, n_folds: int = N_FOLDS) -> DataFrame:
     examples = training.examples.withColumn("fold_no", fold_no(n_folds))
     folds = moments_by(examples.select("fold_no", *features, RUL), "fold_no")
 
-    prediction = F.lit(None).cast("double")
+    fits = {}
     for fold in folds:
         others = [moments for other, moments in folds.items() if other != fold]
         fit = reduce(add, others).solve(range(len(features)), len(features)) if others else None
         if fit and fit.is_unique:
-            own = linear_combination(fit.intercept, fit.coefficients, features)
-            prediction = F.when(F.col("fold_no") == fold, own).otherwise(prediction)
+            fits[fold] = fit
 
     pair = (F.col(RUL), F.col(PREDICTION))
     return (
-        examples.withColumn(PREDICTION, prediction)
+        _predict_by("fold_no", fits, examples, features)
         .groupBy("fold_no")
         .agg(
             (sum(moments.n for moments in folds.values()) - F.count("*")).alias("n_train"),
@@ -109,23 +108,34 @@ def select_forward(training: TrainingSet, min_gain: float = 0.01) -> DataFrame:
     return small_frame(training.examples.sparkSession, steps, schema)
 
 
-def _fitted(
-    moments: Moments | None, features: list[str], used: Sequence[str], label: int = -1
-) -> Column:
-    """The prediction of least squares on the ``used`` features; null if there were no rows."""
-    if moments is None:
-        return F.lit(None).cast("double")
-    fit = moments.solve([features.index(f) for f in used], label)
-    return linear_combination(fit.intercept, fit.coefficients, used)
+def _fit_without(moments: Moments, lost: int) -> Solution:
+    """Fit the last column on all others, with the coefficient of column ``lost`` held at 0."""
+    label = len(moments.means) - 1
+    used = [i for i in range(label) if i != lost]
+    fit, coefficients = moments.solve(used, label), np.zeros(label)
+    coefficients[used] = fit.coefficients
+    return replace(fit, coefficients=coefficients)
+
+
+def _predict_by(
+    key: str, fits: Mapping[int, Solution], rows: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """Add the prediction of the fit that a row's ``key`` names; null if there is no such fit."""
+    names = [f"_weight_{i}" for i in range(len(features))]
+    schema = ", ".join([f"{key} int", "_intercept double", *(f"{name} double" for name in names)])
+    table = [(number, fit.intercept, *fit.coefficients) for number, fit in fits.items()]
+    weighted = rows.join(F.broadcast(small_frame(rows.sparkSession, table, schema)), key, "left")
+    terms = ["_intercept", *(f"{name} * {quoted(c)}" for name, c in zip(names, features))]
+    return weighted.select(*rows.columns, F.expr(" + ".join(terms)).alias(PREDICTION))
 
 
 def _test_errors(
-    variants: Mapping[str, Column], training: TrainingSet, in_service: DataFrame, truth: DataFrame
-) -> dict[str, Row]:
-    """The error metrics of each prediction, all over the units that have every feature."""
-    observed = complete(last_observation(in_service, training.features))
+    fits: Mapping[int, Solution], training: TrainingSet, in_service: DataFrame, truth: DataFrame
+) -> dict[int, Row]:
+    """The ``n_units``, ``rmse`` and ``mae`` of each fit, over the units that have every feature."""
+    observed = last_observation(in_service, training.features)
     units = attach_truth(apply_minmax(observed, training.profile.feature_ranges), truth)
-    predicted = units.select(TRUE_RUL, *(column.alias(name) for name, column in variants.items()))
-    stacked = cells(predicted, list(variants), "variant", [TRUE_RUL])
-    errors = {r.variant: r for r in stacked.groupBy("variant").agg(*error_metrics("value")).collect()}
-    return {name: errors.get(name, _NO_UNITS) for name in variants}
+    per_fit = units.withColumn("fit_no", F.explode(F.lit(list(fits)).cast("array<int>")))
+    scored = _predict_by("fit_no", fits, per_fit, training.features)
+    errors = scored.groupBy("fit_no").agg(*error_metrics())
+    return dict(errors.select("fit_no", F.struct("n_units", "rmse", "mae")).collect())

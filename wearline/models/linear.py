@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sqltext import double, quoted
@@ -15,12 +15,6 @@ from wearline.models.moments import moments_of
 from wearline.schema import PREDICTION, RUL
 
 
-def linear_combination(intercept: float, coefficients: np.ndarray, inputs: Sequence[str]) -> Column:
-    """``intercept`` plus the weighted sum of ``inputs``, as plain arithmetic."""
-    terms = (f"{double(w)} * {quoted(c)}" for w, c in zip(coefficients, inputs, strict=True))
-    return F.expr(" + ".join([double(intercept), *terms]))
-
-
 @dataclass(frozen=True, eq=False)
 class LinearRegressor(Regressor):
     """An intercept and one coefficient per input."""
@@ -29,8 +23,9 @@ class LinearRegressor(Regressor):
     coefficients: np.ndarray
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        prediction = linear_combination(self.intercept, self.coefficients, inputs)
-        return rows.withColumn(PREDICTION, prediction)
+        weighted = zip(self.coefficients, inputs, strict=True)
+        terms = [double(self.intercept), *(f"{double(w)} * {quoted(c)}" for w, c in weighted)]
+        return rows.withColumn(PREDICTION, F.expr(" + ".join(terms)))
 
 
 @dataclass(frozen=True)

@@ -90,7 +90,8 @@ def grouped_moments(rows: DataFrame, key: str) -> DataFrame:
 
 def moments_by(rows: DataFrame, key: str) -> dict[object, Moments]:
     """``grouped_moments``, collected. For keys with a fixed number of values, such as folds."""
-    return {value: Moments(unpack(summary)) for value, summary in grouped_moments(rows, key).collect()}
+    groups = grouped_moments(rows, key).collect()
+    return {value: Moments(unpack(summary)) for value, summary in groups}
 
 
 def batch_moments(matrix: np.ndarray) -> np.ndarray:

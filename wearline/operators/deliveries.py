@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions.parsing import is_blank, whole_number
 from wearline.operators.lines import ACCEPTED, line_counts
 from wearline.operators.readings import cells
 from wearline.runtime import materialize
-from wearline.schema import CHANNELS, RUL, UNIT
+from wearline.schema import CHANNELS, UNIT
 
 
-def intake_report(parsed: DataFrame, truth: DataFrame) -> DataFrame:
+def intake_report(parsed: DataFrame, truth_lines: DataFrame) -> DataFrame:
     """Per dataset: sizes, gaps and rejections, and whether its truth matches its test units.
 
     ``parsed`` holds the parsed lines of both files, told apart by ``split_name``.
@@ -40,8 +41,10 @@ def intake_report(parsed: DataFrame, truth: DataFrame) -> DataFrame:
         F.sum("n_rejected").alias("rejected_lines"),
         counts_from_one.alias("counts_from_one"),
     )
-    truths = truth.groupBy("dataset").agg(
-        F.count("*").alias("truth_rows"), F.every(F.col(RUL).isNotNull()).alias("readable")
+    text = F.col("line_text")
+    truths = truth_lines.groupBy("dataset").agg(
+        F.count_if(~is_blank(text)).alias("truth_rows"),
+        F.every(is_blank(text) | whole_number(text).isNotNull()).alias("readable"),
     )
     aligned = F.expr("(counts_from_one AND readable AND test_units = truth_rows) IS TRUE")
     return (

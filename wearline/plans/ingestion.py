@@ -12,7 +12,6 @@ from wearline.sources.store import Outputs
 from wearline.sources.text import (
     LINE_ORIGIN,
     delivered_lines,
-    delivered_truth,
     load_telemetry,
     load_truth,
     telemetry_lines,
@@ -52,7 +51,7 @@ def delivery_intake_report(
 ) -> DataFrame:
     """Check each delivery before use: sizes, gaps, rejected lines and whether its truth fits."""
     parsed = parse_telemetry(telemetry_lines(spark, data_dir))
-    report = deliveries.intake_report(parsed, delivered_truth(spark, data_dir))
+    report = deliveries.intake_report(parsed, delivered_lines(spark, data_dir, "rul"))
     return Outputs(spark, output_dir).write("intake_report", report)
 
 

@@ -1,4 +1,4 @@
-"""The result of the per-dataset study in DuckDB SQL."""
+"""The exact parts of ``studies`` in DuckDB SQL."""
 
 from wearline.plans.shared_sql import (
     DELIVERIES,
@@ -11,19 +11,21 @@ from wearline.plans.shared_sql import (
     pick,
 )
 
+_LABEL = "least(120, max(time_cycles) OVER (PARTITION BY dataset, unit_number) - time_cycles)"
+_LIVE_POSITIONS = f"list_where(range(1, 25), [{each('count(DISTINCT {0}) > 1')}]) AS positions"
+_OBSERVED = f"""observed AS (
+    SELECT dataset, unit_number, {latest_values("time_cycles, line_no")}
+    FROM accepted WHERE split_name = 'test' GROUP BY dataset, unit_number)"""
+
 _SAMPLES = f"""
-SELECT dataset AS model, {pick("positions")} AS x,
-       least(120, max(time_cycles) OVER (PARTITION BY dataset, unit_number) - time_cycles) AS y
+SELECT dataset AS model, {pick("positions")} AS x, {_LABEL} AS y
 FROM accepted JOIN datasets USING (dataset) WHERE split_name = 'train'"""
 
 LINEAR_STUDY_PER_DATASET = f"""{DELIVERIES},
 datasets AS (
-    SELECT dataset, list_where(range(1, 25), [{each("count(DISTINCT {0}) > 1")}]) AS positions
-    FROM accepted WHERE split_name = 'train' GROUP BY dataset),
+    SELECT dataset, {_LIVE_POSITIONS} FROM accepted WHERE split_name = 'train' GROUP BY dataset),
 {least_squares("fit", _SAMPLES)},
-observed AS (
-    SELECT dataset, unit_number, {latest_values("time_cycles, line_no")}
-    FROM accepted WHERE split_name = 'test' GROUP BY dataset, unit_number),
+{_OBSERVED},
 units AS (
     SELECT dataset, {pick("positions")} AS x, rul AS true_rul
     FROM observed JOIN datasets USING (dataset) JOIN keyed_truth USING (dataset, unit_number)
@@ -33,3 +35,18 @@ SELECT dataset, len(positions)::INTEGER AS n_features, coalesce(n_train, 0) AS n
 FROM (SELECT *, {PREDICT} AS prediction
       FROM datasets LEFT JOIN units USING (dataset) LEFT JOIN fit ON model = dataset)
 GROUP BY 1, 2, 3"""
+
+_POOLED = pick("(SELECT positions FROM pooled)")
+_POOLED_SAMPLES = f"""
+SELECT 0 AS model, {_POOLED} AS x, {_LABEL} AS y FROM accepted WHERE split_name = 'train'"""
+
+# The linear model's row in the leaderboard of the study on all deliveries together.
+POOLED_LINEAR_ERRORS = f"""{DELIVERIES},
+pooled AS (SELECT {_LIVE_POSITIONS} FROM accepted WHERE split_name = 'train'),
+{least_squares("fit", _POOLED_SAMPLES)},
+{_OBSERVED},
+units AS (
+    SELECT 0 AS model, {_POOLED} AS x, rul AS true_rul
+    FROM observed JOIN keyed_truth USING (dataset, unit_number))
+SELECT count(prediction - true_rul) AS n_units, {ERRORS}, {R_SQUARED}
+FROM (SELECT *, {PREDICT} AS prediction FROM units JOIN fit USING (model))"""

@@ -100,11 +100,6 @@ def telemetry_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack_named({s: delivered_lines(spark, input_dir, s) for s in SPLITS}, "split_name")
 
 
-def delivered_truth(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The truth of all deliveries, keyed by ``dataset`` and unit."""
-    return parse_truth(delivered_lines(spark, input_dir, "rul"))
-
-
 def load_telemetry(input_dir: str, outputs: Outputs) -> DataFrame:
     """Merge the delivered files into ``telemetry``, and return all readings stored there.
 
@@ -135,5 +130,5 @@ def load_telemetry(input_dir: str, outputs: Outputs) -> DataFrame:
 def load_truth(input_dir: str, outputs: Outputs) -> DataFrame:
     """Merge the delivered truth files into ``truth``, and return all that is stored there."""
     table = outputs.table("truth", key=["dataset"])
-    table.merge(delivered_truth(outputs.spark, input_dir))
+    table.merge(parse_truth(delivered_lines(outputs.spark, input_dir, "rul")))
     return table.read()
