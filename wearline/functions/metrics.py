@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from wearline.functions.statistics import varies
 
+# The cycles by which a prediction may be too long or too short before its cost grows e-fold.
+_LATE_SCALE = 10
+_EARLY_SCALE = 13
+
 
 def _mean_squared_error(actual: Column, predicted: Column) -> Column:
     error = predicted - actual
@@ -31,3 +35,12 @@ def r2(actual: Column, predicted: Column) -> Column:
     return F.when(varies(paired), 1 - F.try_divide(mse, F.var_pop(paired))).when(
         F.count(paired) >= 2, (mse == 0).cast("double")
     )
+
+
+def lateness_penalty(actual: Column, predicted: Column) -> Column:
+    """The mean of a cost that grows exponentially with the error (Saxena and others, 2008).
+
+    It grows faster for too long a prediction, which lets a unit fail in service.
+    """
+    error = predicted - actual
+    return F.avg(F.expm1(F.when(error > 0, error / _LATE_SCALE).otherwise(-error / _EARLY_SCALE)))

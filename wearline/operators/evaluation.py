@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import WARNING_LEVEL
-from wearline.functions.metrics import mae, r2, rmse
+from wearline.functions.metrics import lateness_penalty, mae, r2, rmse
 from wearline.functions.statistics import round_down
 from wearline.operators.quantiles import NORMAL_RANGE, approx_quantiles
+from wearline.operators.readings import cells, has_all
 from wearline.runtime import small_frame
 from wearline.schema import PREDICTION, READING_KEYS, RUL, TRUE_RUL, Keys
 
@@ -31,6 +32,21 @@ def score_forecast(forecast: DataFrame) -> DataFrame:
     )
 
 
+def compare_forecasts(per_unit: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The errors of the predictions in each of ``columns``, over the units that have them all."""
+    shared = per_unit.where(has_all([TRUE_RUL, *columns]))
+    actual, predicted = F.col(TRUE_RUL), F.col("value")
+    return (
+        cells(shared, columns, "forecast", [TRUE_RUL])
+        .groupBy("forecast")
+        .agg(
+            *error_metrics("value"),
+            F.count_if(predicted > actual).alias("n_late"),
+            lateness_penalty(actual, predicted).alias("mean_penalty"),
+        )
+    )
+
+
 def select_best(board: DataFrame, error: str, position: str) -> DataFrame:
     """Add ``is_best`` to a table of candidates: the lowest error, the earliest on a tie."""
     best_first = Window.orderBy(F.col(error).asc_nulls_last(), position)

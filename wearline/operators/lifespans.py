@@ -82,10 +82,35 @@ def lifespan_density(
     )
 
 
+def survival_curve(lifespans: DataFrame, ages: DataFrame) -> DataFrame:
+    """The share of units that outlive each ``age`` at which one failed (Kaplan and Meier, 1958).
+
+    ``ages`` gives the ``last_cycle`` of units that still run. They count as at risk up to there.
+    """
+    exits = [
+        lifespans.selectExpr("lifespan AS age", "true AS failed"),
+        ages.selectExpr("last_cycle AS age", "false AS failed"),
+    ]
+    axis = materialize(
+        union_all(exits)
+        .groupBy("age")
+        .agg(F.count("*").alias("n_exits"), F.count_if("failed").alias("n_failed"))
+        .withColumn("axis", F.lit(0))
+    )
+    by_age = Segments.of(axis, ["axis"], ["age"])
+    n_exits = F.col("n_exits")
+    n_at_risk = axis.agg(F.sum(n_exits)).scalar() - F.col("n_gone") + n_exits
+    risks = by_age.running_sum(axis, {"n_gone": n_exits}).withColumn("n_at_risk", n_at_risk)
+    hazard = F.col("n_failed") / F.col("n_at_risk")
+    curve = by_age.running_sum(risks, {"log_survival": F.zeroifnull(F.log1p(-hazard))})
+    survival = F.when(hazard < 1, F.exp("log_survival")).otherwise(0.0).alias("survival")
+    return curve.where("n_failed > 0").select("age", "n_at_risk", "n_failed", survival)
+
+
 def forecast_from_age(
     ages: DataFrame, lifespans: DataFrame, horizon: int = WARNING_LEVEL
 ) -> DataFrame:
-    """Predict each row of ``ages`` from its peers, the failed units that reached its ``last_cycle``.
+    """Predict each row of ``ages`` from its peers: failed units that reached its ``last_cycle``.
 
     Adds ``n_peers``, their mean remaining life, and the share that failed within ``horizon``.
     Units are never paired with peers. Distinct lifespans and ages are laid on one axis, and a

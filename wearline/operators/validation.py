@@ -1,4 +1,4 @@
-"""Checks of what the study assumes about histories, truth and sensors."""
+"""Checks of what the study assumes about histories, truth and sensor ranges."""
 
 from collections.abc import Sequence
 
@@ -55,26 +55,6 @@ def check_truth_coverage(
     ).where(F.col("problem").isNotNull())
 
 
-def sensor_health(
-    readings: DataFrame, sensors: Sequence[str], keys: Keys = READING_KEYS
-) -> DataFrame:
-    """Per unit and sensor: 'silent', 'unknown' after a single value, 'stuck' or 'active'."""
-    statistics = {"n_rows": "count(*)", "n_values": "count({0})", "moves": "min({0}) < max({0})"}
-    health = (
-        F.when(F.col("n_values") == 0, "silent")
-        .when(F.col("n_values") == 1, "unknown")
-        .when(F.col("moves"), "active")
-        .otherwise("stuck")
-    )
-    return summarise_columns(with_unit(readings, keys), sensors, statistics, keys.unit).select(
-        *keys.unit,
-        F.col("column_name").alias("sensor"),
-        "n_rows",
-        "n_values",
-        health.alias("health"),
-    )
-
-
 def range_statistics(rows: DataFrame, ranges: Ranges, by: Sequence[str]) -> DataFrame:
     """Per group of ``by`` and ``channel``: its values, its gaps and how they lie to its range."""
     statistics = {

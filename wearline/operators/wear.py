@@ -65,6 +65,14 @@ def wear_curves(failed: DataFrame, sensors: Sequence[str], keys: Keys = READING_
     )
 
 
+def with_wear_stage(
+    failed: DataFrame, width: int = 10, cap: int = RUL_CAP, keys: Keys = READING_KEYS
+) -> DataFrame:
+    """Add ``rul_bin``: the capped remaining life, rounded down to a multiple of ``width``."""
+    labelled = label_rul(placed(failed, keys), keys)
+    return labelled.withColumn("rul_bin", round_down(capped(F.col(RUL), cap), width))
+
+
 def wear_bands(
     failed: DataFrame,
     sensors: Sequence[str],
@@ -73,8 +81,7 @@ def wear_bands(
     keys: Keys = READING_KEYS,
 ) -> DataFrame:
     """Sketched 5th, 50th and 95th percentile of each sensor, per bin of capped remaining life."""
-    labelled = label_rul(placed(failed, keys), keys)
-    staged = labelled.withColumn("rul_bin", round_down(capped(F.col(RUL), cap), width))
+    staged = with_wear_stage(failed, width, cap, keys)
     bands = approx_quantiles(staged, sensors, NORMAL_RANGE, ["rul_bin"])
     return bands.where(F.col("n_values") > 0).select(
         F.col("column_name").alias("sensor"), "rul_bin", "n_values", *NORMAL_RANGE

@@ -52,6 +52,12 @@ def lifespan_density(spark: SparkSession, data_dir: str, points: int = 200) -> D
     return lifespans.lifespan_density(unit_lifespans(spark, data_dir), points)
 
 
+def fleet_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of units that outlive each age, counting those that still run."""
+    ages = lifespans.last_cycles(fleet_in_service(spark, data_dir))
+    return lifespans.survival_curve(unit_lifespans(spark, data_dir), ages)
+
+
 def end_of_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each unit in service its last observed cycle and the cycle at which it really failed."""
     return labels.end_of_life(fleet_in_service(spark, data_dir), service_truth(spark, data_dir))

@@ -46,6 +46,13 @@ SELECT point_no, grid_lifespan,
        sum(exp(-pow((grid_lifespan - lifespan) / h, 2) / 2) / (n * h * sqrt(2 * pi()))) AS density
 FROM points GROUP BY ALL"""
 
+FLEET_SURVIVAL_CURVE = f"""{FLEETS},
+exits AS (SELECT lifespan AS cycle FROM lifespans UNION ALL SELECT last_cycle FROM observed),
+failures AS (SELECT lifespan AS age, count(*) AS n_failed FROM lifespans GROUP BY ALL)
+SELECT *, product(1 - n_failed / n_at_risk) OVER (ORDER BY age) AS survival
+FROM (SELECT age, count(*) AS n_at_risk, n_failed
+      FROM failures JOIN exits ON cycle >= age GROUP BY ALL)"""
+
 END_OF_LIFE = f"""{FLEETS}
 SELECT unit_number, last_cycle, true_rul, last_cycle + true_rul AS failure_cycle
 FROM observed LEFT JOIN truth USING (unit_number)"""

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.defaults import WARNING_LEVEL
-from wearline.models import scoring
+from wearline.models import explanations, scoring
 from wearline.models.life import LifeModel
-from wearline.models.training import fit_linear
+from wearline.models.training import TrainingSet, fit_linear
 from wearline.operators import evaluation, trajectories
 from wearline.operators.labels import end_of_life, label_from_truth
+from wearline.operators.lifespans import forecast_from_age, unit_lifespans
+from wearline.runtime import materialize
 from wearline.schema import PREDICTION, TRUE_RUL, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service, has_table, service_truth
@@ -67,6 +69,12 @@ def most_urgent_units(
     return trajectories.most_urgent(scoring.trajectories(model, fleet_in_service(spark, data_dir)), n)
 
 
+def warning_causes(spark: SparkSession, data_dir: str, level: int = WARNING_LEVEL) -> DataFrame:
+    """Tell an inspector where to look: the cycles that each channel costs every warned unit."""
+    training = TrainingSet.of(failed_fleet(spark, data_dir))
+    return explanations.warning_causes(training, fleet_in_service(spark, data_dir), level)
+
+
 def warning_episodes(
     spark: SparkSession, data_dir: str, model_path: str | None = None, level: int = WARNING_LEVEL
 ) -> DataFrame:
@@ -114,6 +122,19 @@ def approx_prediction_intervals(
     return evaluation.prediction_intervals(label_from_truth(scored, ends))
 
 
+def gain_over_age_baseline(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Score the sensor model and the forecast from age alone on the same units.
+
+    Beside the usual errors, each gets a penalty that weighs late predictions more than early ones.
+    """
+    forecast = _forecast(spark, data_dir, _model(spark, data_dir, model_path))
+    units = materialize(forecast.withColumnRenamed(PREDICTION, "sensors"))
+    both = forecast_from_age(units, unit_lifespans(failed_fleet(spark, data_dir)))
+    return evaluation.compare_forecasts(both.withColumnRenamed(PREDICTION, "age"), ["sensors", "age"])
+
+
 def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> LifeModel:
     if model_path is None:
         return fit_linear(failed_fleet(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``monitoring`` in DuckDB SQL."""
 
-from wearline.plans.shared_sql import LAST_FIVE, LINEAR_MODEL, scored
+from wearline.plans.shared_sql import ERRORS, LAST_FIVE, LINEAR_MODEL, R_SQUARED, cells, scored
 
 _SCORED = f"""{LINEAR_MODEL},
 forecast AS (SELECT * FROM ({scored("observed")}) LEFT JOIN truth USING (unit_number)),
@@ -67,3 +67,30 @@ SELECT 10 * floor(actual / 10)::BIGINT AS horizon, count(*) AS n_rows,
        count(DISTINCT unit_number) AS n_units, avg(miss) AS bias, sqrt(avg(miss * miss)) AS rmse,
        count(*) FILTER (abs(miss) <= rolling_std) AS n_in_band
 FROM backtest WHERE miss IS NOT NULL GROUP BY 1"""
+
+WARNING_CAUSES = f"""{_SCORED},
+slopes AS (
+    SELECT channel, weights[row_number() OVER (ORDER BY no)] AS weight
+    FROM (SELECT *, 0 AS model FROM features) JOIN fit USING (model)),
+at_the_cap AS (
+    SELECT * EXCLUDE (x) FROM ({scored("histories")}) WHERE rul = 120 AND prediction IS NOT NULL),
+healthy AS (SELECT channel, avg(x) AS level FROM ({cells("at_the_cap")}) GROUP BY ALL),
+warned AS (SELECT * EXCLUDE (x) FROM forecast WHERE prediction <= 30)
+SELECT unit_number, prediction, channel AS feature, weight * (level - x) AS cycles_lost,
+       (row_number() OVER (PARTITION BY unit_number ORDER BY cycles_lost DESC, channel))::INTEGER
+           AS rank_no
+FROM ({cells("warned")}) JOIN slopes USING (channel) LEFT JOIN healthy USING (channel)"""
+
+GAIN_OVER_AGE_BASELINE = f"""{_SCORED},
+shared AS (
+    SELECT unit_number, true_rul, prediction AS sensors, avg(lifespan - last_cycle) AS age
+    FROM forecast JOIN (SELECT lifespan FROM lifespans) ON lifespan >= last_cycle
+    WHERE prediction - true_rul IS NOT NULL GROUP BY ALL),
+stacked AS (
+    SELECT unnest(['sensors', 'age']) AS forecast, unnest([sensors, age]) AS prediction, true_rul
+    FROM shared)
+SELECT forecast, count(*) AS n_units, {ERRORS}, {R_SQUARED},
+       count(*) FILTER (prediction > true_rul) AS n_late,
+       avg(exp(greatest((prediction - true_rul) / 10, (true_rul - prediction) / 13)) - 1)
+           AS mean_penalty
+FROM stacked GROUP BY 1"""

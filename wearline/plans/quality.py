@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators import validation
+from wearline.operators import faults, validation
 from wearline.operators.profile import profile_channels
 from wearline.operators.readings import stack_named
 from wearline.schema import UNIT, Keys
@@ -36,7 +36,22 @@ def validate_truth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_health_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sensors that work across the fleet but are stuck or silent in single units in service."""
     sensors = profile_channels(failed_fleet(spark, data_dir)).live_sensors
-    return validation.sensor_health(fleet_in_service(spark, data_dir), sensors)
+    return faults.sensor_health(fleet_in_service(spark, data_dir), sensors)
+
+
+def sensor_offsets_by_unit(
+    spark: SparkSession, data_dir: str, young_until: int = 30, limit: float = 4.0
+) -> DataFrame:
+    """Find sensors that read high or low from a unit's first cycles, which a model takes for wear."""
+    failed, in_service = failed_fleet(spark, data_dir), fleet_in_service(spark, data_dir)
+    sensors = profile_channels(failed).live_sensors
+    return faults.sensor_offsets(in_service, failed, sensors, young_until, limit)
+
+
+def outlying_readings(spark: SparkSession, data_dir: str, limit: float = 8.0) -> DataFrame:
+    """List the spikes in the training fleet, each of which stretches a min-max range."""
+    failed = failed_fleet(spark, data_dir)
+    return faults.outlying_readings(failed, profile_channels(failed).live_sensors, limit)
 
 
 def fleet_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:

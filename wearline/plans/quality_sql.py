@@ -39,3 +39,25 @@ SELECT channel, lo, hi, count(x) AS n_values, count(*) FILTER (x < lo) AS n_belo
        lo IS NOT DISTINCT FROM hi AND count(DISTINCT x) > 1 AS came_alive
 FROM channels LEFT JOIN ({cells("test")} WHERE unit_number IS NOT NULL) USING (channel)
 GROUP BY channel, lo, hi"""
+
+
+def _early_levels(table: str) -> str:
+    return f"""
+    SELECT unit_number, channel AS sensor, avg(x) AS early_level
+    FROM ({cells(table)}) JOIN live_sensors USING (channel)
+    WHERE time_cycles <= 30 AND x IS NOT NULL GROUP BY ALL"""
+
+
+SENSOR_OFFSETS_BY_UNIT = f"""{FLEETS},
+usual AS (
+    SELECT sensor, avg(early_level) AS mean, nullif(stddev_samp(early_level), 0) AS spread
+    FROM ({_early_levels("histories")}) GROUP BY ALL)
+SELECT unit_number, sensor, early_level, (early_level - mean) / spread AS z_score,
+       abs(z_score) > 4 AS is_biased
+FROM ({_early_levels("in_service")}) LEFT JOIN usual USING (sensor)"""
+
+OUTLYING_READINGS = f"""{FLEETS}
+SELECT row_id, unit_number, time_cycles, channel AS sensor, x AS reading,
+       (x - avg(x) OVER stage) / nullif(stddev_samp(x) OVER stage, 0) AS z_score
+FROM ({cells("histories")}) JOIN live_sensors USING (channel)
+WINDOW stage AS (PARTITION BY channel, rul // 10) QUALIFY abs(z_score) > 8"""
