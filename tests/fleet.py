@@ -1,4 +1,4 @@
-"""A made-up fleet with every flaw that the jobs must survive, and one unit with a third of the rows.
+"""A made-up fleet with every flaw that jobs must survive, where one unit has a third of the rows.
 
 All values, and the corrupted text among the lines, are invented for the tests.
 """

@@ -62,7 +62,8 @@ def test_a_forecast_clearly_beats_the_mean(spark, medium_dir, outputs, error_of_
     assert forecast[UNIT].is_unique and len(errors) >= 50
     assert root_mean_square(errors) < 0.7 * error_of_the_mean
     reported = outputs.reported("errors")
-    assert (reported["rmse"], reported["mae"]) == approx((root_mean_square(errors), abs(errors).mean()))
+    assert reported["rmse"] == approx(root_mean_square(errors))
+    assert reported["mae"] == approx(errors.abs().mean())
 
 
 class TestLeaderboard:
@@ -199,9 +200,11 @@ def test_the_best_depth_is_fitted_again_on_all_units(
     spark, medium_dir, outputs, examples, held_out_error_of_the_mean
 ):
     tried = tuning.tune_tree_depth(spark, medium_dir, outputs.folder, **SMALL_ENSEMBLES).collect()
-    assert [row[:2] for row in tried] == [("forest", 8), ("forest", 12), ("boosted", 3), ("boosted", 6)]
+    candidates = [("forest", 8), ("forest", 12), ("boosted", 3), ("boosted", 6)]
+    assert [(row.model_name, row.max_depth) for row in tried] == candidates
     [best] = [row for row in tried if row.is_best]
-    assert best.valid_rmse == min(row.valid_rmse for row in tried) < 0.6 * held_out_error_of_the_mean
+    assert best.valid_rmse == min(row.valid_rmse for row in tried)
+    assert best.valid_rmse < 0.6 * held_out_error_of_the_mean
     saved = LifeModel.load(spark, outputs.path(BEST_MODEL))
     assert saved.name == f"{best.model_name}_depth_{best.max_depth}"
     assert saved.regressor.n_train == best.n_train + best.n_valid == len(examples[1])

@@ -78,8 +78,8 @@ def test_the_last_value_goes_by_cycle_and_skips_gaps(spark):
 def test_scaling_is_unclipped_and_survives_an_empty_range(spark):
     channels = ["x", "y"]
     train = readings(spark, [(1, 1, 0.0, 7.0), (1, 2, 10.0, 7.0), (None, 3, 99.0, 8.0)], channels)
-    scaled = apply_minmax(readings(spark, [(1, 1, 20.0, 9.0)], channels), fit_minmax(train, channels))
-    assert rows_of(scaled, *channels) == [(2.0, 2.0)]
+    test = readings(spark, [(1, 1, 20.0, 9.0)], channels)
+    assert rows_of(apply_minmax(test, fit_minmax(train, channels)), *channels) == [(2.0, 2.0)]
 
 
 def test_drift_ignores_rows_without_a_unit(spark):

@@ -34,7 +34,7 @@ def test_any_run_of_ascii_white_space_separates_fields(spark):
 
 def test_only_finite_decimal_numbers_are_values(spark):
     readable = {"1.3e+03": 1300.0, "+95.00": 95.0, "-.5": -0.5, "9.5E1": 95.0}
-    unreadable = ["NaN", "inf", "1e999", "41.2f", "1d", "0x1F", "0x1p3", "12,75", "１２", "1e", "-"]
+    unreadable = "NaN inf 1e999 41.2f 1d 0x1F 0x1p3 12,75 １２ 1e -".split()
     values = parse(spark, [f"1 1 {field}" for field in (*readable, *unreadable)], "a")
     assert [value for (value,) in values] == [*readable.values(), *[None] * len(unreadable)]
 
@@ -44,7 +44,7 @@ def test_the_first_reason_that_applies_rejects_a_line(spark):
         "x 1 1 1 1": ("rejected", "surplus_fields"),
         "12.5 x": ("rejected", "bad_unit"),
         f"{2**63} 1": ("rejected", "bad_unit"),
-        "1 2": ("rejected", "bad_unit"),
+        "1\N{NO-BREAK SPACE}2": ("rejected", "bad_unit"),
         "1": ("rejected", "bad_cycle"),
         "1 1e2": ("rejected", "bad_cycle"),
         f"{-(2**63)} +012.00 ERR": ("accepted", None),

@@ -26,8 +26,9 @@ def numeric_fields(line: Column) -> Column:
     blank = F.lit(" ")
     spaced = F.replace(F.replace(line, F.lit("\t"), blank), F.lit("\r"), blank)
     plain = F.array_remove(F.split(spaced, " "), "")
-    spoiled = F.regexp_extract_all(F.regexp_replace(line, _NEVER_IN_A_NUMBER, "?"), F.lit(_FIELD), 0)
-    return F.when(line.rlike(_ONLY_NUMBER_CHARACTERS), plain).otherwise(spoiled)
+    spoiled = F.regexp_replace(line, _NEVER_IN_A_NUMBER, "?")
+    careful = F.regexp_extract_all(spoiled, F.lit(_FIELD), 0)
+    return F.when(line.rlike(_ONLY_NUMBER_CHARACTERS), plain).otherwise(careful)
 
 
 def whole_number(text: Column) -> Column:

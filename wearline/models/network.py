@@ -92,7 +92,9 @@ def network_inputs(windows: np.ndarray) -> np.ndarray:
     return filled.reshape(len(windows), windows.shape[1] * windows.shape[2])
 
 
-def cut_windows(readings: np.ndarray, ends: np.ndarray, depths: np.ndarray, length: int) -> np.ndarray:
+def cut_windows(
+    readings: np.ndarray, ends: np.ndarray, depths: np.ndarray, length: int
+) -> np.ndarray:
     """The ``length`` rows up to each of ``ends``; NaN where the history is only ``depths`` deep."""
     ages = np.arange(length - 1, -1, -1)
     windows = readings[np.maximum(ends[:, None] - ages, 0)]
@@ -124,7 +126,8 @@ class WindowNetwork:
         )
         if self.weights is None:
             return units.withColumn(PREDICTION, F.lit(None).cast("double")).drop("window")
-        perceptron, weights, length, cap = Perceptron(self.sizes), self.weights, self.length, self.cap
+        perceptron, weights = Perceptron(self.sizes), self.weights
+        length, cap = self.length, self.cap
 
         @F.arrow_udf("double")
         def predict(windows: pa.Array) -> pa.Array:

@@ -195,12 +195,11 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], n: in
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or left.
 
-    Spark can't tell the size of an aggregate in advance, so the table is measured, and broadcast
-    if it is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, with
-    the rows of each heavy key dealt over several tasks that all get a copy of its table row.
+    The table is broadcast if it ``fits_broadcast``. Otherwise both sides are shuffled, with the
+    rows of each heavy key dealt over several tasks that all get a copy of its table row.
     """
     on = list(on)
-    if _size_in_bytes(table) <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     shares = _heavy_key_shares(rows.select(on))
     if shares is None:
@@ -213,12 +212,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return dealt.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """Eight bytes per row and cell, and the length as text of every cell that isn't a number."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is under ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark can't tell the size of an aggregate in advance, so it is measured: eight bytes per row
+    and cell, plus the length as text of every cell that isn't a number.
+    """
     others = [f.name for f in table.schema if not isinstance(f.dataType, NumericType)]
     lengths = (f"coalesce(octet_length(string({quoted(c)})), 0)" for c in others)
     row_size = " + ".join([str(8 * (len(table.columns) + 1)), *lengths])
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()[0][0]
+    [(size,)] = table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
+    return size <= _broadcast_limit(table.sparkSession)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -25,7 +25,11 @@ def band_columns(frame: WindowSpec) -> dict[str, Column]:
     """The deviation of the predictions in ``frame``, and the prediction minus and plus it."""
     prediction = F.col(PREDICTION)
     spread = F.stddev_samp(prediction).over(frame)
-    return {"rolling_std": spread, "band_low": prediction - spread, "band_high": prediction + spread}
+    return {
+        "rolling_std": spread,
+        "band_low": prediction - spread,
+        "band_high": prediction + spread,
+    }
 
 
 def uncertainty_band(

@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from wearline.defaults import RUL_CAP
 from wearline.operators.labels import capped
 from wearline.operators.lifespans import last_cycles
-from wearline.operators.readings import placed, union_all
-from wearline.operators.skew import lookup
+from wearline.operators.readings import latest_per_key, placed, union_all
+from wearline.operators.skew import fits_broadcast, lookup
+from wearline.runtime import materialize
 from wearline.schema import READING_KEYS, RUL, Keys
 
 
 def one_per_cycle(readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     """The last reading to come for each unit and cycle, whole.
 
-    Most cycles come once, so only keys are shuffled to find those that don't, and the wide rows
-    are then checked against that list.
+    Only keys are shuffled to list the cycles that come more than once. If those are few, the wide
+    rows are checked against that list where they lie.
     """
     rows = placed(readings, keys)
     # A plain number, unlike a struct, can be aggregated without sorting.
     position = F.struct(*keys.sequence) if len(keys.sequence) > 1 else F.col(keys.sequence[0])
-    repeated = (
+    repeated = materialize(
         rows.groupBy(*keys.unit_cycle)
         .agg(F.max(position).alias("_last"), F.count("*").alias("_n"))
         .where("_n > 1")
         .drop("_n")
     )
-    marked = lookup(rows, repeated, keys.unit_cycle, "left")
+    if not fits_broadcast(repeated):
+        return latest_per_key(rows, keys.unit_cycle, keys.sequence).select(rows.columns)
+    marked = rows.join(F.broadcast(repeated), list(keys.unit_cycle), "left")
     return marked.where(F.coalesce(F.col("_last") == position, F.lit(True))).select(rows.columns)
 
 
@@ -46,8 +49,9 @@ def labelled_changes(
     turned out to live longer. Both inputs have one row per cycle.
     """
     units = updates.select(*keys.unit).distinct()
-    known = lookup(stored.where(F.col(RUL) == 0), units, keys.unit)
-    ends = last_cycles(union_all(rows.select(*keys.unit_cycle) for rows in (known, updates)), keys)
+    known_failures = stored.where(F.col(RUL) == 0).join(units, list(keys.unit), "left_semi")
+    cycles = union_all(rows.select(*keys.unit_cycle) for rows in (known_failures, updates))
+    ends = materialize(last_cycles(cycles, keys))
     label = capped(F.col("last_cycle") - F.col(keys.cycle), cap)
     merged = apply_updates(stored, updates.withColumn(RUL, F.lit(None).cast("bigint")), keys)
     changed = lookup(merged, ends, keys.unit).where(~F.col(RUL).eqNullSafe(label))

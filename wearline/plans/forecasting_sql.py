@@ -81,7 +81,8 @@ versions AS (
 {least_squares("fit", _VERSION_SAMPLES)},
 inputs AS (
     SELECT model, unit_number, {pick("positions")} AS x
-    FROM (SELECT *, unnest(['before', 'after']) AS model FROM observed) JOIN versions USING (model)),
+    FROM (SELECT *, unnest(['before', 'after']) AS model FROM observed)
+         JOIN versions USING (model)),
 errors AS (
     SELECT model, n_train, count(prediction - true_rul) AS n_units, {ERRORS}
     FROM (SELECT *, {PREDICT} AS prediction FROM fit LEFT JOIN inputs USING (model))

@@ -26,7 +26,8 @@ FROM lifespans"""
 
 LIFESPAN_HISTOGRAM = f"""{FLEETS},
 bins AS (
-    SELECT unnest(range(min(lifespan), greatest(max(lifespan), min(lifespan) + 1), 10)) AS bin_start,
+    SELECT unnest(range(min(lifespan), greatest(max(lifespan), min(lifespan) + 1), 10))
+               AS bin_start,
            max(lifespan) AS longest
     FROM lifespans)
 SELECT bin_start, bin_start + 10 AS bin_end, count(lifespan) AS n_units

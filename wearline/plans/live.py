@@ -1,7 +1,8 @@
 """The streaming jobs, run over a recording. Each returns its main table once all has arrived.
 
-Running one again with the same ``output_dir`` resumes it. To follow a real feed, hand its stream
-to the function of ``wearline.streaming`` that the job names.
+Running one again with the same ``output_dir`` resumes it. Jobs that predict use the saved model at
+``model_path``, or else first fit the linear one and save it as ``models/in_use``. To follow a real
+feed, hand its stream to the function of ``wearline.streaming`` that the job names.
 """
 
 from collections.abc import Callable
@@ -23,88 +24,118 @@ from wearline.streaming import daily, lines, silences, status, trajectories
 from wearline.streaming.batches import arrival_seconds
 from wearline.streaming.replay import replay
 
+StreamingJob = Callable[..., DataStreamWriter]
+
 _TRAJECTORY = (UNIT, CYCLE, "message_id", PREDICTION, "rolling_std")
 
 
-def monitor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Emit each unit's predicted remaining life, band and warning as its readings arrive."""
-    outputs = _replay_scored(trajectories.monitor, data_dir, Outputs(spark, output_dir))
+def monitor_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Emit each unit's predicted remaining life, band and warning as its readings arrive.
+
+    Appends to ``trajectories``. Late messages and those without unit or cycle go to ``set_aside``.
+    """
+    outputs = Outputs(spark, output_dir)
+    _replay_scored(trajectories.monitor, data_dir, outputs, model_path)
     return outputs.read("trajectories").select(*_TRAJECTORY, "band_low", "band_high", "warning")
 
 
 def stream_revised_trajectories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Keep live trajectories right when readings come late or are corrected."""
-    outputs = _replay_scored(trajectories.revise, data_dir, Outputs(spark, output_dir))
+    """Keep the table ``trajectories`` right when readings come late or are corrected."""
+    outputs = Outputs(spark, output_dir)
+    _replay_scored(trajectories.revise, data_dir, outputs, model_path)
     return outputs.read("trajectories").select(*_TRAJECTORY, "warning")
 
 
 def stream_fleet_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Keep one current row per reporting unit, with its latest prediction and warning."""
-    return _replay_scored(status.fleet_status, data_dir, Outputs(spark, output_dir)).read("status")
+    """Keep one row per reporting unit in ``status``, with its latest prediction and warning."""
+    outputs = Outputs(spark, output_dir)
+    _replay_scored(status.fleet_status, data_dir, outputs, model_path)
+    return outputs.read("status")
 
 
 def stream_first_warnings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Raise exactly one alert per unit, when a reading first puts it close to failure."""
-    outputs = _replay_scored(status.first_warnings, data_dir, Outputs(spark, output_dir))
+    """Add exactly one row per unit to ``alerts``, when a reading first puts it close to failure."""
+    outputs = Outputs(spark, output_dir)
+    _replay_scored(status.first_warnings, data_dir, outputs, model_path)
     return outputs.read("alerts").select(UNIT, "message_id", "received_at", CYCLE, PREDICTION)
 
 
 def stream_daily_warnings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Count reporting and warned units per day of measurement, allowing a day's delay."""
-    return _replay_scored(daily.daily_warnings, data_dir, Outputs(spark, output_dir)).read("daily")
+    """Count reporting and warned units per day of measurement, allowing a day's delay.
+
+    Keeps ``daily``. Messages that are later still, or lack a key or clock, go to ``set_aside``.
+    """
+    outputs = Outputs(spark, output_dir)
+    _replay_scored(daily.daily_warnings, data_dir, outputs, model_path)
+    return outputs.read("daily")
 
 
 def stream_range_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch each channel of the feed, day by day, for gaps and values outside the training range."""
+    """Count in ``daily`` each channel's gaps and values outside the training range, day by day."""
+    outputs = Outputs(spark, output_dir)
     ranges = profile_channels(failed_fleet(spark, data_dir)).ranges
-    job = partial(daily.daily_range_drift, ranges=ranges)
-    return _replay_feed(job, data_dir, Outputs(spark, output_dir)).read("daily")
+    _replay_feed(partial(daily.daily_range_drift, ranges=ranges), data_dir, outputs)
+    return outputs.read("daily")
 
 
 def stream_silent_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Detect units that stop reporting for over a day, since their predictions go stale."""
-    return _replay_feed(silences.silent_units, data_dir, Outputs(spark, output_dir)).read("silences")
+    """Record in ``silences`` the units that send nothing for over a day, and so go unwatched."""
+    outputs = Outputs(spark, output_dir)
+    _replay_feed(silences.silent_units, data_dir, outputs)
+    return outputs.read("silences")
 
 
 def stream_upsert_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the stored histories of the fleet in service current with new cycles and corrections."""
+    """Keep the stored histories of the fleet in service current with new cycles and corrections.
+
+    Keeps ``readings``, with one row per unit and cycle. Rows that lack either go to ``quarantine``.
+    """
+    outputs = Outputs(spark, output_dir)
     job = partial(status.upsert_readings, history=fleet_in_service(spark, data_dir))
-    return _replay_feed(job, data_dir, Outputs(spark, output_dir)).read("readings")
+    _replay_feed(job, data_dir, outputs)
+    return outputs.read("readings")
 
 
 def stream_ingest_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load raw test telemetry as it lands, keeping a running ledger per dataset."""
+    """Load raw test telemetry as it lands, keeping a running ``ledger`` per dataset.
+
+    Appends readings to ``telemetry``, and rejected lines to ``quarantine``.
+    """
     outputs = Outputs(spark, output_dir)
     job = partial(lines.ingest_lines, outputs=outputs)
     replay(delivered_lines(spark, data_dir, "test"), F.col("line_no"), outputs, job)
     return outputs.read("ledger")
 
 
-def _replay_feed(job: Callable[..., DataStreamWriter], data_dir: str, outputs: Outputs) -> Outputs:
+def _replay_feed(job: StreamingJob, data_dir: str, outputs: Outputs) -> None:
     feed = recorded_feed(outputs.spark, data_dir)
     replay(feed, arrival_seconds(), outputs, partial(job, outputs=outputs))
-    return outputs
 
 
-def _replay_scored(job: Callable[..., DataStreamWriter], data_dir: str, outputs: Outputs) -> Outputs:
-    """Replay with the model saved as ``models/in_use``, which is the linear one unless given."""
-    spark, path = outputs.spark, outputs.path("models/in_use")
-    if Versions(spark, path).latest() is None:
-        fit_linear(failed_fleet(spark, data_dir)).save(spark, path)
-    return _replay_feed(partial(job, model=LifeModel.load(spark, path)), data_dir, outputs)
+def _replay_scored(
+    job: StreamingJob, data_dir: str, outputs: Outputs, model_path: str | None
+) -> None:
+    spark = outputs.spark
+    if model_path is None:
+        model_path = outputs.path("models/in_use")
+        if Versions(spark, model_path).latest() is None:
+            fit_linear(failed_fleet(spark, data_dir)).save(spark, model_path)
+    _replay_feed(partial(job, model=LifeModel.load(spark, model_path)), data_dir, outputs)

@@ -66,7 +66,8 @@ def most_urgent_units(
 ) -> DataFrame:
     """List the units to inspect first, by the low edge of their latest prediction band."""
     model = _model(spark, data_dir, model_path)
-    return trajectories.most_urgent(scoring.trajectories(model, fleet_in_service(spark, data_dir)), n)
+    banded = scoring.trajectories(model, fleet_in_service(spark, data_dir))
+    return trajectories.most_urgent(banded, n)
 
 
 def warning_causes(spark: SparkSession, data_dir: str, level: int = WARNING_LEVEL) -> DataFrame:
@@ -78,7 +79,7 @@ def warning_causes(spark: SparkSession, data_dir: str, level: int = WARNING_LEVE
 def warning_episodes(
     spark: SparkSession, data_dir: str, model_path: str | None = None, level: int = WARNING_LEVEL
 ) -> DataFrame:
-    """Condense the warnings of the units in service into episodes, and tell which are still open."""
+    """Condense the warnings of units in service into episodes, and tell which are still open."""
     model = _model(spark, data_dir, model_path)
     scored = scoring.score_readings(model, fleet_in_service(spark, data_dir))
     return trajectories.warning_episodes(scored, level)
@@ -104,7 +105,9 @@ def warning_threshold_sweep(
     return evaluation.sweep_warning_levels(forecast, levels)
 
 
-def error_by_horizon(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def error_by_horizon(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Show how the error, and how often the band holds the truth, vary with distance to failure."""
     in_service = fleet_in_service(spark, data_dir)
     banded = scoring.trajectories(_model(spark, data_dir, model_path), in_service)
@@ -115,7 +118,7 @@ def error_by_horizon(spark: SparkSession, data_dir: str, model_path: str | None
 def approx_prediction_intervals(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Turn point predictions into ranges: how much life really remained at each predicted amount."""
+    """Turn predictions into ranges: the life that really remained at each predicted amount."""
     in_service = fleet_in_service(spark, data_dir)
     scored = scoring.score_readings(_model(spark, data_dir, model_path), in_service)
     ends = end_of_life(in_service, service_truth(spark, data_dir))
@@ -131,8 +134,9 @@ def gain_over_age_baseline(
     """
     forecast = _forecast(spark, data_dir, _model(spark, data_dir, model_path))
     units = materialize(forecast.withColumnRenamed(PREDICTION, "sensors"))
-    both = forecast_from_age(units, unit_lifespans(failed_fleet(spark, data_dir)))
-    return evaluation.compare_forecasts(both.withColumnRenamed(PREDICTION, "age"), ["sensors", "age"])
+    lifespans = unit_lifespans(failed_fleet(spark, data_dir))
+    both = forecast_from_age(units, lifespans).withColumnRenamed(PREDICTION, "age")
+    return evaluation.compare_forecasts(both, ["sensors", "age"])
 
 
 def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> LifeModel:
@@ -142,4 +146,5 @@ def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> LifeMo
 
 
 def _forecast(spark: SparkSession, data_dir: str, model: LifeModel) -> DataFrame:
-    return scoring.forecast(model, fleet_in_service(spark, data_dir), service_truth(spark, data_dir))
+    in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
+    return scoring.forecast(model, in_service, truth)

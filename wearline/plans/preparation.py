@@ -44,16 +44,19 @@ def prepare_training_table(
 
 
 def prepare_test_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Store the evaluation table: each unit's latest values, scaled, beside its true remaining life.
+    """Store the evaluation table: each unit's latest values, scaled, beside its true life left.
 
     Writes ``test_table``, and ``unpaired_units`` for readings without truth and the reverse. The
-    result shows dead channels as null.
+    result shows dead channels as null. ``prepared_dir`` is as in ``scale_test_readings``.
     """
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
     outputs = Outputs(spark, output_dir)
-    ranges = fit_minmax(failed_fleet(spark, data_dir))
+    ranges = _ranges(spark, data_dir, prepared_dir)
     scaled = apply_minmax(histories.last_observation(in_service, list(ranges)), ranges)
     stored, unpaired = outputs.write_all(
         {
@@ -65,9 +68,14 @@ def prepare_test_table(
     return with_all_channels(stored, [UNIT, "last_cycle"], [TRUE_RUL])
 
 
-def scale_test_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prune and scale the full histories of the units in service by the training ranges."""
-    ranges = fit_minmax(failed_fleet(spark, data_dir))
+def scale_test_readings(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+) -> DataFrame:
+    """Prune and scale the full histories of the units in service by the training ranges.
+
+    Given the output folder of ``prepare_training_table``, the ranges saved there are used.
+    """
+    ranges = _ranges(spark, data_dir, prepared_dir)
     scaled = apply_minmax(select_features(fleet_in_service(spark, data_dir), ranges), ranges)
     return with_all_channels(scaled, READING_KEYS.columns)
 
@@ -107,6 +115,13 @@ def upsert_training_readings(
     return table.read()
 
 
+def _ranges(spark: SparkSession, data_dir: str, prepared_dir: str | None) -> Ranges:
+    if prepared_dir is None:
+        return fit_minmax(failed_fleet(spark, data_dir))
+    saved = sorted(Outputs(spark, prepared_dir).read("feature_ranges").collect())
+    return {row.feature: (row.lo, row.hi) for row in saved}
+
+
 def _range_table(spark: SparkSession, ranges: Ranges) -> DataFrame:
     rows = [(number, c, *ranges[c]) for number, c in enumerate(ranges, start=1)]
     return small_frame(spark, rows, "feature_no int, feature string, lo double, hi double")

@@ -13,7 +13,7 @@ _FLEETS = ("train_readings", "test_readings")
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and columns of the three inputs, before and after dead channels are dropped."""
+    """Count the rows and columns of the three inputs, with and without the dead channels."""
     dead = profile.profile_channels(failed_fleet(spark, data_dir)).dead
     shapes = {
         name: profile.table_shape(read_table(spark, data_dir, name).drop("row_id"), dead)

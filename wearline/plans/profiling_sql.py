@@ -17,7 +17,8 @@ reading_columns AS (
 MISSING_COUNTS = f"""
 WITH {_COLUMNS},
 gaps AS (
-    SELECT 'train_readings' AS table_name, channel, count(row_id) FILTER (isnan(x) IS NOT FALSE) AS n
+    SELECT 'train_readings' AS table_name, channel,
+           count(row_id) FILTER (isnan(x) IS NOT FALSE) AS n
     FROM reading_columns LEFT JOIN ({cells("train_readings", READING_COLUMNS)}) USING (channel)
     GROUP BY ALL
     UNION ALL

@@ -34,7 +34,7 @@ def validate_truth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_health_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that work across the fleet but are stuck or silent in single units in service."""
+    """Find sensors that work across the fleet but are stuck or silent in a unit in service."""
     sensors = profile_channels(failed_fleet(spark, data_dir)).live_sensors
     return faults.sensor_health(fleet_in_service(spark, data_dir), sensors)
 
@@ -42,7 +42,7 @@ def sensor_health_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_offsets_by_unit(
     spark: SparkSession, data_dir: str, young_until: int = 30, limit: float = 4.0
 ) -> DataFrame:
-    """Find sensors that read high or low from a unit's first cycles, which a model takes for wear."""
+    """Find sensors that read high or low from a unit's first cycles, which looks like wear."""
     failed, in_service = failed_fleet(spark, data_dir), fleet_in_service(spark, data_dir)
     sensors = profile_channels(failed).live_sensors
     return faults.sensor_offsets(in_service, failed, sensors, young_until, limit)

@@ -73,5 +73,8 @@ def _write_slices(recorded: DataFrame, clock: Column, min_slices: int, folder: s
     [(ends,)] = recorded.agg(F.percentile_approx(clock, shares)).collect()
     slice_no = F.size(F.filter(F.lit(ends), lambda end: end < F.col("_clock")))
     sliced = recorded.withColumn("_clock", clock).withColumn("slice", F.lpad(slice_no, 9, "0"))
+    if n_slices > min_slices:
+        # Rows can be recorded in any order, and every task would write a file to every slice.
+        sliced = sliced.hint("rebalance", "slice")
     sliced.drop("_clock").write.parquet(folder, partitionBy="slice")
     return {"rows_per_slice": n_rows // n_slices}

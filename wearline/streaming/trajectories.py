@@ -36,7 +36,7 @@ def monitor(
     level: float = WARNING_LEVEL,
     window: int = BAND_WINDOW,
 ) -> DataStreamWriter:
-    """Append prediction, band and warning to ``trajectories`` for each message that advances a unit.
+    """Append prediction, band and warning to ``trajectories`` whenever a message advances a unit.
 
     A message without unit or cycle, or whose cycle isn't its unit's highest so far, goes to
     ``set_aside``. ``recent`` holds each unit's last accepted messages between batches.
