@@ -11,6 +11,8 @@ from wearline.operators.skew import SEGMENT_ROWS_SETTING
 from wearline.runtime import settings
 from wearline.sources.store import Outputs
 
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +20,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Hundreds of tiny queries gain nothing from the optimising compiler or from call sites.
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, to show that no result depends on it.

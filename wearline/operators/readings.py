@@ -68,8 +68,8 @@ def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
     others = [c for c in rows.columns if c not in key]
-    winner = pick(F.struct(*others), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "_winner.*")
+    packed = rows.select(*key, F.struct(*others).alias("_row"), F.struct(*order).alias("_order"))
+    return packed.groupBy(*key).agg(pick("_row", "_order").alias("_row")).select(*key, "_row.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

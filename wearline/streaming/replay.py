@@ -14,7 +14,7 @@ from wearline.sources.store import Outputs
 from wearline.sources.versions import Versions
 
 MIN_BATCHES = 3
-_BATCH_ROWS_PER_CORE = 2_000_000
+_BATCH_ROWS_PER_CORE = 500_000
 
 # Every state partition writes files in every batch, so a thin recording gets few of them.
 _MIN_ROWS_PER_PARTITION = 10_000

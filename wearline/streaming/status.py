@@ -56,10 +56,10 @@ def fleet_status(
     feed: DataFrame, model: LifeModel, outputs: Outputs, level: float = WARNING_LEVEL
 ) -> DataStreamWriter:
     """Keep one row per reporting unit in ``status``, predicted from its latest known values."""
-    position = f"struct({', '.join(MESSAGE_KEYS.order)})"
-    latest = f"max_by({{0}}, {position}) FILTER (WHERE {{0}} IS NOT NULL) AS {{0}}"
+    latest = "max_by({0}, _position) FILTER (WHERE {0} IS NOT NULL) AS {0}"
     observed = (
         placed(distinct_messages(feed))
+        .withColumn("_position", F.struct(*MESSAGE_KEYS.order))
         .groupBy(UNIT)
         .agg(
             F.count("*").alias("n_messages"),
