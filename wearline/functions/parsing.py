@@ -20,7 +20,7 @@ def is_blank(line: Column) -> Column:
 def numeric_fields(line: Column) -> Column:
     """A line's fields, with every character that no decimal number has replaced by ``?``.
 
-    Spark's cast would accept ``41.2f`` or ``0x1p3``. Spoiling those lets a plain cast judge each
+    Spark's cast would accept ``41.2f`` or ``0x1p3``. Spoiling those lets a plain cast check each
     field. Most lines have nothing to spoil, and are split several times faster without a pattern.
     """
     blank = F.lit(" ")

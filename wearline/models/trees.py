@@ -38,6 +38,9 @@ _MIN_ROWS_PER_TASK = 20_000
 _MIN_ROWS_PER_FOREST_TASK = 100_000
 _GROVES = 8
 
+# What each running task may hold of those statistics. Spark can't spill them.
+_NODE_STATISTICS_MB = 48
+
 
 def feature_vector(inputs: Sequence[str]) -> Column:
     """``inputs`` as an MLlib vector, which can be neither empty nor hold nulls; 0 stands in."""
@@ -176,7 +179,11 @@ class RandomForest:
         seeds = np.random.default_rng(self.seed).integers(2**62, size=len(groves)).tolist()
         return [
             RandomForestRegressor(
-                numTrees=len(grove), maxDepth=self.depth, featureSubsetStrategy="all", seed=seed
+                numTrees=len(grove),
+                maxDepth=self.depth,
+                featureSubsetStrategy="all",
+                seed=seed,
+                maxMemoryInMB=_NODE_STATISTICS_MB,
             )
             for grove, seed in zip(groves, seeds)
         ]

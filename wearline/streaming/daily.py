@@ -27,7 +27,7 @@ def daily_warnings(
 ) -> DataStreamWriter:
     """Keep in ``daily`` the exact numbers of messages, units and warned units per measured day.
 
-    Lateness is judged per message, from its own two times, because a watermark would make it
+    Lateness is decided per message, from its own two times, because a watermark would make it
     depend on batch boundaries. Messages that don't count go to ``set_aside``. Each batch appends
     its totals per unit and day to ``unit_days``, from which the days still open are summed again.
     """
