@@ -1,7 +1,7 @@
 """Diagnostics and tuning of the tree ensembles."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -62,8 +62,7 @@ def tune_depth(
     rows = []
     if all(sizes):
         learners = {f"{name}_depth_{depth}": c for (name, depth), c in candidates.items()}
-        models = fit_candidates(learners, train, outputs.path("candidates"))
-        errors = concurrently(outputs.spark, (partial(_error, model, valid) for model in models))
+        errors = _errors(fit_candidates(learners, train, outputs.path("candidates")), valid)
         best = errors.index(min(errors))
         refit_best(*list(learners.items())[best], training, outputs)
         rows = [(*c, *sizes, errors[i], i == best) for i, c in enumerate(candidates)]
@@ -74,6 +73,9 @@ def tune_depth(
     return small_frame(outputs.spark, rows, schema)
 
 
-def _error(model: LifeModel, held_out: TrainingSet) -> float:
-    scored = model.regressor.predict(held_out.examples, held_out.features)
-    return scored.agg(rmse(F.col(RUL), F.col(PREDICTION))).first()[0]
+def _errors(models: Sequence[LifeModel], held_out: TrainingSet) -> list[float]:
+    def error(model: LifeModel) -> float:
+        scored = model.regressor.predict(held_out.examples, held_out.features)
+        return scored.agg(rmse(F.col(RUL), F.col(PREDICTION))).first()[0]
+
+    return concurrently(held_out.examples.sparkSession, (partial(error, m) for m in models))
