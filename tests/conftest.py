@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.fleet import write_awkward_fleet
-from wearline.operators.reduction import FAN_IN_SETTING
-from wearline.operators.skew import SEGMENT_ROWS_SETTING
+from tests.support import AS_IF_LARGE
 from wearline.runtime import settings
 from wearline.sources.store import Outputs
 
@@ -53,14 +52,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large tables: split groups, salted joins and staged merges."""
-    values = {
-        SEGMENT_ROWS_SETTING: 1,
-        FAN_IN_SETTING: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,5 +1,7 @@
 """Helpers for building small inputs, running the DuckDB statements and comparing results."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -7,10 +9,31 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from wearline.operators.reduction import FAN_IN_SETTING
+from wearline.operators.skew import SEGMENT_ROWS_SETTING
 from wearline.plans.shared_sql import FLEETS
 from wearline.runtime import small_frame
 from wearline.schema import CYCLE, RUL, UNIT
 
+# Settings that force the paths meant for large tables: split groups, salted joins, staged merges.
+AS_IF_LARGE = {
+    SEGMENT_ROWS_SETTING: 1,
+    FAN_IN_SETTING: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+}
+
+
+def side_by_side(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a class fixture: start ``run(name)`` for each selected case of the class.
+
+    Jobs on tiny tables spend their time planning, on one core, so overlapping them saves minutes.
+    """
+    cases = [item for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in (c.callspec.params["name"] for c in cases)}
+        pool.shutdown(cancel_futures=True)
+
 
 def readings(spark, rows, channels=("x",)):
     """Rows of (unit, cycle, channels...) as a DataFrame, with their place as ``row_id``."""

@@ -4,22 +4,36 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, side_by_side
 from wearline.cli import available_jobs
+from wearline.runtime import settings
 
-STATED = [
-    pytest.param(job, statement, id=name)
-    for name, job in available_jobs().items()
+JOBS = available_jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
     if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("job", "statement"), STATED)
-def test_on_sample_tables(spark, small_dir, job, statement):
-    assert_same_rows(job(spark, small_dir).toArrow(), run_sql(statement, small_dir))
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, small_dir):
+        yield from side_by_side(request, lambda name: JOBS[name](spark, small_dir).toArrow())
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_job(self, runs, small_dir, name):
+        assert_same_rows(runs[name].result(), run_sql(STATEMENTS[name], small_dir))
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("job", "statement"), STATED)
-def test_on_awkward_fleet(spark, awkward_dir, job, statement):
-    assert_same_rows(job(spark, awkward_dir).toArrow(), run_sql(statement, awkward_dir))
+
+class TestAwkwardFleetAsIfLarge:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, awkward_dir):
+        with settings(spark, AS_IF_LARGE):
+            yield from side_by_side(request, lambda name: JOBS[name](spark, awkward_dir).toArrow())
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_job(self, runs, awkward_dir, name):
+        assert_same_rows(runs[name].result(), run_sql(STATEMENTS[name], awkward_dir))

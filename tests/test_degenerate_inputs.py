@@ -1,10 +1,12 @@
 """Every job runs to its end on tables without rows, and on a fleet without a live channel."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from tests.fleet import FEED_START, SCHEMAS, write_table
+from tests.support import side_by_side
 from wearline.cli import available_jobs
 from wearline.schema import CYCLE, UNIT
 
@@ -53,35 +55,37 @@ WITHOUT_FEATURES = {
 }
 
 
-def run(name, spark, data_dir):
+def run(spark, data_dir, name):
     options = {"trees", "rounds"} & set(inspect.signature(JOBS[name]).parameters)
     return JOBS[name](spark, str(data_dir), **dict.fromkeys(options, 1)).collect()
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        write_table(folder, name, [])
-    return folder
-
-
-@pytest.fixture(scope="module")
-def lifeless_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("lifeless")
-    rows = [{"row_id": i, UNIT: i % 2, CYCLE: i // 2 + 1, "t50": 1.0} for i in range(24)]
-    write_table(folder, "train_readings", rows)
-    write_table(folder, "test_readings", rows)
-    write_table(folder, "test_truth", [{UNIT: 1, "rul": 3}])
-    write_table(folder, "live_feed", [{**rows[0], "message_id": 1, "received_at": FEED_START}])
-    return folder
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(run(name, spark, empty_dir)) == FIXED_ROWS.get(name, 0)
-
-
-@pytest.mark.parametrize("name", WITHOUT_FEATURES)
-def test_without_a_live_channel(spark, lifeless_dir, name):
-    assert len(run(name, spark, lifeless_dir)) == WITHOUT_FEATURES[name]
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for name in SCHEMAS:
+            write_table(folder, name, [])
+        yield from side_by_side(request, partial(run, spark, folder))
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, runs, name):
+        assert len(runs[name].result()) == FIXED_ROWS.get(name, 0)
+
+
+class TestNoLiveChannel:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("lifeless")
+        rows = [{"row_id": i, UNIT: i % 2, CYCLE: i // 2 + 1, "t50": 1.0} for i in range(24)]
+        write_table(folder, "train_readings", rows)
+        write_table(folder, "test_readings", rows)
+        write_table(folder, "test_truth", [{UNIT: 1, "rul": 3}])
+        write_table(folder, "live_feed", [{**rows[0], "message_id": 1, "received_at": FEED_START}])
+        yield from side_by_side(request, partial(run, spark, folder))
+
+    @pytest.mark.parametrize("name", WITHOUT_FEATURES)
+    def test_job(self, runs, name):
+        assert len(runs[name].result()) == WITHOUT_FEATURES[name]

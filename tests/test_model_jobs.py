@@ -68,7 +68,8 @@ def test_a_forecast_clearly_beats_the_mean(spark, medium_dir, outputs, error_of_
 
 class TestLeaderboard:
     @pytest.fixture(scope="class")
-    def study(self, spark, medium_dir, tmp_path_factory):
+    @classmethod
+    def study(cls, spark, medium_dir, tmp_path_factory):
         outputs = Outputs(spark, str(tmp_path_factory.mktemp("study")))
         studies.best_model_trajectories(spark, medium_dir, outputs.folder, **SMALL_ENSEMBLES)
         return outputs

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import readings, rows_of
-from wearline.operators import lifespans
+from wearline.operators import faults, lifespans
 from wearline.operators.correlation import correlation_matrix
 from wearline.operators.evaluation import score_forecast, select_best
 from wearline.operators.histories import last_observation, sliding_windows
@@ -130,6 +130,26 @@ def test_equal_lifespans_give_one_bin_and_no_density(spark):
     assert lifespans.lifespan_density(lives(spark, 5, 5)).isEmpty()
 
 
+def test_running_units_are_at_risk_only_up_to_their_age(spark):
+    ages = small_frame(spark, [(10,), (15,)], "last_cycle bigint")
+    curve = lifespans.survival_curve(lives(spark, 10, 20, 30), ages)
+    assert rows_of(curve) == [(10, 5, 1, approx(0.8)), (20, 2, 1, approx(0.4)), (30, 1, 1, 0)]
+
+
+def test_a_value_is_an_outlier_only_for_its_stage_of_wear(spark):
+    healthy = [(1, 1 + i % 50, float(i % 2)) for i in range(200)]
+    worn = [(1, 200, 50.0 + i % 2) for i in range(200)]
+    outliers = faults.outlying_readings(readings(spark, [(1, 7, 50.0), *healthy, *worn]), ["x"])
+    assert rows_of(outliers, "row_id", "reading") == [(0, 50.0)]
+
+
+def test_an_offset_counts_as_bias_only_early_in_life(spark):
+    failed = readings(spark, [(1, 1, 9.0), (2, 1, 10.0), (3, 1, 11.0), (3, 99, 50.0)])
+    in_service = readings(spark, [(1, 5, 15.0), (2, 5, 10.0), (2, 31, 50.0), (3, 40, 50.0)])
+    offsets = faults.sensor_offsets(in_service, failed, ["x"])
+    assert rows_of(offsets, UNIT, "z_score", "is_biased") == [(1, 5, True), (2, 0, False)]
+
+
 def test_history_checks_count_each_kind_of_flaw(spark):
     rows = [(1, 1), (1, 2), (2, 2), (2, 6), (2, 3), (2, 6), (2, None), (3, None)]
     assert rows_of(check_histories(readings(spark, rows, []))) == [

@@ -10,6 +10,7 @@ from wearline.operators.labels import attach_truth, end_of_life
 from wearline.operators.readings import placed
 from wearline.operators.skew import lookup
 from wearline.operators.trajectories import uncertainty_band, warning_flags
+from wearline.runtime import materialize
 from wearline.schema import PREDICTION, READING_KEYS, TRUE_RUL, Keys
 
 
@@ -55,5 +56,5 @@ def score_trajectories(
 ) -> DataFrame:
     """``trajectories`` with each unit's ``last_cycle`` and, where known, its ``failure_cycle``."""
     rows = trajectories(model, in_service, level, window, keys)
-    ends = end_of_life(in_service, truth, keys).drop(TRUE_RUL)
+    ends = materialize(end_of_life(in_service, truth, keys).drop(TRUE_RUL))
     return lookup(rows, ends, keys.unit).select(*rows.columns, "last_cycle", "failure_cycle")

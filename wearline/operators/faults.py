@@ -65,7 +65,7 @@ def sensor_offsets(
 def outlying_readings(
     failed: DataFrame,
     sensors: Sequence[str],
-    limit: float = 8.0,
+    limit: float = 6.0,
     width: int = 10,
     cap: int = RUL_CAP,
     keys: Keys = READING_KEYS,

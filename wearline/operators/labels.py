@@ -11,7 +11,7 @@ from wearline.operators.lifespans import last_cycles
 from wearline.operators.profile import ChannelProfile, profile_channels
 from wearline.operators.readings import placed, with_unit
 from wearline.operators.skew import lookup
-from wearline.runtime import concurrently
+from wearline.runtime import concurrently, materialize
 from wearline.schema import CHANNELS, READING_KEYS, RUL, TRUE_RUL, Keys
 
 
@@ -20,7 +20,8 @@ def label_rul(failed: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
 
     Rows without a unit are dropped; rows without a cycle get a null label.
     """
-    dated = lookup(with_unit(failed, keys), last_cycles(failed, keys), keys.unit, "left")
+    failures = materialize(last_cycles(failed, keys))
+    dated = lookup(with_unit(failed, keys), failures, keys.unit, "left")
     return dated.withColumn(RUL, F.col("last_cycle") - F.col(keys.cycle)).drop("last_cycle")
 
 
@@ -62,7 +63,7 @@ def end_of_life(
 
 def label_from_truth(rows: DataFrame, ends: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     """Add the uncapped ``rul`` to the rows whose unit has a known failure in ``end_of_life``."""
-    failures = ends.select(*keys.unit, "failure_cycle").dropna()
+    failures = materialize(ends.select(*keys.unit, "failure_cycle").dropna())
     dated = lookup(placed(rows, keys), failures, keys.unit)
     return dated.withColumn(RUL, F.col("failure_cycle") - F.col(keys.cycle)).drop("failure_cycle")
 

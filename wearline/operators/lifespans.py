@@ -139,4 +139,4 @@ def forecast_from_age(
         F.try_divide(remaining.cast("double"), n_peers).alias(PREDICTION),
         F.try_divide(n_peers - F.col("n_outlasting"), n_peers).alias("failing_share"),
     )
-    return lookup(ages, by_age, ["last_cycle"])
+    return lookup(ages, materialize(by_age), ["last_cycle"])

@@ -196,7 +196,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or left.
 
     The table is broadcast if it ``fits_broadcast``. Otherwise both sides are shuffled, with the
-    rows of each heavy key dealt over several tasks that all get a copy of its table row.
+    rows of each heavy key dealt over several tasks that all get a copy of its table row. Either
+    way it is read twice, so one that is costly to compute should be materialized first.
     """
     on = list(on)
     if fits_broadcast(table):

@@ -48,8 +48,8 @@ def sensor_offsets_by_unit(
     return faults.sensor_offsets(in_service, failed, sensors, young_until, limit)
 
 
-def outlying_readings(spark: SparkSession, data_dir: str, limit: float = 8.0) -> DataFrame:
-    """List the spikes in the training fleet, each of which stretches a min-max range."""
+def outlying_readings(spark: SparkSession, data_dir: str, limit: float = 6.0) -> DataFrame:
+    """List training values far from normal for their stage of wear, which stretch the scaling."""
     failed = failed_fleet(spark, data_dir)
     return faults.outlying_readings(failed, profile_channels(failed).live_sensors, limit)
 

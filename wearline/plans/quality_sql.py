@@ -60,4 +60,4 @@ OUTLYING_READINGS = f"""{FLEETS}
 SELECT row_id, unit_number, time_cycles, channel AS sensor, x AS reading,
        (x - avg(x) OVER stage) / nullif(stddev_samp(x) OVER stage, 0) AS z_score
 FROM ({cells("histories")}) JOIN live_sensors USING (channel)
-WINDOW stage AS (PARTITION BY channel, rul // 10) QUALIFY abs(z_score) > 8"""
+WINDOW stage AS (PARTITION BY channel, rul // 10) QUALIFY abs(z_score) > 6"""

@@ -1,6 +1,7 @@
 """Backfill: a recorded table fed through a streaming job, in the order in which it arrived."""
 
 import math
+import threading
 from collections.abc import Callable
 from functools import partial
 
@@ -19,6 +20,9 @@ _BATCH_ROWS_PER_CORE = 500_000
 # Every state partition writes files in every batch, so a thin recording gets few of them.
 _MIN_ROWS_PER_PARTITION = 10_000
 
+# A stream copies the session's settings when it starts, so they are changed for one at a time.
+_start_lock = threading.Lock()
+
 
 def replay(
     recorded: DataFrame,
@@ -49,7 +53,7 @@ def replay(
         # The next slice is always ready, and evicts old state as an empty batch would.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
-    with settings(spark, stream_settings):
+    with _start_lock, settings(spark, stream_settings):
         query = writer.start()
     try:
         for name in waiting.glob("slice=*"):
