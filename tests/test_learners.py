@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import root_mean_square, rows_of
 from wearline.models.life import LifeModel
 from wearline.models.linear import LeastSquares
-from wearline.models.svr import KernelSVR, LinearSVR
+from wearline.models.svr import KernelRegressor, KernelSVR, LinearSVR
 from wearline.models.trees import MLlibLearner, RandomForest, boosted_trees
 from wearline.runtime import small_frame
 from wearline.schema import PREDICTION
@@ -91,6 +92,15 @@ def test_kernel_svr_agrees_with_the_exact_solution(spark):
     assert root_mean_square(differences) < 0.02 * labels.std()
 
 
+def test_equal_readings_get_exactly_equal_kernel_predictions(spark):
+    rng = np.random.default_rng(6)
+    regressor = KernelRegressor(1, 0.0, rng.normal(0, 1000, 256), rng.random((256, 17)), 1.3)
+    inputs = {f"x{i}": F.lit(value) for i, value in enumerate(rng.random(17).tolist())}
+    uneven_batches = spark.range(200, numPartitions=8).where("id % 25 <= id DIV 25 * 3")
+    scored = regressor.predict(uneven_batches.withColumns(inputs), list(inputs))
+    assert scored.select(PREDICTION).distinct().count() == 1
+
+
 def test_a_boosting_round_corrects_the_share_given_as_its_rate(spark):
     rows = examples(spark, [(0, 0), (0, 1), (1, 0), (1, 1)], [0, 2, 10, 12])
     fit = boosted_trees(rounds=2, depth=1, rate=0.2).fit(rows, INPUTS)

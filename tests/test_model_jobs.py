@@ -113,6 +113,26 @@ def test_the_study_from_files_stores_every_step(spark, awkward_dir, outputs):
     assert {name: outputs.read(name).count() for name in sizes} == sizes
 
 
+def write_deliveries(folder, **extra_lines):
+    """Made-up deliveries in which the first channel equals the label, each with further lines."""
+    for dataset, extra in extra_lines.items():
+        (folder / f"train_{dataset}.txt").write_text(f"1 1 2\n1 2 1\n1 3 0\n{extra}")
+        (folder / f"test_{dataset}.txt").write_text(f"1 1 5\n{extra}")
+        (folder / f"RUL_{dataset}.txt").write_text("7\n7\n")
+
+
+def test_a_dataset_with_absurd_values_does_not_stop_the_others(spark, tmp_path):
+    write_deliveries(tmp_path, sound="", absurd="2 1 1e308\n2 2 -1e308\n")
+    scores = studies.linear_study_per_dataset(spark, str(tmp_path))
+    assert rows_of(scores, "dataset", "rmse") == [("absurd", None), ("sound", approx(2))]
+
+
+def test_a_stray_cycle_number_does_not_stop_the_study(spark, outputs, tmp_path):
+    write_deliveries(tmp_path, stray=f"2 -5 1\n2 {2**63 - 1} 0\n")
+    studies.rul_study_from_files(spark, str(tmp_path), outputs.folder, trees=1, rounds=1)
+    assert rows_of(outputs.read("profile/lifespan_histogram"), "n_units") == [(1,), (1,)]
+
+
 class CountingLearner:
     """Least squares that counts its fits, and can be made to fail."""
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from wearline.runtime import small_frame
-from wearline.sources.store import PARTS_PER_COMPACTION, Outputs
+from wearline.sources.store import PARTS_PER_COMPACTION
 
 
 def pairs(spark, *rows):

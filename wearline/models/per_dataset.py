@@ -6,6 +6,7 @@ summarised by many tasks, and only its moments meet in one place to be solved.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +60,13 @@ def _solve_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _solve(dataset: str, is_live: list[bool], summary: bytes | None) -> dict:
     inputs = [i for i, live in enumerate(is_live) if live]
-    moments = Moments(unpack(summary)) if summary else Moments.of_no_rows(len(is_live) + 1)
-    features = [CHANNELS[i] for i in inputs]
-    fit = moments.solve(inputs, label=len(is_live))
+    nothing = Moments.of_no_rows(len(is_live) + 1)
+    moments = Moments(unpack(summary)) if summary else nothing
+    # Values so large that their squares overflow leave a dataset without a fit.
+    fit = (moments if np.isfinite(moments.matrix).all() else nothing).solve(inputs, len(is_live))
     return {
         "dataset": dataset,
-        "features": features,
+        "features": [CHANNELS[i] for i in inputs],
         "n_train": moments.n,
         "is_unique": fit.is_unique,
         "intercept": fit.intercept,

@@ -50,13 +50,16 @@ class KernelRegressor(Regressor):
     gamma: float
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        kernel = partial(gaussian_kernel, landmarks=self.landmarks, gamma=self.gamma)
+        # BLAS rounds a row differently by its place in the batch. With einsum, equal readings get
+        # exactly equal predictions, and so a band of exactly zero.
+        inner = partial(np.einsum, "pi,...i->p...")
+        kernel = partial(gaussian_kernel, landmarks=self.landmarks, gamma=self.gamma, inner=inner)
         intercept, weights = self.intercept, self.weights
 
         @F.arrow_udf("double")
-        def kernel_sum(points: pa.Array) -> pa.Array:
-            similarity = kernel(to_matrix(pa.RecordBatch.from_struct_array(points)))
-            return pa.array(intercept + similarity @ weights, from_pandas=True)
+        def kernel_sum(readings: pa.Array) -> pa.Array:
+            points = np.ascontiguousarray(to_matrix(pa.RecordBatch.from_struct_array(readings)))
+            return pa.array(intercept + inner(kernel(points), weights), from_pandas=True)
 
         return rows.withColumn(PREDICTION, kernel_sum(F.struct(*inputs)))
 
@@ -139,9 +142,11 @@ class KernelSVR(LinearSVR):
         return np.array(chosen.collect(), dtype=float)
 
 
-def gaussian_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+def gaussian_kernel(
+    points: np.ndarray, landmarks: np.ndarray, gamma: float, inner: Callable = np.inner
+) -> np.ndarray:
     """``exp(-gamma * squared distance)`` from every point to every landmark."""
-    exponent = points @ (2 * gamma * landmarks.T)
+    exponent = inner(points, 2 * gamma * landmarks)
     exponent -= gamma * (points * points).sum(axis=1, keepdims=True)
     exponent -= gamma * (landmarks * landmarks).sum(axis=1)
     return np.exp(exponent, out=exponent)

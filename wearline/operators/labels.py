@@ -18,11 +18,11 @@ from wearline.schema import CHANNELS, READING_KEYS, RUL, TRUE_RUL, Keys
 def label_rul(failed: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     """Add ``rul``, the cycles from a reading to its unit's highest cycle.
 
-    Rows without a unit are dropped; rows without a cycle get a null label.
+    Rows without a unit are dropped. The label is null without a cycle, or if it exceeds 64 bits.
     """
     failures = materialize(last_cycles(failed, keys))
     dated = lookup(with_unit(failed, keys), failures, keys.unit, "left")
-    return dated.withColumn(RUL, F.col("last_cycle") - F.col(keys.cycle)).drop("last_cycle")
+    return dated.withColumn(RUL, F.try_subtract("last_cycle", keys.cycle)).drop("last_cycle")
 
 
 def profile_and_label(
@@ -58,7 +58,7 @@ def end_of_life(
         ends = ends.withColumn(TRUE_RUL, F.lit(None).cast("bigint"))
     else:
         ends = attach_truth(ends, truth, keys)
-    return ends.withColumn("failure_cycle", F.col("last_cycle") + F.col(TRUE_RUL))
+    return ends.withColumn("failure_cycle", F.try_add("last_cycle", TRUE_RUL))
 
 
 def label_from_truth(rows: DataFrame, ends: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:

@@ -32,24 +32,25 @@ def lifespan_summary(lifespans: DataFrame) -> DataFrame:
     )
 
 
-def lifespan_histogram(lifespans: DataFrame, width: int = 10) -> DataFrame:
-    """Units per bin from the shortest life on, with empty bins; the last bin includes its end."""
+def lifespan_histogram(lifespans: DataFrame, width: int = 10, empty_bins: bool = True) -> DataFrame:
+    """Units per bin from the shortest life on; the last bin includes its end.
+
+    Leave out the ``empty_bins`` if a stray cycle number could make them countless.
+    """
     spark = lifespans.sparkSession
     lo, hi = lifespans.agg(F.min("lifespan"), F.max("lifespan")).first()
     if lo is None:
         return small_frame(spark, [], "bin_start bigint, bin_end bigint, n_units bigint")
     n_bins = max(1, (hi - lo + width - 1) // width)
     bin_no = F.least(F.expr(f"(lifespan - {lo}) DIV {width}"), F.lit(n_bins - 1))
-    occupied = lifespans.groupBy(bin_no.alias("id")).count()
+    bins = lifespans.groupBy(bin_no.alias("id")).count()
+    if empty_bins:
+        bins = spark.range(n_bins).join(bins, "id", "left")
     start = F.col("id") * width + lo
-    return (
-        spark.range(n_bins)
-        .join(occupied, "id", "left")
-        .select(
-            start.alias("bin_start"),
-            (start + width).alias("bin_end"),
-            F.zeroifnull("count").alias("n_units"),
-        )
+    return bins.select(
+        start.alias("bin_start"),
+        F.try_add(start, F.lit(width)).alias("bin_end"),
+        F.zeroifnull("count").alias("n_units"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.sqltext import double, quoted, strings
-from wearline.operators.readings import cells, has_all, one_row_per_column
+from wearline.operators.readings import has_all, one_row_per_column
 from wearline.schema import CHANNELS, READING_KEYS, SENSORS, Keys
 
 # Lowest and highest value by channel; both are None for a channel without values.

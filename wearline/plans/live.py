@@ -85,8 +85,12 @@ def stream_range_drift(
 ) -> DataFrame:
     """Count in ``daily`` each channel's gaps and values outside the training range, day by day."""
     outputs = Outputs(spark, output_dir)
-    ranges = profile_channels(failed_fleet(spark, data_dir)).ranges
-    _replay_feed(partial(daily.daily_range_drift, ranges=ranges), data_dir, outputs)
+
+    def job(feed: DataFrame) -> DataStreamWriter:
+        training = profile_channels(failed_fleet(spark, data_dir))
+        return daily.daily_range_drift(feed, training.ranges, outputs)
+
+    _replay_feed(job, data_dir, outputs)
     return outputs.read("daily")
 
 
@@ -95,7 +99,7 @@ def stream_silent_units(
 ) -> DataFrame:
     """Record in ``silences`` the units that send nothing for over a day, and so go unwatched."""
     outputs = Outputs(spark, output_dir)
-    _replay_feed(silences.silent_units, data_dir, outputs)
+    _replay_feed(partial(silences.silent_units, outputs=outputs), data_dir, outputs)
     return outputs.read("silences")
 
 
@@ -107,7 +111,8 @@ def stream_upsert_readings(
     Keeps ``readings``, with one row per unit and cycle. Rows that lack either go to ``quarantine``.
     """
     outputs = Outputs(spark, output_dir)
-    job = partial(status.upsert_readings, history=fleet_in_service(spark, data_dir))
+    history = fleet_in_service(spark, data_dir)
+    job = partial(status.upsert_readings, history=history, outputs=outputs)
     _replay_feed(job, data_dir, outputs)
     return outputs.read("readings")
 
@@ -126,16 +131,22 @@ def stream_ingest_lines(
 
 
 def _replay_feed(job: StreamingJob, data_dir: str, outputs: Outputs) -> None:
-    feed = recorded_feed(outputs.spark, data_dir)
-    replay(feed, arrival_seconds(), outputs, partial(job, outputs=outputs))
+    replay(recorded_feed(outputs.spark, data_dir), arrival_seconds(), outputs, job)
 
 
 def _replay_scored(
     job: StreamingJob, data_dir: str, outputs: Outputs, model_path: str | None
 ) -> None:
-    spark = outputs.spark
-    if model_path is None:
-        model_path = outputs.path("models/in_use")
-        if Versions(spark, model_path).latest() is None:
-            fit_linear(failed_fleet(spark, data_dir)).save(spark, model_path)
-    _replay_feed(partial(job, model=LifeModel.load(spark, model_path)), data_dir, outputs)
+    def with_model(feed: DataFrame) -> DataStreamWriter:
+        model = LifeModel.load(outputs.spark, model_path or _saved_linear_model(data_dir, outputs))
+        return job(feed, model, outputs)
+
+    _replay_feed(with_model, data_dir, outputs)
+
+
+def _saved_linear_model(data_dir: str, outputs: Outputs) -> str:
+    """The path of the model in use, which is fitted on the first run and kept on resuming."""
+    spark, path = outputs.spark, outputs.path("models/in_use")
+    if Versions(spark, path).latest() is None:
+        fit_linear(failed_fleet(spark, data_dir)).save(spark, path)
+    return path

@@ -129,7 +129,8 @@ def _describe_inputs(
 
 def _describe_lives(failed: DataFrame, channels: ChannelProfile, outputs: Outputs) -> None:
     lives = outputs.write("profile/lifespans", lifespans.unit_lifespans(failed, DELIVERY_KEYS))
-    outputs.write("profile/lifespan_histogram", lifespans.lifespan_histogram(lives))
+    histogram = lifespans.lifespan_histogram(lives, empty_bins=False)
+    outputs.write("profile/lifespan_histogram", histogram)
     outputs.report("lifespans", **lifespans.lifespan_summary(lives).first().asDict())
     labelled = cap_rul(label_rul(failed, DELIVERY_KEYS))
     ranked = rank_correlations(labelled, [UNIT, CYCLE, *channels.live, RUL])

@@ -5,11 +5,11 @@ import threading
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wearline.runtime import settings, shuffle_partitions
+from wearline.runtime import concurrently, settings, shuffle_partitions
 from wearline.sources.files import Folder
 from wearline.sources.store import Outputs
 from wearline.sources.versions import Versions
@@ -33,28 +33,25 @@ def replay(
 ) -> None:
     """Stream all ``recorded`` rows through ``job`` in the order of the numeric ``clock``.
 
-    The rows are laid out once as consecutive slices of about equal size. Each slice is then moved
-    into the folder that the stream watches and becomes one micro-batch, which needs a file system
-    that renames folders atomically. Calling this again on the same outputs carries on after the
-    last finished batch.
+    While ``job`` gets ready, the rows are laid out as consecutive slices of about equal size. Each
+    slice is then moved into the folder that the stream watches and becomes one micro-batch, which
+    needs a file system that renames folders atomically. Calling this again on the same outputs
+    carries on after the last finished batch.
     """
     spark = outputs.spark
     recordings = Versions(spark, outputs.path("replay/waiting"))
-    recordings.publish(partial(_write_slices, recorded, clock, min_batches), number=0)
-    recording = recordings.get(0)
-    waiting, landing = Folder(spark, recording.folder), Folder(spark, outputs.path("replay/landed"))
+    landing = Folder(spark, outputs.path("replay/landed"))
     landing.create()
+    reader = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
+    preparations = [
+        partial(job, reader.parquet(landing.path)),
+        partial(recordings.publish, partial(_write_slices, recorded, clock, min_batches), number=0),
+    ]
+    writer, _ = concurrently(spark, preparations)
 
-    reader = spark.readStream.schema(recorded.schema)
-    writer = job(reader.parquet(landing.path, recursiveFileLookup=True))
-    worthwhile = recording.manifest["rows_per_slice"] // _MIN_ROWS_PER_PARTITION + 1
-    stream_settings = {
-        "spark.sql.shuffle.partitions": min(shuffle_partitions(spark), worthwhile),
-        # The next slice is always ready, and evicts old state as an empty batch would.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    with _start_lock, settings(spark, stream_settings):
-        query = writer.start()
+    recording = recordings.get(0)
+    waiting = Folder(spark, recording.folder)
+    query = _start(spark, writer, recording.manifest["rows_per_slice"])
     try:
         for name in waiting.glob("slice=*"):
             landing.move_in(waiting / name, name)
@@ -65,6 +62,18 @@ def replay(
         query.stop()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, rows_per_batch: int) -> StreamingQuery:
+    with _start_lock:
+        worthwhile = rows_per_batch // _MIN_ROWS_PER_PARTITION + 1
+        stream_settings = {
+            "spark.sql.shuffle.partitions": min(shuffle_partitions(spark), worthwhile),
+            # The next slice is always ready, and evicts old state as an empty batch would.
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
+        with settings(spark, stream_settings):
+            return writer.start()
+
+
 def _write_slices(recorded: DataFrame, clock: Column, min_slices: int, folder: str) -> dict:
     n_rows = recorded.count()
     if n_rows == 0:
