@@ -43,23 +43,23 @@ def monitor(
     """
     trajectories, set_aside = outputs.table("trajectories"), outputs.table("set_aside")
     recent = outputs.table("recent", key=[UNIT])
-    remembered = [*MESSAGE_KEYS.columns, PREDICTION]
+
+    def keep_unused(batch: DataFrame, marked: DataFrame, version: int) -> None:
+        late_ids = marked.where("_is_late").select("message_id", F.lit("late").alias("reason"))
+        late = lookup(batch, late_ids, ["message_id"])
+        set_aside.append(unplaced(batch).unionByName(late), version)
 
     def handle(batch: DataFrame, version: int) -> None:
-        messages = placed(batch).withColumn("_is_new", F.lit(True))
-        earlier = (
-            recent.read(before=version, like=batch.select(remembered))
-            .join(messages.select(UNIT).distinct(), UNIT, "left_semi")
-            .withColumn("_is_new", F.lit(False))
-        )
-        with cached(_mark_late(messages.unionByName(earlier, allowMissingColumns=True))) as rows:
-            accepted = rows.where("NOT _is_late").select(*remembered, "_is_new")
+        messages = placed(batch).select(*MESSAGE_KEYS.columns, PREDICTION)
+        units = messages.select(UNIT).distinct()
+        earlier = recent.read(before=version, like=messages).join(units, UNIT, "left_semi")
+        with cached(_mark_late(messages, earlier)) as marked:
+            accepted = marked.where("NOT _is_late").select(*messages.columns, "_is_new")
             banded = warning_flags(uncertainty_band(accepted, window, MESSAGE_KEYS), level)
-            late = rows.where("_is_late").select(*batch.columns, F.lit("late").alias("reason"))
-            latest = recent_readings(accepted.select(remembered), window, MESSAGE_KEYS)
+            latest = recent_readings(accepted.drop("_is_new"), window, MESSAGE_KEYS)
             writes = [
                 partial(trajectories.append, banded.where("_is_new").drop("_is_new"), version),
-                partial(set_aside.append, late.unionByName(unplaced(batch)), version),
+                partial(keep_unused, batch, marked, version),
                 partial(recent.merge, latest, version),
             ]
             concurrently(outputs.spark, writes)
@@ -67,8 +67,11 @@ def monitor(
     return each_batch(model.predict(distinct_messages(feed)), outputs, handle)
 
 
-def _mark_late(rows: DataFrame) -> DataFrame:
-    in_arrival_order = Segments.of(rows, [UNIT], ["_is_new", *MESSAGE_KEYS.sequence])
+def _mark_late(messages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Both sets of rows, with whether each ``_is_new`` and whether it ``_is_late``."""
+    new = messages.withColumn("_is_new", F.lit(True))
+    rows = new.unionByName(earlier.withColumn("_is_new", F.lit(False)))
+    in_arrival_order = Segments.of(new, [UNIT], ["_is_new", *MESSAGE_KEYS.sequence])
     compared = in_arrival_order.earlier_max(rows, {"_highest": F.col(CYCLE)})
     return compared.withColumn("_is_late", F.expr(f"_is_new AND ({CYCLE} <= _highest) IS TRUE"))
 
