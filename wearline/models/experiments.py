@@ -17,6 +17,7 @@ from wearline.models.training import TrainingSet, fold_no
 from wearline.operators.evaluation import error_metrics, select_best
 from wearline.operators.histories import last_observation
 from wearline.operators.labels import attach_truth, capped
+from wearline.operators.readings import with_computed_once
 from wearline.operators.scaling import apply_minmax
 from wearline.runtime import small_frame
 from wearline.schema import PREDICTION, RUL, UNIT
@@ -63,7 +64,7 @@ def ablate_features(training: TrainingSet, in_service: DataFrame, truth: DataFra
 def cross_validate(training: TrainingSet, n_folds: int = N_FOLDS) -> DataFrame:
     """Per fold of units, the error of the model fitted on the others; null if that isn't unique."""
     features = training.features
-    examples = training.examples.withColumn("fold_no", fold_no(n_folds))
+    examples = with_computed_once(training.examples, fold_no=fold_no(n_folds))
     folds = moments_by(examples.select("fold_no", *features, RUL), "fold_no")
 
     fits = {}

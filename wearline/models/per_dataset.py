@@ -15,8 +15,8 @@ from wearline.defaults import RUL_CAP
 from wearline.models.moments import Moments, grouped_moments
 from wearline.operators.evaluation import error_metrics
 from wearline.operators.histories import last_observation
-from wearline.operators.labels import attach_truth, cap_rul, label_rul
-from wearline.operators.readings import complete
+from wearline.operators.labels import attach_truth, capped, label_rul
+from wearline.operators.readings import complete, with_computed_once
 from wearline.operators.reduction import unpack
 from wearline.operators.skew import lookup
 from wearline.runtime import materialize
@@ -37,8 +37,9 @@ def fit_per_dataset(failed: DataFrame, cap: int = RUL_CAP) -> DataFrame:
     live = materialize(failed.groupBy("dataset").agg(F.expr(f"array({is_live}) AS is_live")))
     # All datasets share one column layout, in which their dead channels are zero.
     inputs = (f"IF(is_live[{i}], {c}, 0) AS {c}" for i, c in enumerate(CHANNELS))
-    labelled = lookup(cap_rul(label_rul(failed, DELIVERY_KEYS), cap), live, ["dataset"])
-    examples = complete(labelled.selectExpr("dataset", *inputs, RUL))
+    labelled = with_computed_once(label_rul(failed, DELIVERY_KEYS), label=capped(F.col(RUL), cap))
+    paired = lookup(labelled, live, ["dataset"])
+    examples = complete(paired.selectExpr("dataset", *inputs, "label"))
     moments = live.join(grouped_moments(examples, "dataset"), "dataset", "left")
     return moments.mapInArrow(_solve_each, _MODEL_SCHEMA)
 

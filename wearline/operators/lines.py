@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.parsing import is_blank, numeric_fields, whole_number
 from wearline.functions.sqltext import quoted
-from wearline.operators.readings import finite_channels
+from wearline.operators.readings import finite_channels, with_computed_once
 from wearline.operators.skew import Segments
 from wearline.schema import CHANNELS, CYCLE, RUL, UNIT
 
@@ -21,8 +21,8 @@ def parse_telemetry(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
     A line is rejected, with a ``reason``, if it has too many fields or if its unit or cycle is no
     whole number. An absent or unreadable channel is only null. Works on streams too.
     """
-    split = _with_computed_once(lines, _fields=numeric_fields(F.col("line_text")))
-    keyed = _with_computed_once(
+    split = with_computed_once(lines, _fields=numeric_fields(F.col("line_text")))
+    keyed = with_computed_once(
         split,
         n_fields=F.size("_fields"),
         **{key: whole_number(F.get("_fields", i)) for i, key in enumerate((UNIT, CYCLE))},
@@ -40,17 +40,7 @@ def parse_telemetry(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
     status = (
         F.when(F.col("n_fields") == 0, BLANK).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
     )
-    return _with_computed_once(finite_channels(typed, channels), reason=reason, status=status)
-
-
-def _with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add ``columns`` through a one-row generator.
-
-    As plain columns they would be computed again in every filter that Spark pushes below them, and
-    the whole parse would become one generated method, too long for the JVM to compile.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return with_computed_once(finite_channels(typed, channels), reason=reason, status=status)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -19,6 +19,16 @@ def finite_channels(readings: DataFrame, channels: Sequence[str] = CHANNELS) ->
     )
 
 
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` through a one-row generator.
+
+    Plain columns are computed again in every filter that Spark pushes below them. A generator also
+    splits the code for a wide stage, which as one method can be too long for the JVM to compile.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def has_all(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null."""
     return F.expr(" AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns) or "true")
