@@ -12,7 +12,7 @@ import pyarrow as pa
 from wearline.operators.reduction import FAN_IN_SETTING
 from wearline.operators.skew import SEGMENT_ROWS_SETTING
 from wearline.plans.shared_sql import FLEETS
-from wearline.runtime import small_frame
+from wearline.runtime import settings, small_frame
 from wearline.schema import CYCLE, RUL, UNIT
 
 # Settings that force the paths meant for large tables: split groups, salted joins, staged merges.
@@ -81,6 +81,30 @@ def rows_of(frame, *columns) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_scanned(frame, column: str) -> int:
+    """How many rows with ``column`` are read from files to compute ``frame``."""
+    return _counted(frame, "Scan", "numOutputRows", column)
+
+
+def rows_shuffled(frame, column: str) -> int:
+    """How many rows with ``column`` are shuffled to compute ``frame``."""
+    return _counted(frame, "Exchange", "shuffleRecordsWritten", column)
+
+
+def _counted(frame, kind: str, metric: str, column: str) -> int:
+    def below(step) -> int:
+        names = step.schema().fieldNames()
+        counts = step.nodeName().startswith(kind) and column in list(names)
+        children = step.children()
+        own = step.metrics().apply(metric).value() if counts else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        run = frame.select("*")
+        run.toArrow()
+        return below(run._jdf.queryExecution().executedPlan())
+
+
 def _plain(kind: pa.DataType) -> str:
     return f"list of {_plain(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
 

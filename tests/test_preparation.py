@@ -4,10 +4,10 @@ import shutil
 
 import pytest
 
-from tests.fleet import LIVE
-from tests.support import assert_same_rows, run_sql
+from tests.fleet import LIVE, write_table
+from tests.support import assert_same_rows, rows_of, run_sql
 from wearline.plans import preparation, preparation_sql, quality, quality_sql
-from wearline.schema import CHANNELS
+from wearline.schema import CHANNELS, CYCLE, UNIT
 from wearline.sources.store import Table
 
 
@@ -31,6 +31,19 @@ def test_rows_without_a_unit_are_reported(spark, awkward_dir, outputs):
     assert outputs.reported("rows_without_unit") == {"train": 7, "test": 7}
 
 
+def test_the_quarantine_keeps_the_bad_rows_of_every_delivery_once(spark, outputs, tmp_path):
+    write_table(tmp_path, "train_readings", [{"row_id": 1, UNIT: 1, CYCLE: 1}, {"row_id": 2}])
+    for cycle in (2, 3, 2):
+        delivery = [{"row_id": 1, UNIT: 1, CYCLE: cycle}, {"row_id": 2, CYCLE: cycle}]
+        write_table(tmp_path, "train_updates", delivery)
+        merged = preparation.upsert_training_readings(
+            spark, str(tmp_path), outputs.folder, compact=cycle == 3
+        )
+    assert rows_of(merged, CYCLE, "rul") == [(1, 2), (2, 1), (3, 0)]
+    set_aside = rows_of(outputs.read("quarantine"), "origin", CYCLE)
+    assert set_aside == [("stored", None), ("update", 2), ("update", 3)]
+
+
 def test_a_merge_can_be_stopped_and_then_applied_twice(spark, awkward_dir, outputs):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Table, "merge", lambda *_: 1 / 0)

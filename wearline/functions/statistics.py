@@ -32,3 +32,8 @@ def zero_below(value: Column, tolerance: float) -> Column:
 def round_down(value: Column, step: int) -> Column:
     """The largest multiple of ``step`` that is not above ``value``."""
     return F.floor(value / step) * step
+
+
+def uniform(*columns: Column | str) -> Column:
+    """A number in [0, 1) that looks random, but depends on the columns alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +23,8 @@ from pyspark.sql.types import NumericType
 
 from wearline.defaults import SEED
 from wearline.functions.sqltext import quoted
-from wearline.runtime import shuffle_partitions
+from wearline.functions.statistics import uniform
+from wearline.runtime import shuffle_partitions, stage
 
 SEGMENT_ROWS_SETTING = "spark.wearline.minSegmentRows"
 _DEFAULT_SEGMENT_ROWS = 50_000
@@ -33,19 +35,21 @@ MAX_SEGMENTS = 100_000
 _SEGMENTS_PER_PARTITION = 4
 _PROBES_PER_SEGMENT = 32
 
+# A Bloom filter has at most this many 64-bit words, and so is broadcast in some 50 MB at most.
+_MAX_FILTER_WORDS = 2**21
+_MAX_KEYS_PER_FILTER_WORD = 8
+
 SEGMENT = "_segment"
 BORROWED = "_borrowed"
 
 
-def _probes(keys: DataFrame, per_segment: int) -> DataFrame | None:
-    """Draw ``per_segment`` keys per segment's worth of rows; None if nothing can be heavy."""
+def _probe_share(keys: DataFrame, per_segment: int, n_tasks: int | None = None) -> float | None:
+    """The share of keys to draw for ``per_segment`` in each segment; None if none can be heavy."""
     spark, total = keys.sparkSession, keys.count()
-    n_segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
+    n_segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * (n_tasks or shuffle_partitions(spark)))
     min_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
     segment_rows = max(min_rows, per_segment, total / n_segments)
-    if total < 2 * segment_rows:
-        return None
-    return keys.sample(per_segment / segment_rows, SEED)
+    return None if total < 2 * segment_rows else per_segment / segment_rows
 
 
 def _pinned(splits: DataFrame, drawn: pa.Table) -> DataFrame | None:
@@ -71,17 +75,24 @@ class Segments:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], window: int = 1
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        window: int = 1,
+        n_tasks: int | None = None,
     ) -> Segments:
         """Plan segments for ``rows`` that can serve trailing windows of up to ``window`` rows.
 
         ``group`` and ``order`` must not be null, and ``order`` must be unique within a group.
+        The cuts depend on the rows and on ``n_tasks``, by default that of a shuffle, alone.
         """
         # Probes are rows, so a segment of this many probes holds at least this many rows.
         step = max(_PROBES_PER_SEGMENT, window)
-        probes = _probes(rows.select(*group, *order), step)
-        if probes is None:
+        share = _probe_share(rows.select(*group, *order), step, n_tasks)
+        if share is None:
             return cls(tuple(group), tuple(order), step)
+        probes = rows.where(uniform(*group, *order) < share)
         positions = F.sort_array(F.collect_list(F.struct(*order)))
         starts = F.transform(
             F.sequence(F.lit(step), F.size("_probes") - step, F.lit(step)),
@@ -136,6 +147,16 @@ class Segments:
         """Add the maximum of each value over the group's earlier rows; null in its first row."""
         return self._running(rows, values, F.max, F.greatest, -1)
 
+    def earlier_value(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add the last of each value that isn't null among the group's earlier rows."""
+
+        def last_of_segment(value: Column) -> Column:
+            position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+            return F.max_by(value, F.when(value.isNotNull(), position))
+
+        last_known = partial(F.last, ignorenulls=True)
+        return self._running(rows, values, last_known, F.coalesce, -1, last_of_segment)
+
     def _running(
         self,
         rows: DataFrame,
@@ -143,8 +164,10 @@ class Segments:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
         frame_end: int,
+        total: Callable[[Column], Column] | None = None,
     ) -> DataFrame:
-        """Accumulate within each segment, then fold in the total of the segments before it."""
+        """Accumulate within each segment, then fold in the ``total`` of the segments before it."""
+        total = total or aggregate
         frame = self.window.rowsBetween(Window.unboundedPreceding, frame_end)
         within = {name: aggregate(value).over(frame) for name, value in values.items()}
         accumulated = self._numbered(rows).withColumns(within)
@@ -158,7 +181,7 @@ class Segments:
         carried = (
             self._numbered(rows, heavy_only=True)
             .groupBy(segment)
-            .agg(*(aggregate(value).alias(carry[name]) for name, value in values.items()))
+            .agg(*(total(value).alias(carry[name]) for name, value in values.items()))
             .withColumns({c: aggregate(F.col(c)).over(earlier) for c in carry.values()})
         )
         return (
@@ -199,9 +222,48 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     rows of each heavy key dealt over several tasks that all get a copy of its table row. Either
     way it is read twice, so one that is costly to compute should be materialized first.
     """
-    on = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
+        return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(rows, table, list(on), how)
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a ``table`` that concerns few of the rows, such as a list of changes.
+
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the
+    rows that pass are shuffled. A left join then reads ``rows`` twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    table = stage(table)
+    marked = _with_filter_test(rows, table.select(*on), "_passes")
+    joined = _salted_join(marked.where("_passes").drop("_passes"), table, list(on), how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(marked.where("NOT _passes").drop("_passes"), allowMissingColumns=True)
+
+
+def _with_filter_test(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add whether a row may have one of ``keys``. Each key sets four bits of one word."""
+    n_keys, on = keys.count(), keys.columns
+    if n_keys > _MAX_FILTER_WORDS * _MAX_KEYS_PER_FILTER_WORD:
+        # So many keys would set every bit. Their first column, the unit, has far fewer values.
+        on = on[:1]
+    digest = F.xxhash64(*(F.col(c).cast(rows.schema[c].dataType) for c in on))
+    word = F.shiftrightunsigned(digest, 24) % min(n_keys + 1, _MAX_FILTER_WORDS)
+    bits = F.lit(0).cast("long")
+    for shift in range(0, 24, 6):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tested.withColumn(name, passes).drop("_word", "_bits")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     shares = _heavy_key_shares(rows.select(on))
     if shares is None:
         return rows.join(table, on, how)
@@ -234,9 +296,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _heavy_key_shares(keys: DataFrame) -> DataFrame | None:
     """The number of tasks that each heavy key needs; None if there is no such key."""
-    probes = _probes(keys, _PROBES_PER_SEGMENT)
-    if probes is None:
+    share = _probe_share(keys, _PROBES_PER_SEGMENT)
+    if share is None:
         return None
+    probes = keys.sample(share, SEED)
     n_shares = (F.count("*") / _PROBES_PER_SEGMENT).cast("int").alias("_shares")
     shares = probes.groupBy(keys.columns).agg(n_shares).where("_shares > 1")
     return _pinned(shares, shares.toArrow())

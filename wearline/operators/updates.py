@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from wearline.defaults import RUL_CAP
 from wearline.operators.labels import capped
 from wearline.operators.lifespans import last_cycles
-from wearline.operators.readings import latest_per_key, placed, union_all
-from wearline.operators.skew import fits_broadcast, lookup
-from wearline.runtime import materialize
+from wearline.operators.readings import placed, union_all
+from wearline.operators.skew import lookup, sparse_lookup
+from wearline.runtime import materialize, stage
 from wearline.schema import READING_KEYS, RUL, Keys
 
 
 def one_per_cycle(readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     """The last reading to come for each unit and cycle, whole.
 
-    Only keys are shuffled to list the cycles that come more than once. If those are few, the wide
-    rows are checked against that list where they lie.
+    Only keys are shuffled to list the cycles that come more than once. The wide rows of all other
+    cycles stay where they lie.
     """
     rows = placed(readings, keys)
     # A plain number, unlike a struct, can be aggregated without sorting.
@@ -27,16 +27,14 @@ def one_per_cycle(readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
         .where("_n > 1")
         .drop("_n")
     )
-    if not fits_broadcast(repeated):
-        return latest_per_key(rows, keys.unit_cycle, keys.sequence).select(rows.columns)
-    marked = rows.join(F.broadcast(repeated), list(keys.unit_cycle), "left")
+    marked = sparse_lookup(rows, repeated, keys.unit_cycle, "left")
     return marked.where(F.coalesce(F.col("_last") == position, F.lit(True))).select(rows.columns)
 
 
 def apply_updates(stored: DataFrame, updates: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     """The ``updates`` and the stored rows that they don't replace. Both have one row per cycle."""
     replaced = updates.select(*keys.unit_cycle, F.lit(1).alias("_replaced"))
-    kept = lookup(stored, replaced, keys.unit_cycle, "left").where("_replaced IS NULL")
+    kept = sparse_lookup(stored, replaced, keys.unit_cycle, "left").where("_replaced IS NULL")
     return kept.select(stored.columns).unionByName(updates)
 
 
@@ -46,13 +44,14 @@ def labelled_changes(
     """The rows to merge into a labelled table so that it reflects ``updates``.
 
     These are the updates themselves, and the stored rows whose label moves because their unit
-    turned out to live longer. Both inputs have one row per cycle.
+    turned out to live longer. Both inputs have one row per cycle. The table is first narrowed to
+    the units that have an update.
     """
     units = updates.select(*keys.unit).distinct()
-    known_failures = stored.where(F.col(RUL) == 0).join(units, list(keys.unit), "left_semi")
-    cycles = union_all(rows.select(*keys.unit_cycle) for rows in (known_failures, updates))
+    touched = stage(sparse_lookup(stored, units, keys.unit).select(stored.columns))
+    cycles = union_all(rows.select(*keys.unit_cycle) for rows in (touched, updates))
     ends = materialize(last_cycles(cycles, keys))
     label = capped(F.col("last_cycle") - F.col(keys.cycle), cap)
-    merged = apply_updates(stored, updates.withColumn(RUL, F.lit(None).cast("bigint")), keys)
+    merged = apply_updates(touched, updates.withColumn(RUL, F.lit(None).cast("bigint")), keys)
     changed = lookup(merged, ends, keys.unit).where(~F.col(RUL).eqNullSafe(label))
     return changed.withColumn(RUL, label).select(stored.columns)

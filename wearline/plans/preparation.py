@@ -88,30 +88,44 @@ def sliding_windows(spark: SparkSession, data_dir: str, length: int = 10) -> Dat
 
 
 def upsert_training_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = RUL_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cap: int = RUL_CAP,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge a delivery of updates into the stored training table, and bring the labels up to date.
 
     ``training_readings`` is built from the failed fleet unless it is there already. Rows without
-    unit or cycle go to ``quarantine``. Applying the same delivery again changes nothing.
+    unit or cycle are added to ``quarantine`` under a digest of their ``delivery``. Applying the
+    same delivery again changes nothing. A merge writes only what changes; ``compact`` then rewrites
+    the table whole, so that reading it is a plain scan again.
     """
     outputs = Outputs(spark, output_dir)
     table = outputs.table("training_readings", key=READING_KEYS.unit_cycle)
+    quarantine = outputs.table("quarantine", key=["origin", "delivery"])
     stored = failed_fleet(spark, data_dir).withColumn("origin", F.lit("stored"))
     updates = failed_fleet_updates(spark, data_dir).withColumn("origin", F.lit("update"))
 
+    def set_aside(rows: DataFrame, digest: int) -> None:
+        quarantine.merge(unplaced(rows).withColumn("delivery", F.lit(digest).cast("bigint")))
+
     def load_once() -> None:
         if not table.exists():
+            set_aside(stored, 0)
             rows = one_per_cycle(cap_rul(label_rul(stored), cap))
             table.replace(rows.select(*READING_KEYS.unit_cycle, "origin", "row_id", *CHANNELS, RUL))
 
     preparations = [
         lambda: stage(one_per_cycle(updates)),
-        lambda: outputs.write("quarantine", unplaced(stored.unionByName(updates))),
+        lambda: updates.selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0],
         load_once,
     ]
-    delivery, *_ = concurrently(spark, preparations)
+    delivery, digest, _ = concurrently(spark, preparations)
+    set_aside(updates, digest)
     table.merge(labelled_changes(table.read(), delivery, cap))
+    if compact:
+        table.replace(table.read())
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wearline.functions.sqltext import quoted
 from wearline.operators.readings import union_all
-from wearline.operators.skew import lookup
+from wearline.operators.skew import sparse_lookup
 from wearline.runtime import concurrently, scratch_folder
 from wearline.sources.files import Folder
 from wearline.sources.versions import Versions
@@ -26,7 +26,8 @@ class Table:
 
     A version is a list of Parquet folders, its *parts*. Appending or merging adds a part, so it
     costs what the change does and not what the table does. When the table is read, the rows of a
-    part hide those of earlier parts with the same ``key``, which must not be null.
+    part hide those of earlier parts with the same ``key``, which must not be null. Readers can skip
+    folders by ``partition_by``, and the pages of a file by ``sort_by``.
 
     Streams number their versions by batch, and read with ``before`` set to the batch's version.
     A batch that runs again after a stop then sees the same input and writes nothing twice.
@@ -38,12 +39,14 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = str(path).rstrip("/")
         self._versions = Versions(spark, path)
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
 
     def exists(self, version: int | None = None) -> bool:
         """Whether anything has been written, or whether ``version`` has."""
@@ -54,9 +57,9 @@ class Table:
         self._versions.publish(partial(self._write_part, rows, {}), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to a table without key and partitions."""
-        if self._key or self._partition_by:
-            raise ValueError(f"{self._path} has a key or partitions; merge into it instead")
+        """Add ``rows`` to a table without key."""
+        if self._key:
+            raise ValueError(f"{self._path} has a key; merge into it instead")
         self._versions.publish(partial(self._add_part, rows, version), version)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
@@ -80,10 +83,11 @@ class Table:
         return like.where(F.lit(False))
 
     def _scan(self, manifest: dict, parts: Sequence[str]) -> list[DataFrame]:
-        """The rows of each part; of all together if there is no key to tell them apart for."""
+        """The rows of each part; of all together if neither key nor folders set them apart."""
         schema = StructType.fromJson(manifest["schema"])
         paths = [f"{self._path}/{part}" for part in parts]
-        groups = [[path] for path in paths] if manifest["key"] else [paths]
+        apart = manifest["key"] or manifest.get("partition_by")
+        groups = [[path] for path in paths] if apart else [paths]
         scans = (self._spark.read.schema(schema).parquet(*group) for group in groups)
         return [scan.selectExpr(*map(quoted, schema.names)) for scan in scans]
 
@@ -96,9 +100,12 @@ class Table:
         return self._write_part(rows, {p: n for p, n in sizes.items() if p not in small}, folder)
 
     def _write_part(self, rows: DataFrame, kept: Mapping[str, int], folder: str) -> dict:
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.parquet(folder, partitionBy=self._partition_by or None)
         parts = {**kept, folder.rpartition("/")[2]: Folder(self._spark, folder).size()}
-        return {"parts": parts, "key": self._key, "schema": rows.schema.jsonValue()}
+        layout = {"key": self._key, "partition_by": self._partition_by}
+        return {"parts": parts, "schema": rows.schema.jsonValue(), **layout}
 
 
 def _parts_to_compact(sizes: Mapping[str, int]) -> list[str]:
@@ -116,7 +123,7 @@ def _overlay(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
         return union_all(parts)
     numbered = [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
     newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_part").alias("_newest"))
-    rows = lookup(union_all(numbered), newest, key, "left")
+    rows = sparse_lookup(union_all(numbered), newest, key, "left")
     current = rows.where(F.col("_part") == F.zeroifnull("_newest"))
     return current.selectExpr(*map(quoted, parts[0].columns))
 
@@ -132,9 +139,9 @@ class Outputs:
         """The path of the table, model or subfolder called ``name``."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        """The table called ``name``. Only writers need to give its key and partitions."""
-        return Table(self.spark, self.path(name), key, partition_by)
+    def table(self, name: str, **layout: Sequence[str]) -> Table:
+        """The table called ``name``. Only writers need to give the ``layout`` of a ``Table``."""
+        return Table(self.spark, self.path(name), **layout)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table called ``name``."""

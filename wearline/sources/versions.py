@@ -45,6 +45,12 @@ class Versions:
         number = self._latest_number(before)
         return None if number < 0 else self.get(number)
 
+    def current(self) -> Version:
+        """The newest finished version, which must exist."""
+        if (version := self.latest()) is None:
+            raise FileNotFoundError(f"Nothing has been saved to {self._path}")
+        return version
+
     def publish(self, write: Callable[[str], dict], number: int | None = None) -> None:
         """Have ``write`` fill a new folder, then finish it with the manifest that it returns.
 
