@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import root_mean_square, rows_of
+from wearline.models import svr, trees
 from wearline.models.life import LifeModel
 from wearline.models.linear import LeastSquares
 from wearline.models.svr import KernelRegressor, KernelSVR, LinearSVR
@@ -92,6 +93,20 @@ def test_kernel_svr_agrees_with_the_exact_solution(spark):
     assert root_mean_square(differences) < 0.02 * labels.std()
 
 
+def test_landmarks_depend_on_the_rows_alone(spark, monkeypatch):
+    rows = examples(spark, *curved_sample(600, seed=7))
+    whole = KernelSVR(n_landmarks=8, tolerance=0.1).fit(rows.coalesce(1), INPUTS)
+    monkeypatch.setattr(svr, "_MIN_ROWS_PER_TASK", 100)
+    split = KernelSVR(n_landmarks=8, tolerance=0.1).fit(rows.repartition(32), INPUTS)
+    assert (whole.landmarks == split.landmarks).all() and whole.converged
+    assert predictions(whole, rows) == approx(predictions(split, rows), abs=1e-6)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, caplog):
+    fit = LinearSVR(max_passes=2).fit(examples(spark, *curved_sample(50, seed=8)), INPUTS)
+    assert not fit.converged and "not converged" in caplog.text
+
+
 def test_equal_readings_get_exactly_equal_kernel_predictions(spark):
     rng = np.random.default_rng(6)
     regressor = KernelRegressor(1, 0.0, rng.normal(0, 1000, 256), rng.random((256, 17)), 1.3)
@@ -108,18 +123,21 @@ def test_a_boosting_round_corrects_the_share_given_as_its_rate(spark):
 
 
 @pytest.mark.usefixtures("spark")
-def test_the_groves_of_the_default_forest_add_up_to_it():
-    groves = RandomForest().estimators()
+def test_a_forest_is_one_mllib_forest_unless_it_is_cut_into_groves():
+    assert [forest.getNumTrees() for forest in RandomForest().estimators()] == [100]
+    groves = RandomForest(groves=8).estimators()
     assert sum(grove.getNumTrees() for grove in groves) == 100
     assert {(g.getMaxDepth(), g.getFeatureSubsetStrategy()) for g in groves} == {(12, "all")}
     assert len({grove.getSeed() for grove in groves}) == len(groves)
 
 
-def test_a_forest_generalises_and_repeats_for_its_seed(spark):
+def test_a_forest_generalises_and_repeats_for_its_seed_on_any_partitions(spark, monkeypatch):
+    monkeypatch.setattr(trees, "_MIN_ROWS_PER_FOREST_TASK", 400)
     train = examples(spark, *curved_sample(1500, seed=3))
     points, labels = curved_sample(300, seed=4)
     held_out = examples(spark, points, labels)
-    first, second = (predictions(RandomForest(10, 6).fit(train, INPUTS), held_out) for _ in "12")
+    fits = (RandomForest(10, 6, groves=2).fit(train.repartition(n), INPUTS) for n in (1, 5))
+    first, second = (predictions(fit, held_out) for fit in fits)
     assert first == second
     assert root_mean_square(first - labels) < 0.25 * labels.std()
 

@@ -13,6 +13,7 @@ from pytest import approx
 
 from tests.fleet import write_table
 from tests.support import root_mean_square, rows_of, run_sql, training_examples
+from wearline.models import network
 from wearline.models.life import LifeModel
 from wearline.models.linear import LeastSquares
 from wearline.models.selection import BEST_MODEL, fit_candidates
@@ -21,6 +22,7 @@ from wearline.plans import forecasting, monitoring, studies, tuning
 from wearline.plans.forecasting_sql import EVALUATE_LINEAR
 from wearline.plans.ingestion_sql import INGEST_TELEMETRY_FILES, REJECTED_TELEMETRY_LINES
 from wearline.plans.studies_sql import POOLED_LINEAR_ERRORS
+from wearline.runtime import settings
 from wearline.schema import CYCLE, PREDICTION, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet
@@ -66,6 +68,30 @@ def test_a_forecast_clearly_beats_the_mean(spark, medium_dir, outputs, error_of_
     assert reported["mae"] == approx(errors.abs().mean())
 
 
+def test_the_network_is_the_same_on_any_partitions_and_beats_least_squares(spark, medium_dir):
+    [linear] = run_sql(EVALUATE_LINEAR, medium_dir).to_pylist()
+    forecasts = []
+    for n_partitions in (4, 32):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            forecast = forecasting.window_network_forecast(spark, medium_dir)
+            forecasts.append(forecast.orderBy(UNIT).toPandas())
+    np.testing.assert_allclose(forecasts[0].prediction, forecasts[1].prediction, atol=0.01)
+    assert forecasts[0].rmse[0] < linear["rmse"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_saved_network_scores_the_window_that_ends_at_each_reading(
+    spark, awkward_dir, outputs, monkeypatch
+):
+    monkeypatch.setattr(network, "_MIN_ROWS_PER_SHARD", 400)
+    forecasting.window_network_forecast(spark, awkward_dir, outputs.folder)
+    scored = monitoring.score_trajectories(spark, awkward_dir, None, outputs.path("models/network"))
+    latest = scored.orderBy(CYCLE, "row_id").toPandas().groupby(UNIT).prediction.last()
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        again = forecasting.window_network_forecast(spark, awkward_dir).orderBy(UNIT).toPandas()
+    np.testing.assert_allclose(latest, again.prediction, atol=0.01)
+
+
 class TestLeaderboard:
     @pytest.fixture(scope="class")
     @classmethod

@@ -6,6 +6,10 @@ RUL_CAP = 120
 # A unit is warned about once its predicted remaining life is at most this many cycles.
 WARNING_LEVEL = 30
 
+# The caps and warning levels among which a study can choose.
+CANDIDATE_CAPS = tuple(range(60, 181, 20))
+CANDIDATE_LEVELS = tuple(range(10, 61, 5))
+
 # The number of readings over which the variability band of a prediction is measured.
 BAND_WINDOW = 5
 
@@ -17,6 +21,7 @@ SVR_C = 10.0
 SVR_EPSILON = 0.1
 FOREST_TREES = 100
 FOREST_DEPTH = 12
+FOREST_MEMORY_MB = 256
 BOOSTING_ROUNDS = 100
 BOOSTING_DEPTH = 6
 BOOSTING_RATE = 0.1

@@ -16,6 +16,7 @@ from wearline.runtime import cached
 from wearline.schema import PREDICTION
 
 MAX_ROWS_PER_TASK = 1_000_000
+_TASKS_FOR_SMALL_INPUTS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,25 +49,27 @@ class Learner(Protocol):
         """Learn ``rul`` from ``inputs``. Neither may hold nulls."""
 
 
-def task_count(rows: DataFrame, n_rows: int, min_rows_per_task: int) -> int:
+def task_count(n_rows: int, min_rows_per_task: int) -> int:
     """The number of tasks over which to spread ``n_rows`` rows for an iterative fit.
 
-    Small inputs get fewer tasks than there are cores, because every task adds a fixed cost to
-    each of up to hundreds of passes.
+    Random draws are made per task, so it follows from the data alone and never from the cluster.
+    Small inputs get few tasks, because each adds a fixed cost to up to hundreds of passes.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / min_rows_per_task))
+    worthwhile = min(_TASKS_FOR_SMALL_INPUTS, math.ceil(n_rows / min_rows_per_task))
     return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @contextmanager
-def resident(examples: DataFrame, min_rows_per_task: int) -> Iterator[tuple[DataFrame, int]]:
-    """Cache ``examples`` for an iterative fit, and give them with their number.
+def resident(
+    examples: DataFrame, columns: Sequence[str], min_rows_per_task: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """Cache some ``columns`` of the examples for an iterative fit, and give them with their number.
 
-    Rows are dealt evenly whatever their unit, and sorted so that a partition rebuilt after the
-    loss of an executor is the same as before.
+    Rows are dealt by a hash of all their cells and then sorted. A task thus gets the same rows in
+    the same order however the input was partitioned, and again after the loss of an executor.
     """
     n_rows = examples.count()
-    dealt = examples.repartition(task_count(examples, n_rows, min_rows_per_task))
-    with cached(dealt.sortWithinPartitions(examples.columns)) as rows:
+    hashed = examples.select(*columns, F.xxhash64(*examples.columns).alias("_hash"))
+    dealt = hashed.repartition(task_count(n_rows, min_rows_per_task), "_hash")
+    with cached(dealt.sortWithinPartitions("_hash", *columns).drop("_hash")) as rows:
         yield rows, n_rows

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.models.base import Regressor
 from wearline.models.linear import LinearRegressor
+from wearline.models.network import WindowNetwork
 from wearline.models.svr import KernelRegressor, LinearSVRegressor
 from wearline.models.trees import ForestRegressor, MLlibRegressor
+from wearline.operators.histories import last_observation
 from wearline.operators.profile import Ranges
+from wearline.operators.readings import placed
 from wearline.operators.scaling import scaled_sql
 from wearline.runtime import small_frame
+from wearline.schema import PREDICTION, READING_KEYS, Keys
 from wearline.sources.versions import Versions
 
 _REGRESSORS = {
@@ -30,11 +35,15 @@ _REGRESSORS = {
 
 @dataclass(frozen=True)
 class LifeModel:
-    """Predicts remaining life from unscaled readings, in a batch or in a stream."""
+    """Predicts remaining life from unscaled readings, in a batch or in a stream.
+
+    ``settings`` may record the label cap, warning level and band window that it was tuned for.
+    """
 
     name: str
     ranges: Ranges
     regressor: Regressor
+    settings: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:
@@ -47,6 +56,15 @@ class LifeModel:
         rows = readings.selectExpr("*", *(f"{sql} AS {name}" for name, sql in scaled.items()))
         return self.regressor.predict(rows, list(scaled)).drop(*scaled)
 
+    def score_readings(self, readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
+        """Keys and prediction of every reading that has a unit and a cycle."""
+        return self.predict(placed(readings, keys)).select(*keys.columns, PREDICTION)
+
+    def forecast(self, in_service: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
+        """Per unit: its ``last_cycle`` and the prediction from its latest known values."""
+        scored = self.predict(last_observation(in_service, self.features, keys))
+        return scored.select(*keys.unit, "last_cycle", PREDICTION)
+
     def terms(self, spark: SparkSession) -> DataFrame:
         """The intercept and the coefficients, on scaled features, of a linear model."""
         fit, rows = self.regressor, []
@@ -63,6 +81,7 @@ class LifeModel:
                 "name": self.name,
                 "recipe": recipe,
                 "ranges": dict(self.ranges),
+                "settings": dict(self.settings),
                 "kind": type(self.regressor).__name__,
                 "regressor": self.regressor.save(spark, folder),
             }
@@ -71,16 +90,29 @@ class LifeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LifeModel:
-        """The model last saved at ``path``, or the one that ``path`` has been pointed to."""
-        version = Versions(spark, path).latest()
-        if version is None:
-            raise FileNotFoundError(f"No model has been saved to {path}")
-        if "alias_of" in version.manifest:
-            name, number = version.manifest["alias_of"]
-            version = Versions(spark, _sibling(path, name)).get(number)
-        saved = version.manifest
-        regressor = _REGRESSORS[saved["kind"]].load(spark, version.folder, saved["regressor"])
-        return cls(saved["name"], {c: tuple(r) for c, r in saved["ranges"].items()}, regressor)
+        """``load_model`` for uses, such as streams, that score each reading on its own."""
+        model = load_model(spark, path)
+        if not isinstance(model, cls):
+            raise TypeError(f"The model at {path} needs windows of readings, not single ones")
+        return model
+
+
+# Both kinds have ``score_readings`` and ``forecast``.
+Model = LifeModel | WindowNetwork
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The model last saved at ``path``, or the one that ``path`` has been pointed to."""
+    version = Versions(spark, path).current()
+    if "alias_of" in version.manifest:
+        name, number = version.manifest["alias_of"]
+        version = Versions(spark, _sibling(path, name)).get(number)
+    saved = version.manifest
+    if "network" in saved:
+        return WindowNetwork.restore(saved["network"])
+    regressor = _REGRESSORS[saved["kind"]].load(spark, version.folder, saved["regressor"])
+    ranges = {channel: tuple(ends) for channel, ends in saved["ranges"].items()}
+    return LifeModel(saved["name"], ranges, regressor, saved.get("settings", {}))
 
 
 def saved_recipe(spark: SparkSession, path: str) -> str | None:

@@ -1,9 +1,10 @@
 """A neural network on windows of a unit's most recent scaled readings.
 
 MLlib has no regression network, so this one is trained by parameter averaging (Zinkevich and
-others, 2010). An epoch is one Spark job: every task improves the current weights on its own rows,
-and the results are averaged. Windows overlap almost wholly, so each reading is shuffled and cached
-once, and windows are cut from it only inside the task.
+others, 2010). An epoch is one Spark job: the current weights are improved on every *shard* of the
+rows, and the results are averaged. Shards follow from the data alone, so the network is the same on
+any cluster. Windows overlap almost wholly, so each reading is shuffled and cached once, and windows
+are cut from it only inside the task.
 """
 
 from __future__ import annotations
@@ -14,28 +15,30 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP, SEED
 from wearline.models.base import task_count
-from wearline.operators.histories import history_segments, recent_readings
+from wearline.operators.histories import recent_readings
 from wearline.operators.labels import cap_rul, label_rul
 from wearline.operators.profile import Ranges, profile_channels
 from wearline.operators.readings import placed
 from wearline.operators.reduction import reduce_tasks
+from wearline.operators.rolling import slide
 from wearline.operators.scaling import apply_minmax, select_features
-from wearline.operators.skew import BORROWED, SEGMENT
+from wearline.operators.skew import BORROWED, SEGMENT, Segments
 from wearline.runtime import cached
 from wearline.schema import PREDICTION, READING_KEYS, RUL, Keys
 from wearline.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_SHARD = 20_000
 
 # A task shuffles and trains on this many readings at a time, however large its partition is.
 _ROWS_PER_CHUNK = 100_000
@@ -112,6 +115,17 @@ class WindowNetwork:
     sizes: tuple[int, ...]
     weights: np.ndarray | None
 
+    name: ClassVar[str] = "network"
+
+    def score_readings(self, readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
+        """Keys and prediction of every placed reading, from the window that ends at it."""
+        scaled = apply_minmax(select_features(readings, self.ranges, keys), self.ranges)
+
+        def predict(values: np.ndarray, n_earlier: np.ndarray) -> np.ndarray:
+            return self._predict(values, np.arange(len(values)), n_earlier + 1)[:, None]
+
+        return slide(scaled, list(self.ranges), self.length, predict, [PREDICTION], keys)
+
     def forecast(self, in_service: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
         """Per unit: its ``last_cycle`` and the prediction from the window that ends there."""
         scaled = apply_minmax(select_features(in_service, self.ranges, keys), self.ranges)
@@ -124,49 +138,47 @@ class WindowNetwork:
                 F.sort_array(F.collect_list(reading))["values"].alias("window"),
             )
         )
-        if self.weights is None:
-            return units.withColumn(PREDICTION, F.lit(None).cast("double")).drop("window")
-        perceptron, weights = Perceptron(self.sizes), self.weights
-        length, cap = self.length, self.cap
 
         @F.arrow_udf("double")
         def predict(windows: pa.Array) -> pa.Array:
             depths = windows.value_lengths().to_numpy()
             cells = windows.flatten().flatten().to_numpy(zero_copy_only=False)
-            readings = cells.reshape(depths.sum(), perceptron.sizes[0] // length)
-            inputs = network_inputs(cut_windows(readings, depths.cumsum() - 1, depths, length))
-            return pa.array(perceptron.activations(weights, inputs)[-1][:, 0].astype(float) * cap)
+            readings = cells.reshape(depths.sum(), len(self.ranges))
+            return pa.array(self._predict(readings, depths.cumsum() - 1, depths), from_pandas=True)
 
         return units.withColumn(PREDICTION, predict("window")).drop("window")
 
+    def _predict(self, readings: np.ndarray, ends: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        if self.weights is None:
+            return np.full(len(ends), np.nan)
+        windows = cut_windows(readings.astype(np.float32, order="C"), ends, depths, self.length)
+        *_, output = Perceptron(self.sizes).activations(self.weights, network_inputs(windows))
+        return output[:, 0].astype(float) * self.cap
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the network at ``path``."""
         weights = None if self.weights is None else self.weights.tolist()
-        Versions(spark, path).publish(lambda _: {**vars(self), "weights": weights})
+        Versions(spark, path).publish(lambda _: {"network": {**vars(self), "weights": weights}})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> WindowNetwork:
-        """The network last saved at ``path``."""
-        version = Versions(spark, path).latest()
-        if version is None:
-            raise FileNotFoundError(f"No network has been saved to {path}")
-        weights = version.manifest["weights"]
-        return cls(**{**version.manifest, "weights": weights and np.array(weights, np.float32)})
+    def restore(cls, saved: dict) -> WindowNetwork:
+        """The network that ``save`` put under the key ``network``."""
+        weights = saved["weights"]
+        return cls(**{**saved, "weights": weights and np.array(weights, np.float32)})
 
 
 @dataclass(frozen=True)
 class Descent:
-    """What one task does in one epoch: mini-batch Adam (Kingma and Ba, 2015) over its windows."""
+    """What happens to one shard in an epoch: mini-batch Adam (Kingma and Ba, 2015)."""
 
     perceptron: Perceptron
     length: int
     batch_size: int
-    min_steps: int
 
     def run(
         self, start: np.ndarray, rate: float, seed: int, matrices: Iterable[np.ndarray]
     ) -> np.ndarray | None:
-        """The task's number of windows, followed by its improved weights times that number.
+        """The shard's number of windows, followed by its improved weights times that number.
 
         Rows are (depth, target, features...) in history order; a NaN target marks a lead-in row.
         """
@@ -203,10 +215,9 @@ class Descent:
             yield np.concatenate(held, dtype=np.float32)
 
     def _mini_batches(self, rows: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
-        """All ``rows`` in random batches, several times over if they are too few for progress."""
-        n_batches = math.ceil(len(rows) / self.batch_size)
-        for _ in range(math.ceil(self.min_steps / n_batches) if n_batches else 0):
-            yield from np.array_split(rng.permutation(rows), n_batches)
+        """Each of ``rows`` once, in random batches."""
+        if len(rows):
+            yield from np.array_split(rng.permutation(rows), math.ceil(len(rows) / self.batch_size))
 
 
 def fit_window_network(
@@ -215,6 +226,7 @@ def fit_window_network(
     hidden: tuple[int, ...] = (64, 32),
     epochs: int = 10,
     rate: float = 0.002,
+    batch_size: int = 128,
     cap: int = RUL_CAP,
     seed: int = SEED,
     keys: Keys = READING_KEYS,
@@ -223,23 +235,27 @@ def fit_window_network(
     profile = profile_channels(failed, keys=keys)
     ranges = profile.feature_ranges
     readings = placed(select_features(failed, ranges, keys), keys)
-    segments = history_segments(readings, length, keys)
+    n_shards = task_count(profile.n_rows, _MIN_ROWS_PER_SHARD)
+    segments = Segments.of(readings, keys.unit, keys.order, length, n_shards)
     labelled = apply_minmax(cap_rul(label_rul(readings, keys), cap), ranges)
+    stretch = ("_stretch", *keys.unit, SEGMENT)
+    depth = F.row_number().over(Window.partitionBy(*stretch).orderBy(*keys.order))
     rows = (
         segments.with_lead_in(labelled, length)
-        .repartition(task_count(failed, profile.n_rows, _MIN_ROWS_PER_TASK), *keys.unit, SEGMENT)
-        .withColumn("depth", F.least(F.row_number().over(segments.window), F.lit(length)))
-        .sortWithinPartitions(*keys.unit, SEGMENT, *keys.order)
+        .withColumn("_stretch", F.xxhash64(*keys.unit, SEGMENT))
+        .repartition(n_shards, "_stretch")
+        .withColumn("depth", F.least(depth, F.lit(length)))
+        .sortWithinPartitions(*stretch, *keys.order)
         .select("depth", F.when(~F.col(BORROWED), F.col(RUL) / cap).alias("target"), *ranges)
     )
 
     perceptron = Perceptron((length * len(ranges), *hidden, 1))
-    descent = Descent(perceptron, length, batch_size=256, min_steps=60)
+    descent = Descent(perceptron, length, batch_size)
     weights = perceptron.initial_weights(np.random.default_rng(seed))
     with cached(rows):
         for epoch in range(epochs):
             run = partial(descent.run, weights, rate * (1 - epoch / epochs), seed + epoch)
-            totals = reduce_tasks(rows, run)
+            totals = reduce_tasks(rows, run, n_tasks=n_shards)
             if totals is None:
                 return WindowNetwork(ranges, length, cap, perceptron.sizes, None)
             weights = (totals[1:] / totals[0]).astype(np.float32)

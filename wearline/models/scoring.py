@@ -3,51 +3,43 @@
 from pyspark.sql import DataFrame
 
 from wearline.defaults import BAND_WINDOW, WARNING_LEVEL
-from wearline.models.life import LifeModel
+from wearline.models.life import Model
 from wearline.operators.evaluation import score_forecast
-from wearline.operators.histories import last_observation
 from wearline.operators.labels import attach_truth, end_of_life
-from wearline.operators.readings import placed
 from wearline.operators.skew import lookup
 from wearline.operators.trajectories import uncertainty_band, warning_flags
 from wearline.runtime import materialize
-from wearline.schema import PREDICTION, READING_KEYS, TRUE_RUL, Keys
+from wearline.schema import READING_KEYS, TRUE_RUL, Keys
 
 
 def forecast(
-    model: LifeModel, in_service: DataFrame, truth: DataFrame, keys: Keys = READING_KEYS
+    model: Model, in_service: DataFrame, truth: DataFrame, keys: Keys = READING_KEYS
 ) -> DataFrame:
     """Per unit: its ``last_cycle``, the prediction from its latest values, and its ``true_rul``."""
-    scored = model.predict(last_observation(in_service, model.features, keys))
-    return attach_truth(scored.select(*keys.unit, "last_cycle", PREDICTION), truth, keys)
+    return attach_truth(model.forecast(in_service, keys), truth, keys)
 
 
 def evaluate_model(
-    model: LifeModel, in_service: DataFrame, truth: DataFrame, keys: Keys = READING_KEYS
+    model: Model, in_service: DataFrame, truth: DataFrame, keys: Keys = READING_KEYS
 ) -> DataFrame:
     """One row: the error of the ``forecast`` against the truth, which is never capped."""
     return score_forecast(forecast(model, in_service, truth, keys))
 
 
-def score_readings(model: LifeModel, readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
-    """Keys and prediction of every reading that has a unit and a cycle."""
-    return model.predict(placed(readings, keys)).select(*keys.columns, PREDICTION)
-
-
 def trajectories(
-    model: LifeModel,
+    model: Model,
     in_service: DataFrame,
     level: float = WARNING_LEVEL,
     window: int = BAND_WINDOW,
     keys: Keys = READING_KEYS,
 ) -> DataFrame:
-    """``score_readings`` with the variability band and the warning."""
-    banded = uncertainty_band(score_readings(model, in_service, keys), window, keys)
+    """The prediction at every reading, with the variability band and the warning."""
+    banded = uncertainty_band(model.score_readings(in_service, keys), window, keys)
     return warning_flags(banded, level)
 
 
 def score_trajectories(
-    model: LifeModel,
+    model: Model,
     in_service: DataFrame,
     truth: DataFrame | None = None,
     level: float = WARNING_LEVEL,

@@ -5,6 +5,7 @@ reweighted least squares. An iteration is one Spark job that sums a weighted Gra
 size depends only on the number of basis functions.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.defaults import SEED, SVR_C, SVR_EPSILON
+from wearline.functions.statistics import uniform
 from wearline.models.base import Regressor, resident
 from wearline.models.linear import LinearRegressor
 from wearline.models.moments import moments_of
 from wearline.operators.reduction import reduce_rows, to_matrix
 from wearline.schema import PREDICTION, RUL
 
+log = logging.getLogger(__name__)
+
 _MIN_ROWS_PER_TASK = 10_000
 
 # Keeps the weight finite for a row that lies exactly on the edge of the epsilon tube.
@@ -38,6 +42,7 @@ class LinearSVRegressor(LinearRegressor):
     """A linear fit under the support-vector loss, with the ``objective`` that it reaches."""
 
     objective: float
+    converged: bool = True
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +53,7 @@ class KernelRegressor(Regressor):
     weights: np.ndarray
     landmarks: np.ndarray
     gamma: float
+    converged: bool = True
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         # BLAS rounds a row differently by its place in the batch. With einsum, equal readings get
@@ -68,7 +74,8 @@ class KernelRegressor(Regressor):
 class LinearSVR:
     """Linear support-vector regression, which outliers sway less than they do least squares.
 
-    Iteration stops once a pass lowers the objective by less than the share ``tolerance``.
+    Iteration stops once a pass lowers the objective by less than the share ``tolerance``. A fit
+    that is still moving after ``max_passes`` logs a warning, and is saved as not ``converged``.
     """
 
     c: float = SVR_C
@@ -77,17 +84,17 @@ class LinearSVR:
     max_passes: int = 200
 
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
-        with resident(examples.select(*inputs, RUL), _MIN_ROWS_PER_TASK) as (rows, n_rows):
+        with resident(examples, [*inputs, RUL], _MIN_ROWS_PER_TASK) as (rows, n_rows):
             return self._fit(rows, n_rows, inputs) if n_rows else Regressor(0)
 
     def _fit(self, rows: DataFrame, n_rows: int, inputs: Sequence[str]) -> Regressor:
-        fit, objective = self._minimise(rows, lambda points: points, np.eye(len(inputs)))
-        return LinearSVRegressor(n_rows, float(fit[0]), fit[1:], objective)
+        fit, objective, converged = self._minimise(rows, lambda points: points, np.eye(len(inputs)))
+        return LinearSVRegressor(n_rows, float(fit[0]), fit[1:], objective, converged)
 
     def _minimise(
         self, rows: DataFrame, basis: Callable[[np.ndarray], np.ndarray], directions: np.ndarray
-    ) -> tuple[np.ndarray, float]:
-        """The best intercept and weights on ``basis``, as one vector, and their objective.
+    ) -> tuple[np.ndarray, float, bool]:
+        """The best intercept and weights on ``basis``, their objective and whether it settled.
 
         The weights are ``directions @ w``, where ``w`` is the vector whose norm is penalised.
         """
@@ -96,7 +103,7 @@ class LinearSVR:
         penalty = np.diag([0.0] + [1.0] * directions.shape[1])
 
         current = np.zeros(len(penalty))
-        best, lowest = current, np.inf
+        best, lowest, settled = current, np.inf, False
         for pass_no in range(self.max_passes):
             summarise = partial(_weighted_sums, basis, expand @ current, self.epsilon, pass_no > 0)
             sums = reduce_rows(rows, summarise)
@@ -109,7 +116,9 @@ class LinearSVR:
             gram, pull = expand.T @ sums[:-1, :-1] @ expand, expand.T @ sums[:-1, -1]
             weighted_fit = np.linalg.solve(penalty + self.c * gram, self.c * pull)
             current = current + (_STEP if pass_no else 1) * (weighted_fit - current)
-        return expand @ best, float(lowest)
+        if not settled:
+            log.warning("%r has not converged; raise max_passes", self)
+        return expand @ best, float(lowest), bool(settled)
 
 
 @dataclass(frozen=True)
@@ -132,14 +141,18 @@ class KernelSVR(LinearSVR):
         kernel = partial(gaussian_kernel, landmarks=landmarks, gamma=gamma)
         strengths, axes = np.linalg.eigh(kernel(landmarks))
         kept = strengths > _MIN_EIGENVALUE * strengths[-1]
-        fit, _ = self._minimise(rows, kernel, axes[:, kept] / np.sqrt(strengths[kept]))
-        return KernelRegressor(n_rows, float(fit[0]), fit[1:], landmarks, gamma)
+        fit, _, converged = self._minimise(rows, kernel, axes[:, kept] / np.sqrt(strengths[kept]))
+        return KernelRegressor(n_rows, float(fit[0]), fit[1:], landmarks, gamma, converged)
 
     def _landmarks(self, points: DataFrame, n_rows: int) -> np.ndarray:
-        """Distinct points drawn at random, from a pool large enough to survive many repeats."""
-        pool = points.sample(min(1.0, 20 * self.n_landmarks / n_rows), self.seed).distinct()
-        chosen = pool.orderBy(F.xxhash64(F.lit(self.seed), *points.columns)).limit(self.n_landmarks)
-        return np.array(chosen.collect(), dtype=float)
+        """The distinct points with the lowest hashes, sought first among the very lowest."""
+        draw, share = uniform(F.lit(self.seed), *points.columns), 4 * self.n_landmarks / n_rows
+        while True:
+            pool = points.where(draw < share).distinct()
+            chosen = pool.orderBy(draw).limit(self.n_landmarks).collect()
+            if len(chosen) == self.n_landmarks or share >= 1:
+                return np.array(chosen, dtype=float)
+            share *= 32
 
 
 def gaussian_kernel(

@@ -23,6 +23,7 @@ from wearline.defaults import (
     BOOSTING_RATE,
     BOOSTING_ROUNDS,
     FOREST_DEPTH,
+    FOREST_MEMORY_MB,
     FOREST_TREES,
     SEED,
 )
@@ -35,11 +36,7 @@ from wearline.schema import PREDICTION, RUL
 _MIN_ROWS_PER_TASK = 20_000
 
 # Every task of a deep forest ships statistics for every tree node, however few rows it has.
-_MIN_ROWS_PER_FOREST_TASK = 100_000
-_GROVES = 8
-
-# What each running task may hold of those statistics. Spark can't spill them.
-_NODE_STATISTICS_MB = 48
+_MIN_ROWS_PER_FOREST_TASK = 40_000
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:
@@ -86,7 +83,7 @@ class MLlibLearner:
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
         # MLlib cuts the lineage of its iterations only if the session has a checkpoint folder.
         shared_folder(examples.sparkSession)
-        with resident(examples.select(RUL, *inputs), _MIN_ROWS_PER_TASK) as (rows, n_rows):
+        with resident(examples, [RUL, *inputs], _MIN_ROWS_PER_TASK) as (rows, n_rows):
             if n_rows == 0:
                 return Regressor(0)
             return MLlibRegressor(n_rows, self.estimator.fit(labelled_vectors(rows, inputs)))
@@ -108,13 +105,14 @@ def boosted_trees(
     """Gradient boosting under squared error; each round corrects the share ``rate`` of the error.
 
     MLlib fits its trees to the gradient, which is twice the residual, so its step is half the rate.
+    It gives the first tree full weight, so the error starts at one tree's and not at the mean's.
     """
     return MLlibLearner(GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate / 2, seed=seed))
 
 
 @dataclass(frozen=True, eq=False)
 class ForestRegressor(Regressor):
-    """The mean of all trees in several MLlib forests, the ``groves``."""
+    """The mean of all trees in one or more MLlib forests, the ``groves``."""
 
     groves: Sequence[RandomForestRegressionModel]
 
@@ -152,29 +150,32 @@ class ForestRegressor(Regressor):
 class RandomForest:
     """Bagged regression trees, with all features eligible at every split.
 
-    The trees are independent, so they are grown as several MLlib forests with their own seeds, each
-    on all rows. Where the rows don't fill the cluster these run side by side. Where they do, they
-    run in turn, and the executors hold bootstrap counts for only a few trees at a time.
+    A pass over the rows splits as many nodes as have their statistics fit ``memory_mb``, which each
+    running task holds and Spark can't spill. More memory means fewer passes. The trees can also be
+    grown as several ``groves``, MLlib forests with their own seeds. That multiplies the passes, and
+    pays only where the rows are too few to keep the cores busy.
     """
 
     trees: int = FOREST_TREES
     depth: int = FOREST_DEPTH
     seed: int = SEED
+    groves: int = 1
+    memory_mb: int = FOREST_MEMORY_MB
 
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
         spark = examples.sparkSession
-        with resident(examples.select(RUL, *inputs), _MIN_ROWS_PER_FOREST_TASK) as (rows, n_rows):
+        with resident(examples, [RUL, *inputs], _MIN_ROWS_PER_FOREST_TASK) as (rows, n_rows):
             if n_rows == 0:
                 return Regressor(0)
             # Twice as many tasks as cores keep them busy while a grove plans its next level.
             slots = 2 * spark.sparkContext.defaultParallelism
-            at_once = max(1, slots // task_count(rows, n_rows, _MIN_ROWS_PER_FOREST_TASK))
+            at_once = max(1, slots // task_count(n_rows, _MIN_ROWS_PER_FOREST_TASK))
             fits = [partial(g.fit, labelled_vectors(rows, inputs)) for g in self.estimators()]
             return ForestRegressor(n_rows, concurrently(spark, fits, at_once))
 
     def estimators(self) -> list[RandomForestRegressor]:
         """One MLlib estimator per grove."""
-        groves = np.array_split(np.arange(self.trees), min(self.trees, _GROVES))
+        groves = np.array_split(np.arange(self.trees), min(self.trees, self.groves))
         # MLlib adds the partition number to its seed, so neighbouring seeds would repeat draws.
         seeds = np.random.default_rng(self.seed).integers(2**62, size=len(groves)).tolist()
         return [
@@ -183,7 +184,7 @@ class RandomForest:
                 maxDepth=self.depth,
                 featureSubsetStrategy="all",
                 seed=seed,
-                maxMemoryInMB=_NODE_STATISTICS_MB,
+                maxMemoryInMB=self.memory_mb,
             )
             for grove, seed in zip(groves, seeds)
         ]

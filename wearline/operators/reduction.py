@@ -53,10 +53,12 @@ def reduce_tasks(
     rows: DataFrame,
     summarise_task: Callable[[Iterator[np.ndarray]], np.ndarray | None],
     merge: Merge = np.add,
+    n_tasks: int | None = None,
 ) -> np.ndarray | None:
     """Let every task summarise its stream of row matrices, and merge the results.
 
-    Returns None if there are no rows.
+    Partitions are joined into ``n_tasks`` tasks, by default a few per core. Returns None if there
+    are no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +66,7 @@ def reduce_tasks(
         if summary is not None:
             yield pa.record_batch({"summary": [pack(summary)]})
 
-    partials = _partials(rows, run, "summary binary", merge).collect()
+    partials = _partials(rows, run, "summary binary", merge, n_tasks).collect()
     return reduce(merge, (unpack(row.summary) for row in partials)) if partials else None
 
 
@@ -111,11 +113,13 @@ def _split_by(batch: pa.RecordBatch, key: str) -> Iterator[tuple[object, np.ndar
     return zip(encoded.dictionary.to_pylist(), parts)
 
 
-def _partials(rows: DataFrame, run: Callable, schema: str, merge: Merge) -> DataFrame:
+def _partials(
+    rows: DataFrame, run: Callable, schema: str, merge: Merge, n_tasks: int | None = None
+) -> DataFrame:
     """Partial summaries, already merged once on a cluster that makes too many for one place."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(_TASKS_PER_CORE * cores, shuffle_partitions(spark))
+    n_tasks = n_tasks or max(_TASKS_PER_CORE * cores, shuffle_partitions(spark))
     partials = rows.coalesce(n_tasks).mapInArrow(run, schema)
     if n_tasks <= int(spark.conf.get(FAN_IN_SETTING, str(_DEFAULT_FAN_IN))):
         return partials

@@ -35,7 +35,7 @@ def rolling_std(
 
     Windows count rows, not cycles. The result is null with fewer than two values.
     """
-    return _slide(readings, columns, window, partial(_deviations, window), columns, keys)
+    return slide(readings, columns, window, partial(_deviations, window), columns, keys)
 
 
 def rolling_mean_names(
@@ -50,10 +50,10 @@ def rolling_means(
 ) -> DataFrame:
     """Replace each column by its means over the trailing ``windows``; null without values."""
     names = list(rolling_mean_names(columns, windows))
-    return _slide(readings, columns, max(windows), partial(_means, windows), names, keys)
+    return slide(readings, columns, max(windows), partial(_means, windows), names, keys)
 
 
-def _slide(
+def slide(
     readings: DataFrame,
     columns: Sequence[str],
     length: int,
@@ -61,6 +61,7 @@ def _slide(
     names: Sequence[str],
     keys: Keys,
 ) -> DataFrame:
+    """Replace ``columns`` by ``names``: a ``statistic`` of each unit's last ``length`` readings."""
     rows = placed(readings, keys)
     others = [field for field in rows.schema if field.name not in columns]
     kept, segment = [field.name for field in others], [*keys.unit, SEGMENT]
