@@ -1,17 +1,20 @@
 """Streaming jobs give the same tables wherever batches end and wherever they are stopped."""
 
+import os
 import shutil
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tests.fleet import write_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, rows_scanned, run_sql, side_by_side
+from wearline.cli import available_jobs
 from wearline.models.life import LifeModel
 from wearline.models.linear import LinearRegressor
 from wearline.plans import live, live_sql
@@ -20,7 +23,7 @@ from wearline.schema import CYCLE, PREDICTION, UNIT
 from wearline.sources.files import Folder
 from wearline.sources.streams import arriving_lines, arriving_messages
 from wearline.sources.tables import READINGS_SCHEMA
-from wearline.streaming import lines, silences, status, trajectories
+from wearline.streaming import daily, lines, silences, status, trajectories
 
 # Predicts whatever the sensor t50 reads.
 ECHO = LifeModel("echo", {"t50": (0.0, 1.0)}, LinearRegressor(1, 0.0, np.ones(1)))
@@ -31,18 +34,23 @@ def at(hour):
 
 
 def message(number, hour, unit, cycle, value=50.0):
-    return {"message_id": number, "received_at": at(hour), UNIT: unit, CYCLE: cycle, "t50": value}
+    times = dict.fromkeys(("received_at", "measured_at"), at(hour))
+    return {"message_id": number, **times, UNIT: unit, CYCLE: cycle, "t50": value}
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Lands messages as one file, and starts the job anew to take them in as one batch."""
+    """Lands messages as one file, and starts the job anew to take them in as one batch.
+
+    Every file is dated a month before the one ahead of it, as if it had been held up.
+    """
     numbers = count()
 
     def run(job, *messages):
-        folder = tmp_path / "feed" / str(next(numbers))
+        folder = tmp_path / "feed" / str(number := next(numbers))
         folder.mkdir(parents=True)
         write_table(folder, "live_feed", list(messages))
+        os.utime(folder / "live_feed.parquet", (at(-720 * number).timestamp(),) * 2)
         with settings(spark, {"spark.sql.shuffle.partitions": 2}):
             writer = job(arriving_messages(spark, str(folder.parent)))
             writer.trigger(availableNow=True).start().awaitTermination()
@@ -50,34 +58,112 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        live.monitor_stream,
-        live.stream_revised_trajectories,
-        live.stream_fleet_status,
-        live.stream_first_warnings,
-        live.stream_daily_warnings,
-        live.stream_range_drift,
-        live.stream_silent_units,
-        live.stream_upsert_readings,
-        live.stream_ingest_lines,
-    ],
-)
-def test_a_job_stopped_in_the_middle_of_a_batch_resumes(spark, awkward_dir, outputs, job):
-    write_text = Folder.write_text
-
-    def stop_after_one_write_of_a_later_batch(folder, name, text):
-        if not list(Path(outputs.folder).glob("*/_versions/[2-9].json")):
-            write_text(folder, name, text)
-        if name not in ("0.json", "1.json"):
+@pytest.fixture(scope="module")
+def first_half_dir(awkward_dir, tmp_path_factory):
+    """The awkward fleet when only half of its messages and test lines had arrived."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("half") / "tables")
+    orders = {"live_feed": ("received_at", "message_id"), "test_lines": ("line_no",)}
+    for name, order in orders.items():
+        rows = pq.read_table(folder / f"{name}.parquet").sort_by([(c, "ascending") for c in order])
+        pq.write_table(rows[: len(rows) // 2], folder / f"{name}.parquet")
+    return str(folder)
+
+
+class TestStoppedInABatchAndResumedOnAGrownTable:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, awkward_dir, first_half_dir, tmp_path_factory):
+        root, write_text, stopping = tmp_path_factory.mktemp("stopped"), Folder.write_text, set()
+
+        def stop_after_one_write_of_a_later_batch(folder, name, text):
+            output_dir = Path(folder.path).parents[1]
+            if output_dir not in stopping or name in ("0.json", "1.json"):
+                return write_text(folder, name, text)
+            if not list(output_dir.glob("*/_versions/[2-9].json")):
+                write_text(folder, name, text)
             raise OSError("stopped")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "write_text", stop_after_one_write_of_a_later_batch)
-        job(spark, awkward_dir, outputs.folder)
-    expected = run_sql(getattr(live_sql, job.__name__.upper()), awkward_dir)
-    assert_same_rows(job(spark, awkward_dir, outputs.folder).toArrow(), expected)
+        def run(name):
+            job, output_dir = getattr(live, name), root / name
+            stopping.add(output_dir)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job(spark, first_half_dir, str(output_dir))
+            stopping.remove(output_dir)
+            return job(spark, awkward_dir, str(output_dir)).toArrow()
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "write_text", stop_after_one_write_of_a_later_batch)
+            yield from side_by_side(request, run)
+
+    @pytest.mark.parametrize("name", available_jobs([live]))
+    def test_job(self, runs, awkward_dir, name):
+        assert_same_rows(runs[name].result(), run_sql(getattr(live_sql, name.upper()), awkward_dir))
+
+
+def test_a_finished_job_takes_in_later_rows_once(spark, awkward_dir, first_half_dir, outputs):
+    for data_dir in (first_half_dir, awkward_dir, awkward_dir):
+        ledger = live.stream_ingest_lines(spark, data_dir, outputs.folder)
+    assert_same_rows(ledger.toArrow(), run_sql(live_sql.STREAM_INGEST_LINES, awkward_dir))
+
+
+# Per job: how to start it, and what a table then holds.
+DELAYS = {
+    "monitor": (
+        lambda feed, outputs: trajectories.monitor(feed, ECHO, outputs),
+        {("trajectories", "message_id"): [1, 2, 3], ("set_aside", "message_id"): [4]},
+    ),
+    "status": (
+        lambda feed, outputs: status.fleet_status(feed, ECHO, outputs),
+        {("status", "n_messages"): [1, 3], ("status", PREDICTION): [5, 60]},
+    ),
+    "warnings": (
+        lambda feed, outputs: daily.daily_warnings(feed, ECHO, outputs),
+        {("daily", "n_messages"): [1, 1, 2], ("daily", "n_warned_units"): [0, 0, 1]},
+    ),
+    "drift": (
+        lambda feed, outputs: daily.daily_range_drift(feed, {"t50": (10, 99)}, outputs),
+        {("daily", "n_values"): [1, 1, 2], ("daily", "n_below"): [0, 0, 1]},
+    ),
+    "upsert": (
+        lambda feed, outputs: status.upsert_readings(
+            feed, small_frame(outputs.spark, [], READINGS_SCHEMA), outputs
+        ),
+        {("readings", "message_id"): [1, 2, 3]},
+    ),
+}
+
+
+@pytest.mark.parametrize("name", DELAYS)
+def test_a_message_weeks_behind_counts_and_an_old_copy_does_not(deliver, outputs, name):
+    start, expected = DELAYS[name]
+
+    def job(feed):
+        return start(feed, outputs)
+
+    deliver(job, message(1, 0, 1, 1), message(2, 500, 1, 2, 60.0))
+    deliver(job, message(1, 0, 1, 1), message(3, 0, 2, 1, 5.0), message(4, 100, 1, 2))
+    for (table, column), values in expected.items():
+        assert [value for (value,) in rows_of(outputs.read(table), column)] == values
+
+
+def test_a_correction_reads_no_more_of_a_history_ten_times_as_long(spark, outputs):
+    corrections = small_frame(spark, [(3, 5), (3, 700), (8, 60)], f"{UNIT} long, {CYCLE} long")
+    log = outputs.table("windows", sort_by=[UNIT, CYCLE])
+    columns = [f"id % 10 AS {UNIT}", f"id DIV 10 AS {CYCLE}", "id DIV 10 - 4 AS first_cycle"]
+    scanned = {}
+    for batch in range(1, 11):
+        log.append(spark.range((batch - 1) * 200_000, batch * 200_000, 1, 1).selectExpr(columns))
+        if batch in (1, 10):
+            held = trajectories.windows_holding(log.read(), corrections)
+            scanned[batch] = rows_scanned(held, CYCLE)
+            assert held.count() == 15
+    assert 0 < scanned[10] <= scanned[1] < 100_000
+
+
+def test_many_corrections_at_once_revise_the_same_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(trajectories, "MAX_NAMED_CORRECTIONS", 0)
+    revised = live.stream_revised_trajectories(spark, awkward_dir)
+    assert_same_rows(revised.toArrow(), run_sql(live_sql.STREAM_REVISED_TRAJECTORIES, awkward_dir))
 
 
 def test_the_monitor_remembers_each_unit_and_sets_late_messages_aside(deliver, outputs):

@@ -1,8 +1,9 @@
 """The streaming jobs, run over a recording. Each returns its main table once all has arrived.
 
-Running one again with the same ``output_dir`` resumes it. Jobs that predict use the saved model at
-``model_path``, or else first fit the linear one and save it as ``models/in_use``. To follow a real
-feed, hand its stream to the function of ``wearline.streaming`` that the job names.
+Running one again with the same ``output_dir`` resumes it, and takes in the rows recorded since.
+Jobs that predict use the saved model at ``model_path``, or else first fit the linear one and save
+it as ``models/in_use``. To follow a real feed, hand its stream to the function of
+``wearline.streaming`` that the job names.
 """
 
 from collections.abc import Callable
@@ -126,12 +127,13 @@ def stream_ingest_lines(
     """
     outputs = Outputs(spark, output_dir)
     job = partial(lines.ingest_lines, outputs=outputs)
-    replay(delivered_lines(spark, data_dir, "test"), F.col("line_no"), outputs, job)
+    delivered = delivered_lines(spark, data_dir, "test")
+    replay(delivered, ["dataset", "line_no"], F.col("line_no"), outputs, job)
     return outputs.read("ledger")
 
 
 def _replay_feed(job: StreamingJob, data_dir: str, outputs: Outputs) -> None:
-    replay(recorded_feed(outputs.spark, data_dir), arrival_seconds(), outputs, job)
+    replay(recorded_feed(outputs.spark, data_dir), ["message_id"], arrival_seconds(), outputs, job)
 
 
 def _replay_scored(

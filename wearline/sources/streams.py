@@ -10,7 +10,7 @@ from wearline.sources.text import dataset_of, file_name, file_pattern
 
 def arriving_messages(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Feed messages from Parquet files, oldest file first and at most ``max_files`` per batch."""
-    return _reader(spark, max_files).schema(FEED_SCHEMA).parquet(folder)
+    return arriving_files(spark, max_files).schema(FEED_SCHEMA).parquet(folder)
 
 
 def arriving_lines(
@@ -20,7 +20,7 @@ def arriving_lines(
 
     Subfolders are searched too, so a dataset can come in many files of the same name.
     """
-    reader = _reader(spark, max_files)
+    reader = arriving_files(spark, max_files)
     lines = reader.text(folder, lineSep="\n", pathGlobFilter=file_pattern(kind))
     path = F.col("_metadata.file_path")
     return lines.select(
@@ -30,6 +30,7 @@ def arriving_lines(
     )
 
 
-def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def arriving_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of every file below a folder. Spark would skip those that are a week behind."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -2,5 +2,6 @@
 
 Each job takes a streaming DataFrame and an output folder, and returns a ``DataStreamWriter`` that
 is ready to ``start()``. Feed messages are expected in the order of ``received_at``, then
-``message_id``. Results depend neither on where batches end nor on restarts.
+``message_id``. Results depend neither on where batches end nor on restarts. A message that comes
+out of that order, however far behind, is still counted or set aside, and a copy counts once.
 """

@@ -1,24 +1,26 @@
-"""What the streaming jobs share: message clean-up and exactly-once handling of micro-batches.
+"""What the streaming jobs share: exactly-once handling of micro-batches and of messages.
 
 A batch numbers its writes to stored tables with a *version*. Versions start at 1, which leaves 0
-for whatever a table holds before the stream begins.
+for whatever a table holds before the stream begins. All state lies in such tables and none in
+Spark's state store, so nothing expires and a restart may change the number of partitions.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearline.operators.readings import finite_channels
-from wearline.runtime import cached
+from wearline.runtime import cached, concurrently
+from wearline.schema import MESSAGE_KEYS
 from wearline.sources.store import Outputs, Table
 
-ARRIVAL = "_arrival"
+Handler = Callable[[DataFrame, int], None]
 
-# How long a message's id is remembered. A copy carries the time of the first arrival, so one that
-# comes later still is behind the watermark and is dropped for that reason.
-ID_MEMORY = "1 hour"
+# Lets small cached results have few partitions. It is set in the stream's own session only.
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def arrival_seconds() -> Column:
@@ -26,41 +28,69 @@ def arrival_seconds() -> Column:
     return F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Each message once, with finite channels and with ``ARRIVAL`` as its event time."""
-    return (
-        finite_channels(feed)
-        .withColumn(ARRIVAL, F.timestamp_seconds(arrival_seconds()))
-        .withWatermark(ARRIVAL, ID_MEMORY)
-        .dropDuplicates(["message_id", ARRIVAL])
-    )
+def each_batch(stream: DataFrame, outputs: Outputs, handle: Handler) -> DataStreamWriter:
+    """A writer that calls ``handle(rows, version)`` for the first batch and all that have rows."""
+    return _writer(stream, outputs, partial(_unless_empty, handle))
 
 
-def each_batch(
-    stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that calls ``handle(rows, version)`` for the first batch and all that have rows."""
+def each_new_message(feed: DataFrame, outputs: Outputs, handle: Handler) -> DataStreamWriter:
+    """``each_batch`` for the messages not seen before, however old, with finite channels.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.drop(ARRIVAL)) as rows:
-            if rows.count() or batch_id == 0:
-                handle(rows, batch_id + 1)
+    Their keys are logged in ``messages`` by day and hour of arrival. A copy carries the time of the
+    first arrival, so a batch is checked against the log of its own hours only.
+    """
+    log = _message_log(outputs)
 
-    return _checkpointed(stream.writeStream.foreachBatch(run), outputs)
+    def handle_and_log(fresh: DataFrame, version: int) -> None:
+        steps = [partial(handle, fresh, version), partial(log.append, _log_entries(fresh), version)]
+        concurrently(outputs.spark, steps)
 
+    def drop_known(batch: DataFrame, version: int) -> None:
+        fresh = batch.dropDuplicates(["message_id"])
+        if version > 1 and (hours := batch.select(_arrival_hour()).distinct().collect()):
+            days = {hour // 24 for (hour,) in hours}
+            known = log.read(before=version).where(
+                f"arrival_day IN ({', '.join(map(str, days))})"
+                f" AND arrival_hour IN ({', '.join(str(hour) for (hour,) in hours)})"
+            )
+            fresh = fresh.join(known, "message_id", "left_anti")
+        _unless_empty(handle_and_log, fresh, version)
 
-def merge_updates(aggregate: DataFrame, table: Table, outputs: Outputs) -> DataStreamWriter:
-    """A writer that merges the changed rows of a streaming ``aggregate`` into ``table``."""
+    return _writer(finite_channels(feed), outputs, drop_known)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if table.exists(batch_id + 1):
-            # Spark commits the state behind a replayed batch only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.merge(batch, batch_id + 1)
 
-    return _checkpointed(aggregate.writeStream.outputMode("update").foreachBatch(run), outputs)
+def overtaking(messages: DataFrame, outputs: Outputs, version: int) -> DataFrame:
+    """Keys from earlier batches that include all that arrived after any of these ``messages``."""
+    entries = _log_entries(messages)
+    [(hour,)] = entries.agg(F.zeroifnull(F.min("arrival_hour"))).collect()
+    logged = _message_log(outputs).read(before=version, like=entries)
+    since = logged.where(f"arrival_day >= {hour // 24} AND arrival_hour >= {hour}")
+    return since.select(*MESSAGE_KEYS.columns)
+
+
+def _message_log(outputs: Outputs) -> Table:
+    return outputs.table("messages", partition_by=["arrival_day"], sort_by=["arrival_hour"])
+
 
+def _arrival_hour() -> Column:
+    return F.floor(arrival_seconds() / 3600).alias("arrival_hour")
+
+
+def _log_entries(messages: DataFrame) -> DataFrame:
+    day = F.floor(_arrival_hour() / 24).alias("arrival_day")
+    return messages.select(*MESSAGE_KEYS.columns, _arrival_hour(), day)
+
+
+def _unless_empty(handle: Handler, batch: DataFrame, version: int) -> None:
+    with cached(batch) as rows:
+        if rows.count() or version == 1:
+            handle(rows, version)
+
+
+def _writer(stream: DataFrame, outputs: Outputs, handle: Handler) -> DataStreamWriter:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set(_COALESCE_CACHED_SETTING, True)
+        handle(batch, batch_id + 1)
 
-def _checkpointed(writer: DataStreamWriter, outputs: Outputs) -> DataStreamWriter:
+    writer = stream.writeStream.foreachBatch(run)
     return writer.option("checkpointLocation", outputs.path("checkpoint"))

@@ -12,10 +12,10 @@ from wearline.models.life import LifeModel
 from wearline.operators.profile import Ranges
 from wearline.operators.trajectories import warns
 from wearline.operators.validation import range_statistics
-from wearline.runtime import concurrently
+from wearline.runtime import cached, concurrently
 from wearline.schema import CYCLE, PREDICTION, UNIT
 from wearline.sources.store import Outputs
-from wearline.streaming.batches import ARRIVAL, distinct_messages, each_batch, merge_updates
+from wearline.streaming.batches import each_new_message
 
 
 def daily_warnings(
@@ -52,7 +52,8 @@ def daily_warnings(
         )
         daily.merge(summary, version)
 
-    def handle(batch: DataFrame, version: int) -> None:
+    def handle(messages: DataFrame, version: int) -> None:
+        batch = model.predict(messages)
         unusable = batch.withColumn("reason", reason).where("reason IS NOT NULL")
         kept = batch.where(reason.isNull()).selectExpr(
             "date(measured_at) AS measured_day", UNIT, "1L AS n_messages", PREDICTION
@@ -60,7 +61,7 @@ def daily_warnings(
         writes = [partial(set_aside.append, unusable, version), partial(update_days, kept, version)]
         concurrently(outputs.spark, writes)
 
-    return each_batch(model.predict(distinct_messages(feed)), outputs, handle)
+    return each_new_message(feed, outputs, handle)
 
 
 def _per_unit_and_day(totals: DataFrame) -> DataFrame:
@@ -71,8 +72,18 @@ def _per_unit_and_day(totals: DataFrame) -> DataFrame:
 
 def daily_range_drift(feed: DataFrame, ranges: Ranges, outputs: Outputs) -> DataStreamWriter:
     """Keep in ``daily`` each channel's gaps and values outside ``ranges``, per day of arrival."""
-    # Grouping by the window as well lets Spark drop the state of days that are over.
-    days = {"window": F.window(ARRIVAL, "1 day"), "received_day": F.col("received_at").cast("date")}
-    drift = range_statistics(distinct_messages(feed).withColumns(days), ranges, list(days))
-    daily = outputs.table("daily", key=["received_day", "channel"])
-    return merge_updates(drift.drop("window"), daily, outputs)
+    key = ["received_day", "channel"]
+    daily = outputs.table("daily", key=key)
+    totals = [
+        *(F.sum(count).alias(count) for count in ("n_values", "n_missing", "n_below", "n_above")),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    ]
+
+    def handle(batch: DataFrame, version: int) -> None:
+        dated = batch.withColumn("received_day", F.col("received_at").cast("date"))
+        with cached(range_statistics(dated, ranges, ["received_day"])) as added:
+            earlier = daily.read(before=version, like=added).join(added, key, "left_semi")
+            daily.merge(added.unionByName(earlier).groupBy(key).agg(*totals), version)
+
+    return each_new_message(feed, outputs, handle)

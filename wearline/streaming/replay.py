@@ -1,31 +1,26 @@
 """Backfill: a recorded table fed through a streaming job, in the order in which it arrived."""
 
 import math
-import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from wearline.runtime import concurrently, settings, shuffle_partitions
+from wearline.runtime import concurrently, stage
 from wearline.sources.files import Folder
 from wearline.sources.store import Outputs
+from wearline.sources.streams import arriving_files
 from wearline.sources.versions import Versions
 
 MIN_BATCHES = 3
 _BATCH_ROWS_PER_CORE = 500_000
 
-# Every state partition writes files in every batch, so a thin recording gets few of them.
-_MIN_ROWS_PER_PARTITION = 10_000
-
-# A stream copies the session's settings when it starts, so they are changed for one at a time.
-_start_lock = threading.Lock()
-
 
 def replay(
     recorded: DataFrame,
+    key: Sequence[str],
     clock: Column,
     outputs: Outputs,
     job: Callable[[DataFrame], DataStreamWriter],
@@ -33,53 +28,42 @@ def replay(
 ) -> None:
     """Stream all ``recorded`` rows through ``job`` in the order of the numeric ``clock``.
 
-    While ``job`` gets ready, the rows are laid out as consecutive slices of about equal size. Each
-    slice is then moved into the folder that the stream watches and becomes one micro-batch, which
-    needs a file system that renames folders atomically. Calling this again on the same outputs
-    carries on after the last finished batch.
+    While ``job`` gets ready, the rows are laid out as consecutive slices of about equal size. The
+    files of one slice after another are moved into the folder that the stream reads, and taken in
+    as one micro-batch. Calling this again on the same outputs carries on after the last finished
+    batch, and then goes on to the rows whose ``key`` the table didn't hold before.
     """
     spark = outputs.spark
     recordings = Versions(spark, outputs.path("replay/waiting"))
     landing = Folder(spark, outputs.path("replay/landed"))
     landing.create()
-    reader = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
+    last = recordings.latest()
+    earlier = [recordings.get(number).folder for number in range(last.number + 1)] if last else []
+    if earlier:
+        reader = spark.read.schema(recorded.select(*key).schema)
+        known = reader.parquet(landing.path, *earlier, recursiveFileLookup=True)
+        recorded = stage(recorded.join(known, list(key), "left_anti").select(recorded.columns))
     preparations = [
-        partial(job, reader.parquet(landing.path)),
-        partial(recordings.publish, partial(_write_slices, recorded, clock, min_batches), number=0),
+        partial(job, arriving_files(spark).schema(recorded.schema).parquet(landing.path)),
+        partial(recordings.publish, partial(_write_slices, recorded, clock, min_batches)),
     ]
     writer, _ = concurrently(spark, preparations)
 
-    recording = recordings.get(0)
-    waiting = Folder(spark, recording.folder)
-    query = _start(spark, writer, recording.manifest["rows_per_slice"])
-    try:
-        for name in waiting.glob("slice=*"):
-            landing.move_in(waiting / name, name)
-            query.processAllAvailable()
-        # The last wait may have been ended by a listing that began before the last move.
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, rows_per_batch: int) -> StreamingQuery:
-    with _start_lock:
-        worthwhile = rows_per_batch // _MIN_ROWS_PER_PARTITION + 1
-        stream_settings = {
-            "spark.sql.shuffle.partitions": min(shuffle_partitions(spark), worthwhile),
-            # The next slice is always ready, and evicts old state as an empty batch would.
-            "spark.sql.streaming.noDataMicroBatches.enabled": False,
-        }
-        with settings(spark, stream_settings):
-            return writer.start()
+    for recording in [*earlier, recordings.latest().folder]:
+        for name in Folder(spark, recording).glob("slice=*"):
+            waiting = Folder(spark, f"{recording}/{name}")
+            if files := waiting.glob("*.parquet"):
+                for file in files:
+                    landing.move_in(waiting / file, f"{name.removeprefix('slice=')}-{file}")
+                writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _write_slices(recorded: DataFrame, clock: Column, min_slices: int, folder: str) -> dict:
     n_rows = recorded.count()
     if n_rows == 0:
-        # One empty batch still creates the job's tables.
+        # One empty batch still creates the job's tables, or finishes a batch that was stopped.
         recorded.write.parquet(f"{folder}/slice=0")
-        return {"rows_per_slice": 0}
+        return {"n_rows": 0}
     cores = recorded.sparkSession.sparkContext.defaultParallelism
     n_slices = max(min_slices, math.ceil(n_rows / (cores * _BATCH_ROWS_PER_CORE)))
     shares = [i / n_slices for i in range(1, n_slices + 1)]
@@ -90,4 +74,4 @@ def _write_slices(recorded: DataFrame, clock: Column, min_slices: int, folder: s
         # Rows can be recorded in any order, and every task would write a file to every slice.
         sliced = sliced.hint("rebalance", "slice")
     sliced.drop("_clock").write.parquet(folder, partitionBy="slice")
-    return {"rows_per_slice": n_rows // n_slices}
+    return {"n_rows": n_rows}

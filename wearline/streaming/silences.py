@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wearline.operators.skew import sparse_lookup
 from wearline.runtime import cached, concurrently
 from wearline.schema import CYCLE, UNIT
 from wearline.sources.store import Outputs
@@ -35,7 +36,11 @@ def silent_units(
 
         bursts = _bursts(batch.where(F.col(UNIT).isNotNull()), patience)
         known = last_heard.read(before=version, like=bursts.drop("first_at"))
-        with cached(_pauses(bursts.unionByName(known, allowMissingColumns=True))) as pauses:
+        reporting = bursts.select(UNIT, F.lit(True).alias("reports")).distinct()
+        falls_due = (_latest(before) <= due) & (due < now.scalar())
+        marked = sparse_lookup(known, reporting, [UNIT], "left")
+        concerned = marked.where(F.col("reports") | falls_due).drop("reports")
+        with cached(_pauses(bursts.unionByName(concerned, allowMissingColumns=True))) as pauses:
             changed = pauses.where(is_silence & ~is_recorded).drop("is_new")
             heard = pauses.where(is_open & F.col("is_new")).select(known.columns)
             writes = [

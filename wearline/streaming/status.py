@@ -2,14 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearline.defaults import WARNING_LEVEL
-from wearline.functions.sqltext import quoted
 from wearline.models.life import LifeModel
-from wearline.models.scoring import score_readings
 from wearline.operators.readings import (
     earliest_per_key,
     finite_channels,
@@ -19,10 +17,10 @@ from wearline.operators.readings import (
 )
 from wearline.operators.trajectories import warning_flags, warns
 from wearline.operators.updates import one_per_cycle
-from wearline.runtime import concurrently
+from wearline.runtime import cached, concurrently
 from wearline.schema import CHANNELS, CYCLE, MESSAGE_KEYS, UNIT
 from wearline.sources.store import Outputs
-from wearline.streaming.batches import distinct_messages, each_batch, merge_updates
+from wearline.streaming.batches import each_batch, each_new_message, overtaking
 
 
 def upsert_readings(feed: DataFrame, history: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -44,32 +42,52 @@ def upsert_readings(feed: DataFrame, history: DataFrame, outputs: Outputs) -> Da
         concurrently(outputs.spark, writes)
 
     def handle(batch: DataFrame, version: int) -> None:
-        latest = latest_per_key(placed(batch), MESSAGE_KEYS.unit_cycle, MESSAGE_KEYS.sequence)
-        store(batch, latest, from_feed, version)
+        # A delayed message must not replace one that arrived after it and was merged before it.
+        new = batch.withColumn("_is_new", F.lit(True))
+        rows = new.unionByName(overtaking(batch, outputs, version), allowMissingColumns=True)
+        latest = latest_per_key(placed(rows), MESSAGE_KEYS.unit_cycle, MESSAGE_KEYS.sequence)
+        store(batch, latest.where("_is_new"), from_feed, version)
 
     if not (readings.exists(0) and quarantine.exists(0)):
         store(history, one_per_cycle(history), from_history, version=0)
-    return each_batch(distinct_messages(feed), outputs, handle)
+    return each_new_message(feed, outputs, handle)
 
 
 def fleet_status(
     feed: DataFrame, model: LifeModel, outputs: Outputs, level: float = WARNING_LEVEL
 ) -> DataStreamWriter:
-    """Keep one row per reporting unit in ``status``, predicted from its latest known values."""
-    latest = "max_by({0}, _position) FILTER (WHERE {0} IS NOT NULL) AS {0}"
-    observed = (
-        placed(distinct_messages(feed))
-        .withColumn("_position", F.struct(*MESSAGE_KEYS.order))
-        .groupBy(UNIT)
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.max(CYCLE).alias("last_cycle"),
-            F.max("received_at").alias("last_received_at"),
-            *(F.expr(latest.format(quoted(feature))) for feature in model.features),
+    """Keep one row per reporting unit in ``status``, predicted from its latest known values.
+
+    Between batches, ``known_values`` holds each of those with its cycle and time of arrival.
+    """
+    status, known = outputs.table("status", key=[UNIT]), outputs.table("known_values", key=[UNIT])
+
+    def dated(feature: str) -> Column:
+        value = F.col(feature)
+        return F.when(value.isNotNull(), F.struct(*MESSAGE_KEYS.order, value.alias("value")))
+
+    def handle(batch: DataFrame, version: int) -> None:
+        messages = placed(batch).select(
+            UNIT,
+            F.lit(1).cast("bigint").alias("n_messages"),
+            F.col(CYCLE).alias("last_cycle"),
+            F.col("received_at").alias("last_received_at"),
+            *(dated(feature).alias(feature) for feature in model.features),
         )
-    )
-    status = warning_flags(model.predict(observed), level).drop(*model.features)
-    return merge_updates(status, outputs.table("status", key=[UNIT]), outputs)
+        units = messages.select(UNIT).distinct()
+        earlier = known.read(before=version, like=messages).join(units, UNIT, "left_semi")
+        totals = [F.sum("n_messages").alias("n_messages")]
+        totals += [F.max(column).alias(column) for column in messages.columns[2:]]
+        with cached(messages.unionByName(earlier).groupBy(UNIT).agg(*totals)) as merged:
+            observed = merged.withColumns({c: F.col(c)["value"] for c in model.features})
+            current = warning_flags(model.predict(observed), level).drop(*model.features)
+            writes = [
+                partial(known.merge, merged, version),
+                partial(status.merge, current, version),
+            ]
+            concurrently(outputs.spark, writes)
+
+    return each_new_message(feed, outputs, handle)
 
 
 def first_warnings(
@@ -86,5 +104,5 @@ def first_warnings(
         alerted = alerts.read(before=version, like=first)
         alerts.append(first.join(alerted, UNIT, "left_anti"), version)
 
-    scored = score_readings(model, finite_channels(feed), MESSAGE_KEYS)
+    scored = model.score_readings(finite_channels(feed), MESSAGE_KEYS)
     return each_batch(scored.where(warns(level)), outputs, handle)

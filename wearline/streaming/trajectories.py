@@ -6,13 +6,12 @@ unit's messages to one task. Each batch runs the same segmented windows as the b
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearline.defaults import BAND_WINDOW, WARNING_LEVEL
 from wearline.models.life import LifeModel
-from wearline.models.scoring import score_readings
 from wearline.operators.histories import history_segments, recent_readings
 from wearline.operators.readings import (
     finite_channels,
@@ -21,12 +20,16 @@ from wearline.operators.readings import (
     stack_named,
     unplaced,
 )
-from wearline.operators.skew import Segments, lookup
+from wearline.operators.skew import Segments, lookup, sparse_lookup
 from wearline.operators.trajectories import band_columns, uncertainty_band, warning_flags
 from wearline.runtime import cached, concurrently
 from wearline.schema import CYCLE, MESSAGE_KEYS, PREDICTION, UNIT
-from wearline.sources.store import Outputs
-from wearline.streaming.batches import distinct_messages, each_batch
+from wearline.sources.store import Outputs, Table
+from wearline.streaming.batches import each_batch, each_new_message
+
+# Up to this many corrections are spelled out in a filter, by which Parquet skips all other pages.
+MAX_NAMED_CORRECTIONS = 100
+_CYCLE_BLOCK_BITS = 5
 
 
 def monitor(
@@ -47,13 +50,11 @@ def monitor(
     def keep_unused(batch: DataFrame, marked: DataFrame, version: int) -> None:
         late_ids = marked.where("_is_late").select("message_id", F.lit("late").alias("reason"))
         late = lookup(batch, late_ids, ["message_id"])
-        set_aside.append(unplaced(batch).unionByName(late), version)
+        set_aside.append(model.predict(unplaced(batch).unionByName(late)), version)
 
     def handle(batch: DataFrame, version: int) -> None:
-        messages = placed(batch).select(*MESSAGE_KEYS.columns, PREDICTION)
-        units = messages.select(UNIT).distinct()
-        earlier = recent.read(before=version, like=messages).join(units, UNIT, "left_semi")
-        with cached(_mark_late(messages, earlier)) as marked:
+        messages = model.score_readings(batch, MESSAGE_KEYS)
+        with cached(_mark_late(messages, _tails(recent, messages, version))) as marked:
             accepted = marked.where("NOT _is_late").select(*messages.columns, "_is_new")
             banded = warning_flags(uncertainty_band(accepted, window, MESSAGE_KEYS), level)
             latest = recent_readings(accepted.drop("_is_new"), window, MESSAGE_KEYS)
@@ -64,7 +65,13 @@ def monitor(
             ]
             concurrently(outputs.spark, writes)
 
-    return each_batch(model.predict(distinct_messages(feed)), outputs, handle)
+    return each_new_message(feed, outputs, handle)
+
+
+def _tails(recent: Table, messages: DataFrame, version: int) -> DataFrame:
+    """The last few rows that the units of ``messages`` had before this batch."""
+    units = messages.select(UNIT).distinct()
+    return recent.read(before=version, like=messages).join(units, UNIT, "left_semi")
 
 
 def _mark_late(messages: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -85,32 +92,69 @@ def revise(
 ) -> DataStreamWriter:
     """Keep one row per unit and cycle in ``trajectories``, from the last message to arrive for it.
 
-    A batch rewrites only the rows whose window holds one of its messages. Stored rows keep their
-    time of arrival, so a redelivered message can't undo a correction.
+    A batch reads and rewrites only the rows whose window holds one of its messages. Messages at the
+    end of a history are served from its tail in ``recent``. For earlier ones, ``windows`` logs
+    every row together with those before it, in sorted files. Stored rows keep their time of
+    arrival, so a redelivered message can't undo a correction.
     """
-    trajectories = outputs.table("trajectories", key=MESSAGE_KEYS.unit_cycle)
+    keys = MESSAGE_KEYS
+    trajectories = outputs.table("trajectories", key=keys.unit_cycle)
+    recent = outputs.table("recent", key=[UNIT])
+    windows = outputs.table("windows", sort_by=keys.unit_cycle)
+
+    def context(batch: DataFrame, version: int) -> DataFrame:
+        tails = _tails(recent, batch, version)
+        if version == 1:
+            return tails
+        ends = tails.groupBy(UNIT).agg(F.max(CYCLE).alias("_end"))
+        corrections = lookup(batch, ends, [UNIT]).where(F.col(CYCLE) < F.col("_end"))
+        held = windows_holding(windows.read(before=version), corrections)
+        return tails.unionByName(held.select(UNIT, F.inline("readings")))
+
+    def framed(frame: WindowSpec) -> dict[str, Column]:
+        # A window that isn't full yet would take in any earlier cycle.
+        first_cycle = F.when(F.count("*").over(frame) == window, F.min(CYCLE).over(frame))
+        return {
+            **band_columns(frame),
+            "_touched": F.max(F.col("_origin") == "new").over(frame),
+            "first_cycle": first_cycle.otherwise(-(2**63)),
+            "readings": F.collect_list(F.struct(*keys.order, PREDICTION)).over(frame),
+        }
 
     def handle(batch: DataFrame, version: int) -> None:
-        stored = trajectories.read(before=version, like=batch).select(batch.columns)
-        versions = stack_named({"new": batch, "stored": _context(stored, batch, window)}, "_origin")
-        latest = latest_per_key(versions, MESSAGE_KEYS.unit_cycle, MESSAGE_KEYS.sequence)
-        is_new = F.col("_origin") == "new"
-        with cached(latest) as rows:
-            banded = history_segments(rows, window, MESSAGE_KEYS).trailing(
-                rows,
-                window,
-                lambda frame: {**band_columns(frame), "_touched": F.max(is_new).over(frame)},
-            )
-            revised = banded.where("_touched").drop("_touched", "_origin")
-            trajectories.merge(warning_flags(revised, level), version)
-
-    return each_batch(score_readings(model, finite_channels(feed), MESSAGE_KEYS), outputs, handle)
-
-
-def _context(stored: DataFrame, batch: DataFrame, window: int) -> DataFrame:
-    """The stored rows of the batch's units, from one window before its lowest cycle onwards."""
-    reach = batch.groupBy(UNIT).agg(F.min(CYCLE).alias("_lowest"))
-    rows = lookup(stored, reach, [UNIT])
-    is_before = F.col(CYCLE) < F.col("_lowest")
-    lead_in = recent_readings(rows.where(is_before), window - 1, MESSAGE_KEYS)
-    return lead_in.unionByName(rows.where(~is_before)).drop("_lowest")
+        versions = stack_named({"new": batch, "stored": context(batch, version)}, "_origin")
+        with cached(latest_per_key(versions, keys.unit_cycle, keys.sequence)) as rows:
+            banded = history_segments(rows, window, keys).trailing(rows, window, framed)
+            with cached(banded.where("_touched").drop("_touched", "_origin")) as revised:
+                flagged = warning_flags(revised.drop("first_cycle", "readings"), level)
+                logged = revised.select(*keys.unit_cycle, "first_cycle", "readings")
+                tails = recent_readings(rows.drop("_origin"), window, keys)
+                writes = [
+                    partial(trajectories.merge, flagged, version),
+                    partial(windows.append, logged, version),
+                    partial(recent.merge, tails, version),
+                ]
+                concurrently(outputs.spark, writes)
+
+    return each_batch(model.score_readings(finite_channels(feed), keys), outputs, handle)
+
+
+def windows_holding(windows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The logged windows that span the unit and cycle of a correction, and perhaps a few more.
+
+    Few corrections read a few pages however long the log is. Many take one scan of it, which keeps
+    the windows in their blocks of cycles, and those between them that cross into another block.
+    """
+    places = corrections.select(UNIT, CYCLE).distinct()
+    named = places.limit(MAX_NAMED_CORRECTIONS + 1).collect()
+    if len(named) <= MAX_NAMED_CORRECTIONS:
+        spans = (f"{UNIT} = {u}L AND first_cycle <= {c}L AND {CYCLE} >= {c}L" for u, c in named)
+        return windows.where(" OR ".join(spans) or "false")
+    block = F.shiftright(CYCLE, _CYCLE_BLOCK_BITS).alias("_block")
+    crosses = F.shiftright("first_cycle", _CYCLE_BLOCK_BITS) != block
+    blocks = places.select(UNIT, block).distinct()
+    inside = sparse_lookup(windows.where(~crosses).select("*", block), blocks, blocks.columns)
+    extents = places.groupBy(UNIT).agg(F.min(CYCLE).alias("_low"), F.max(CYCLE).alias("_high"))
+    across = sparse_lookup(windows.where(crosses), extents, [UNIT])
+    across = across.where(f"first_cycle <= _high AND {CYCLE} >= _low")
+    return inside.select(windows.columns).union(across.select(windows.columns))
