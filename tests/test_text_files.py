@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
-from wearline.plans import ingestion, ingestion_sql
+from wearline.plans import forecasting, ingestion, ingestion_sql, profiling
 from wearline.runtime import settings
 from wearline.schema import CYCLE, UNIT
 from wearline.sources.files import Folder
@@ -65,6 +65,28 @@ def test_loading_a_dataset_again_replaces_only_its_own_rows(spark, outputs, tmp_
     assert rows_of(truth) == [("A", 1, 8), ("B", 1, 3)]
 
 
+def test_a_file_that_comes_again_empty_withdraws_its_rows(spark, outputs, tmp_path):
+    first = {"train_A.txt": "1 1\nbad\n", "test_A.txt": "9 9\n", "RUL_A.txt": "1", "RUL_B.txt": "3"}
+    second = {"train_A.txt": "", "RUL_A.txt": " \n\n", "RUL_B.txt": ""}
+    for name, files in {"first": first, "second": second}.items():
+        folder = deliver(tmp_path / name, files)
+        telemetry = ingestion.ingest_telemetry_files(spark, folder, outputs.folder)
+        truth = ingestion.ingest_truth_files(spark, folder, outputs.folder)
+    assert rows_of(telemetry, "split_name", UNIT) == [("test", 9)]
+    assert rows_of(outputs.read("quarantine")) == rows_of(truth) == []
+
+
+def test_three_text_files_feed_the_other_batch_jobs(spark, outputs, tmp_path):
+    train = "".join(f"5 {cycle} {40 - cycle}\n" for cycle in range(1, 41))
+    files = {"train_A.txt": train, "test_A.txt": "2 1 39\n\n2 2 38\n", "RUL_A.txt": "7\n36\n"}
+    ingestion.fleet_tables_from_files(spark, deliver(tmp_path / "in", files), outputs.folder)
+    assert rows_of(outputs.read("test_truth")) == [(1, 7), (2, 36)]
+    described = profiling.describe_columns(spark, outputs.folder)
+    assert described.where("column_name = 'setting_1'").first()[1:3] == (40, 19.5)
+    [unit] = forecasting.forest_forecast(spark, outputs.folder, trees=3, depth=4).collect()
+    assert (unit[UNIT], unit.last_cycle, unit.true_rul) == (2, 2, 36) and unit.prediction > 30
+
+
 def test_a_stopped_load_loses_and_doubles_nothing(spark, outputs, tmp_path, monkeypatch):
     folder = deliver(tmp_path / "in", {"train_A.txt": "1 1\n1 2\nbad\n"})
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -4,13 +4,22 @@
 dataset X, or the same lines as the tables ``train_lines``, ``test_lines`` and ``rul_lines``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.operators import deliveries
 from wearline.operators.lines import accepted, parse_telemetry, rejected
+from wearline.operators.pooling import FILE, SOURCE_UNIT, number_units, row_offsets
+from wearline.operators.readings import stack_named
+from wearline.operators.skew import lookup
+from wearline.runtime import concurrently
+from wearline.schema import READING_COLUMNS, RUL, TRUE_RUL, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.text import (
     LINE_ORIGIN,
+    SPLITS,
     delivered_lines,
     load_telemetry,
     load_truth,
@@ -38,6 +47,45 @@ def ingest_truth_files(
     return load_truth(data_dir, Outputs(spark, output_dir))
 
 
+def fleet_tables_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pool text deliveries into the typed fleet tables, on which all other batch jobs can run.
+
+    Loads ``telemetry``, ``truth`` and ``quarantine``, and from all that is loaded there writes
+    ``train_readings``, ``test_readings`` and ``test_truth``; pass ``output_dir`` to other jobs as
+    their ``data_dir``. ``units`` tells which dataset and source unit each number stands for, and
+    how far its row ids lie above its line numbers. The result traces each stored reading back.
+    """
+    outputs = Outputs(spark, output_dir)
+    loads = [partial(load, data_dir, outputs) for load in (load_telemetry, load_truth)]
+    loaded = concurrently(spark, loads)
+    telemetry, truth = (table.withColumnRenamed(UNIT, "source_unit") for table in loaded)
+    truth = truth.withColumn("split_name", F.lit("test"))
+    numbered = number_units(telemetry.unionByName(truth, allowMissingColumns=True))
+    units = outputs.write("units", numbered.join(row_offsets(telemetry), list(FILE), "left"))
+
+    row_id = (F.col("line_no") + F.col("row_offset")).alias("row_id")
+    readings = lookup(telemetry, units, SOURCE_UNIT).select("split_name", row_id, *READING_COLUMNS)
+    tables = {
+        f"{split}_readings": readings.where(F.col("split_name") == split).drop("split_name")
+        for split in SPLITS
+    }
+    tables["test_truth"] = truth.join(units, list(SOURCE_UNIT)).select(UNIT, RUL)
+    *fleets, truth = outputs.write_all(tables)
+
+    unit = ["split_name", UNIT]
+    origins = units.join(truth.withColumn("split_name", F.lit("test")), unit, "left")
+    return lookup(stack_named(dict(zip(SPLITS, fleets)), "split_name"), origins, unit).select(
+        *FILE,
+        (F.col("row_id") - F.col("row_offset")).alias("line_no"),
+        "source_unit",
+        "row_id",
+        *READING_COLUMNS,
+        F.col(RUL).alias(TRUE_RUL),
+    )
+
+
 def rejected_telemetry_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,29 @@
 """The results of ``ingestion`` in DuckDB SQL."""
 
-from wearline.plans.shared_sql import DELIVERIES, N_GAPS, cells
+from wearline.plans.shared_sql import DELIVERIES, N_GAPS, cells, each
 
 INGEST_TELEMETRY_FILES = f"{DELIVERIES} SELECT * FROM accepted"
 
 INGEST_TRUTH_FILES = f"{DELIVERIES} SELECT * FROM keyed_truth"
 
+FLEET_TABLES_FROM_FILES = f"""{DELIVERIES},
+sources AS (
+    SELECT split_name, dataset, unit_number FROM accepted
+    UNION SELECT 'test', dataset, unit_number FROM keyed_truth),
+numbered AS (
+    SELECT *, IF(count(DISTINCT dataset) OVER () = 1, unit_number,
+                 row_number() OVER (PARTITION BY split_name ORDER BY dataset, unit_number)) AS no
+    FROM sources),
+files AS (
+    SELECT split_name, dataset, min(line_no) AS first_line, max(line_no) - first_line + 1 AS n,
+           sum(n) OVER (PARTITION BY split_name ORDER BY dataset) - n AS n_before
+    FROM accepted GROUP BY split_name, dataset)
+SELECT split_name, dataset, line_no, unit_number AS source_unit,
+       (n_before + line_no - first_line + 1)::BIGINT AS row_id, no AS unit_number, time_cycles,
+       {each("{0}")}, IF(split_name = 'test', rul, NULL) AS true_rul
+FROM accepted JOIN numbered USING (split_name, dataset, unit_number)
+     JOIN files USING (split_name, dataset) LEFT JOIN keyed_truth USING (dataset, unit_number)"""
+
 REJECTED_TELEMETRY_LINES = f"""{DELIVERIES}
 SELECT split_name, dataset, line_no, reason, n_fields, line_text
 FROM typed WHERE reason <> 'blank'"""

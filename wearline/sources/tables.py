@@ -1,10 +1,14 @@
-"""The input tables of a fleet, each a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables of a fleet, each a Parquet file or folder called ``<name>.parquet``.
+
+The output folder of a job that stored tables of these names serves as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.readings import finite_channels
 from wearline.schema import RUL, UNIT, reading_ddl
 from wearline.sources.files import Folder
+from wearline.sources.store import Table
 
 READINGS_SCHEMA = f"row_id bigint, {reading_ddl()}"
 TRUTH_SCHEMA = f"{UNIT} bigint, {RUL} bigint"
@@ -16,15 +20,19 @@ LINES_SCHEMA = "dataset string, line_no bigint, line_text string"
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds the table."""
-    return Folder(spark, data_dir).has(f"{name}.parquet")
+    folder = Folder(spark, data_dir)
+    return folder.has(f"{name}.parquet") or Table(spark, folder / name).exists()
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
 ) -> DataFrame:
     """A table exactly as stored. Giving its ``schema`` saves the job that would discover it."""
+    folder = Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet") and (stored := Table(spark, folder / name)).exists():
+        return stored.read()
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(folder / f"{name}.parquet")
 
 
 def failed_fleet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,14 @@ def delivered_lines(spark: SparkSession, input_dir: str, kind: str) -> DataFrame
     return small_frame(spark, [], LINES_SCHEMA)
 
 
+def delivered_files(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
+    """A blank line 0 for each file of ``delivered_lines``, by which even an empty one is seen."""
+    in_table = has_table(spark, input_dir, f"{kind}_lines")
+    names = [] if in_table else Folder(spark, input_dir).glob(file_pattern(kind))
+    files = small_frame(spark, [(name, 0, "") for name in names], LINES_SCHEMA)
+    return files.withColumn("dataset", dataset_of(F.col("dataset"), kind))
+
+
 def telemetry_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lines of all training and test files, told apart by ``split_name``."""
     return stack_named({s: delivered_lines(spark, input_dir, s) for s in SPLITS}, "split_name")
@@ -104,11 +112,12 @@ def load_telemetry(input_dir: str, outputs: Outputs) -> DataFrame:
     """Merge the delivered files into ``telemetry``, and return all readings stored there.
 
     Lines are parsed once and stored in one step whatever their ``status``, so a file that comes
-    again replaces its readings and its rejections together. Readings are laid out by split and
-    dataset. ``quarantine`` is then rewritten from the few rejected lines.
+    again, even empty, replaces its readings and its rejections together. Readings are laid out by
+    split and dataset. ``quarantine`` is then rewritten from the few rejected lines.
     """
     spark, file = outputs.spark, ["split_name", "dataset"]
-    lines = telemetry_lines(spark, input_dir)
+    files = stack_named({s: delivered_files(spark, input_dir, s) for s in SPLITS}, "split_name")
+    lines = telemetry_lines(spark, input_dir).unionByName(files)
     if any(has_table(spark, input_dir, f"{split}_lines") for split in SPLITS):
         # A table can hold its lines in any order, and every task would write to every dataset.
         lines = lines.hint("rebalance", *file)
@@ -128,7 +137,14 @@ def load_telemetry(input_dir: str, outputs: Outputs) -> DataFrame:
 
 
 def load_truth(input_dir: str, outputs: Outputs) -> DataFrame:
-    """Merge the delivered truth files into ``truth``, and return all that is stored there."""
-    table = outputs.table("truth", key=["dataset"])
-    table.merge(parse_truth(delivered_lines(outputs.spark, input_dir, "rul")))
+    """Merge the delivered truth files into ``truth``, and return all that is stored there.
+
+    A file that comes again replaces its dataset's rows; one without values withdraws them.
+    """
+    spark, table = outputs.spark, outputs.table("truth")
+    lines = delivered_lines(spark, input_dir, "rul")
+    datasets = lines.unionByName(delivered_files(spark, input_dir, "rul")).select("dataset")
+    delivered = parse_truth(lines)
+    others = table.read(like=delivered).join(datasets.distinct(), "dataset", "left_anti")
+    table.replace(delivered.unionByName(others))
     return table.read()
