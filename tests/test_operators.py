@@ -150,6 +150,14 @@ def test_an_offset_counts_as_bias_only_early_in_life(spark):
     assert rows_of(offsets, UNIT, "z_score", "is_biased") == [(1, 5, True), (2, 0, False)]
 
 
+def test_one_noisy_reading_is_no_bias_but_the_same_level_over_many_is(spark):
+    noise = [(cycle, 3.0 * (-1) ** cycle) for cycle in range(1, 31)]
+    failed = readings(spark, [(u, c, 10 + u / 10 + x) for u in (-1, 0, 1) for c, x in noise])
+    in_service = readings(spark, [(1, 1, 13.0), *((2, cycle, 13 + x) for cycle, x in noise)])
+    offsets = faults.sensor_offsets(in_service, failed, ["x"])
+    assert rows_of(offsets, UNIT, "n_values", "is_biased") == [(1, 1, False), (2, 30, True)]
+
+
 def test_history_checks_count_each_kind_of_flaw(spark):
     rows = [(1, 1), (1, 2), (2, 2), (2, 6), (2, 3), (2, 6), (2, None), (3, None)]
     assert rows_of(check_histories(readings(spark, rows, []))) == [

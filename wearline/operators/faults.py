@@ -44,21 +44,30 @@ def sensor_offsets(
     """Per unit and sensor: its ``early_level``, and its ``z_score`` among those of failed units.
 
     Only cycles up to ``young_until`` count, because later an offset can't be told from wear. A
-    sensor ``is_biased`` if its level is more than ``limit`` deviations from the usual one.
+    level is the mean of ``n_values``, and is expected to vary as units truly differ, plus by the
+    noise of so few readings. A sensor ``is_biased`` beyond ``limit`` such deviations.
     """
+    statistics = {"n_values": "count({0})", "early_level": "avg({0})", "noise": "var_samp({0})"}
 
     def early_levels(readings: DataFrame) -> DataFrame:
         young = with_unit(readings, keys).where(F.col(keys.cycle) <= young_until)
-        levels = summarise_columns(young, sensors, {"value": "avg({0})"}, keys.unit)
-        return levels.withColumnRenamed("column_name", "sensor").where("value IS NOT NULL")
-
-    scored = _with_z_score(early_levels(in_service), early_levels(failed), ["sensor"])
-    return scored.select(
-        *keys.unit,
-        "sensor",
-        F.col("value").alias("early_level"),
-        "z_score",
-        _exceeds(limit).alias("is_biased"),
+        levels = summarise_columns(young, sensors, statistics, keys.unit)
+        return levels.withColumnRenamed("column_name", "sensor").where("n_values > 0")
+
+    level, noise = F.col("early_level"), F.zeroifnull(F.avg("noise"))
+    between_units = F.greatest(F.var_samp(level) - noise * F.avg(1 / F.col("n_values")), F.lit(0))
+    usual = early_levels(failed)
+    norms = usual.groupBy("sensor").agg(
+        F.avg(level).alias("_mean"),
+        F.when(varies(level), between_units).alias("_between"),
+        noise.alias("_within"),
+    )
+    z_score = F.try_divide(level - F.col("_mean"), F.expr("sqrt(_between + _within / n_values)"))
+    return (
+        early_levels(in_service)
+        .join(F.broadcast(norms), "sensor", "left")
+        .select(*keys.unit, "sensor", "n_values", level, z_score.alias("z_score"))
+        .withColumn("is_biased", _exceeds(limit))
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wearline.operators import faults, validation
 from wearline.operators.profile import profile_channels
-from wearline.operators.readings import stack_named
+from wearline.operators.readings import stack_named, unplaced
+from wearline.operators.repair import repair_histories
 from wearline.schema import UNIT, Keys
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service, service_truth
@@ -27,6 +28,20 @@ def validate_unit_histories(
     return validation.check_histories(readings, Keys(unit=("split_name", UNIT)))
 
 
+def repair_unit_histories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_gap: int = 5
+) -> DataFrame:
+    """Bring both fleets to one row per cycle, close short gaps and carry missing values forward.
+
+    Writes ``repaired_histories``. Rows without unit or cycle go to ``quarantine``.
+    """
+    fleets = {"train": failed_fleet(spark, data_dir), "test": fleet_in_service(spark, data_dir)}
+    readings = stack_named(fleets, "split_name")
+    repaired = repair_histories(readings, max_gap, keys=Keys(unit=("split_name", UNIT)))
+    tables = {"repaired_histories": repaired, "quarantine": unplaced(readings)}
+    return Outputs(spark, output_dir).write_all(tables)[0]
+
+
 def validate_truth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the units that an evaluation would lose because readings and truth don't pair up."""
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)

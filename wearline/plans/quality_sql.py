@@ -1,6 +1,6 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from wearline.plans.shared_sql import FLEETS, cells
+from wearline.plans.shared_sql import FLEETS, HAS_KEYS, cells, each, latest_values
 
 VALIDATE_UNIT_HISTORIES = """
 WITH readings AS (
@@ -18,6 +18,24 @@ SELECT split_name, unit_number, count(*) AS n_rows, count(*) - count(time_cycles
            AND n_no_cycle + n_repeated + n_skipped + n_late = 0 AS is_clean
 FROM loaded GROUP BY split_name, unit_number"""
 
+_KNOWN = "last({0} IGNORE NULLS) OVER so_far"
+
+REPAIR_UNIT_HISTORIES = f"""{FLEETS},
+cycles AS (
+    SELECT split_name, unit_number, time_cycles, count(*) AS n, {latest_values()},
+           lead(time_cycles) OVER (PARTITION BY split_name, unit_number ORDER BY time_cycles) AS up
+    FROM (SELECT 'train' AS split_name, * FROM train UNION ALL SELECT 'test', * FROM test)
+    WHERE {HAS_KEYS} GROUP BY split_name, unit_number, time_cycles),
+closed AS (
+    SELECT split_name, unit_number,
+           unnest(range(time_cycles, IF(up - time_cycles <= 6, up, time_cycles + 1))) AS time_cycles
+    FROM cycles)
+SELECT split_name, unit_number, time_cycles, coalesce(n, 0) AS n_source_rows,
+       {each(f"({{0}} IS NULL AND {_KNOWN} IS NOT NULL)::INTEGER", separator=" + ")} AS n_carried,
+       {each(f"{_KNOWN} AS {{0}}")}
+FROM closed LEFT JOIN cycles USING (split_name, unit_number, time_cycles)
+WINDOW so_far AS (PARTITION BY split_name, unit_number ORDER BY time_cycles)"""
+
 VALIDATE_TRUTH_COVERAGE = f"""{FLEETS},
 sizes AS (SELECT unit_number, count(*) AS n_rows FROM in_service GROUP BY ALL)
 SELECT unit_number, 'no_truth' AS problem, n_rows FROM sizes ANTI JOIN truth USING (unit_number)
@@ -43,16 +61,19 @@ GROUP BY channel, lo, hi"""
 
 def _early_levels(table: str) -> str:
     return f"""
-    SELECT unit_number, channel AS sensor, avg(x) AS early_level
+    SELECT unit_number, channel AS sensor, count(x) AS n_values, avg(x) AS early_level,
+           var_samp(x) AS noise
     FROM ({cells(table)}) JOIN live_sensors USING (channel)
     WHERE time_cycles <= 30 AND x IS NOT NULL GROUP BY ALL"""
 
 
 SENSOR_OFFSETS_BY_UNIT = f"""{FLEETS},
 usual AS (
-    SELECT sensor, avg(early_level) AS mean, nullif(stddev_samp(early_level), 0) AS spread
-    FROM ({_early_levels("histories")}) GROUP BY ALL)
-SELECT unit_number, sensor, early_level, (early_level - mean) / spread AS z_score,
+    SELECT sensor, avg(early_level) AS mean, coalesce(avg(noise), 0) AS of_readings,
+           greatest(var_samp(early_level) - of_readings * avg(1 / n_values), 0) AS of_units
+    FROM ({_early_levels("histories")}) GROUP BY sensor HAVING count(DISTINCT early_level) > 1)
+SELECT unit_number, sensor, n_values, early_level,
+       (early_level - mean) / sqrt(of_units + of_readings / n_values) AS z_score,
        abs(z_score) > 4 AS is_biased
 FROM ({_early_levels("in_service")}) LEFT JOIN usual USING (sensor)"""
 
