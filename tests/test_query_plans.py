@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.support import rows_shuffled
 from wearline.operators.histories import recent_readings
+from wearline.operators.updates import apply_updates, one_per_cycle
 from wearline.plans import degradation, lifetimes, preparation, profiling
+from wearline.runtime import settings
+from wearline.schema import CYCLE, UNIT
 from wearline.sources.tables import fleet_in_service
 
 
@@ -23,6 +27,28 @@ def test_a_unit_filter_reaches_the_scan(spark, small_dir, plan_of):
     assert "PushedFilters: [In(unit_number, [24,31])]" in plan
 
 
+@pytest.mark.parametrize("job", [degradation.sensor_traces, degradation.degradation_profile])
+def test_a_choice_of_units_reaches_every_scan(spark, small_dir, plan_of, job):
+    filters = re.findall(r"PushedFilters: .*", plan_of(job(spark, small_dir, units=[1, 24])))
+    assert filters and all("In(unit_number, [1,24])" in pushed for pushed in filters)
+
+
+def test_a_merge_too_large_to_broadcast_shuffles_no_untouched_unit(spark, outputs):
+    stored = spark.range(20_000).selectExpr(
+        "id AS row_id", f"id DIV 100 AS {UNIT}", f"id % 100 AS {CYCLE}", "double(id) AS wide"
+    )
+    updates = stored.where(f"{UNIT} < 5").withColumn("row_id", -stored.row_id - 1)
+    table = outputs.table("t", key=[UNIT, CYCLE])
+    table.replace(stored)
+    table.merge(updates)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
+        both = stored.unionByName(updates)
+        for merged in (apply_updates(stored, updates), one_per_cycle(both), table.read()):
+            # At most the 500 changed rows in both versions, and a few that fool the Bloom filter.
+            assert 500 <= rows_shuffled(merged, "wide") < 1020
+            assert merged.count() == 20_000
+
+
 def test_only_the_needed_columns_are_read(spark, small_dir, plan_of):
     plan = plan_of(degradation.degradation_profile(spark, small_dir))
     schemas = "".join(re.findall(r"ReadSchema: struct(<.*>)", plan))

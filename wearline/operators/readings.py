@@ -59,9 +59,9 @@ def unplaced(readings: DataFrame, keys: Keys = READING_KEYS) -> DataFrame:
     return readings.where(~has_all(keys.unit_cycle)).withColumn("reason", reason)
 
 
-def filter_units(readings: DataFrame, units: Iterable, unit: str = UNIT) -> DataFrame:
-    """The unchanged rows of the given units. The filter reaches the scan."""
-    return readings.where(F.col(unit).isin(list(units)))
+def filter_units(readings: DataFrame, units: Iterable | None, unit: str = UNIT) -> DataFrame:
+    """The unchanged rows of the given units, or all rows for None. The filter reaches the scan."""
+    return readings if units is None else readings.where(F.col(unit).isin(list(units)))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

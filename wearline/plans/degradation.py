@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.defaults import BAND_WINDOW, RUL_CAP
+from wearline.models.health import HealthIndex
 from wearline.operators import correlation, wear
 from wearline.operators.labels import cap_rul, label_rul
 from wearline.operators.profile import drop_constant_columns, profile_channels
+from wearline.operators.readings import filter_units, placed
 from wearline.operators.rolling import rolling_std
-from wearline.schema import SENSORS, SETTINGS
+from wearline.schema import READING_KEYS, SENSORS, SETTINGS
+from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service
 
 
@@ -26,18 +29,30 @@ def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_traces(
-    spark: SparkSession, data_dir: str, sensors: Sequence[str] = ("p2", "t50")
+    spark: SparkSession,
+    data_dir: str,
+    sensors: Sequence[str] = ("p2", "t50"),
+    units: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Give chosen sensors' values by cycle for every failed unit, tagged dead or active."""
+    """Give chosen sensors' values by cycle for every failed unit, tagged dead or active.
+
+    ``units`` narrows the result. Whether a sensor is dead is still judged on the whole fleet.
+    """
     failed = failed_fleet(spark, data_dir)
-    return wear.sensor_traces(failed, sensors, profile_channels(failed, sensors).dead)
+    dead = profile_channels(failed, sensors).dead
+    return wear.sensor_traces(filter_units(failed, units), sensors, dead)
 
 
 def degradation_profile(
-    spark: SparkSession, data_dir: str, sensors: Sequence[str] = ("t50",), knee: int = RUL_CAP
+    spark: SparkSession,
+    data_dir: str,
+    sensors: Sequence[str] = ("t50",),
+    knee: int = RUL_CAP,
+    units: Sequence[int] | None = None,
 ) -> DataFrame:
     """Set sensor values against remaining life, marking which side of the knee each lies on."""
-    return wear.degradation_profile(failed_fleet(spark, data_dir), sensors, knee)
+    failed = filter_units(failed_fleet(spark, data_dir), units)
+    return wear.degradation_profile(failed, sensors, knee)
 
 
 def rolling_sensor_std(spark: SparkSession, data_dir: str, window: int = BAND_WINDOW) -> DataFrame:
@@ -71,6 +86,23 @@ def recent_sensor_trends(spark: SparkSession, data_dir: str, window: int = 30) -
     return wear.recent_trends(fleet_in_service(spark, data_dir), sensors, window)
 
 
+def health_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Condense the live sensors into one health value per reading: 1 when healthy, 0 at failure.
+
+    A large ``residual`` marks a reading that ordinary wear doesn't explain. The index is loaded
+    from ``model_path``, or else fitted and saved as ``models/health``.
+    """
+    if model_path:
+        index = HealthIndex.load(spark, model_path)
+    else:
+        index = HealthIndex.fit(*_with_live_sensors(spark, data_dir))
+        index.save(spark, Outputs(spark, output_dir).path("models/health"))
+    scored = index.score(placed(fleet_in_service(spark, data_dir)))
+    return scored.select(*READING_KEYS.columns, "health", "residual")
+
+
 def _pruned_and_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     [pruned] = drop_constant_columns(failed_fleet(spark, data_dir))
     return cap_rul(label_rul(pruned)).drop("row_id")

@@ -1,5 +1,6 @@
 """Fitting single models, and predicting the remaining life of each unit in service."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from wearline.defaults import (
     BOOSTING_RATE,
     BOOSTING_ROUNDS,
     FOREST_DEPTH,
+    FOREST_MEMORY_MB,
     FOREST_TREES,
     SVR_C,
     SVR_EPSILON,
@@ -19,14 +21,18 @@ from wearline.models.base import Learner
 from wearline.models.life import point_to
 from wearline.models.linear import LeastSquares
 from wearline.models.network import fit_window_network
+from wearline.models.risk import FailureRisk
 from wearline.models.scoring import evaluate_model, forecast
+from wearline.models.similarity import forecast_from_similar
 from wearline.models.svr import KernelSVR, LinearSVR
 from wearline.models.training import TrainingSet
 from wearline.models.trees import RandomForest, boosted_trees
 from wearline.operators.evaluation import score_forecast
+from wearline.operators.histories import last_observation
 from wearline.operators.labels import attach_truth, cap_rul, end_of_life, label_from_truth
 from wearline.operators.updates import apply_updates, one_per_cycle
 from wearline.runtime import concurrently, small_frame, stage
+from wearline.schema import TRUE_RUL, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.tables import (
     failed_fleet,
@@ -44,9 +50,17 @@ def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return model.terms(spark)
 
 
-def fit_linear_svr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a linear model under the support-vector loss, save it and give its coefficients."""
-    model = TrainingSet.of(failed_fleet(spark, data_dir)).fit(LinearSVR(), "linear_svr")
+def fit_linear_svr(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_passes: int = 200
+) -> DataFrame:
+    """Fit a linear model under the support-vector loss, save it and give its coefficients.
+
+    It is an error if the objective is still falling after ``max_passes``.
+    """
+    learner = LinearSVR(max_passes=max_passes)
+    model = TrainingSet.of(failed_fleet(spark, data_dir)).fit(learner, "linear_svr")
+    if model.regressor.n_train and not model.regressor.converged:
+        raise ArithmeticError(f"The fit has not converged in {max_passes} passes")
     model.save(spark, Outputs(spark, output_dir).path("models/linear_svr"))
     objective = model.regressor.objective if model.regressor.n_train else 0.0
     return model.terms(spark).withColumn("objective", F.lit(objective))
@@ -92,12 +106,14 @@ def forest_forecast(
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
+    groves: int = 1,
+    memory_mb: int = FOREST_MEMORY_MB,
 ) -> DataFrame:
     """Predict each unit's remaining life with a random forest.
 
     Saves ``models/forest``, writes ``forecast`` and reports its ``errors`` against the truth.
     """
-    learner = RandomForest(trees, depth)
+    learner = RandomForest(trees, depth, groves=groves, memory_mb=memory_mb)
     return _fit_and_forecast(learner, "forest", data_dir, Outputs(spark, output_dir))
 
 
@@ -142,6 +158,36 @@ def window_network_forecast(
     return stored.withColumns({m: F.lit(errors[m]).cast("double") for m in ("rmse", "mae")})
 
 
+def similar_history_forecast(
+    spark: SparkSession, data_dir: str, matches: int = 10, span: int = 30
+) -> DataFrame:
+    """Find the failed units that once looked most like each unit, and predict from their lives.
+
+    The search is approximate, but every listed distance is exact.
+    """
+    failed, in_service = failed_fleet(spark, data_dir), fleet_in_service(spark, data_dir)
+    matched = forecast_from_similar(failed, in_service, matches, span)
+    return attach_truth(matched, service_truth(spark, data_dir))
+
+
+def failure_probability_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizons: Sequence[int] = tuple(range(10, 121, 10)),
+) -> DataFrame:
+    """Give each unit its probability of failing within each horizon, and whether it really did.
+
+    Saves ``models/risk``.
+    """
+    risk = FailureRisk.fit(failed_fleet(spark, data_dir), horizons)
+    risk.save(spark, Outputs(spark, output_dir).path("models/risk"))
+    observed = last_observation(fleet_in_service(spark, data_dir), list(risk.ranges))
+    predicted = risk.predict(attach_truth(observed, service_truth(spark, data_dir)))
+    failed = (F.col(TRUE_RUL) <= F.col("horizon")).alias("failed")
+    return predicted.select(UNIT, "horizon", "probability", failed)
+
+
 def refresh_model_after_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -155,7 +201,7 @@ def refresh_model_after_updates(
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
     deliveries = (failed_fleet(spark, data_dir), failed_fleet_updates(spark, data_dir))
     stored, updates = concurrently(spark, (partial(_reduced, rows) for rows in deliveries))
-    readings = {"before": stored, "after": apply_updates(stored, updates)}
+    readings = {"before": stored, "after": stage(apply_updates(stored, updates))}
 
     def train(version: str) -> tuple[int, int, float | None]:
         model = training.fit_linear(readings[version])
