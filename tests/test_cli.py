@@ -15,6 +15,8 @@ def test_help_lists_every_job(capsys):
 def test_options_take_their_types_from_the_job():
     parse = build_parser().parse_args
     assert parse(["cap_sweep", "data", "--caps", "90", "125"]).caps == [90, 125]
+    assert parse(["sensor_traces", "data", "--units", "24", "31"]).units == [24, 31]
+    assert parse(["upsert_training_readings", "data", "--compact"]).compact is True
     options = parse(["boosted_forecast", "data", "--rate", "0.5", "--output-dir", "out"])
     assert (options.rate, options.rounds, options.output_dir) == (0.5, 100, "out")
 

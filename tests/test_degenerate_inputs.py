@@ -52,6 +52,10 @@ WITHOUT_FEATURES = {
     "forest_feature_importance": 0,
     "model_leaderboard": 4,
     "stream_fleet_status": 1,
+    "health_index": 24,
+    "failure_probability_forecast": 24,
+    "similar_history_forecast": 4,
+    "warned_unit_dossiers": 0,
 }
 
 

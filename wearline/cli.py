@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +41,11 @@ _JOB_MODULES = (
 )
 
 
-def available_jobs() -> dict[str, Job]:
-    """The public functions of ``wearline.plans`` by name."""
+def available_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """The public functions of ``modules``, by default those of ``wearline.plans``, by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
@@ -55,11 +56,11 @@ def read(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     return Outputs(spark, output_dir).read(table)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with its options taken from the job's signature."""
     parser = argparse.ArgumentParser("wearline", description="Remaining-life analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**available_jobs(), "read": read}.items():
+    for name, job in (jobs or {**available_jobs(), "read": read}).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -73,19 +74,24 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return
-    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    flag, kind, many = f"--{parameter.name.replace('_', '-')}", parameter.annotation, False
+    while inner := typing.get_args(kind):
+        kind, many = inner[0], many or typing.get_origin(kind) is Sequence
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=kind,
-        nargs="+" if isinstance(parameter.default, tuple) else None,
+        nargs="+" if many else None,
         default=parameter.default,
         help=None if parameter.default is None else "default: %(default)s",
     )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job named on the command line, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, target = options.pop("job"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.defaults import BAND_WINDOW, WARNING_LEVEL
-from wearline.operators.histories import history_segments
-from wearline.operators.readings import latest_per_key
+from wearline.operators.histories import history_segments, recent_readings
 from wearline.operators.skew import lookup
-from wearline.runtime import materialize
+from wearline.runtime import materialize, stage
 from wearline.schema import PREDICTION, READING_KEYS, Keys
 
 
@@ -42,21 +41,34 @@ def uncertainty_band(
     return history_segments(scored, window, keys).trailing(scored, window, band_columns)
 
 
-def most_urgent(banded: DataFrame, n: int = 20, keys: Keys = READING_KEYS) -> DataFrame:
-    """The ``n`` units whose latest band reaches lowest, ranked."""
-    cautious = F.coalesce("band_low", PREDICTION).alias("cautious_rul")
-    predicted = banded.dropna(subset=PREDICTION).select(*keys.columns, PREDICTION, cautious)
+def most_urgent(
+    scored: DataFrame, n: int = 20, window: int = BAND_WINDOW, keys: Keys = READING_KEYS
+) -> DataFrame:
+    """The ``n`` units whose band reaches lowest at their latest prediction, ranked.
+
+    Only the ``window`` readings that make up that band are put in order for each unit.
+    """
+    position, prediction = F.struct(*keys.order), F.col(PREDICTION)
+    predicted = scored.where(prediction.isNotNull())
+    ends = predicted.groupBy(*keys.unit).agg(F.max(position).alias("_end"))
+    so_far = lookup(scored, materialize(ends), keys.unit).where(position <= F.col("_end"))
+    latest = F.max_by(prediction, position)
+    bands = recent_readings(so_far, window, keys)
+    units = bands.groupBy(*keys.unit).agg(
+        F.max(keys.cycle).alias(keys.cycle),
+        latest.alias(PREDICTION),
+        (latest - F.zeroifnull(F.stddev_samp(prediction))).alias("cautious_rul"),
+    )
     order = ("cautious_rul", *keys.unit)
-    urgent = latest_per_key(predicted, keys.unit, keys.order).orderBy(*order).limit(n)
     rank_no = F.row_number().over(Window.orderBy(*order)).alias("rank_no")
-    return urgent.select(rank_no, *keys.unit_cycle, PREDICTION, "cautious_rul")
+    return units.orderBy(*order).limit(n).select(rank_no, "*")
 
 
 def warning_episodes(
     scored: DataFrame, level: float = WARNING_LEVEL, keys: Keys = READING_KEYS
 ) -> DataFrame:
     """One row per unbroken run of warnings. Readings without a prediction don't break a run."""
-    predicted = materialize(scored.select(*keys.columns, PREDICTION)).dropna(subset=PREDICTION)
+    predicted = stage(scored.select(*keys.columns, PREDICTION)).dropna(subset=PREDICTION)
     segments = history_segments(predicted, 2, keys)
     warning = warns(level)
     marked = segments.trailing(
@@ -82,7 +94,7 @@ def warning_lead_times(
     scored: DataFrame, level: float = WARNING_LEVEL, keys: Keys = READING_KEYS
 ) -> DataFrame:
     """Per failed unit: when it was first warned, the notice that gave, and later retractions."""
-    flags = materialize(scored.select(*keys.unit_cycle, warns(level).alias("warning")))
+    flags = stage(scored.select(*keys.unit_cycle, warns(level).alias("warning")))
     cycle, warning, first = F.col(keys.cycle), F.col("warning"), F.col("first_warning_cycle")
     onsets = flags.where(warning).groupBy(*keys.unit).agg(F.min(cycle).alias("first_warning_cycle"))
     return (

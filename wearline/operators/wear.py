@@ -12,7 +12,9 @@ from wearline.operators.labels import cap_rul, capped, label_rul
 from wearline.operators.profile import summarise_columns
 from wearline.operators.quantiles import NORMAL_RANGE, approx_quantiles
 from wearline.operators.readings import cells, one_row_per_column, placed
-from wearline.schema import READING_KEYS, RUL, Keys
+from wearline.operators.skew import lookup
+from wearline.runtime import materialize
+from wearline.schema import PREDICTION, READING_KEYS, RUL, Keys
 
 KNEE_CANDIDATES = tuple(range(20, 201, 5))
 
@@ -65,6 +67,28 @@ def wear_curves(failed: DataFrame, sensors: Sequence[str], keys: Keys = READING_
     )
 
 
+def beside_wear_curves(
+    readings: DataFrame, curves: DataFrame, sensors: Sequence[str], keys: Keys = READING_KEYS
+) -> DataFrame:
+    """Each sensor value beside the ``wear_curves`` at the reading's estimated remaining life.
+
+    The estimate counts back from the ``prediction`` and ``last_cycle`` that ``readings`` carry.
+    """
+    left = F.when(F.col(PREDICTION) < 0, 0).otherwise(F.floor(PREDICTION))
+    dated = readings.withColumn(RUL, F.try_add(left, F.try_subtract("last_cycle", keys.cycle)))
+    values = cells(placed(dated, keys), sensors, "sensor", [*keys.columns, RUL])
+    return lookup(values, materialize(curves), ["sensor", RUL], "left").select(
+        *keys.sequence,
+        "sensor",
+        *keys.unit_cycle,
+        F.col(RUL).alias("estimated_rul"),
+        F.col("value").alias("reading"),
+        F.zeroifnull("n_units").alias("fleet_units"),
+        F.col("mean_level").alias("fleet_mean"),
+        F.col("std_level").alias("fleet_std"),
+    )
+
+
 def with_wear_stage(
     failed: DataFrame, width: int = 10, cap: int = RUL_CAP, keys: Keys = READING_KEYS
 ) -> DataFrame:

@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.defaults import WARNING_LEVEL
+from wearline.defaults import BAND_WINDOW, CANDIDATE_LEVELS, WARNING_LEVEL
 from wearline.models import explanations, scoring
-from wearline.models.life import LifeModel
+from wearline.models.life import Model, load_model
 from wearline.models.training import TrainingSet, fit_linear
-from wearline.operators import evaluation, trajectories
+from wearline.operators import evaluation, trajectories, wear
 from wearline.operators.labels import end_of_life, label_from_truth
 from wearline.operators.lifespans import forecast_from_age, unit_lifespans
-from wearline.runtime import materialize
+from wearline.operators.profile import profile_channels
+from wearline.operators.readings import filter_units
+from wearline.operators.skew import sparse_lookup
+from wearline.runtime import materialize, stage
 from wearline.schema import PREDICTION, TRUE_RUL, UNIT
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service, has_table, service_truth
@@ -50,14 +53,18 @@ def score_trajectories(
     output_dir: str | None = None,
     model_path: str | None = None,
     level: int = WARNING_LEVEL,
+    window: int = BAND_WINDOW,
+    units: Sequence[int] | None = None,
 ) -> DataFrame:
     """Predict remaining life at every reading in service, with band, warning and end of life.
 
-    Writes ``trajectories``. Without a truth table, failure cycles are null.
+    Writes ``trajectories``, of all units or of the given ``units``. Without a truth table, failure
+    cycles are null.
     """
     model = _model(spark, data_dir, model_path)
     truth = service_truth(spark, data_dir) if has_table(spark, data_dir, "test_truth") else None
-    scored = scoring.score_trajectories(model, fleet_in_service(spark, data_dir), truth, level)
+    in_service = filter_units(fleet_in_service(spark, data_dir), units)
+    scored = scoring.score_trajectories(model, in_service, truth, level, window)
     return Outputs(spark, output_dir).write("trajectories", scored)
 
 
@@ -66,8 +73,7 @@ def most_urgent_units(
 ) -> DataFrame:
     """List the units to inspect first, by the low edge of their latest prediction band."""
     model = _model(spark, data_dir, model_path)
-    banded = scoring.trajectories(model, fleet_in_service(spark, data_dir))
-    return trajectories.most_urgent(banded, n)
+    return trajectories.most_urgent(model.score_readings(fleet_in_service(spark, data_dir)), n)
 
 
 def warning_causes(spark: SparkSession, data_dir: str, level: int = WARNING_LEVEL) -> DataFrame:
@@ -76,12 +82,38 @@ def warning_causes(spark: SparkSession, data_dir: str, level: int = WARNING_LEVE
     return explanations.warning_causes(training, fleet_in_service(spark, data_dir), level)
 
 
+def warned_unit_dossiers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    level: int = WARNING_LEVEL,
+    units: Sequence[int] | None = None,
+) -> DataFrame:
+    """Set each warned unit's sensor histories beside the failed fleet's at the same life left.
+
+    ``units`` may name others than the warned ones. Writes ``dossiers`` and their ``trajectories``.
+    """
+    model, failed = _model(spark, data_dir, model_path), failed_fleet(spark, data_dir)
+    in_service = filter_units(fleet_in_service(spark, data_dir), units)
+    chosen = model.forecast(in_service)
+    if units is None:
+        chosen = chosen.where(trajectories.warns(level))
+    histories = stage(sparse_lookup(in_service, materialize(chosen), [UNIT]))
+    sensors = profile_channels(failed).live_sensors
+    tables = {
+        "dossiers": wear.beside_wear_curves(histories, wear.wear_curves(failed, sensors), sensors),
+        "trajectories": scoring.trajectories(model, histories.select(in_service.columns), level),
+    }
+    return Outputs(spark, output_dir).write_all(tables)[0]
+
+
 def warning_episodes(
     spark: SparkSession, data_dir: str, model_path: str | None = None, level: int = WARNING_LEVEL
 ) -> DataFrame:
     """Condense the warnings of units in service into episodes, and tell which are still open."""
     model = _model(spark, data_dir, model_path)
-    scored = scoring.score_readings(model, fleet_in_service(spark, data_dir))
+    scored = model.score_readings(fleet_in_service(spark, data_dir))
     return trajectories.warning_episodes(scored, level)
 
 
@@ -90,7 +122,7 @@ def warning_lead_times(
 ) -> DataFrame:
     """Replay the failed fleet to see how many cycles of notice the warning would have given."""
     model = _model(spark, data_dir, model_path)
-    scored = scoring.score_readings(model, failed_fleet(spark, data_dir))
+    scored = model.score_readings(failed_fleet(spark, data_dir))
     return trajectories.warning_lead_times(scored, level)
 
 
@@ -98,7 +130,7 @@ def warning_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
     model_path: str | None = None,
-    levels: Sequence[int] = tuple(range(10, 61, 5)),
+    levels: Sequence[int] = CANDIDATE_LEVELS,
 ) -> DataFrame:
     """Weigh missed failures against false alarms for a range of warning levels."""
     forecast = _forecast(spark, data_dir, _model(spark, data_dir, model_path))
@@ -120,7 +152,7 @@ def approx_prediction_intervals(
 ) -> DataFrame:
     """Turn predictions into ranges: the life that really remained at each predicted amount."""
     in_service = fleet_in_service(spark, data_dir)
-    scored = scoring.score_readings(_model(spark, data_dir, model_path), in_service)
+    scored = _model(spark, data_dir, model_path).score_readings(in_service)
     ends = end_of_life(in_service, service_truth(spark, data_dir))
     return evaluation.prediction_intervals(label_from_truth(scored, ends))
 
@@ -139,12 +171,12 @@ def gain_over_age_baseline(
     return evaluation.compare_forecasts(both, ["sensors", "age"])
 
 
-def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> LifeModel:
+def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> Model:
     if model_path is None:
         return fit_linear(failed_fleet(spark, data_dir))
-    return LifeModel.load(spark, model_path)
+    return load_model(spark, model_path)
 
 
-def _forecast(spark: SparkSession, data_dir: str, model: LifeModel) -> DataFrame:
+def _forecast(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
     return scoring.forecast(model, in_service, truth)

@@ -27,6 +27,23 @@ SELECT (row_number() OVER (ORDER BY cautious_rul, unit_number))::INTEGER AS rank
        unit_number, time_cycles, prediction, cautious_rul
 FROM latest QUALIFY rank_no <= 20"""
 
+WARNED_UNIT_DOSSIERS = f"""{_SCORED},
+levels AS (
+    SELECT channel, unit_number, life_left, avg(x) AS level FROM ({cells("histories")})
+    WHERE x IS NOT NULL GROUP BY ALL),
+curves AS (
+    SELECT channel, life_left AS estimated_rul, count(*) AS n, avg(level) AS fleet_mean,
+           IF(stddev_samp(level) < 1e-9, 0, stddev_samp(level)) AS fleet_std
+    FROM levels GROUP BY channel, life_left),
+chosen AS (
+    SELECT in_service.*,
+           greatest(0, floor(prediction))::BIGINT + last_cycle - time_cycles AS estimated_rul
+    FROM in_service JOIN forecast USING (unit_number) WHERE prediction <= 30)
+SELECT row_id, channel AS sensor, unit_number, time_cycles, estimated_rul, x AS reading,
+       coalesce(n, 0) AS fleet_units, fleet_mean, fleet_std
+FROM ({cells("chosen")}) JOIN live_sensors USING (channel)
+     LEFT JOIN curves USING (channel, estimated_rul)"""
+
 WARNING_EPISODES = f"""{_SCORED},
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY unit_number ORDER BY time_cycles, row_id) AS place,

@@ -1,23 +1,43 @@
 """Whole studies: from inputs to a leaderboard, a saved winner and scored histories."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.defaults import BOOSTING_ROUNDS, FOREST_TREES
+from wearline.defaults import (
+    BAND_WINDOW,
+    BOOSTING_ROUNDS,
+    CANDIDATE_CAPS,
+    CANDIDATE_LEVELS,
+    FOREST_TREES,
+    RUL_CAP,
+    WARNING_LEVEL,
+)
 from wearline.models import per_dataset
+from wearline.models.experiments import sweep_caps
 from wearline.models.life import LifeModel
-from wearline.models.scoring import score_trajectories, trajectories
+from wearline.models.linear import LeastSquares
+from wearline.models.scoring import forecast, score_trajectories, trajectories
 from wearline.models.selection import BEST_MODEL, compare_models
 from wearline.models.training import TrainingSet, standard_candidates
 from wearline.operators import lifespans, profile
 from wearline.operators.correlation import rank_correlations
+from wearline.operators.evaluation import sweep_warning_levels
 from wearline.operators.labels import cap_rul, label_rul
 from wearline.operators.profile import ChannelProfile
 from wearline.operators.readings import stack_named
 from wearline.runtime import concurrently
-from wearline.schema import CYCLE, DELIVERY_KEYS, READING_COLUMNS, READING_KEYS, RUL, UNIT
+from wearline.schema import (
+    CYCLE,
+    DELIVERY_KEYS,
+    PREDICTION,
+    READING_COLUMNS,
+    READING_KEYS,
+    RUL,
+    UNIT,
+)
 from wearline.sources.store import Outputs
 from wearline.sources.tables import failed_fleet, fleet_in_service, service_truth
 from wearline.sources.text import SPLITS, load_telemetry, load_truth
@@ -29,6 +49,7 @@ def model_leaderboard(
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
     rounds: int = BOOSTING_ROUNDS,
+    cap: int = RUL_CAP,
 ) -> DataFrame:
     """Train four kinds of regressor on the failed fleet, compare them in service, keep the best.
 
@@ -37,7 +58,7 @@ def model_leaderboard(
     """
     return compare_models(
         standard_candidates(trees, rounds),
-        TrainingSet.of(failed_fleet(spark, data_dir)),
+        TrainingSet.of(failed_fleet(spark, data_dir), cap),
         fleet_in_service(spark, data_dir),
         service_truth(spark, data_dir),
         Outputs(spark, output_dir),
@@ -50,15 +71,18 @@ def best_model_trajectories(
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
     rounds: int = BOOSTING_ROUNDS,
+    cap: int = RUL_CAP,
+    level: int = WARNING_LEVEL,
+    window: int = BAND_WINDOW,
 ) -> DataFrame:
     """Score every reading in service with the leaderboard's saved winner, with band and warning.
 
     Writes ``trajectories``, beside all that ``model_leaderboard`` does.
     """
     outputs = Outputs(spark, output_dir)
-    model_leaderboard(spark, data_dir, outputs.folder, trees, rounds)
+    model_leaderboard(spark, data_dir, outputs.folder, trees, rounds, cap)
     winner = LifeModel.load(spark, outputs.path(BEST_MODEL))
-    scored = trajectories(winner, fleet_in_service(spark, data_dir))
+    scored = trajectories(winner, fleet_in_service(spark, data_dir), level, window)
     figures = scored.drop(*READING_KEYS.columns).columns
     named = scored.select(*READING_KEYS.columns, F.lit(winner.name).alias("model_name"), *figures)
     return outputs.write("trajectories", named)
@@ -70,6 +94,9 @@ def rul_study_from_files(
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
     rounds: int = BOOSTING_ROUNDS,
+    cap: int = RUL_CAP,
+    level: int = WARNING_LEVEL,
+    window: int = BAND_WINDOW,
 ) -> DataFrame:
     """Run the whole study on all deliveries pooled, from raw text to the leaderboard.
 
@@ -78,20 +105,63 @@ def rul_study_from_files(
     """
     outputs, keys = Outputs(spark, output_dir), DELIVERY_KEYS
     failed, in_service, truth = _load_deliveries(data_dir, outputs)
-    training, candidates = TrainingSet.of(failed, keys=keys), standard_candidates(trees, rounds)
+    training, candidates = TrainingSet.of(failed, cap, keys), standard_candidates(trees, rounds)
     steps = [
         partial(compare_models, candidates, training, in_service, truth, outputs, keys),
         partial(_describe_inputs, failed, in_service, truth, training.profile, outputs),
-        partial(_describe_lives, failed, training.profile, outputs),
+        partial(_describe_lives, failed, training.profile, cap, outputs),
     ]
     board, *_ = concurrently(spark, steps)
     winner = LifeModel.load(spark, outputs.path(BEST_MODEL))
-    outputs.write("trajectories", score_trajectories(winner, in_service, truth, keys=keys))
+    scored = score_trajectories(winner, in_service, truth, level, window, keys)
+    outputs.write("trajectories", scored)
     return board
 
 
+def tuned_warning_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cap: int | None = None,
+    level: int | None = None,
+    window: int = BAND_WINDOW,
+) -> DataFrame:
+    """Choose label cap and warning level from the data, and score every reading with them.
+
+    A ``cap`` that isn't given is the one with the lowest error in service. A ``level`` that isn't
+    given is the highest with the fewest missed failures plus false alarms. Without any unit to
+    judge by, the defaults hold. Writes ``cap_errors`` and ``level_errors`` for what was tried, and
+    ``trajectories``; saves ``models/linear`` with the three settings.
+    """
+    outputs, failed = Outputs(spark, output_dir), failed_fleet(spark, data_dir)
+    in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
+    if cap is None:
+        tried = outputs.write("cap_errors", sweep_caps(failed, in_service, truth, CANDIDATE_CAPS))
+        best = tried.where("is_best AND n_units > 0").first()
+        cap = best.label_cap if best else RUL_CAP
+    model = TrainingSet.of(failed, cap).fit(LeastSquares(), "linear")
+    if level is None:
+        errors = sweep_warning_levels(forecast(model, in_service, truth), CANDIDATE_LEVELS)
+        tried = outputs.write("level_errors", errors)
+        judged = tried.where("n_caught + n_missed + n_false + n_quiet > 0")
+        best = judged.orderBy(F.expr("n_missed + n_false"), F.desc("warning_level")).first()
+        level = best.warning_level if best else WARNING_LEVEL
+    model = replace(model, settings={"cap": cap, "level": level, "window": window})
+    model.save(spark, outputs.path("models/linear"))
+    scored = trajectories(model, in_service, level, window).select(
+        *READING_KEYS.columns,
+        F.lit(cap).alias("label_cap"),
+        F.lit(level).alias("warning_level"),
+        PREDICTION,
+        "band_low",
+        "band_high",
+        "warning",
+    )
+    return outputs.write("trajectories", scored)
+
+
 def linear_study_per_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = RUL_CAP
 ) -> DataFrame:
     """Run a linear study for every delivered dataset alone, with its own dead channels and scores.
 
@@ -99,7 +169,7 @@ def linear_study_per_dataset(
     """
     outputs = Outputs(spark, output_dir)
     failed, in_service, truth = _load_deliveries(data_dir, outputs)
-    models = outputs.write("dataset_models", per_dataset.fit_per_dataset(failed))
+    models = outputs.write("dataset_models", per_dataset.fit_per_dataset(failed, cap))
     forecast = per_dataset.forecast_per_dataset(models, in_service, truth)
     return per_dataset.score_per_dataset(models, outputs.write("predictions", forecast))
 
@@ -127,11 +197,13 @@ def _describe_inputs(
     outputs.report("channels", dead=channels.dead, features=channels.live)
 
 
-def _describe_lives(failed: DataFrame, channels: ChannelProfile, outputs: Outputs) -> None:
+def _describe_lives(
+    failed: DataFrame, channels: ChannelProfile, cap: int, outputs: Outputs
+) -> None:
     lives = outputs.write("profile/lifespans", lifespans.unit_lifespans(failed, DELIVERY_KEYS))
     histogram = lifespans.lifespan_histogram(lives, empty_bins=False)
     outputs.write("profile/lifespan_histogram", histogram)
     outputs.report("lifespans", **lifespans.lifespan_summary(lives).first().asDict())
-    labelled = cap_rul(label_rul(failed, DELIVERY_KEYS))
+    labelled = cap_rul(label_rul(failed, DELIVERY_KEYS), cap)
     ranked = rank_correlations(labelled, [UNIT, CYCLE, *channels.live, RUL])
     outputs.write("profile/label_correlations", ranked)

@@ -3,6 +3,7 @@
 from wearline.plans.shared_sql import (
     DELIVERIES,
     ERRORS,
+    LAST_FIVE,
     PREDICT,
     R_SQUARED,
     each,
@@ -10,6 +11,24 @@ from wearline.plans.shared_sql import (
     least_squares,
     pick,
 )
+from wearline.plans.tuning_sql import FITS_BY_CAP
+
+TUNED_WARNING_STUDY = f"""{FITS_BY_CAP},
+best_cap AS (
+    SELECT coalesce(first(label_cap ORDER BY rmse, label_cap), 120) AS model
+    FROM errors WHERE n_units > 0),
+mistakes AS (
+    SELECT level, count_if((prediction <= level) <> (true_rul <= 30)) AS n
+    FROM (SELECT *, unnest(range(10, 61, 5)) AS level FROM predicted JOIN best_cap USING (model))
+    WHERE prediction - true_rul IS NOT NULL GROUP BY level),
+best_level AS (SELECT coalesce(first(level ORDER BY n, level DESC), 30)::INTEGER FROM mistakes),
+readings AS (SELECT *, (FROM best_cap) AS model, {pick()} AS x FROM in_service)
+SELECT row_id, unit_number, time_cycles, model AS label_cap, warning_level, prediction,
+       prediction - stddev_samp(prediction) OVER ({LAST_FIVE}) AS band_low,
+       prediction + stddev_samp(prediction) OVER ({LAST_FIVE}) AS band_high,
+       prediction <= warning_level AS warning
+FROM (SELECT *, {PREDICT} AS prediction, (FROM best_level) AS warning_level
+      FROM readings LEFT JOIN fit USING (model))"""
 
 _LABEL = "least(120, max(time_cycles) OVER (PARTITION BY dataset, unit_number) - time_cycles)"
 _LIVE_POSITIONS = f"list_where(range(1, 25), [{each('count(DISTINCT {0}) > 1')}]) AS positions"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.defaults import BOOSTING_ROUNDS, FOREST_TREES
+from wearline.defaults import BOOSTING_ROUNDS, CANDIDATE_CAPS, FOREST_TREES
 from wearline.models import experiments, tree_experiments
 from wearline.models.training import TrainingSet
 from wearline.models.trees import RandomForest, boosted_trees
@@ -13,7 +13,7 @@ from wearline.sources.tables import failed_fleet, fleet_in_service, service_trut
 
 
 def cap_sweep(
-    spark: SparkSession, data_dir: str, caps: Sequence[int] = (60, 80, 100, 120, 140, 160, 180)
+    spark: SparkSession, data_dir: str, caps: Sequence[int] = CANDIDATE_CAPS
 ) -> DataFrame:
     """Compare label caps by the test error of the linear model that each gives."""
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
@@ -42,7 +42,10 @@ def forward_feature_selection(
 def boosting_round_curve(
     spark: SparkSession, data_dir: str, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
-    """Show training and validation error after each boosting round, to see which are worthwhile."""
+    """Show training and validation error after each boosting round, to see which are worthwhile.
+
+    The first tree has full weight, so the curve starts at its error and not near the mean's.
+    """
     training = TrainingSet.of(failed_fleet(spark, data_dir))
     return tree_experiments.boosting_curve(training, boosted_trees(rounds))
 

@@ -7,14 +7,17 @@ _CAPPED_SAMPLES = f"""
 SELECT model, x, least(model, life_left) AS y
 FROM (SELECT {_CAPS}, {pick()} AS x, life_left FROM histories)"""
 
-CAP_SWEEP = f"""{FLEETS}, {least_squares("fit", _CAPPED_SAMPLES)},
+# Defines one ``fit`` per cap, what each has ``predicted`` per unit, and their ``errors``.
+FITS_BY_CAP = f"""{FLEETS}, {least_squares("fit", _CAPPED_SAMPLES)},
 predicted AS (
     SELECT model, {PREDICT} AS prediction, true_rul
     FROM (SELECT {_CAPS}, {pick()} AS x, unit_number FROM observed)
          JOIN fit USING (model) JOIN truth USING (unit_number)),
 errors AS (
     SELECT model AS label_cap, count(prediction - true_rul) AS n_units, {ERRORS}
-    FROM (SELECT {_CAPS}) LEFT JOIN predicted USING (model) GROUP BY ALL)
+    FROM (SELECT {_CAPS}) LEFT JOIN predicted USING (model) GROUP BY ALL)"""
+
+CAP_SWEEP = f"""{FITS_BY_CAP}
 SELECT *, row_number() OVER (ORDER BY rmse NULLS LAST, label_cap) = 1 AS is_best FROM errors"""
 
 _OTHER_FOLDS = """
