@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.sqltext import quoted
+from wearline.operators.profile import summarise_columns
 from wearline.operators.reduction import reduce_rows
 from wearline.runtime import small_frame
 from wearline.schema import RUL
@@ -34,14 +36,19 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str = RUL) -> DataFrame:
     """Rank ``columns`` by signed correlation with the ``target`` among them, undefined last."""
-    with_target = correlation_matrix(rows, columns).where(F.col("column_b") == target)
+    # Plain aggregates suffice for one row of the matrix. Equal values give squares of exactly 0.
+    sums = {
+        "products": "regr_sxy({0}, {1})",
+        "squares": "regr_syy({0}, {1})",
+        "target_squares": "regr_sxx({0}, {1})",
+    }
+    pairs = summarise_columns(rows, columns, sums, arguments=lambda _: [quoted(target)])
+    ratio = F.expr("try_divide(products, sqrt(squares * target_squares))")
+    correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     # Correlations that differ only by rounding noise are a tie.
-    strongest_first = Window.orderBy(F.round("correlation", 12).desc_nulls_last(), "column_a")
-    return with_target.select(
-        F.row_number().over(strongest_first).alias("rank_no"),
-        F.col("column_a").alias("column_name"),
-        "correlation",
-    )
+    strongest_first = Window.orderBy(F.round(correlation, 12).desc_nulls_last(), "column_name")
+    rank_no = F.row_number().over(strongest_first).alias("rank_no")
+    return pairs.select(rank_no, "column_name", correlation.alias("correlation"))
 
 
 def _pair_moments(matrix: np.ndarray) -> np.ndarray:
