@@ -1,7 +1,8 @@
 """Ordered rules of threshold conditions, learned by sequential covering and run as a CASE WHEN.
 
 Each rule is grown on two thirds of the uncovered examples by information gain and pruned on the
-other third, as in Cohen, "Fast Effective Rule Induction", 1995.
+other third, as in Cohen, "Fast Effective Rule Induction", 1995. One split can be unlucky, so every
+rule is the most precise that several splits give.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from wearline.defaults import SEED
 
 Examples = Mapping[str, np.ndarray]
 
+# Longer rules and lists would fit noise, and nobody would read them.
+MAX_CONDITIONS = 5
+MAX_RULES = 50
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -54,21 +59,26 @@ class DecisionList:
         positive: np.ndarray,
         min_precision: float = 0.8,
         min_cover: int = 3,
+        splits: int = 8,
         seed: int = SEED,
     ) -> DecisionList:
         """Add rules while one covers ``min_cover`` further positives with ``min_precision``."""
         random, rules = np.random.default_rng(seed), []
-        while positive.sum() >= min_cover and not positive.all():
-            growing = _two_thirds(positive, random)
-            grown = _grow(_subset(examples, growing), positive[growing])
-            if not grown:
-                break
-            rule = _prune(grown, _subset(examples, ~growing), positive[~growing])
-            covered = _covers(rule, examples)
-            if positive[covered].sum() < max(min_cover, min_precision * covered.sum()):
+        while len(rules) < MAX_RULES and positive.sum() >= min_cover:
+            offers = []
+            for growing in (_two_thirds(positive, random) for _ in range(splits)):
+                if grown := _grow(_subset(examples, growing), positive[growing]):
+                    rule = _prune(grown, _subset(examples, ~growing), positive[~growing])
+                    covered = positive[_covers(rule, examples)]
+                    if covered.sum() >= max(min_cover, min_precision * len(covered)):
+                        # Every condition costs as much as a wrong example.
+                        offers.append((covered.sum() / (len(covered) + len(rule)), rule))
+            if not offers:
                 break
+            _, rule = max(offers, key=operator.itemgetter(0))
             rules.append(rule)
-            examples, positive = _subset(examples, ~covered), positive[~covered]
+            left = ~_covers(rule, examples)
+            examples, positive = _subset(examples, left), positive[left]
         return cls(tuple(rules))
 
     def fired(self, features: Mapping[str, Column]) -> Column:
@@ -106,7 +116,7 @@ def _two_thirds(positive: np.ndarray, random: np.random.Generator) -> np.ndarray
 def _grow(examples: Examples, positive: np.ndarray) -> Rule:
     """Add the condition with the highest gain until no negative example is covered."""
     rule = []
-    while not positive.all():
+    while len(rule) < MAX_CONDITIONS and not positive.all():
         offers = [
             offer
             for name, values in examples.items()

@@ -55,11 +55,6 @@ def matching(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_sem
     return rows.join(F.broadcast(keys) if keys.count() <= most else keys, key == F.col(name), how)
 
 
-def uniform(*columns: Column | str) -> Column:
-    """A number in [0, 1) that looks random and depends on the columns alone."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
-
-
 def bounded_sample(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
     """The ``max_rows`` rows with the lowest ``draw`` in [0, 1), or all if there are fewer."""
     # Thinning first keeps every task from sending its own ``max_rows`` to the final merge.

@@ -5,6 +5,9 @@ balancing takes those nearest to one copy each: it minimises sum(r log r - r + 1
 an exponential tilt, r = min(max_copies, exp(tilt * size)), with one multiplier per source, and the
 multipliers minimise a convex dual (Hainmueller, "Entropy Balancing for Causal Effects", 2012).
 So as few documents as possible are dropped or repeated, and long ones are the first to be.
+
+Documents are only aggregated and never shuffled or ordered, so a hot source costs nothing extra.
+Only the table of sources, with one row each, is sorted in one place to share out the targets.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import SEED
-from wearline.llm.frames import attach, spare_name, uniform
+from wearline.functions.statistics import uniform
+from wearline.llm.frames import attach, spare_name
 from wearline.runtime import stage
 
 _TOLERANCE = 1e-6

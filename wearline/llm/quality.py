@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions.statistics import uniform
 from wearline.llm.decision_list import DecisionList
-from wearline.llm.frames import bounded_sample, uniform, with_fields
+from wearline.llm.frames import bounded_sample, with_fields
 from wearline.llm.tasks import map_texts
 from wearline.llm.words import ODD, HashSet, Words, byte_class
 from wearline.runtime import stage

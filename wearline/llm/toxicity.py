@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import attach, bounded_sample, spare_name, uniform
+from wearline.functions.statistics import uniform
+from wearline.llm.frames import attach, bounded_sample, spare_name
 from wearline.llm.tasks import map_texts, readable, share
 from wearline.llm.text_cnn import CnnSettings, TextCnn
 from wearline.runtime import stage
