@@ -47,10 +47,10 @@ def _blocked(name: str, template: str, words: str) -> list[UrlRule]:
 
 # Kinds of address that seldom hold prose worth training on.
 LOW_VALUE_RULES = (
-    *_blocked("spam_host", "*[.-]{}[.-]*/**", "spam linkfarm link-farm clickbait warez viagra"),
-    *_blocked("gambling_host", "*[.-]{}*/**", "casino poker betting jackpot"),
-    *_blocked("adult_host", "*[.-]{}*/**", "porn xxx"),
-    *_blocked("advertising_host", ".{}.*.*/**", "ad ads adserver banner tracker"),
+    *_blocked("spam_host", "*[.-]{}[.-]*/**", "spam linkfarm clickbait warez viagra pills"),
+    *_blocked("gambling_host", "*[.-]{}[.-]*/**", "casino casinos poker bet bets betting jackpot"),
+    *_blocked("adult_host", "*[.-]{}*/**", "porn xxx adult[.-]"),
+    *_blocked("advertising_host", ".{}[.-]*.*/**", "ads adserver banner tracker"),
     *_blocked("numeric_host", ".[0-9]*.[0-9]*.[0-9]*.{}/**", "[0-9] [0-9][0-9] [12][0-9][0-9]"),
     *_blocked("account_page", "**/{}", "login logout signin signup cart checkout wp-login.php"),
     *_blocked("account_page", "**/{}/**", "login signin cart checkout wp-admin cgi-bin"),
