@@ -16,7 +16,7 @@ from wearline.defaults import SEED
 from wearline.llm.words import ODD, Words, as_lists, distinct_per_text, scramble
 
 SKETCH = "fingerprint binary, n_shingles long, signature array<int>"
-SKETCH_WITH_SET = f"{SKETCH}, shingles binary"
+SKETCH_WITH_SET = f"{SKETCH}, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,8 @@ class MinHash:
     def sketch(self, texts: pa.Array, with_set: bool = False) -> pa.Array:
         """A 128-bit fingerprint of each text's set (null if empty), its size and its signature."""
         shingles, bounds = self._shingle_sets(texts)
-        sets = [shingles[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
-        digests = [xxhash.xxh3_128_digest(each) if each else None for each in sets]
+        sets = (shingles[start:end] for start, end in pairwise(bounds.tolist()))
+        digests = [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets]
         signatures = self._signatures(shingles, bounds).view(np.int32).ravel()
         fields = {
             "fingerprint": pa.array(digests, pa.binary()),
@@ -58,7 +58,7 @@ class MinHash:
             "signature": as_lists(signatures, np.arange(len(bounds)) * self.coordinates),
         }
         if with_set:
-            fields["shingles"] = pa.array(sets, pa.binary())
+            fields["shingles"] = as_lists(shingles.view(np.int64), bounds)
         return pa.StructArray.from_arrays(fields.values(), fields)
 
     def similar(self, overlap, size, other_size):
@@ -104,7 +104,7 @@ class Tile:
 
     def __init__(self, rows: pa.Table, minhash: MinHash):
         self._minhash = minhash
-        values = rows["signature"].combine_chunks().flatten().to_numpy()
+        values = pc.list_flatten(rows["signature"]).to_numpy()
         self._signatures = values.reshape(len(rows), minhash.coordinates)
         self._prefixes = rows["prefix"].to_numpy()
         self._tokens = self._signatures + (np.arange(minhash.coordinates) << 32)
@@ -112,9 +112,9 @@ class Tile:
         self._sorted_tokens = self._tokens.ravel()[order]
         self._postings = order // minhash.coordinates
 
-        sets = [np.frombuffer(each, np.uint64) for each in rows["shingles"].to_pylist()]
-        self._sizes = np.array([len(each) for each in sets])
-        _, ids, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shingles = pc.list_flatten(rows["shingles"]).to_numpy()
+        self._sizes = pc.list_value_length(rows["shingles"]).to_numpy().astype(np.int64)
+        _, ids, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         # A shingle that no other document here holds can't be part of an overlap.
         numbered = np.split(ids, np.cumsum(self._sizes)[:-1])
         self._shared = [each[holders[each] > 1] for each in numbered]

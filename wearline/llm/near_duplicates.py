@@ -7,14 +7,15 @@
 4. Prefix lists with common members are bundled into *groups*, so that a node's set travels about
    once and not once per list. Tasks count collisions and confirm links on the full sets.
 5. A group too large for a task is cut into blocks, which all get its most typical node. Nodes that
-   reach this anchor are connected and need not meet. The others meet every block of the group.
+   reach this anchor are connected and need not meet. Nodes with too many shingles of their own
+   can't be linked at all. Only the few *strays* that remain meet every block of the group.
 
 Only spanning links leave a task, never all pairs, and no link that changes a group is lost.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.components import connected_components
@@ -154,6 +155,7 @@ def _with_sets(
             "group",
             "node",
             "typicality",
+            "n_shingles",
             (F.col("n_shingles") + minhash.coordinates).alias("size"),
             prefix.alias("prefix"),
             "signature",
@@ -183,14 +185,45 @@ def _links(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     if large.isEmpty():
         return within.select("node", "root")
     states = lookup(within, large.select("group"), ["group"]).select("group", "node", "anchored")
-    across = _connect_tiles(_across_blocks(members, stage(states.distinct()), block_size), minhash)
+    linkable = _linkable(stage(members.join(states.distinct(), ["group", "node"])), minhash.percent)
+    across = _connect_tiles(_across_blocks(linkable, block_size), minhash)
     return within.union(across).select("node", "root")
 
 
-def _across_blocks(members: DataFrame, states: DataFrame, block_size: int) -> DataFrame:
+def _linkable(members: DataFrame, percent: int) -> DataFrame:
+    """Leave out the members that provably have no partner in their group.
+
+    An overlap holds only shingles that some other member has too, and their number limits the size
+    of a partner: that is a member's *reach*. Partners must lie within each other's reach.
+    """
+    unique = (
+        members.select("group", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("group", "node")
+        .agg(F.count("*").alias("n_unique"))
+    )
+    length = F.col("n_shingles")
+    most_overlap = length - F.zeroifnull("n_unique")
+    reach = F.call_function("div", most_overlap * (100 + percent), F.lit(percent)) - length
+    bounds = stage(
+        members.join(unique, ["group", "node"], "left").select(
+            "group", "node", length.alias("length"), reach.alias("reach")
+        )
+    )
+    # Per group and reach: the longest reach of any member within it.
+    offers = bounds.select("group", F.col("length").alias("size"), F.col("reach").alias("offer"))
+    sizes = offers.union(bounds.select("group", "reach", F.lit(None))).groupBy("group", "size")
+    so_far = F.max(F.max("offer")).over(Window.partitionBy("group").orderBy("size"))
+    best = stage(sizes.agg(so_far.alias("best_offer")).withColumnRenamed("size", "reach"))
+    hopeful = lookup(bounds, best, ["group", "reach"]).where("best_offer >= length")
+    return members.join(stage(hopeful.select("group", "node")), ["group", "node"])
+
+
+def _across_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which each block of strays, the nodes that missed the anchor, meets all blocks."""
     anchored, size = F.col("anchored"), F.col("size")
-    members = members.join(states, ["group", "node"])
     counts = stage(
         members.groupBy("group")
         .agg(
