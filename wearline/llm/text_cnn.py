@@ -59,7 +59,7 @@ class TextCnn:
             return network
         documents = [
             keys[start:end]
-            for keys, bounds in map(_word_keys, pieces(texts))
+            for keys, bounds in map(word_keys, pieces(texts))
             for start, end in pairwise(bounds)
         ]
         network._start_from(*_word_evidence(documents, labels), random)
@@ -78,7 +78,7 @@ class TextCnn:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        windows, _ = self._strongest_windows(*_word_keys(texts))
+        windows, _ = self._strongest_windows(*word_keys(texts))
         return self._head(windows)[1]
 
     def gradients(
@@ -184,7 +184,7 @@ class _Adam:
             layer -= rate * mean / (np.sqrt(square) + 1e-4)
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word a hash of it and one of its stem, and the bounds of the texts."""
     words = Words.folded(texts)
     return np.column_stack([words.hashes, scramble(words.stems(_STEM_BYTES) + ODD)]), words.bounds
