@@ -87,7 +87,9 @@ class TestStoppedInABatchAndResumedOnAGrownTable:
             job, output_dir = getattr(live, name), root / name
             stopping.add(output_dir)
             with pytest.raises(StreamingQueryException, match="stopped"):
-                job(spark, first_half_dir, str(output_dir))
+                # A job that writes nothing in the first half's later batches is stopped after it.
+                for data_dir in (first_half_dir, awkward_dir):
+                    job(spark, data_dir, str(output_dir))
             stopping.remove(output_dir)
             return job(spark, awkward_dir, str(output_dir)).toArrow()
 
