@@ -36,7 +36,7 @@ class CnnSettings:
     steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.2
     seed: int = SEED
 
 
