@@ -131,6 +131,12 @@ def test_signatures_agree_as_often_as_the_binomial_says():
         MinHash(coordinates=4)
 
 
+def test_unrelated_texts_share_no_list_by_accident():
+    texts = [numbered(300 * i, 300 * i + 300) for i in range(3000)]
+    signatures = np.array(MinHash().sketch(pa.array(texts)).field("signature").to_pylist())
+    assert len(np.unique(signatures)) == signatures.size
+
+
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(2)
     names = rng.sample(range(400), 400)

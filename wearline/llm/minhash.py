@@ -15,7 +15,7 @@ import xxhash
 from wearline.defaults import SEED
 from wearline.llm.words import ODD, Words, as_lists, distinct_per_text, scramble
 
-SKETCH = "fingerprint binary, n_shingles long, signature array<int>"
+SKETCH = "fingerprint binary, n_shingles long, signature array<long>"
 SKETCH_WITH_SET = f"{SKETCH}, shingles array<long>"
 
 
@@ -51,7 +51,7 @@ class MinHash:
         shingles, bounds = self._shingle_sets(texts)
         sets = (shingles[start:end] for start, end in pairwise(bounds.tolist()))
         digests = [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets]
-        signatures = self._signatures(shingles, bounds).view(np.int32).ravel()
+        signatures = self._signatures(shingles, bounds).ravel()
         fields = {
             "fingerprint": pa.array(digests, pa.binary()),
             "n_shingles": pa.array(np.diff(bounds)),
@@ -61,6 +61,10 @@ class MinHash:
             fields["shingles"] = as_lists(shingles.view(np.int64), bounds)
         return pa.StructArray.from_arrays(fields.values(), fields)
 
+    def token(self, value, coordinate):
+        """One number for a coordinate and its value; the remainder gives the coordinate back."""
+        return value - value % self.coordinates + coordinate
+
     def similar(self, overlap, size, other_size):
         """Whether sets of these sizes with this overlap are linked."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
@@ -78,18 +82,20 @@ class MinHash:
         return distinct_per_text(hashes, bounds + np.searchsorted(short, np.arange(len(bounds))))
 
     def _signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per text and coordinate, the least value under that coordinate's affine permutation."""
-        filled = np.flatnonzero(np.diff(bounds))
-        values = scramble(shingles).astype(np.uint32)
-        draws = scramble(np.arange(1, self.coordinates + 1, dtype=np.uint64) * ODD + self.seed)
-        least = np.empty((self.coordinates, len(filled)), np.uint32)
+        """Per text and coordinate, 62 bits of the least value under an affine permutation.
+
+        With 32 bits, unrelated texts would share most lists once there are tens of millions.
+        """
+        filled, values = np.flatnonzero(np.diff(bounds)), scramble(shingles)
+        draws = scramble(np.arange(1, 2 * self.coordinates + 1, dtype=np.uint64) * ODD + self.seed)
+        least = np.empty((self.coordinates, len(filled)), np.uint64)
         starts, permuted = bounds[filled], np.empty_like(values)
-        for row, (factor, shift) in zip(least, draws.view(np.uint32).reshape(-1, 2) | np.uint32(1)):
+        for row, (factor, shift) in zip(least, draws.reshape(-1, 2) | np.uint64(1)):
             np.multiply(values, factor, out=permuted)
             permuted += shift
             np.minimum.reduceat(permuted, starts, out=row)
-        signatures = np.zeros((len(bounds) - 1, self.coordinates), np.uint32)
-        signatures[filled] = least.T
+        signatures = np.zeros((len(bounds) - 1, self.coordinates), np.int64)
+        signatures[filled] = least.T >> np.uint64(2)
         return signatures
 
 
@@ -107,7 +113,7 @@ class Tile:
         values = pc.list_flatten(rows["signature"]).to_numpy()
         self._signatures = values.reshape(len(rows), minhash.coordinates)
         self._prefixes = rows["prefix"].to_numpy()
-        self._tokens = self._signatures + (np.arange(minhash.coordinates) << 32)
+        self._tokens = minhash.token(self._signatures, np.arange(minhash.coordinates))
         order = np.argsort(self._tokens, axis=None, kind="stable")
         self._sorted_tokens = self._tokens.ravel()[order]
         self._postings = order // minhash.coordinates

@@ -111,7 +111,7 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
     ``home`` is the least node on those lists, and ``typicality`` the length of all a node's lists.
     """
-    token = F.col("col").cast("long") * minhash.coordinates + F.col("pos")
+    token = minhash.token(F.col("col"), F.col("pos"))
     postings = nodes.select("node", F.posexplode("signature")).select("node", token.alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("node").alias("head"))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "token", "head")))
