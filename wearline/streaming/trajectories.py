@@ -13,13 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wearline.defaults import BAND_WINDOW, WARNING_LEVEL
 from wearline.models.life import LifeModel
 from wearline.operators.histories import history_segments, recent_readings
-from wearline.operators.readings import (
-    finite_channels,
-    latest_per_key,
-    placed,
-    stack_named,
-    unplaced,
-)
+from wearline.operators.readings import finite_channels, latest_per_key, stack_named, unplaced
 from wearline.operators.skew import Segments, lookup, sparse_lookup
 from wearline.operators.trajectories import band_columns, uncertainty_band, warning_flags
 from wearline.runtime import cached, concurrently
