@@ -63,7 +63,7 @@ def test_odd_rows_and_values_all_get_a_place(spark):
     assert rows_of(sharded, *untouched[:-1]) == rows_of(docs, *untouched[:-1])
 
 
-def test_an_empty_table_has_no_shards_and_one_size_must_be_given(spark):
+def test_an_empty_table_has_no_shards_and_no_shards_cannot_be_asked_for(spark):
     assert shard_documents(frame(spark, []), n_shards=24).collect() == []
     with pytest.raises(ValueError):
-        shard_documents(frame(spark, []), target_bytes=1, n_shards=1)
+        shard_documents(frame(spark, []), n_shards=0)

@@ -36,12 +36,12 @@ _SLOT_BLOCK_BYTES = 2**26
 def shard_documents(
     docs: DataFrame,
     dimensions: Sequence[Column | str] = (),
-    target_bytes: int | None = None,
-    n_shards: int | None = None,
+    target_bytes: float = math.inf,
+    n_shards: int = 1,
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 8), ``shard`` and ``slot``, both from 0.
 
-    Give either ``target_bytes``, which the mean shard won't exceed, or ``n_shards``. Shards differ
+    There are ``n_shards`` shards, or more if their mean would exceed ``target_bytes``. They differ
     from the mean by about one document. The default ``dimensions`` are lang, source and log length.
     Numbers and timestamps are split by value and others by a hash; width is measured against the
     range in the whole corpus. Slots have no gaps and put a shard in a fixed pseudo-random order.
@@ -50,8 +50,8 @@ def shard_documents(
     hash of id and text, so a hot source or a group of copies spreads over shards; only rows equal
     in id, text and all dimensions must share a shard. With few rows, some shards stay empty.
     """
-    if (target_bytes is None) == (n_shards is None) or (target_bytes or n_shards or 0) < 1:
-        raise ValueError("Give a positive value for exactly one of target_bytes and n_shards")
+    if target_bytes < 1 or n_shards < 1:
+        raise ValueError("target_bytes and n_shards must be 1 or more")
     dimensions = dimensions or ("lang", "source", F.log1p(F.octet_length("text")))
     point, block = spare_name(docs, "_point"), spare_name(docs, "_block")
     located = with_computed_once(docs, **{point: _point(docs, dimensions)})
@@ -131,14 +131,14 @@ class _KdTree:
 
     @classmethod
     def grow(
-        cls, points: DataFrame, n_dimensions: int, target_bytes: int | None, n_shards: int | None
+        cls, points: DataFrame, n_dimensions: int, target_bytes: float, min_shards: int
     ) -> _KdTree:
         """Split the column ``point`` until every leaf is one shard."""
         point = F.col("point")
         values = [point["values"][i] for i in range(n_dimensions)]
         extremes = [F.array(F.min(value), F.max(value)) for value in values]
         [(total, *ranges)] = points.select(F.zeroifnull(F.sum(point["size"])), *extremes).collect()
-        tree = cls(ranges, total, [], [n_shards or max(1, math.ceil(total / target_bytes))])
+        tree = cls(ranges, total, [], [max(min_shards, math.ceil(total / target_bytes))])
         located = stage(points.select("point.size", tree._positions(point).alias("positions")))
         while total and max(tree.shards_below) > 1:
             tree._split_leaves(with_computed_once(located, leaf=tree._leaf(F.col("positions"))))
