@@ -17,7 +17,8 @@ from wearline.llm.sharding import shard_documents
 from wearline.runtime import stage
 from wearline.sources.tables import read_table
 
-N_SHARDS = 24
+SHARD_BYTES = 2**30
+MIN_SHARDS = 24
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's size, shard and slot."""
-    return shard_documents(docs, n_shards=N_SHARDS)
+    """Add each row's size, shard and slot, for 24 or more shards of up to a gigabyte."""
+    return shard_documents(docs, target_bytes=SHARD_BYTES, n_shards=MIN_SHARDS)
 
 
 STAGES = [
