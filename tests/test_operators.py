@@ -158,6 +158,11 @@ def test_one_noisy_reading_is_no_bias_but_the_same_level_over_many_is(spark):
     assert rows_of(offsets, UNIT, "n_values", "is_biased") == [(1, 1, False), (2, 30, True)]
 
 
+def test_latest_values_are_found_for_cycles_of_any_size(spark):
+    rows = [(1, -(2**63), 1.0), (1, 2**63 - 1, None), (1, 0, 2.0), (1, 0, 3.0)]
+    assert rows_of(last_observation(readings(spark, rows), ["x"])) == [(1, 2**63 - 1, 3.0)]
+
+
 def test_history_checks_count_each_kind_of_flaw(spark):
     rows = [(1, 1), (1, 2), (2, 2), (2, 6), (2, 3), (2, 6), (2, None), (3, None)]
     assert rows_of(check_histories(readings(spark, rows, []))) == [

@@ -59,6 +59,12 @@ def test_scaling_needs_no_shuffle(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(preparation.scale_test_readings(spark, small_dir))
 
 
+def test_latest_values_take_one_shuffle_and_no_sort(spark, small_dir, plan_of):
+    plan = plan_of(profiling.last_observation(spark, small_dir))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.count("Exchange") == 1 and "Sort" not in steps
+
+
 def test_labelling_never_gathers_a_unit_in_a_window(spark, small_dir, plan_of):
     assert "Window" not in plan_of(lifetimes.label_rul(spark, small_dir))
 

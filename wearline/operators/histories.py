@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wearline.functions.sqltext import quoted
 from wearline.operators.readings import latest_per_key, placed
@@ -18,25 +19,43 @@ def last_observation(
 ) -> DataFrame:
     """One row per unit: its ``last_cycle`` and the latest known value of each column.
 
-    Columns are taken one by one, so a gap in the last reading is filled from an earlier one. Of a
-    unit's readings with gaps in the same columns only the latest can matter, so each task first
-    reduces its readings to those, and a history of any length leaves a handful to be ordered.
+    Columns are taken one by one, so a gap in the last reading is filled from an earlier one.
     """
-    masks = _gap_masks(columns)
-    rows = placed(readings, keys).select(*keys.columns, *columns).withColumns(masks)
-    candidates = latest_per_key(rows, [*keys.unit, *masks], keys.order)
-    in_order = Window.partitionBy(*keys.unit).orderBy(*keys.order)
+    rows = placed(readings, keys).select(*keys.columns, *columns)
+    place = _packed_order(rows, keys)
+    rows = _candidates(rows, columns, keys) if place is None else rows.withColumn("_place", place)
     latest = "max_by({0}, IF({0} IS NULL, NULL, _place)) AS {0}"
-    return (
-        candidates.withColumn("_place", F.row_number().over(in_order))
-        .groupBy(*keys.unit)
-        .agg(
-            F.max(keys.cycle).alias("last_cycle"),
-            *(F.expr(latest.format(quoted(c))) for c in columns),
-        )
+    return rows.groupBy(*keys.unit).agg(
+        F.max(keys.cycle).alias("last_cycle"), *(F.expr(latest.format(quoted(c))) for c in columns)
     )
 
 
+def _packed_order(rows: DataFrame, keys: Keys) -> Column | None:
+    """The order of readings as one number, which Spark aggregates without sorting, if it fits."""
+    if not all(isinstance(rows.schema[c].dataType, IntegralType) for c in keys.order):
+        return None
+    extremes = rows.agg(*(F.array(F.min(c), F.max(c)) for c in keys.order)).first()
+    place, capacity = F.lit(0).cast("bigint"), 1
+    for column, (low, high) in zip(keys.order, extremes):
+        span = (high or 0) - (low or 0) + 1
+        if (capacity := capacity * span) >= 2**63:
+            return None
+        place = place * span + (F.col(column).cast("bigint") - (low or 0))
+    return place
+
+
+def _candidates(rows: DataFrame, columns: Sequence[str], keys: Keys) -> DataFrame:
+    """The few readings of each unit that can hold a latest value, with their ``_place``.
+
+    Of readings with gaps in the same columns only the latest can matter, and each task drops the
+    others before the shuffle.
+    """
+    masks = _gap_masks(columns)
+    candidates = latest_per_key(rows.withColumns(masks), [*keys.unit, *masks], keys.order)
+    in_order = Window.partitionBy(*keys.unit).orderBy(*keys.order)
+    return candidates.withColumn("_place", F.row_number().over(in_order))
+
+
 def _gap_masks(columns: Sequence[str]) -> dict[str, Column]:
     """Whole numbers with one bit for each of ``columns``, set where it is null."""
     masks = {}
