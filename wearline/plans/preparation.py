@@ -107,12 +107,12 @@ def upsert_training_readings(
     stored = failed_fleet(spark, data_dir).withColumn("origin", F.lit("stored"))
     updates = failed_fleet_updates(spark, data_dir).withColumn("origin", F.lit("update"))
 
-    def set_aside(rows: DataFrame, digest: int) -> None:
-        quarantine.merge(unplaced(rows).withColumn("delivery", F.lit(digest).cast("bigint")))
+    def unusable(rows: DataFrame, digest: int) -> DataFrame:
+        return unplaced(rows).withColumn("delivery", F.lit(digest).cast("bigint"))
 
     def load_once() -> None:
         if not table.exists():
-            set_aside(stored, 0)
+            quarantine.replace(unusable(stored, 0))
             rows = one_per_cycle(cap_rul(label_rul(stored), cap))
             table.replace(rows.select(*READING_KEYS.unit_cycle, "origin", "row_id", *CHANNELS, RUL))
 
@@ -122,7 +122,7 @@ def upsert_training_readings(
         load_once,
     ]
     delivery, digest, _ = concurrently(spark, preparations)
-    set_aside(updates, digest)
+    quarantine.merge(unusable(updates, digest))
     table.merge(labelled_changes(table.read(), delivery, cap))
     if compact:
         table.replace(table.read())
