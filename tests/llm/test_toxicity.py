@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.llm.corpus import ODD_ROWS, folder, frame, prose, sample, with_clashes
 from tests.support import rows_of
-from wearline.llm import jobs, toxicity
+from wearline.llm import jobs, text_cnn, toxicity
 from wearline.llm.text_cnn import CnnSettings, TextCnn, word_keys
 from wearline.runtime import small_frame
 
@@ -62,6 +62,13 @@ def test_the_last_word_of_a_long_text_counts_and_neighbours_do_not(network):
     assert TextCnn.from_bytes(network.to_bytes()).scores(texts).tolist() == scores.tolist()
 
 
+def test_scores_do_not_depend_on_where_a_text_is_cut(network, monkeypatch):
+    texts = pa.array([prose(n, n) for n in range(30)])
+    whole = network.scores(texts)
+    monkeypatch.setattr(text_cnn, "_SLAB", 7)
+    assert network.scores(texts) == approx(whole)
+
+
 def test_held_out_documents_are_classified_without_their_labels(spark, large_dir, tmp_path):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0

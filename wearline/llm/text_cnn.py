@@ -14,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.random import Generator
 
 from wearline.defaults import SEED
 from wearline.llm.tasks import pieces
@@ -23,6 +24,8 @@ from wearline.llm.words import ODD, HashSet, Words, bounds_of, distinct_per_text
 _STEM_BYTES = 6
 _ROWS_PER_KEY = 3
 _MAX_TABLE_BITS = 64 // _ROWS_PER_KEY
+# Filters are applied to this many windows at a time, however long a text is.
+_SLAB = 2**14
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ class TextCnn:
 
     @classmethod
     def _untrained(
-        cls, labels: np.ndarray, settings: CnnSettings, random: np.random.Generator
+        cls, labels: np.ndarray, settings: CnnSettings, random: Generator
     ) -> tuple[TextCnn, np.ndarray]:
         """A network that gives every text the smoothed share of label 1, and its usable taps."""
         if settings.table_bits > _MAX_TABLE_BITS:
@@ -126,7 +129,7 @@ class TextCnn:
         odds = np.array([(labels.sum() + 0.5) / ((~labels).sum() + 1)])
         return cls(table, filters, np.zeros(len(widths)), np.zeros(len(widths)), np.log(odds)), taps
 
-    def _start_from(self, keys: np.ndarray, evidence: np.ndarray, random) -> None:
+    def _start_from(self, keys: np.ndarray, evidence: np.ndarray, random: Generator) -> None:
         """Max pooling teaches only the winning window, so the first winners must be good guesses.
 
         One dimension of the table starts as each word's own evidence, and filters look for it.
@@ -146,23 +149,36 @@ class TextCnn:
         self, keys: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per text, filter and tap: the vector and the word (-1: padding) of the best window."""
-        n_filters, n_taps, n_dimensions = self.filters.shape
-        vectors = np.zeros((len(keys) + 1, n_dimensions), self.table.dtype)
-        for rows in self._rows(keys):
-            vectors[:-1] += self.table.take(rows, axis=0)
+        n_filters, n_taps, _ = self.filters.shape
         # Padding after each text keeps windows out of the next, and gives an empty text one window.
         words = np.insert(np.arange(len(keys)), np.repeat(bounds[1:], n_taps), -1)
-        padded = vectors.take(words, axis=0)
-        windows = sliding_window_view(padded.ravel(), n_taps * n_dimensions)[::n_dimensions]
-        flat_filters = self.filters.reshape(n_filters, -1).astype(padded.dtype)
-        responses = flat_filters @ np.ascontiguousarray(windows).T
-        starts = (bounds + n_taps * np.arange(len(bounds))).tolist()
-        best = [
-            start + responses[:, start : end - n_taps + 1].argmax(axis=1)
-            for start, end in pairwise(starts)
-        ]
-        places = np.array(best)[:, :, None] + np.arange(n_taps)
-        return padded[places], words[places]
+        starts = bounds[:-1] + n_taps * np.arange(len(bounds) - 1)
+        ends = starts + np.diff(bounds) + 1
+        best = np.zeros((len(starts), n_filters), np.int64)
+        highest = np.full(best.shape, -np.inf)
+        for low in range(0, ends[-1], _SLAB):
+            responses = self._responses(self._vectors(keys, words[low : low + _SLAB + n_taps - 1]))
+            for text in np.flatnonzero((starts < low + _SLAB) & (ends > low)):
+                first = max(starts[text] - low, 0)
+                place = first + responses[:, first : ends[text] - low].argmax(axis=1)
+                response = responses[np.arange(n_filters), place]
+                np.copyto(best[text], low + place, where=response > highest[text])
+                np.maximum(highest[text], response, out=highest[text])
+        chosen = words[best[:, :, None] + np.arange(n_taps)]
+        return self._vectors(keys, chosen), chosen
+
+    def _vectors(self, keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+        vectors = np.zeros((*words.shape, self.table.shape[1]), self.table.dtype)
+        present = words >= 0
+        own_keys = keys.take(words[present], axis=0)
+        vectors[present] = sum(self.table.take(rows, axis=0) for rows in self._rows(own_keys))
+        return vectors
+
+    def _responses(self, vectors: np.ndarray) -> np.ndarray:
+        """The convolution: every filter applied to every window of consecutive vectors."""
+        flat_filters = self.filters.reshape(len(self.filters), -1).astype(vectors.dtype)
+        windows = sliding_window_view(vectors.ravel(), flat_filters.shape[1])[:: vectors.shape[1]]
+        return flat_filters @ np.ascontiguousarray(windows).T
 
     def _head(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum((windows * self.filters).sum(axis=(2, 3)) + self.filter_bias, 0)
