@@ -86,6 +86,8 @@ def test_other_spellings_do_not_slip_past_the_rules(spark):
     cases = {
         "http://me:pw@Casino.Example.com.:8080": ("casino.example.com/", "gambling_host"),
         "http://example.com//./%4Cogin?next=1": ("example.com/login", "account_page"),
+        "http://example.com/../a/b/%2E./../cart": ("example.com/cart", "account_page"),
+        "http://example.com/cart/..": ("example.com/", None),
         "http://192.0.2.17/a+b%zz": ("192.0.2.17/a+b%zz", "numeric_host"),
         "http://example.com/files/Setup.EXE": ("example.com/files/setup.exe", "binary_file"),
         "http://antispam.example.com/login-help": ("antispam.example.com/login-help", None),

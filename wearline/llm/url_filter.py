@@ -75,14 +75,22 @@ def canonical_url(url: Column) -> Column:
     """Host and path with the spellings undone that could slip past a rule.
 
     User, port and a closing dot go from the host. The path is percent-decoded if it can be, put in
-    lower case and rid of ``.`` and empty segments; an empty one becomes a slash.
+    lower case and rid of empty, ``.`` and ``..`` segments; an empty one becomes a slash.
     """
     host, path = split_url(url)
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.concat(
-        F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*+)?\z", ""),
-        F.regexp_replace(F.concat(F.lit("/"), F.lower(decoded)), r"/\.?(?=/)", ""),
-    )
+    plain = F.regexp_replace(F.concat(F.lit("/"), F.lower(decoded)), r"/\.?(?=/)", "")
+    bare_host = F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*+)?\z", "")
+    return F.concat(bare_host, F.when(plain.contains("/.."), _resolved(plain)).otherwise(plain))
+
+
+def _resolved(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
+
+    resolved = F.aggregate(F.split(F.substr(path, F.lit(2)), "/"), F.lit(""), follow)
+    return F.coalesce(F.nullif(resolved, F.lit("")), F.lit("/"))
 
 
 def judge_urls(
