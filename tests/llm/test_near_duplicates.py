@@ -20,8 +20,8 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support import rows_of
-from wearline.llm import jobs, near_duplicates
+from tests.support import assert_same_rows, rows_of, run_sql
+from wearline.llm import jobs, jobs_sql, near_duplicates
 from wearline.llm.components import connected_components
 from wearline.llm.frames import BROADCAST_KEYS_SETTING
 from wearline.llm.minhash import MinHash
@@ -68,6 +68,11 @@ def numbered(first: int, last: int) -> str:
     return " ".join(f"w{i}" for i in range(first, last))
 
 
+def test_the_job_equals_its_statement(spark, medium_dir):
+    expected = run_sql(jobs_sql.NEAR_DUPLICATES, medium_dir)
+    assert_same_rows(jobs.near_duplicates(spark, medium_dir).toArrow(), expected)
+
+
 def test_the_job_equals_comparing_all_pairs(spark, medium_dir, tmp_path):
     # Four and five shingles are exactly at the threshold; 79 of 99 are just under it.
     texts = [numbered(0, 7), numbered(0, 8), numbered(100, 182), numbered(100, 202)]
