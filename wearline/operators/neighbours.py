@@ -31,8 +31,12 @@ def nearest_owners(points: DataFrame, queries: DataFrame, n: int, visits: int =
     fewer rows only if there are fewer owners.
     """
     centres = _centres(points)
-    first_cell = _nearest_cells(centres, 1, np.ones(len(centres), bool))
-    indexed = stage(points.withColumn("cell", F.explode(first_cell)))
+
+    @F.arrow_udf("int")
+    def own_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(_cells(_matrix(vectors), centres), pa.int32())
+
+    indexed = stage(points.withColumn("cell", own_cell("vector")))
     sizes = indexed.groupBy("cell").agg(F.count_distinct("owner").alias("n"))
     suffices = np.isin(np.arange(len(centres)), [row.cell for row in sizes.collect() if row.n >= n])
     near_cells = _nearest_cells(centres, visits, suffices)
@@ -71,6 +75,10 @@ def _in_pieces(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, len(vectors) // 256 + 1)
 
 
+def _cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_nearness(some, centres).argmin(axis=1) for some in _in_pieces(vectors)])
+
+
 def _centres(points: DataFrame) -> np.ndarray:
     """K-means on a sample drawn by hash, with about the square root of the points as cells."""
     n_points = points.count()
@@ -80,7 +88,7 @@ def _centres(points: DataFrame) -> np.ndarray:
     sample = _matrix(pool.toArrow()["vector"])
     centres = sample[:n_cells]
     for _ in range(_LLOYD_ROUNDS if n_cells else 0):
-        cells = np.concatenate([_nearness(some, centres).argmin(1) for some in _in_pieces(sample)])
+        cells = _cells(sample, centres)
         sums, sizes = np.zeros_like(centres), np.bincount(cells, minlength=len(centres))
         np.add.at(sums, cells, sample)
         centres = sums[sizes > 0] / sizes[sizes > 0, None]
