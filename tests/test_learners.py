@@ -123,9 +123,11 @@ def test_a_boosting_round_corrects_the_share_given_as_its_rate(spark):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_forest_is_one_mllib_forest_unless_it_is_cut_into_groves():
-    assert [forest.getNumTrees() for forest in RandomForest().estimators()] == [100]
-    groves = RandomForest(groves=8).estimators()
+def test_a_forest_is_one_mllib_forest_unless_the_rows_are_few():
+    [whole] = RandomForest().estimators(n_rows=400_001)
+    assert (whole.getNumTrees(), whole.getMaxMemoryInMB()) == (100, 256)
+    assert len(RandomForest(groves=1).estimators(n_rows=1000)) == 1
+    groves = RandomForest().estimators(n_rows=1000)
     assert sum(grove.getNumTrees() for grove in groves) == 100
     assert {(g.getMaxDepth(), g.getFeatureSubsetStrategy()) for g in groves} == {(12, "all")}
     assert len({grove.getSeed() for grove in groves}) == len(groves)

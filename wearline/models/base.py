@@ -16,7 +16,7 @@ from wearline.runtime import cached
 from wearline.schema import PREDICTION
 
 MAX_ROWS_PER_TASK = 1_000_000
-_TASKS_FOR_SMALL_INPUTS = 8
+TASKS_FOR_SMALL_INPUTS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +55,7 @@ def task_count(n_rows: int, min_rows_per_task: int) -> int:
     Random draws are made per task, so it follows from the data alone and never from the cluster.
     Small inputs get few tasks, because each adds a fixed cost to up to hundreds of passes.
     """
-    worthwhile = min(_TASKS_FOR_SMALL_INPUTS, math.ceil(n_rows / min_rows_per_task))
+    worthwhile = min(TASKS_FOR_SMALL_INPUTS, math.ceil(n_rows / min_rows_per_task))
     return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 

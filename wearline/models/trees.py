@@ -28,7 +28,7 @@ from wearline.defaults import (
     SEED,
 )
 from wearline.functions.sqltext import quoted
-from wearline.models.base import Regressor, resident, task_count
+from wearline.models.base import TASKS_FOR_SMALL_INPUTS, Regressor, resident, task_count
 from wearline.operators.readings import has_all
 from wearline.runtime import concurrently, shared_folder
 from wearline.schema import PREDICTION, RUL
@@ -36,7 +36,7 @@ from wearline.schema import PREDICTION, RUL
 _MIN_ROWS_PER_TASK = 20_000
 
 # Every task of a deep forest ships statistics for every tree node, however few rows it has.
-_MIN_ROWS_PER_FOREST_TASK = 40_000
+_MIN_ROWS_PER_FOREST_TASK = 100_000
 
 
 def feature_vector(inputs: Sequence[str]) -> Column:
@@ -150,32 +150,29 @@ class ForestRegressor(Regressor):
 class RandomForest:
     """Bagged regression trees, with all features eligible at every split.
 
-    A pass over the rows splits as many nodes as have their statistics fit ``memory_mb``, which each
-    running task holds and Spark can't spill. More memory means fewer passes. The trees can also be
-    grown as several ``groves``, MLlib forests with their own seeds. That multiplies the passes, and
-    pays only where the rows are too few to keep the cores busy.
+    A pass over the rows splits as many nodes as have their statistics fit ``memory_mb``, which
+    Spark can't spill. More memory means fewer passes. The trees can be grown side by side as
+    ``groves``, MLlib forests that share this memory and each make their own passes. By default that
+    is done only up to 400,000 rows, where passes are cheap and one forest would leave cores idle.
     """
 
     trees: int = FOREST_TREES
     depth: int = FOREST_DEPTH
     seed: int = SEED
-    groves: int = 1
+    groves: int | None = None
     memory_mb: int = FOREST_MEMORY_MB
 
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
-        spark = examples.sparkSession
         with resident(examples, [RUL, *inputs], _MIN_ROWS_PER_FOREST_TASK) as (rows, n_rows):
             if n_rows == 0:
                 return Regressor(0)
-            # Twice as many tasks as cores keep them busy while a grove plans its next level.
-            slots = 2 * spark.sparkContext.defaultParallelism
-            at_once = max(1, slots // task_count(n_rows, _MIN_ROWS_PER_FOREST_TASK))
-            fits = [partial(g.fit, labelled_vectors(rows, inputs)) for g in self.estimators()]
-            return ForestRegressor(n_rows, concurrently(spark, fits, at_once))
+            fits = [partial(g.fit, labelled_vectors(rows, inputs)) for g in self.estimators(n_rows)]
+            return ForestRegressor(n_rows, concurrently(examples.sparkSession, fits))
 
-    def estimators(self) -> list[RandomForestRegressor]:
+    def estimators(self, n_rows: int) -> list[RandomForestRegressor]:
         """One MLlib estimator per grove."""
-        groves = np.array_split(np.arange(self.trees), min(self.trees, self.groves))
+        spare = TASKS_FOR_SMALL_INPUTS // task_count(n_rows, _MIN_ROWS_PER_FOREST_TASK)
+        groves = np.array_split(np.arange(self.trees), min(self.trees, self.groves or spare or 1))
         # MLlib adds the partition number to its seed, so neighbouring seeds would repeat draws.
         seeds = np.random.default_rng(self.seed).integers(2**62, size=len(groves)).tolist()
         return [
@@ -184,7 +181,7 @@ class RandomForest:
                 maxDepth=self.depth,
                 featureSubsetStrategy="all",
                 seed=seed,
-                maxMemoryInMB=self.memory_mb,
+                maxMemoryInMB=self.memory_mb // len(groves),
             )
             for grove, seed in zip(groves, seeds)
         ]

@@ -106,7 +106,7 @@ def forest_forecast(
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
-    groves: int = 1,
+    groves: int | None = None,
     memory_mb: int = FOREST_MEMORY_MB,
 ) -> DataFrame:
     """Predict each unit's remaining life with a random forest.
