@@ -8,8 +8,8 @@ over the whole text, each keeps its highest response, and a logistic unit weighs
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,9 @@ from numpy.random import Generator
 
 from wearline.defaults import SEED
 from wearline.llm.tasks import pieces
-from wearline.llm.words import ODD, HashSet, Words, bounds_of, distinct_per_text, scramble
+from wearline.llm.words import ODD, HashSet, Words, distinct_per_text, scramble
+
+Texts = pa.Array | pa.ChunkedArray
 
 # Inflected forms share the rows of their first bytes.
 _STEM_BYTES = 6
@@ -54,24 +56,19 @@ class TextCnn:
     bias: np.ndarray
 
     @classmethod
-    def train(cls, texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> TextCnn:
+    def train(cls, texts: Texts, labels: np.ndarray, settings: CnnSettings) -> TextCnn:
         """Minimise cross-entropy by minibatches: Adam for the layers, plain steps for the table."""
         random = np.random.default_rng(settings.seed)
         network, taps = cls._untrained(labels, settings, random)
         if labels.all() or not labels.any():
             return network
-        documents = [
-            keys[start:end]
-            for keys, bounds in map(word_keys, pieces(texts))
-            for start, end in pairwise(bounds)
-        ]
-        network._start_from(*_word_evidence(documents, labels), random)
+        network._start_from(*_word_evidence(texts, labels), random)
         layers = [network.filters, network.filter_bias, network.weights, network.bias]
         optimiser = _Adam(layers)
         for step in range(settings.steps):
-            batch = random.integers(len(documents), size=settings.batch_size)
-            keys = np.concatenate([documents[i] for i in batch])
-            bounds = bounds_of([len(documents[i]) for i in batch])
+            batch = random.integers(len(texts), size=settings.batch_size)
+            # Hashes take several times the room of their texts, so they are made anew.
+            keys, bounds = word_keys(pa.array([texts[i] for i in batch]))
             gradients, rows, by_row = network.gradients(keys, bounds, labels[batch])
             gradients[0] *= taps
             slowdown = 1 - step / settings.steps
@@ -207,18 +204,18 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_evidence(
-    documents: list[np.ndarray], labels: np.ndarray, rounds: int = 30, doubt: float = 1.0
+    texts: Texts, labels: np.ndarray, rounds: int = 30, doubt: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each key of a positive text, the chance that it alone makes a text positive.
 
     This noisy-or is fitted by expectation maximisation, so a word gets no blame for standing next
     to one that explains the label. ``doubt`` is a number of unseen negative texts that hold it.
     """
-    positives = [_distinct(documents[i]) for i in np.flatnonzero(labels)]
+    positives = list(_distinct_keys(texts.filter(labels)))
     suspects = HashSet(np.concatenate(positives))
     n_texts = np.full(len(suspects.hashes), doubt)
-    for document in documents:
-        n_texts[suspects.find(_distinct(document))[1]] += 1
+    for keys in _distinct_keys(texts):
+        n_texts[suspects.find(keys)[1]] += 1
     key = np.concatenate([suspects.find(keys)[1] for keys in positives])
     text = np.repeat(np.arange(len(positives)), [len(keys) for keys in positives])
     chance = np.full(len(n_texts), 0.01)
@@ -228,5 +225,8 @@ def _word_evidence(
     return suspects.hashes, chance
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    return distinct_per_text(keys.ravel(), np.array([0, keys.size]))[0]
+def _distinct_keys(texts: Texts) -> Iterator[np.ndarray]:
+    for piece in pieces(texts):
+        keys, bounds = word_keys(pa.chunked_array(piece).combine_chunks())
+        distinct, bounds = distinct_per_text(keys.ravel(), keys.shape[1] * bounds)
+        yield from np.split(distinct, bounds[1:-1])

@@ -48,8 +48,8 @@ def train_toxicity(
     sizes = examples.select("draw", "bytes").toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes]
     last_draw = float(fitting.max(initial=-1))
-    sample = examples.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
-    return TextCnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+    sample = examples.where(F.col("draw") <= last_draw).orderBy("draw").toArrow()
+    return TextCnn.train(sample["text"], sample["toxic"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, network: TextCnn) -> DataFrame:
