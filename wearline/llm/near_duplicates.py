@@ -23,10 +23,12 @@ from wearline.llm.frames import matching, spare_name, with_fields
 from wearline.llm.minhash import SKETCH, SKETCH_WITH_SET, MinHash, Tile
 from wearline.llm.tasks import map_texts
 from wearline.operators.skew import lookup
-from wearline.runtime import stage
+from wearline.runtime import shuffle_partitions, stage
 
-# The shingles and signature values of one block. A task holds two blocks, in some 100 MB.
+# The most shingles and signature values in one block. A task holds two blocks, in some 100 MB.
 BLOCK_SIZE = 2**19
+# Blocks also stay under a task's even share of the work, but are not cut finer than this for it.
+_SMALL_BLOCK = 2**14
 
 
 def near_duplicate_groups(
@@ -166,6 +168,9 @@ def _with_sets(
 
 def _links(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """(node, root) pairs that connect the same nodes as all links within the groups do."""
+    [(total,)] = members.agg(F.zeroifnull(F.sum("size"))).collect()
+    even_share = total // shuffle_partitions(members.sparkSession)
+    block_size = min(block_size, max(even_share, _SMALL_BLOCK))
     large = stage(
         members.groupBy("group")
         .agg(
