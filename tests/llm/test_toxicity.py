@@ -28,7 +28,7 @@ def network():
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    shapes = [(256, 3), (4, 2, 3), 4, 4, 1]
+    shapes = [(256, 3), (4, 2, 3), 4, (4, 2), 1]
     network = TextCnn(*(rng.normal(0, 0.3, shape) for shape in shapes))
     texts, labels = pa.array([prose(7, 1), "", prose(1, 2)]), np.array([True, False, False])
 
@@ -54,6 +54,20 @@ def test_wide_filters_learn_word_order_that_no_single_word_gives_away():
     assert np.mean((network.scores(pa.array(texts[1000:])) >= 0.5) == labels[1000:]) > 0.95
 
 
+def test_one_doubtful_word_passes_where_several_do_not():
+    rng, labels = random.Random(2), np.arange(1000) % 2 == 0
+    fillers = prose(200, 0).split()
+
+    def text(n_insults: int) -> str:
+        stretches = [" ".join(rng.sample(fillers, 5)) for _ in range(5)]
+        chosen = rng.sample(range(5), n_insults)
+        return " ".join(f"{each} {INSULT * (i in chosen)}" for i, each in enumerate(stretches))
+
+    texts = pa.array([text(3 if toxic else rng.randrange(2)) for toxic in labels])
+    network = TextCnn.train(texts[:800], labels[:800], SMALL)
+    assert np.mean((network.scores(texts[800:]) >= 0.5) == labels[800:]) > 0.98
+
+
 def test_the_last_word_of_a_long_text_counts_and_neighbours_do_not(network):
     texts = pa.array([f"{prose(50_000, 1)} {INSULT.upper()}!", "", prose(30, 2), INSULT])
     scores = network.scores(texts)

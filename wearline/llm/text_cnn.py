@@ -2,7 +2,9 @@
 
 A word's vector is the sum of a few hashed rows of one table, so there is no vocabulary, and a word
 that collides with another in one row still differs in the rest. Filters of several widths slide
-over the whole text, each keeps its highest response, and a logistic unit weighs those.
+over the whole text, each keeps its highest responses, and a logistic unit weighs those. Pooling the
+runners-up with the maximum (k-max pooling; Kalchbrenner et al., 2014) lets one doubtful word pass
+where several don't.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from numpy.random import Generator
 
 from wearline.defaults import SEED
 from wearline.llm.tasks import pieces
-from wearline.llm.words import ODD, HashSet, Words, distinct_per_text, scramble
+from wearline.llm.words import ODD, HashSet, Words, scramble
 
 Texts = pa.Array | pa.ChunkedArray
 
@@ -38,6 +40,7 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.02
@@ -47,7 +50,10 @@ class CnnSettings:
 
 @dataclass
 class TextCnn:
-    """``filters`` is (filter, tap, dimension); the taps beyond a filter's width stay zero."""
+    """``filters`` is (filter, tap, dimension), and ``weights`` is (filter, rank of the maximum).
+
+    The taps beyond a filter's width stay zero.
+    """
 
     table: np.ndarray
     filters: np.ndarray
@@ -73,7 +79,8 @@ class TextCnn:
             gradients[0] *= taps
             slowdown = 1 - step / settings.steps
             optimiser.step(gradients, settings.learning_rate * slowdown)
-            np.subtract.at(network.table, rows, settings.embedding_rate * slowdown * by_row)
+            for column, gradient in zip(network.table.T, by_row.T):
+                np.subtract.at(column, rows, settings.embedding_rate * slowdown * gradient)
         return network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -88,15 +95,16 @@ class TextCnn:
         windows, words = self._strongest_windows(keys, bounds)
         pooled, scores = self._head(windows)
         by_logit = (scores - labels) / len(labels)
-        by_response = np.outer(by_logit, self.weights) * (pooled > 0)
+        by_response = np.multiply.outer(by_logit, self.weights) * (pooled > 0)
         by_layer = [
-            np.einsum("nf,nftd->ftd", by_response, windows),
-            by_response.sum(axis=0),
-            by_logit @ pooled,
+            np.einsum("nfk,nfktd->ftd", by_response, windows),
+            by_response.sum(axis=(0, 2)),
+            np.einsum("n,nfk->fk", by_logit, pooled),
             by_logit.sum(keepdims=True),
         ]
-        used = (words >= 0) & (by_response != 0)[:, :, None] & self.filters.any(axis=2)
-        by_word = (by_response[:, :, None, None] * self.filters)[used].astype(self.table.dtype)
+        filters = self.filters[:, None]
+        used = (words >= 0) & (by_response != 0)[..., None] & filters.any(axis=3)
+        by_word = (by_response[..., None, None] * filters)[used].astype(self.table.dtype)
         rows = self._rows(keys[words[used]])
         return by_layer, np.concatenate(rows), np.tile(by_word, (len(rows), 1))
 
@@ -124,17 +132,18 @@ class TextCnn:
         table *= 0.01
         filters = random.normal(0, 0.3, (*taps.shape[:2], settings.dimensions)) * taps
         odds = np.array([(labels.sum() + 0.5) / ((~labels).sum() + 1)])
-        return cls(table, filters, np.zeros(len(widths)), np.zeros(len(widths)), np.log(odds)), taps
+        weights = np.zeros((len(widths), settings.maxima))
+        return cls(table, filters, np.zeros(len(widths)), weights, np.log(odds)), taps
 
     def _start_from(self, keys: np.ndarray, evidence: np.ndarray, random: Generator) -> None:
-        """Max pooling teaches only the winning window, so the first winners must be good guesses.
+        """Max pooling teaches only winning windows, so the first winners must be good guesses.
 
         One dimension of the table starts as each word's own evidence, and filters look for it.
         """
         for rows in self._rows(keys[:, None]):
             np.add.at(self.table[:, 0], rows, evidence / _ROWS_PER_KEY)
         self.filters[::2, 0, 0] = 1
-        self.weights[:] = random.normal(0, 0.1, len(self.weights))
+        self.weights[:] = random.normal(0, 0.1, self.weights.shape)
         self.weights[::2] = 0.5
 
     def _rows(self, keys: np.ndarray) -> list[np.ndarray]:
@@ -145,23 +154,22 @@ class TextCnn:
     def _strongest_windows(
         self, keys: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, filter and tap: the vector and the word (-1: padding) of the best window."""
-        n_filters, n_taps, _ = self.filters.shape
+        """Per text, filter, rank and tap: the vector and word (-1: padding) of the best windows."""
+        n_taps = self.filters.shape[1]
         # Padding after each text keeps windows out of the next, and gives an empty text one window.
         words = np.insert(np.arange(len(keys)), np.repeat(bounds[1:], n_taps), -1)
         starts = bounds[:-1] + n_taps * np.arange(len(bounds) - 1)
         ends = starts + np.diff(bounds) + 1
-        best = np.zeros((len(starts), n_filters), np.int64)
-        highest = np.full(best.shape, -np.inf)
+        # A text's last window is all padding. It holds every rank until another responds more.
+        best = np.add.outer(ends - 1, np.zeros(self.weights.shape, np.int64))
+        highest = np.zeros(best.shape, self.table.dtype)
         for low in range(0, ends[-1], _SLAB):
             responses = self._responses(self._vectors(keys, words[low : low + _SLAB + n_taps - 1]))
             for text in np.flatnonzero((starts < low + _SLAB) & (ends > low)):
                 first = max(starts[text] - low, 0)
-                place = first + responses[:, first : ends[text] - low].argmax(axis=1)
-                response = responses[np.arange(n_filters), place]
-                np.copyto(best[text], low + place, where=response > highest[text])
-                np.maximum(highest[text], response, out=highest[text])
-        chosen = words[best[:, :, None] + np.arange(n_taps)]
+                own = responses[:, first : ends[text] - low]
+                _keep_highest(highest[text], best[text], own, low + first)
+        chosen = words[best[..., None] + np.arange(n_taps)]
         return self._vectors(keys, chosen), chosen
 
     def _vectors(self, keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -178,11 +186,24 @@ class TextCnn:
         return flat_filters @ np.ascontiguousarray(windows).T
 
     def _head(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum((windows * self.filters).sum(axis=(2, 3)) + self.filter_bias, 0)
-        logits = (pooled * self.weights).sum(axis=1) + self.bias
+        responses = (windows * self.filters[:, None]).sum(axis=(3, 4))
+        pooled = np.maximum(responses + self.filter_bias[:, None], 0)
+        logits = (pooled * self.weights).sum(axis=(1, 2)) + self.bias
         return pooled, np.exp(-np.logaddexp(0, -logits))
 
 
+def _keep_highest(highest: np.ndarray, best: np.ndarray, responses: np.ndarray, first: int) -> None:
+    """Update each filter's ``highest`` responses and their windows with those from ``first`` on."""
+    filters, n_kept = np.arange(len(highest)), highest.shape[1]
+    offers, winners = np.hstack([highest, responses]), np.empty_like(best)
+    for rank in range(n_kept):
+        winners[:, rank] = winner = offers.argmax(axis=1)
+        highest[:, rank] = offers[filters, winner]
+        offers[filters, winner] = -np.inf
+    earlier = best[filters[:, None], winners % n_kept]
+    best[:] = np.where(winners < n_kept, earlier, first + winners - n_kept)
+
+
 class _Adam:
     def __init__(self, layers: list[np.ndarray]):
         self._state = [(layer, np.zeros_like(layer), np.zeros_like(layer)) for layer in layers]
@@ -210,12 +231,13 @@ def _word_evidence(
 
     This noisy-or is fitted by expectation maximisation, so a word gets no blame for standing next
     to one that explains the label. ``doubt`` is a number of unseen negative texts that hold it.
+    A stem counts once for each of its forms in a text, so several forms are stronger evidence.
     """
-    positives = list(_distinct_keys(texts.filter(labels)))
+    positives = list(_keys_of_distinct_words(texts.filter(labels)))
     suspects = HashSet(np.concatenate(positives))
     n_texts = np.full(len(suspects.hashes), doubt)
-    for keys in _distinct_keys(texts):
-        n_texts[suspects.find(keys)[1]] += 1
+    for keys in _keys_of_distinct_words(texts):
+        np.add.at(n_texts, suspects.find(keys)[1], 1.0)
     key = np.concatenate([suspects.find(keys)[1] for keys in positives])
     text = np.repeat(np.arange(len(positives)), [len(keys) for keys in positives])
     chance = np.full(len(n_texts), 0.01)
@@ -225,8 +247,9 @@ def _word_evidence(
     return suspects.hashes, chance
 
 
-def _distinct_keys(texts: Texts) -> Iterator[np.ndarray]:
+def _keys_of_distinct_words(texts: Texts) -> Iterator[np.ndarray]:
     for piece in pieces(texts):
         keys, bounds = word_keys(pa.chunked_array(piece).combine_chunks())
-        distinct, bounds = distinct_per_text(keys.ravel(), keys.shape[1] * bounds)
-        yield from np.split(distinct, bounds[1:-1])
+        for own in np.split(keys, bounds[1:-1]):
+            _, firsts = np.unique(own[:, 0], return_index=True)
+            yield own[firsts].ravel()
