@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 from wearline.llm import jobs, jobs_sql, near_duplicates
 from wearline.llm.components import connected_components
 from wearline.llm.frames import BROADCAST_KEYS_SETTING
-from wearline.llm.minhash import MinHash
+from wearline.llm.minhash import MinHash, Tile
 from wearline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wearline.runtime import settings, small_frame
 
@@ -113,6 +113,25 @@ def test_a_family_with_edits_of_its_own_leaves_no_blocks_to_compare(spark, monke
     assert n_compared == [0]
 
 
+def test_a_family_of_near_misses_is_not_checked_pair_by_pair(monkeypatch):
+    # Made-up copies whose edits recur, so that nearly all pairs are candidates and few are links.
+    texts = [edited(numbered(0, 200), 2 + i % 6, i) for i in range(700)]
+    minhash, similar, checks = MinHash(4), MinHash.similar, []
+    monkeypatch.setattr(MinHash, "similar", lambda *sizes: checks.append(1) or similar(*sizes))
+    sketches = pa.Table.from_struct_array(minhash.sketch(pa.array(texts), with_set=True))
+    labels = Tile(sketches, minhash).connect()
+    firsts = [np.argmax(labels == label) for label in labels]
+    assert firsts == [first for _, _, first, _ in brute_force(list(enumerate(texts)), 4)]
+    assert len(checks) < 10 and len(set(firsts)) > 100
+
+
+def test_strays_meet_each_other_when_the_anchor_has_no_partner(spark):
+    strays = [(1, node, False, 10) for node in range(40)]
+    members = small_frame(spark, strays, "group long, node long, anchored boolean, size long")
+    tiles = rows_of(near_duplicates._across_blocks(members, 200), "node", "tile")
+    assert tiles and {node for node, tile in tiles if tile == 1} == set(range(40))
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     base = prose(200, 1)
     first = (3, edited(base, 1, 1), "de", "kept")

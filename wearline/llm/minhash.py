@@ -13,11 +13,16 @@ import pyarrow.compute as pc
 import xxhash
 
 from wearline.defaults import SEED
-from wearline.llm.words import ODD, Words, as_lists, distinct_per_text, scramble
+from wearline.llm.words import ODD, Words, as_lists, bounds_of, distinct_per_text, scramble
 
 SKETCH = "fingerprint binary, n_shingles long, signature array<long>"
 SKETCH_WITH_SET = f"{SKETCH}, shingles array<long>"
 
+# A task counts this many pairs at a time, which bounds its working arrays.
+_PAIRS_PER_SLAB = 2**18
+# A list is long if it holds more than this many rows, and more than one in this many.
+_LONG_LIST_SHARE = 16
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -99,33 +104,60 @@ class MinHash:
         return signatures
 
 
+class _InvertedLists:
+    """For each item, the rows that hold it. Row ``i`` has the next ``sizes[i]`` of the ``items``.
+
+    As in DivideSkip (Li, Lu and Lu, 2008), only the short lists are merged. The few long ones are
+    columns of a matrix, and one matrix product probes them for many rows at once.
+    """
+
+    def __init__(self, items: np.ndarray, sizes: np.ndarray):
+        order = np.argsort(items, kind="stable")
+        self._postings = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        starts = np.flatnonzero(np.append(True, np.diff(items[order]) != 0))
+        lengths = np.diff(starts, append=len(items))
+        is_long = lengths > max(len(sizes) // _LONG_LIST_SHARE, _LONG_LIST_SHARE)
+        on_long = np.repeat(is_long, lengths)
+        self._long = np.zeros((len(sizes), is_long.sum()), np.float32)
+        columns = np.repeat(np.arange(is_long.sum()), lengths[is_long])
+        self._long[self._postings[on_long], columns] = 1
+
+        heads = np.repeat(starts, lengths)
+        places = np.flatnonzero(~on_long & (heads < np.arange(len(items))))
+        places = places[np.argsort(self._postings[places], kind="stable")]
+        self._rows, self._heads = self._postings[places], heads[places]
+        self._n_earlier = places - self._heads
+
+    def shared(self, first: int, end: int) -> np.ndarray:
+        """At ``[i - first, j]``, the number of items that row ``i`` shares with a row ``j < i``."""
+        counts = (self._long[first:end] @ self._long[:end].T).astype(np.int64)
+        own = np.arange(*np.searchsorted(self._rows, [first, end]))
+        slab_no = np.cumsum(self._n_earlier[own]) // _PAIRS_PER_SLAB
+        for some in np.split(own, np.flatnonzero(np.diff(slab_no)) + 1):
+            lengths = self._n_earlier[some]
+            bounds = bounds_of(lengths)
+            places = np.repeat(self._heads[some] - bounds[:-1], lengths) + np.arange(bounds[-1])
+            cells = np.repeat((self._rows[some] - first) * end, lengths) + self._postings[places]
+            np.add.at(counts.ravel(), cells, 1)
+        return counts
+
+
 class Tile:
-    """Some documents with ``signature``, ``prefix`` (coordinates) and ``shingles``, in one task.
+    """Some documents with ``signature`` and ``shingles``, in one task.
 
-    Every document is posted under each of its (coordinate, value) pairs. To find a document's
-    partners, only the short lists of its prefix are merged. The long lists are skipped and just
-    probed for the candidates, as in DivideSkip (Li, Lu and Lu, 2008). Candidates that are already
-    connected with the document are skipped too, so a family of n copies takes about n checks.
+    Every document is posted under each of its (coordinate, value) pairs, and documents that meet on
+    enough lists are candidates. Unless they are connected already, their overlap is then counted on
+    the full sets. Both steps take a slab of documents at a time: in a large family of edited copies
+    nearly all pairs are candidates and few are links, far too many to be checked one by one.
     """
 
     def __init__(self, rows: pa.Table, minhash: MinHash):
         self._minhash = minhash
-        values = pc.list_flatten(rows["signature"]).to_numpy()
-        self._signatures = values.reshape(len(rows), minhash.coordinates)
-        self._prefixes = rows["prefix"].to_numpy()
-        self._tokens = minhash.token(self._signatures, np.arange(minhash.coordinates))
-        order = np.argsort(self._tokens, axis=None, kind="stable")
-        self._sorted_tokens = self._tokens.ravel()[order]
-        self._postings = order // minhash.coordinates
-
-        shingles = pc.list_flatten(rows["shingles"]).to_numpy()
+        values = pc.list_flatten(rows["signature"]).to_numpy().reshape(len(rows), -1)
+        tokens = minhash.token(values, np.arange(minhash.coordinates))
+        self._tokens = _InvertedLists(tokens.ravel(), np.full(len(rows), minhash.coordinates))
         self._sizes = pc.list_value_length(rows["shingles"]).to_numpy().astype(np.int64)
-        _, ids, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-        # A shingle that no other document here holds can't be part of an overlap.
-        numbered = np.split(ids, np.cumsum(self._sizes)[:-1])
-        self._shared = [each[holders[each] > 1] for each in numbered]
-        self._n_shared = np.array([len(each) for each in self._shared])
-        self._marks = np.zeros(len(holders), bool)
+        self._shingles = _InvertedLists(pc.list_flatten(rows["shingles"]).to_numpy(), self._sizes)
 
     def connect(self, n_passive: int = 0, n_connected: int = 0) -> np.ndarray:
         """A label per row that is equal for rows joined by a chain of confirmed links.
@@ -135,34 +167,23 @@ class Tile:
         """
         labels = np.arange(len(self._sizes))
         labels[:n_connected] = 0
-        for row in range(max(n_passive, 1), len(labels)):
-            candidates = self._candidates(row)
-            self._marks[self._shared[row]] = True
-            while (place := self._first_link(row, candidates)) is not None:
-                labels[labels == labels[row]] = labels[candidates[place]]
-                candidates = candidates[place:][labels[candidates[place:]] != labels[row]]
-            self._marks[self._shared[row]] = False
+        firsts = range(max(n_passive, 1), len(labels), math.ceil(_PAIRS_PER_SLAB / len(labels)))
+        for first, end in pairwise([*firsts, len(labels)]):
+            candidates = self._tokens.shared(first, end) >= self._minhash.min_matches
+            candidates &= labels[first:end, None] != labels[:end]
+            places, others = np.nonzero(np.tril(candidates, first - 1))
+            if len(places):
+                rows, overlaps = places + first, self._shingles.shared(first, end)[places, others]
+                linked = self._minhash.similar(overlaps, self._sizes[rows], self._sizes[others])
+                labels = _joined(labels, rows[linked], others[linked])
         return labels
 
-    def _candidates(self, row: int) -> np.ndarray:
-        """The earlier rows that collide with ``row`` often enough, most collisions first."""
-        prefix = self._prefixes[row]
-        starts = np.searchsorted(self._sorted_tokens, self._tokens[row, prefix], "left")
-        ends = np.searchsorted(self._sorted_tokens, self._tokens[row, prefix], "right")
-        merged = np.concatenate([self._postings[start:end] for start, end in zip(starts, ends)])
-        collisions = np.bincount(merged)[:row]
-        others = np.flatnonzero(collisions)
-        most = np.minimum(self._n_shared[others], self._n_shared[row])
-        others = others[self._minhash.similar(most, self._sizes[others], self._sizes[row])]
-        probed = self._signatures[others] == self._signatures[row]
-        probed[:, prefix] = False
-        collisions = collisions[others] + probed.sum(axis=1)
-        enough = np.flatnonzero(collisions >= self._minhash.min_matches)
-        return others[enough[np.argsort(-collisions[enough], kind="stable")]]
-
-    def _first_link(self, row: int, candidates: np.ndarray) -> int | None:
-        for place, other in enumerate(candidates):
-            overlap = np.count_nonzero(self._marks[self._shared[other]])
-            if self._minhash.similar(overlap, self._sizes[row], self._sizes[other]):
-                return place
-        return None
+
+def _joined(labels: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The least row of each row's component, once ``rows`` are linked with ``others``."""
+    while (apart := labels[rows] != labels[others]).any():
+        rows, others = labels[rows[apart]], labels[others[apart]]
+        np.minimum.at(labels, np.maximum(rows, others), np.minimum(rows, others))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels

@@ -22,7 +22,7 @@ from wearline.llm.components import connected_components
 from wearline.llm.frames import matching, spare_name, with_fields
 from wearline.llm.minhash import SKETCH, SKETCH_WITH_SET, MinHash, Tile
 from wearline.llm.tasks import map_texts
-from wearline.operators.skew import lookup
+from wearline.operators.skew import lookup, sparse_lookup
 from wearline.runtime import shuffle_partitions, stage
 
 # The most shingles and signature values in one block. A task holds two blocks, in some 100 MB.
@@ -111,7 +111,8 @@ def _with_keepers(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFra
 def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """For nodes that could have a partner: the shared ``tokens`` of the prefix.
 
-    ``home`` is the least node on those lists, and ``typicality`` the length of all a node's lists.
+    ``home`` is the least node on those lists. ``typicality`` is high if none of a node's lists is
+    short. No list adds more than 1, so that boilerplate can't outweigh a node's own edits.
     """
     token = minhash.token(F.col("col"), F.col("pos"))
     postings = nodes.select("node", F.posexplode("signature")).select("node", token.alias("token"))
@@ -120,9 +121,9 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     # The tokens that are missing here are unique, and have taken the first places of the prefix.
     prefix = F.slice("shared", 1, F.size("shared") - minhash.min_matches + 1)
     return stage(
-        lookup(postings, stage(lists.where("length > 1")), ["token"])
+        sparse_lookup(postings, stage(lists.where("length > 1")), ["token"])
         .groupBy("node")
-        .agg(rarest_first.alias("shared"), F.sum("length").alias("typicality"))
+        .agg(rarest_first.alias("shared"), F.sum(1 - 1 / F.col("length")).alias("typicality"))
         .where(F.size("shared") >= minhash.min_matches)
         .select(
             "node",
@@ -134,13 +135,13 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _grouped(prefixes: DataFrame) -> DataFrame:
-    """(group, node, typicality, tokens): each list goes, whole, to the least home of its nodes."""
+    """(group, node, typicality): each list goes, whole, to the least home of its nodes."""
     postings = prefixes.select("node", "typicality", "home", F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(F.min("home").alias("group"), F.count("*").alias("n"))
     return stage(
         lookup(postings, stage(lists.where("n > 1").drop("n")), ["token"])
-        .groupBy("group", "node", "typicality")
-        .agg(F.collect_list("token").alias("tokens"))
+        .select("group", "node", "typicality")
+        .distinct()
     )
 
 
@@ -151,7 +152,6 @@ def _with_sets(
     members = stage(grouped.join(nodes.select("node", "row"), "node"))
     sketch = map_texts(F.col("text"), lambda some: minhash.sketch(some, True), SKETCH_WITH_SET)
     needed = matching(texts, F.col("row"), members.select("row")).dropDuplicates(["row"])
-    prefix = F.transform("tokens", lambda token: F.pmod(token, minhash.coordinates).cast("int"))
     return stage(
         with_fields(members.join(needed, "row"), sketch).select(
             "group",
@@ -159,7 +159,6 @@ def _with_sets(
             "typicality",
             "n_shingles",
             (F.col("n_shingles") + minhash.coordinates).alias("size"),
-            prefix.alias("prefix"),
             "signature",
             "shingles",
         )
@@ -171,27 +170,33 @@ def _links(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     [(total,)] = members.agg(F.zeroifnull(F.sum("size"))).collect()
     even_share = total // shuffle_partitions(members.sparkSession)
     block_size = min(block_size, max(even_share, _SMALL_BLOCK))
-    large = stage(
+    sizeable = stage(
         members.groupBy("group")
         .agg(
+            F.sum("size").alias("total"),
             F.ceil(F.sum("size") / block_size).alias("n_blocks"),
             F.max_by("node", F.struct("typicality", "node")).alias("anchor"),
         )
-        .where("n_blocks > 1")
+        .where(F.col("total") > min(block_size, _SMALL_BLOCK))
+        .drop("total")
     )
+    large = sizeable.where("n_blocks > 1")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     is_anchor = F.col("node").eqNullSafe(F.col("anchor"))
     every_block = F.sequence(F.lit(0), n_blocks - 1)
     blocks = F.when(is_anchor, every_block).otherwise(F.array(_deal(n_blocks)))
-    dealt = lookup(members, large, ["group"], "left").withColumns(
+    dealt = lookup(members, sizeable, ["group"], "left").withColumns(
         {"tile": F.explode(blocks), "passive": is_anchor, "anchored": is_anchor}
     )
-    within = stage(_connect_tiles(dealt, minhash))
+    # Most groups are a pair of nodes. They share tiles, under negative numbers that no group has.
+    bundle = -1 - F.pmod(F.xxhash64("group"), F.lit(total // _SMALL_BLOCK + 1))
+    owner = F.when(F.col("n_blocks").isNull(), bundle).otherwise(F.col("group"))
+    within = stage(_connect_tiles(dealt, owner, minhash))
     if large.isEmpty():
         return within.select("node", "root")
     states = lookup(within, large.select("group"), ["group"]).select("group", "node", "anchored")
     linkable = _linkable(stage(members.join(states.distinct(), ["group", "node"])), minhash.percent)
-    across = _connect_tiles(_across_blocks(linkable, block_size), minhash)
+    across = _connect_tiles(_across_blocks(linkable, block_size), F.col("group"), minhash)
     return within.union(across).select("node", "root")
 
 
@@ -233,7 +238,7 @@ def _across_blocks(members: DataFrame, block_size: int) -> DataFrame:
         members.groupBy("group")
         .agg(
             F.ceil(F.sum(F.when(~anchored, size)) / block_size).alias("n_stray"),
-            F.ceil(F.sum(F.when(anchored, size)) / block_size).alias("n_anchored"),
+            F.ceil(F.sum(F.when(anchored, size).otherwise(0)) / block_size).alias("n_anchored"),
         )
         .where("n_stray > 0")
     )
@@ -253,8 +258,8 @@ def _deal(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
 
-def _connect_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per row of each tile: its local ``root``, and whether it is ``anchored`` now."""
+def _connect_tiles(tiles: DataFrame, owner: Column, minhash: MinHash) -> DataFrame:
+    """Per row of each tile of an ``owner``: its local ``root``, and whether it is ``anchored`` now."""
 
     def connect(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("passive", "descending"), ("typicality", "descending")])
@@ -266,6 +271,6 @@ def _connect_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         columns = [rows["group"], nodes, least[labels], anchored]
         return pa.table(columns, ["group", "node", "root", "anchored"])
 
-    needed = ["node", "typicality", "passive", "anchored", "prefix", "signature", "shingles"]
-    by_tile = tiles.select("group", "tile", *needed).groupBy("group", "tile")
+    needed = ["group", "node", "typicality", "passive", "anchored", "signature", "shingles"]
+    by_tile = tiles.select(owner.alias("owner"), "tile", *needed).groupBy("owner", "tile")
     return by_tile.applyInArrow(connect, "group long, node long, root long, anchored boolean")
