@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.models.base import Regressor
+from wearline.models.histogram_trees import TreeEnsemble
 from wearline.models.linear import LinearRegressor
 from wearline.models.network import WindowNetwork
 from wearline.models.svr import KernelRegressor, LinearSVRegressor
@@ -29,6 +30,7 @@ _REGRESSORS = {
         KernelRegressor,
         ForestRegressor,
         MLlibRegressor,
+        TreeEnsemble,
     )
 }
 

@@ -1,4 +1,4 @@
-"""MLlib regressors: gradient boosting, the random forest, and any other estimator."""
+"""Gradient boosting, the random forest, and any other MLlib estimator."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ from wearline.defaults import (
     SEED,
 )
 from wearline.functions.sqltext import quoted
+from wearline.models import histogram_trees
 from wearline.models.base import TASKS_FOR_SMALL_INPUTS, Regressor, resident, task_count
 from wearline.operators.readings import has_all
 from wearline.runtime import concurrently, shared_folder
@@ -38,6 +39,15 @@ _MIN_ROWS_PER_TASK = 20_000
 # Every task of a deep forest ships statistics for every tree node, however few rows it has.
 _MIN_ROWS_PER_FOREST_TASK = 100_000
 
+# Beyond this many rows MLlib's passes cost too much, and ``histogram_trees`` grows the ensembles.
+MLLIB_ROWS_SETTING = "spark.wearline.maxMLlibTreeRows"
+_DEFAULT_MLLIB_ROWS = 400_000
+
+
+def _outgrows_mllib(examples: DataFrame, inputs: Sequence[str], n_rows: int, depth: int) -> bool:
+    most = int(examples.sparkSession.conf.get(MLLIB_ROWS_SETTING, str(_DEFAULT_MLLIB_ROWS)))
+    return n_rows > most and len(inputs) > 0 and 0 < depth <= histogram_trees.MAX_DEPTH
+
 
 def feature_vector(inputs: Sequence[str]) -> Column:
     """``inputs`` as an MLlib vector, which can be neither empty nor hold nulls; 0 stands in."""
@@ -107,7 +117,8 @@ def boosted_trees(
     MLlib fits its trees to the gradient, which is twice the residual, so its step is half the rate.
     It gives the first tree full weight, so the error starts at one tree's and not at the mean's.
     """
-    return MLlibLearner(GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate / 2, seed=seed))
+    booster = GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate / 2, seed=seed)
+    return MLlibLearner(booster)
 
 
 @dataclass(frozen=True, eq=False)
@@ -154,6 +165,7 @@ class RandomForest:
     Spark can't spill. More memory means fewer passes. The trees can be grown side by side as
     ``groves``, MLlib forests that share this memory and each make their own passes. By default that
     is done only up to 400,000 rows, where passes are cheap and one forest would leave cores idle.
+    Beyond that the trees are grown by ``histogram_trees``, unless ``groves`` is given.
     """
 
     trees: int = FOREST_TREES
@@ -163,6 +175,11 @@ class RandomForest:
     memory_mb: int = FOREST_MEMORY_MB
 
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
+        n_rows = examples.count()
+        if not self.groves and _outgrows_mllib(examples, inputs, n_rows, self.depth):
+            return histogram_trees.grow_forest(
+                examples, inputs, n_rows, self.trees, self.depth, self.seed, self.memory_mb
+            )
         with resident(examples, [RUL, *inputs], _MIN_ROWS_PER_FOREST_TASK) as (rows, n_rows):
             if n_rows == 0:
                 return Regressor(0)
