@@ -33,3 +33,15 @@ def test_a_large_forest_weighs_inputs_as_mllib_does_and_bootstraps_all_rows(spar
     assert fit.importances() == approx(forest.fit(rows, INPUTS).importances(), abs=0.03)
     drawn = [tree.sizes.sum() for tree in fit.trees]
     assert drawn == approx([3000] * 3, rel=0.07) and len(set(drawn)) > 1
+
+
+def test_a_large_forest_generalises_on_any_partitions_and_can_be_saved(spark, tmp_path):
+    known, (points, labels) = curved_sample(1500, seed=3), curved_sample(300, seed=4)
+    train, held_out = examples(spark, *known), examples(spark, points, labels)
+    fit, again = (fit_as_large(RandomForest(2, 8), train.repartition(n)) for n in (1, 5))
+    LifeModel("m", dict.fromkeys(INPUTS, (0.0, 1.0)), again).save(spark, str(tmp_path))
+    loaded, predicted = LifeModel.load(spark, str(tmp_path)), predictions(fit, held_out)
+    assert predicted == predictions(loaded.regressor, held_out)
+    assert root_mean_square(predicted - labels) < 0.15 * labels.std()
+    assert known[1].min() <= min(predicted) and max(predicted) <= known[1].max()
+    assert rows_of(loaded.predict(examples(spark, [(None, 0.5)], [0])), PREDICTION) == [(None,)]
