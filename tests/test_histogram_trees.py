@@ -45,3 +45,16 @@ def test_a_large_forest_generalises_on_any_partitions_and_can_be_saved(spark, tm
     assert root_mean_square(predicted - labels) < 0.15 * labels.std()
     assert known[1].min() <= min(predicted) and max(predicted) <= known[1].max()
     assert rows_of(loaded.predict(examples(spark, [(None, 0.5)], [0])), PREDICTION) == [(None,)]
+
+
+@pytest.fixture(scope="module")
+def boosted_both_ways(spark):
+    """With 12 values per input, both ways have the same bins. 22 rounds restart the lineage."""
+    points, labels = curved_sample(2000, seed=5)
+    rows, learner = examples(spark, np.floor(12 * points), labels), boosted_trees(22, 2)
+    return rows, fit_as_large(learner, rows), learner.fit(rows, INPUTS)
+
+
+def test_large_boosting_grows_the_trees_that_mllib_does(boosted_both_ways):
+    rows, fit, by_mllib = boosted_both_ways
+    assert predictions(fit, rows) == approx(predictions(by_mllib, rows))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property, partial
 from itertools import islice
 
@@ -41,6 +41,12 @@ _MIN_FOREST_TASKS = 4
 _MIN_GROVES = 6
 _TREES_PER_SPLIT_TASK = 4
 
+_MIN_ROWS_PER_BOOSTING_TASK = 250_000
+_MAX_ROWS_PER_BOOSTING_TASK = 10_000_000
+
+# Residuals follow from the last round's. This often they follow from the labels, to cut lineage.
+_ROUNDS_PER_LINEAGE = 20
+
 # Down to this level, comparing whole columns node by node beats looking up each row's node.
 _NARROW_LEVELS = 6
 
@@ -246,6 +252,58 @@ def _split_grove(trees: Sequence[Tree], goes_on: bool, histograms: Iterable) ->
         yield i, (tree.arrays, _compact(histogram) if goes_on else None)
 
 
+def boost(
+    examples: DataFrame,
+    inputs: Sequence[str],
+    n_rows: int,
+    rounds: int,
+    depth: int,
+    rate: float,
+    seed: int,
+) -> TreeEnsemble:
+    """Fit each tree to the residuals of all ``n_rows`` examples. The first has full weight."""
+    edges, trees = _bin_edges(examples, inputs, n_rows, seed), []
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / cores / _MAX_ROWS_PER_BOOSTING_TASK)
+    n_tasks = min(waves * cores, math.ceil(n_rows / _MIN_ROWS_PER_BOOSTING_TASK))
+    with _blocks(examples, inputs, edges, n_tasks) as labelled, _replaceable_cache() as cache:
+        residuals = labelled
+        for round_no in range(1, rounds + 1):
+            tree = _grow_tree(residuals, len(inputs), depth)
+            trees.append(replace(tree, values=rate * tree.values) if trees else tree)
+            if round_no % _ROUNDS_PER_LINEAGE:
+                residuals = cache(residuals.map(partial(_corrected, trees[-1:])))
+            else:
+                residuals = cache(labelled.map(partial(_corrected, trees[:])))
+    return TreeEnsemble(n_rows, edges, trees, 1)
+
+
+def _grow_tree(blocks: RDD, n_inputs: int, depth: int) -> Tree:
+    """One job per level, without a shuffle: a shallow tree's histograms are some kilobytes."""
+    tree = Tree.root(n_inputs)
+    parents = tree.empty_histogram()
+    for _ in range(depth):
+        tallied = tree.empty_histogram()
+        for compact in blocks.mapPartitions(partial(_tally_tree, tree)).collect():
+            _add_compact(tallied, compact)
+        tree, parents = tree.deepened(tallied, parents)
+    return tree
+
+
+def _tally_tree(tree: Tree, blocks: Iterable[Block]) -> Iterator:
+    histogram = tree.empty_histogram()
+    for bins, targets, _ in blocks:
+        tree.tally(histogram, bins, targets, np.ones(len(targets), np.uint8))
+    yield _compact(histogram)
+
+
+def _corrected(trees: Sequence[Tree], block: Block) -> Block:
+    bins, residuals, _ = block
+    for tree in trees:
+        residuals = residuals - tree.predict(bins)
+    return bins, residuals, None
+
+
 def _bin_edges(examples: DataFrame, inputs: Sequence[str], n_rows: int, seed: int) -> np.ndarray:
     """Per input, the bounds of bins of about equal size. As in MLlib, a sample places them."""
     drawn = uniform(F.lit(seed), *map(quoted, examples.columns)) < _ROWS_FOR_BIN_EDGES / n_rows

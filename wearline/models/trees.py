@@ -106,6 +106,18 @@ def _with_settings(stage: Params) -> str:
     return f"{type(stage).__name__}({values})"
 
 
+class BoostingLearner(MLlibLearner):
+    """A ``GBTRegressor`` under squared error; on a large table its trees come from histograms."""
+
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
+        booster, n_rows = self.estimator, examples.count()
+        rounds, depth, rate = booster.getMaxIter(), booster.getMaxDepth(), 2 * booster.getStepSize()
+        if not _outgrows_mllib(examples, inputs, n_rows, depth):
+            return super().fit(examples, inputs)
+        seed = booster.getSeed()
+        return histogram_trees.boost(examples, inputs, n_rows, rounds, depth, rate, seed)
+
+
 def boosted_trees(
     rounds: int = BOOSTING_ROUNDS,
     depth: int = BOOSTING_DEPTH,
@@ -118,7 +130,7 @@ def boosted_trees(
     It gives the first tree full weight, so the error starts at one tree's and not at the mean's.
     """
     booster = GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate / 2, seed=seed)
-    return MLlibLearner(booster)
+    return BoostingLearner(booster)
 
 
 @dataclass(frozen=True, eq=False)
