@@ -58,3 +58,8 @@ def boosted_both_ways(spark):
 def test_large_boosting_grows_the_trees_that_mllib_does(boosted_both_ways):
     rows, fit, by_mllib = boosted_both_ways
     assert predictions(fit, rows) == approx(predictions(by_mllib, rows))
+
+
+def test_large_boosting_has_the_error_curve_of_mllib(boosted_both_ways):
+    rows, fit, by_mllib = boosted_both_ways
+    assert fit.errors_by_round(rows, INPUTS) == approx(by_mllib.errors_by_round(rows, INPUTS))

@@ -24,7 +24,7 @@ from wearline.functions.sqltext import quoted
 from wearline.functions.statistics import uniform
 from wearline.models.base import Regressor
 from wearline.operators.readings import has_all
-from wearline.operators.reduction import pack, to_matrix, unpack
+from wearline.operators.reduction import pack, reduce_rows, to_matrix, unpack
 from wearline.runtime import concurrently, small_frame
 from wearline.schema import PREDICTION, RUL
 
@@ -176,6 +176,19 @@ class TreeEnsemble(Regressor):
         prediction = votes(F.struct(*map(quoted, inputs)))
         return rows.withColumn(PREDICTION, F.when(has_all(inputs), prediction))
 
+    def errors_by_round(self, examples: DataFrame, inputs: Sequence[str]) -> list[float]:
+        """The mean squared error of a boosted fit after each of its trees, from one pass."""
+
+        def summarise(batch: np.ndarray) -> np.ndarray:
+            bins, residuals, sums = _binned(batch, self.edges), batch[:, -1], [len(batch)]
+            for tree in self.trees:
+                residuals = residuals - tree.predict(bins)
+                sums.append(np.square(residuals).sum())
+            return np.array(sums)
+
+        sums = reduce_rows(examples.select(*map(quoted, inputs), RUL), summarise)
+        return (sums[1:] / sums[0]).tolist()
+
     def save(self, spark: SparkSession, folder: str) -> dict:
         rows = [(i, [pack(array) for array in tree.arrays]) for i, tree in enumerate(self.trees)]
         stored = small_frame(spark, rows, "tree_no int, arrays array<binary>")

@@ -13,7 +13,7 @@ from wearline.models.base import Learner
 from wearline.models.life import LifeModel
 from wearline.models.selection import fit_candidates, refit_best
 from wearline.models.training import TrainingSet
-from wearline.models.trees import MLlibLearner, RandomForest, boosted_trees, labelled_vectors
+from wearline.models.trees import MLlibLearner, RandomForest, boosted_trees
 from wearline.operators.evaluation import select_best
 from wearline.runtime import concurrently, small_frame
 from wearline.schema import PREDICTION, RUL
@@ -36,9 +36,8 @@ def boosting_curve(training: TrainingSet, learner: MLlibLearner) -> DataFrame:
     sizes = [side.examples.count() for side in sides]
     rows = []
     if all(sizes):
-        model = sides[0].fit(learner, "boosted").regressor.model
-        vectors = (labelled_vectors(side.examples, training.features) for side in sides)
-        curves = [model.evaluateEachIteration(side, "squared") for side in vectors]
+        model = sides[0].fit(learner, "boosted").regressor
+        curves = [model.errors_by_round(side.examples, training.features) for side in sides]
         rows = [(n, *sizes, *map(math.sqrt, mse)) for n, mse in enumerate(zip(*curves), start=1)]
     schema = "round_no int, n_train bigint, n_valid bigint, train_rmse double, valid_rmse double"
     curve = small_frame(training.examples.sparkSession, rows, schema)

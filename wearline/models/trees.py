@@ -72,6 +72,10 @@ class MLlibRegressor(Regressor):
         prediction = F.when(has_all(inputs), F.col(PREDICTION))
         return scored.select(*rows.columns, prediction.alias(PREDICTION))
 
+    def errors_by_round(self, examples: DataFrame, inputs: Sequence[str]) -> list[float]:
+        """The mean squared error of a boosted fit after each of its trees."""
+        return self.model.evaluateEachIteration(labelled_vectors(examples, inputs), "squared")
+
     def save(self, spark: SparkSession, folder: str) -> dict:
         PipelineModel([self.model]).save(f"{folder}/mllib")
         return {"n_train": self.n_train}
