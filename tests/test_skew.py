@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from wearline.operators.skew import SEGMENT, Segments, lookup
+from wearline.operators.skew import SEGMENT, Segments, lookup, sparse_lookup
 from wearline.runtime import settings
 
 N_ROWS = 30_000
@@ -80,3 +80,12 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, rows, capsys, width,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         lookup(rows, table, ["key"]).explain()
     assert ("SortMergeJoin" not in capsys.readouterr().out) == is_broadcast
+
+
+def test_the_filter_for_many_changes_takes_under_two_bytes_a_key(spark, rows, monkeypatch):
+    table = spark.range(0, 600_000, 10).selectExpr("id", "-id AS found")
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda frame: sent.append(frame) or broadcast(frame))
+    joined = sparse_lookup(rows, table, ["id"], "left")
+    assert 0 < sum(frame.toArrow().nbytes for frame in sent) < 2 * table.count()
+    assert_same_rows(joined.toArrow(), rows.join(table, "id", "left").toArrow())

@@ -35,8 +35,11 @@ MAX_SEGMENTS = 100_000
 _SEGMENTS_PER_PARTITION = 4
 _PROBES_PER_SEGMENT = 32
 
-# A Bloom filter has at most this many 64-bit words, and so is broadcast in some 50 MB at most.
+# A Bloom filter has at most this many 64-bit words, and so is broadcast in some 20 MB at most.
 _MAX_FILTER_WORDS = 2**21
+_MIN_FILTER_WORDS = 2**12
+_WORDS_PER_FILTER_ROW = 64
+_KEYS_PER_FILTER_WORD = 6
 _MAX_KEYS_PER_FILTER_WORD = 8
 
 SEGMENT = "_segment"
@@ -224,7 +227,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    return _salted_join(rows, table, list(on), how, _heavy_key_shares(rows.select(*on)))
 
 
 def sparse_lookup(
@@ -239,7 +242,9 @@ def sparse_lookup(
         return rows.join(F.broadcast(table), list(on), how)
     table = stage(table)
     marked = _with_filter_test(rows, table.select(*on), "_passes")
-    joined = _salted_join(marked.where("_passes").drop("_passes"), table, list(on), how)
+    # Heavy keys are sought among all rows, or each pass of the search would fetch the filter again.
+    shares = _heavy_key_shares(rows.select(*on))
+    joined = _salted_join(marked.where("_passes").drop("_passes"), table, list(on), how, shares)
     if how == "inner":
         return joined
     return joined.unionByName(marked.where("NOT _passes").drop("_passes"), allowMissingColumns=True)
@@ -252,27 +257,38 @@ def _with_filter_test(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
         # So many keys would set every bit. Their first column, the unit, has far fewer values.
         on = on[:1]
     digest = F.xxhash64(*(F.col(c).cast(rows.schema[c].dataType) for c in on))
-    word = F.shiftrightunsigned(digest, 24) % min(n_keys + 1, _MAX_FILTER_WORDS)
+    n_words = min(max(n_keys // _KEYS_PER_FILTER_WORD, _MIN_FILTER_WORDS), _MAX_FILTER_WORDS)
+    word = (F.shiftrightunsigned(digest, 24) % _WORDS_PER_FILTER_ROW).cast("int")
+    row_no = F.shiftrightunsigned(digest, 32) % (n_words // _WORDS_PER_FILTER_ROW)
     bits = F.lit(0).cast("long")
     for shift in range(0, 24, 6):
         place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    return tested.withColumn(name, passes).drop("_word", "_bits")
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    shares = _heavy_key_shares(rows.select(on))
+    every_word = F.sequence(F.lit(0), F.lit(_WORDS_PER_FILTER_ROW - 1))
+    words = stage(
+        keys.groupBy(row_no.alias("_filter_row"), word.alias("word"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("_filter_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("known"))
+        .select("_filter_row", F.transform(every_word, lambda i: F.col("known")[i]).alias("_words"))
+    )
+    tested = rows.join(F.broadcast(words), row_no == F.col("_filter_row"), "left")
+    passes = F.zeroifnull(F.get("_words", word)).bitwiseAND(bits) == bits
+    return tested.withColumn(name, passes).drop("_filter_row", "_words")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, shares: DataFrame | None
+) -> DataFrame:
+    # Spark judges a stored table by its compressed size, and would broadcast millions of keys.
     if shares is None:
-        return rows.join(table, on, how)
+        return rows.join(table.hint("merge"), on, how)
 
     n_shares = F.coalesce("_shares", F.lit(1))
     dealt = rows.join(shares, on, "left").withColumn("_salt", F.spark_partition_id() % n_shares)
     salts = F.explode(F.sequence(F.lit(0), n_shares - 1))
-    copied = table.join(shares, on, "left").withColumn("_salt", salts)
-    return dealt.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
+    copied = table.join(shares, on, "left").withColumn("_salt", salts).drop("_shares")
+    return dealt.drop("_shares").join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
