@@ -92,6 +92,22 @@ def test_a_saved_network_scores_the_window_that_ends_at_each_reading(
     np.testing.assert_allclose(latest, again.prediction, atol=0.01)
 
 
+def test_training_fills_only_windows_with_gaps_and_gets_the_same_inputs(monkeypatch):
+    readings = np.random.default_rng(0).random((200, 3), np.float32)
+    readings[50, 1] = readings[120:130, 2] = np.nan
+    ends, depths = np.arange(200), np.minimum(np.arange(200) % 100 + 1, 5)
+    expected = network.network_inputs(network.cut_windows(readings, ends, depths, 5))
+    fill, n_filled = network._filled, []
+
+    def counted(values, axis):
+        n_filled.append(values.shape[1])
+        return fill(values, axis)
+
+    monkeypatch.setattr(network, "_filled", counted)
+    np.testing.assert_array_equal(network.ChunkWindows(readings, depths, 5).inputs(ends), expected)
+    assert n_filled == [2 * 4 + 5 + 14]
+
+
 class TestLeaderboard:
     @pytest.fixture(scope="class")
     @classmethod

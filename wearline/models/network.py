@@ -14,11 +14,12 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,11 @@ _MIN_ROWS_PER_SHARD = 20_000
 # A task shuffles and trains on this many readings at a time, however large its partition is.
 _ROWS_PER_CHUNK = 100_000
 
+# The momentum of a silent unit decays into subnormal numbers, on which processors are many times
+# slower. Values far too small to move a weight are cleared before they get there.
+_NEGLIGIBLE = 1e-30
+_STEPS_PER_CLEARING = 32
+
 
 @dataclass(frozen=True)
 class Perceptron:
@@ -78,8 +84,8 @@ class Perceptron:
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of ``weights``, one matrix per layer with the biases as its last row."""
         shapes = [(n + 1, m) for n, m in pairwise(self.sizes)]
-        ends = np.cumsum([n * m for n, m in shapes])
-        return [block.reshape(shape) for block, shape in zip(np.split(weights, ends[:-1]), shapes)]
+        spans = pairwise(accumulate((n * m for n, m in shapes), initial=0))
+        return [weights[start:end].reshape(shape) for (start, end), shape in zip(spans, shapes)]
 
 
 def network_inputs(windows: np.ndarray) -> np.ndarray:
@@ -87,14 +93,19 @@ def network_inputs(windows: np.ndarray) -> np.ndarray:
 
     A gap, or a reading from before the history began, takes the mean of its feature in the window.
     """
-    centred = 2 * windows - 1
-    gaps = np.isnan(centred)
-    centred[gaps] = 0
-    n_values = np.maximum((~gaps).sum(axis=1, keepdims=True, dtype=centred.dtype), 1)
-    filled = np.where(gaps, centred.sum(axis=1, keepdims=True) / n_values, centred)
+    filled = _filled(2 * windows - 1, axis=1)
     return filled.reshape(len(windows), windows.shape[1] * windows.shape[2])
 
 
+def _filled(values: np.ndarray, axis: int) -> np.ndarray:
+    """``values`` with each gap replaced, in place, by the mean along ``axis``."""
+    gaps = np.isnan(values)
+    np.putmask(values, gaps, 0)
+    n_values = np.maximum((~gaps).sum(axis=axis, keepdims=True, dtype=values.dtype), 1)
+    np.copyto(values, values.sum(axis=axis, keepdims=True) / n_values, where=gaps)
+    return values
+
+
 def cut_windows(
     readings: np.ndarray, ends: np.ndarray, depths: np.ndarray, length: int
 ) -> np.ndarray:
@@ -105,6 +116,30 @@ def cut_windows(
     return windows
 
 
+class ChunkWindows:
+    """The ``network_inputs`` of many overlapping windows of the same ``readings``.
+
+    Readings are centred once and not once per window, and only windows with a gap are filled.
+    """
+
+    def __init__(self, readings: np.ndarray, depths: np.ndarray, length: int):
+        before = np.full((length - 1, readings.shape[1]), np.nan, readings.dtype)
+        centred = np.concatenate([before, 2 * np.ascontiguousarray(readings) - 1])
+        self._windows = sliding_window_view(centred, length, axis=0).transpose(0, 2, 1)
+        gappy = np.append(0, np.isnan(centred).any(axis=1).cumsum())
+        self._has_gap = (gappy[length:] > gappy[:-length]) | (depths < length)
+        self._depths, self._ages = depths, np.arange(length - 1, -1, -1)
+
+    def inputs(self, ends: np.ndarray) -> np.ndarray:
+        """One row for the window up to each of ``ends``."""
+        windows, gappy = self._windows[ends], np.flatnonzero(self._has_gap[ends])
+        # With the age as first axis, the sums over it run along long stretches of memory.
+        by_age = np.ascontiguousarray(windows[gappy].transpose(1, 0, 2))
+        by_age[self._ages[:, None] >= self._depths[ends[gappy]]] = np.nan
+        windows[gappy] = _filled(by_age, axis=0).transpose(1, 0, 2)
+        return windows.reshape(len(ends), windows.shape[1] * windows.shape[2])
+
+
 @dataclass(frozen=True, eq=False)
 class WindowNetwork:
     """A trained network with the ranges, window ``length`` and label ``cap`` it was trained on."""
@@ -186,17 +221,19 @@ class Descent:
         momentum, energy = np.zeros_like(start), np.zeros_like(start)
         n_windows = step = 0
         for chunk in self._chunks(matrices):
-            depths, targets, readings = chunk[:, 0], chunk[:, 1], np.ascontiguousarray(chunk[:, 2:])
+            targets, windows = chunk[:, 1], ChunkWindows(chunk[:, 2:], chunk[:, 0], self.length)
             own = np.flatnonzero(~np.isnan(targets))
             n_windows += len(own)
             for ends in self._mini_batches(own, rng):
-                inputs = network_inputs(cut_windows(readings, ends, depths[ends], self.length))
-                gradient = self.perceptron.gradient(weights, inputs, targets[ends])
+                gradient = self.perceptron.gradient(weights, windows.inputs(ends), targets[ends])
                 step += 1
                 momentum += 0.1 * (gradient - momentum)
                 energy += 0.001 * (gradient * gradient - energy)
                 size = rate * math.sqrt(1 - 0.999**step)
                 weights -= size * momentum / (np.sqrt(energy) + 1e-8)
+                if step % _STEPS_PER_CLEARING == 0:
+                    momentum *= np.abs(momentum) > _NEGLIGIBLE
+                    energy *= energy > _NEGLIGIBLE
         return n_windows * np.append(1.0, weights) if n_windows else None
 
     def _chunks(self, matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
