@@ -14,6 +14,7 @@ from wearline.models.trees import MLLIB_ROWS_SETTING, RandomForest, boosted_tree
 from wearline.plans import studies, tuning
 from wearline.runtime import settings
 from wearline.schema import PREDICTION
+from wearline.sources.store import Outputs
 
 
 def beyond_mllib(spark):
@@ -63,3 +64,22 @@ def test_large_boosting_grows_the_trees_that_mllib_does(boosted_both_ways):
 def test_large_boosting_has_the_error_curve_of_mllib(boosted_both_ways):
     rows, fit, by_mllib = boosted_both_ways
     assert fit.errors_by_round(rows, INPUTS) == approx(by_mllib.errors_by_round(rows, INPUTS))
+
+
+def saved_kinds(outputs, folder, *names) -> set[type]:
+    paths = (outputs.path(f"{folder}/{name}") for name in names)
+    return {type(LifeModel.load(outputs.spark, path).regressor) for path in paths}
+
+
+@pytest.fixture(scope="module")
+def study(spark, awkward_dir, tmp_path_factory):
+    outputs = Outputs(spark, str(tmp_path_factory.mktemp("study")))
+    with beyond_mllib(spark):
+        studies.best_model_trajectories(spark, awkward_dir, outputs.folder, **SMALL_ENSEMBLES)
+    return outputs
+
+
+def test_a_large_leaderboard_grows_both_ensembles_from_histograms(study):
+    assert saved_kinds(study, "models", "forest", "boosted") == {TreeEnsemble}
+    board = study.read("leaderboard").toPandas()
+    assert len(board) == 4 and board.rmse.notna().all() and board.n_units.nunique() == 1
