@@ -9,12 +9,14 @@ from tests.test_learners import INPUTS, curved_sample, examples, predictions
 from tests.test_model_jobs import SMALL_ENSEMBLES
 from wearline.models.histogram_trees import TreeEnsemble
 from wearline.models.life import LifeModel
+from wearline.models.scoring import trajectories
 from wearline.models.selection import BEST_MODEL
 from wearline.models.trees import MLLIB_ROWS_SETTING, RandomForest, boosted_trees
 from wearline.plans import studies, tuning
 from wearline.runtime import settings
 from wearline.schema import PREDICTION
 from wearline.sources.store import Outputs
+from wearline.sources.tables import fleet_in_service
 
 
 def beyond_mllib(spark):
@@ -83,3 +85,12 @@ def test_a_large_leaderboard_grows_both_ensembles_from_histograms(study):
     assert saved_kinds(study, "models", "forest", "boosted") == {TreeEnsemble}
     board = study.read("leaderboard").toPandas()
     assert len(board) == 4 and board.rmse.notna().all() and board.n_units.nunique() == 1
+
+
+def test_large_ensembles_score_every_reading_and_null_for_gaps(spark, study, awkward_dir):
+    gaps = ["row_id", f"{PREDICTION} IS NULL AS gap"]
+    expected = rows_of(study.read("trajectories").selectExpr(*gaps))
+    for name in ("linear", "forest", "boosted"):
+        model = LifeModel.load(spark, study.path(f"models/{name}"))
+        scored = trajectories(model, fleet_in_service(spark, awkward_dir))
+        assert rows_of(scored.selectExpr(*gaps)) == expected
