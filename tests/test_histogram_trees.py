@@ -94,3 +94,13 @@ def test_large_ensembles_score_every_reading_and_null_for_gaps(spark, study, awk
         model = LifeModel.load(spark, study.path(f"models/{name}"))
         scored = trajectories(model, fleet_in_service(spark, awkward_dir))
         assert rows_of(scored.selectExpr(*gaps)) == expected
+
+
+def test_tuning_a_large_table_refits_the_winner_on_all_rows(spark, awkward_dir, outputs):
+    with beyond_mllib(spark):
+        board = tuning.tune_tree_depth(spark, awkward_dir, outputs.folder, trees=1, rounds=2)
+    tried = board.collect()
+    names = [f"{row.model_name}_depth_{row.max_depth}" for row in tried]
+    assert len(names) == 4 and saved_kinds(outputs, "candidates", *names) == {TreeEnsemble}
+    best = LifeModel.load(spark, outputs.path(BEST_MODEL)).regressor
+    assert isinstance(best, TreeEnsemble) and best.n_train == tried[0].n_train + tried[0].n_valid
