@@ -49,6 +49,13 @@ def test_a_merge_too_large_to_broadcast_shuffles_no_untouched_unit(spark, output
             assert merged.count() == 20_000
 
 
+def test_many_changed_keys_are_not_broadcast_however_well_they_compress(spark, plan_of):
+    stored = spark.range(40_000).selectExpr(f"id DIV 100 AS {UNIT}", f"id % 100 AS {CYCLE}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        merged = apply_updates(stored, stored.where(f"{CYCLE} < 50"))
+        assert "SortMergeJoin" in plan_of(merged) and merged.count() == 40_000
+
+
 def test_only_the_needed_columns_are_read(spark, small_dir, plan_of):
     plan = plan_of(degradation.degradation_profile(spark, small_dir))
     schemas = "".join(re.findall(r"ReadSchema: struct(<.*>)", plan))
