@@ -41,6 +41,9 @@ _MIN_FOREST_TASKS = 4
 _MIN_GROVES = 6
 _TREES_PER_SPLIT_TASK = 4
 
+# Multiples of this fraction of a cycle add up exactly, and so alike in any order of the rows.
+_LABEL_STEP = 2.0**-20
+
 _MIN_ROWS_PER_BOOSTING_TASK = 250_000
 _MAX_ROWS_PER_BOOSTING_TASK = 10_000_000
 
@@ -249,6 +252,7 @@ def _tally_grove(trees: Sequence[Tree], salts: np.ndarray, blocks: Iterable[Bloc
     poisson = np.searchsorted(at_most * 2**16, np.arange(2**16) + 0.5).astype(np.uint8)
     histograms = [tree.empty_histogram() for tree in trees]
     for bins, labels, hashes in blocks:
+        labels = np.trunc(labels / _LABEL_STEP) * _LABEL_STEP
         for tree, (factor, shift), histogram in zip(trees, salts, histograms):
             tree.tally(histogram, bins, labels, poisson.take((hashes * factor + shift) >> 16))
     return ((i, (False, _compact(histogram))) for i, histogram in enumerate(histograms))
