@@ -6,7 +6,7 @@ from pytest import approx
 
 from tests.support import root_mean_square, rows_of
 from tests.test_learners import INPUTS, curved_sample, examples, predictions
-from tests.test_model_jobs import SMALL_ENSEMBLES
+from tests.test_model_jobs import SMALL_ENSEMBLES, write_deliveries
 from wearline.models.histogram_trees import TreeEnsemble
 from wearline.models.life import LifeModel
 from wearline.models.scoring import trajectories
@@ -104,3 +104,11 @@ def test_tuning_a_large_table_refits_the_winner_on_all_rows(spark, awkward_dir,
     assert len(names) == 4 and saved_kinds(outputs, "candidates", *names) == {TreeEnsemble}
     best = LifeModel.load(spark, outputs.path(BEST_MODEL)).regressor
     assert isinstance(best, TreeEnsemble) and best.n_train == tried[0].n_train + tried[0].n_valid
+
+
+def test_a_large_study_from_files_grows_both_ensembles_from_histograms(spark, outputs, tmp_path):
+    write_deliveries(tmp_path, first="", second="")
+    with beyond_mllib(spark):
+        studies.rul_study_from_files(spark, str(tmp_path), outputs.folder, trees=1, rounds=1)
+    assert saved_kinds(outputs, "models", "forest", "boosted") == {TreeEnsemble}
+    assert outputs.read("trajectories").count() == 2
