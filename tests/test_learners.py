@@ -102,6 +102,37 @@ def test_landmarks_depend_on_the_rows_alone(spark, monkeypatch):
     assert predictions(whole, rows) == approx(predictions(split, rows), abs=1e-6)
 
 
+def kernel_objective(fit, rows) -> float:
+    errors = F.greatest(F.abs(F.col("rul") - F.col(PREDICTION)) - 0.1, F.lit(0))
+    kernel = svr.gaussian_kernel(fit.landmarks, fit.landmarks, fit.gamma)
+    loss = fit.predict(rows, INPUTS).agg(F.sum(errors)).first()[0]
+    return fit.weights @ kernel @ fit.weights / 2 + 10 * loss
+
+
+def test_a_large_kernel_fit_is_as_good_as_by_reweighting_in_a_few_passes(spark, monkeypatch):
+    points = spark.range(410_000, numPartitions=4).selectExpr("id", "rand(1) a", "rand(20) b")
+    rows = points.selectExpr("*", "least(40, 30 * sin(4 * a) + 40 * b * b + 8 * randn(40)) rul")
+    reduce_rows, passes = svr.reduce_rows, []
+    monkeypatch.setattr(svr, "reduce_rows", lambda *args: passes.append(1) or reduce_rows(*args))
+    fit = KernelSVR(n_landmarks=16).fit(rows, INPUTS)
+    assert fit.converged and fit.n_train == 410_000 and len(passes) <= 6
+    monkeypatch.setattr(svr, "_MAX_REWEIGHTED_ROWS", 410_000)
+    reweighted = KernelSVR(n_landmarks=16).fit(rows, INPUTS)
+    assert (fit.landmarks == reweighted.landmarks).all()
+    assert kernel_objective(fit, rows) <= 1.0001 * kernel_objective(reweighted, rows)
+
+
+@pytest.mark.parametrize("spread", [0, 1])
+def test_a_loss_too_rough_for_newton_steps_is_still_minimised(spark, monkeypatch, spread):
+    points, labels = curved_sample(60, seed=9)
+    rows, learner = examples(spark, points, 100 + spread * labels), KernelSVR(n_landmarks=12)
+    reweighted = learner.fit(rows, INPUTS)
+    monkeypatch.setattr(svr, "_MAX_REWEIGHTED_ROWS", 0)
+    fit = learner.fit(rows, INPUTS)
+    assert fit.converged
+    assert kernel_objective(fit, rows) <= 1.01 * kernel_objective(reweighted, rows) + 1e-6
+
+
 def test_a_fit_that_runs_out_of_passes_says_so(spark, caplog):
     fit = LinearSVR(max_passes=2).fit(examples(spark, *curved_sample(50, seed=8)), INPUTS)
     assert not fit.converged and "not converged" in caplog.text

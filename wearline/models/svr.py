@@ -2,10 +2,12 @@
 
 Both minimise ``|w|^2 / 2 + C * sum(max(0, |residual| - epsilon))`` over all rows by iteratively
 reweighted least squares. An iteration is one Spark job that sums a weighted Gram matrix, whose
-size depends only on the number of basis functions.
+size depends only on the number of basis functions. On a large table the kernel fit takes Newton
+steps on the same objective, which need fewer and cheaper passes.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +22,7 @@ from wearline.functions.statistics import uniform
 from wearline.models.base import Regressor, resident
 from wearline.models.linear import LinearRegressor
 from wearline.models.moments import moments_of
-from wearline.operators.reduction import reduce_rows, to_matrix
+from wearline.operators.reduction import Summarise, reduce_rows, to_matrix
 from wearline.schema import PREDICTION, RUL
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,18 @@ _STEP = 1.8
 # Kernel directions weaker than this, relative to the strongest, are numerical noise.
 _MIN_EIGENVALUE = 1e-9
 
+# Beyond this many rows the kinks of the loss lie so densely that it is smooth enough for Newton.
+_MAX_REWEIGHTED_ROWS = 400_000
+
+# The curvature is that of the loss with its kinks rounded over this share of a typical error.
+_BAND = 0.05
+
+# This much curvature per typical error is added to every row's, to bound steps in sparse regions.
+_DAMPING = 0.15
+
+# The kernel values of this many rows stay in the processor's cache.
+_ROWS_PER_SLAB = 1000
+
 
 @dataclass(frozen=True, eq=False)
 class LinearSVRegressor(LinearRegressor):
@@ -92,19 +106,22 @@ class LinearSVR:
         return LinearSVRegressor(n_rows, float(fit[0]), fit[1:], objective, converged)
 
     def _minimise(
-        self, rows: DataFrame, basis: Callable[[np.ndarray], np.ndarray], directions: np.ndarray
+        self,
+        rows: DataFrame,
+        basis: Callable[[np.ndarray], np.ndarray],
+        directions: np.ndarray,
+        start: np.ndarray | None = None,
+        passes_done: int = 0,
     ) -> tuple[np.ndarray, float, bool]:
         """The best intercept and weights on ``basis``, their objective and whether it settled.
 
         The weights are ``directions @ w``, where ``w`` is the vector whose norm is penalised.
+        ``start`` is the intercept and ``w`` that ``passes_done`` earlier passes have reached.
         """
-        expand = np.zeros(np.add(directions.shape, 1))
-        expand[0, 0], expand[1:, 1:] = 1, directions
-        penalty = np.diag([0.0] + [1.0] * directions.shape[1])
-
-        current = np.zeros(len(penalty))
+        expand, penalty = _expansion_and_penalty(directions)
+        current = np.zeros(len(penalty)) if start is None else start
         best, lowest, settled = current, np.inf, False
-        for pass_no in range(self.max_passes):
+        for pass_no in range(passes_done, self.max_passes):
             summarise = partial(_weighted_sums, basis, expand @ current, self.epsilon, pass_no > 0)
             sums = reduce_rows(rows, summarise)
             objective = current @ penalty @ current / 2 + self.c * sums[-1, -1]
@@ -133,6 +150,13 @@ class KernelSVR(LinearSVR):
     n_landmarks: int = 256
     seed: int = SEED
 
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
+        """A large table is read where it lies in a few passes, so stage one that is costly."""
+        n_rows = examples.count()
+        if inputs and n_rows > _MAX_REWEIGHTED_ROWS:
+            return self._fit(examples.select(*inputs, RUL), n_rows, inputs)
+        return super().fit(examples, inputs)
+
     def _fit(self, rows: DataFrame, n_rows: int, inputs: Sequence[str]) -> Regressor:
         if not inputs:
             return super()._fit(rows, n_rows, inputs)
@@ -141,9 +165,47 @@ class KernelSVR(LinearSVR):
         kernel = partial(gaussian_kernel, landmarks=landmarks, gamma=gamma)
         strengths, axes = np.linalg.eigh(kernel(landmarks))
         kept = strengths > _MIN_EIGENVALUE * strengths[-1]
-        fit, _, converged = self._minimise(rows, kernel, axes[:, kept] / np.sqrt(strengths[kept]))
+        minimise = self._minimise_by_newton if n_rows > _MAX_REWEIGHTED_ROWS else self._minimise
+        fit, _, converged = minimise(rows, kernel, axes[:, kept] / np.sqrt(strengths[kept]))
         return KernelRegressor(n_rows, float(fit[0]), fit[1:], landmarks, gamma, converged)
 
+    def _minimise_by_newton(
+        self, rows: DataFrame, basis: Callable[[np.ndarray], np.ndarray], directions: np.ndarray
+    ) -> tuple[np.ndarray, float, bool]:
+        """``_minimise`` by damped Newton steps, from least squares on.
+
+        Each pass takes the exact objective and slope of all rows. The fit has settled once a step
+        promises less than ``tolerance``. A step that overshoots is halved. If steps stop paying
+        before then, reweighting goes on from the best fit.
+        """
+        expand, penalty = _expansion_and_penalty(directions)
+        sums = reduce_rows(rows, partial(_in_slabs, partial(_plain_sums, basis)))
+        gram, pull = expand.T @ sums[:-1, :-1] @ expand, expand.T @ sums[:-1, -1]
+        current, n_rows = np.linalg.solve(penalty + self.c * gram, self.c * pull), sums[0, 0]
+        error = math.sqrt(max(sums[-1, -1] + current @ (gram @ current - 2 * pull), 0) / n_rows)
+
+        best, lowest, n_passes = current, np.inf, 1
+        while n_passes < self.max_passes and error > _MIN_DISTANCE:
+            summarise = partial(_newton_sums, basis, expand @ current, self.epsilon, _BAND * error)
+            sums, n_passes = reduce_rows(rows, partial(_in_slabs, summarise)), n_passes + 1
+            objective = current @ penalty @ current / 2 + self.c * sums[-1, -1]
+            stalled = abs(lowest - objective) <= self.tolerance * objective
+            if objective < lowest:
+                best, lowest = current, objective
+            elif not stalled:
+                current = (best + current) / 2
+                continue
+            error = max(sums[-1, -1] / n_rows, _MIN_DISTANCE)
+            curvature = expand.T @ sums[:-1, :-1] @ expand + _DAMPING / error * gram
+            descent = self.c * expand.T @ sums[:-1, -1] - penalty @ current
+            step = np.linalg.solve(penalty + self.c * curvature, descent)
+            if error > _MIN_DISTANCE and descent @ step / 2 <= self.tolerance * lowest:
+                return expand @ best, float(lowest), True
+            if stalled:
+                break
+            current = current + step
+        return self._minimise(rows, basis, directions, best, n_passes)
+
     def _landmarks(self, points: DataFrame, n_rows: int) -> np.ndarray:
         """The distinct points with the lowest hashes, sought first among the very lowest."""
         draw, share = uniform(F.lit(self.seed), *points.columns), 4 * self.n_landmarks / n_rows
@@ -171,6 +233,47 @@ def _kernel_width(points: DataFrame) -> float:
     return float(1 / (len(points.columns) * variance)) if variance > 0 else 1.0
 
 
+def _expansion_and_penalty(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices that turn the intercept and ``w`` into a fit, and pick what is penalised."""
+    expand = np.zeros(np.add(directions.shape, 1))
+    expand[0, 0], expand[1:, 1:] = 1, directions
+    return expand, np.diag([0.0] + [1.0] * directions.shape[1])
+
+
+def _in_slabs(summarise: Summarise, batch: np.ndarray) -> np.ndarray:
+    return sum(map(summarise, np.array_split(batch, math.ceil(len(batch) / _ROWS_PER_SLAB))))
+
+
+def _plain_sums(basis: Callable[[np.ndarray], np.ndarray], batch: np.ndarray) -> np.ndarray:
+    """The Gram matrix of (1, basis, label)."""
+    design = np.column_stack([np.ones(len(batch)), basis(batch[:, :-1]), batch[:, -1]])
+    return design.T @ design
+
+
+def _newton_sums(
+    basis: Callable[[np.ndarray], np.ndarray],
+    fit: np.ndarray,
+    epsilon: float,
+    band: float,
+    batch: np.ndarray,
+) -> np.ndarray:
+    """The curvature of the loss at ``fit``; the last column has its descent, and then the loss.
+
+    Only the rows within ``band`` of an edge of the tube have any curvature.
+    """
+    values = basis(batch[:, :-1])
+    residuals = batch[:, -1] - fit[0] - values @ fit[1:]
+    losses = np.maximum(np.abs(residuals) - epsilon, 0)
+    signs = np.sign(residuals) * (losses > 0)
+    n_edges = sum(np.abs(residuals - edge) < band for edge in (-epsilon, epsilon))
+    near = np.flatnonzero(n_edges)
+    design = np.column_stack([np.ones(len(near)), values[near], np.zeros(len(near))])
+    design *= np.sqrt(n_edges[near] / (2 * band))[:, None]
+    sums = design.T @ design
+    sums[:, -1] = np.concatenate([[signs.sum()], signs @ values, [losses.sum()]])
+    return sums
+
+
 def _weighted_sums(
     basis: Callable[[np.ndarray], np.ndarray],
     fit: np.ndarray,

@@ -226,7 +226,8 @@ def _reduced(readings: DataFrame) -> DataFrame:
 
 def _fit_and_forecast(learner: Learner, name: str, data_dir: str, outputs: Outputs) -> DataFrame:
     spark = outputs.spark
-    model = TrainingSet.of(failed_fleet(spark, data_dir)).fit(learner, name)
+    examples = TrainingSet.of(failed_fleet(spark, data_dir))
+    model = (examples.staged() if isinstance(learner, KernelSVR) else examples).fit(learner, name)
     model.save(spark, outputs.path(f"models/{name}"))
     in_service, truth = fleet_in_service(spark, data_dir), service_truth(spark, data_dir)
     return _store_forecast(forecast(model, in_service, truth), outputs)
