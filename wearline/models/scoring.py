@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from wearline.defaults import BAND_WINDOW, WARNING_LEVEL
-from wearline.models.life import Model
+from wearline.models.life import LifeModel, Model
+from wearline.models.linear import LinearRegressor
 from wearline.operators.evaluation import score_forecast
 from wearline.operators.labels import attach_truth, end_of_life
 from wearline.operators.skew import lookup
 from wearline.operators.trajectories import uncertainty_band, warning_flags
-from wearline.runtime import materialize
+from wearline.runtime import materialize, stage
 from wearline.schema import READING_KEYS, TRUE_RUL, Keys
 
 
@@ -34,8 +35,11 @@ def trajectories(
     keys: Keys = READING_KEYS,
 ) -> DataFrame:
     """The prediction at every reading, with the variability band and the warning."""
-    banded = uncertainty_band(model.score_readings(in_service, keys), window, keys)
-    return warning_flags(banded, level)
+    scored = model.score_readings(in_service, keys)
+    # The band may read its input twice, and only a linear model is cheap enough to apply again.
+    if not (isinstance(model, LifeModel) and isinstance(model.regressor, LinearRegressor)):
+        scored = stage(scored)
+    return warning_flags(uncertainty_band(scored, window, keys), level)
 
 
 def score_trajectories(
