@@ -7,7 +7,7 @@ from pytest import approx
 from tests.support import root_mean_square, rows_of
 from tests.test_learners import INPUTS, curved_sample, examples, predictions
 from tests.test_model_jobs import SMALL_ENSEMBLES, write_deliveries
-from wearline.models.histogram_trees import TreeEnsemble
+from wearline.models.histogram_trees import BinnedRows, Tree, TreeEnsemble
 from wearline.models.life import LifeModel
 from wearline.models.scoring import trajectories
 from wearline.models.selection import BEST_MODEL
@@ -30,6 +30,43 @@ def fit_as_large(learner, rows) -> TreeEnsemble:
     return fit
 
 
+def random_tree(rng, n_inputs, depth) -> Tree:
+    features = rng.integers(n_inputs, size=2**depth, dtype=np.int32)
+    cuts = rng.integers(32, size=2**depth, dtype=np.uint8)
+    return Tree(features, cuts, rng.random(2**depth), rng.random(2**depth), np.zeros(n_inputs))
+
+
+@pytest.mark.parametrize("n_inputs", [1, 4, 5])
+@pytest.mark.parametrize("depth", [0, 1, 3, 8, 9, 12])
+def test_rows_are_routed_and_tallied_as_if_taken_one_by_one(n_inputs, depth):
+    rng, n_rows = np.random.default_rng(depth), 60_003
+    tree, drawn = random_tree(rng, n_inputs, depth), rng.random(n_rows) < 0.6
+    bins = rng.integers(32, size=(n_inputs, n_rows), dtype=np.uint8)
+    amounts, nodes = rng.integers(121, size=n_rows) + 1j, np.ones(n_rows, int)
+    for _ in range(depth):
+        nodes = 2 * nodes + (bins[tree.features[nodes], np.arange(n_rows)] > tree.cuts[nodes])
+    leaves, rows = nodes - 2**depth, BinnedRows(bins)
+    assert (tree.predict(rows) == tree.values[leaves]).all()
+
+    is_smaller = tree.sizes[leaves] <= tree.sizes[(leaves ^ 1) % 2**depth]
+    for among, counted in ((None, is_smaller), (drawn, is_smaller & drawn)):
+        tallied, expected = tree.empty_histogram(), tree.empty_histogram()
+        for cells, column in zip(expected, bins):
+            np.add.at(cells, (leaves[counted] // 2, column[counted]), amounts[counted])
+        chosen, pairs = tree.to_tally(rows, among)
+        rows.add_to(tallied, chosen, pairs, amounts[chosen])
+        assert (tallied == expected).all()
+
+
+def test_trees_share_the_comparison_for_a_split_that_they_have_in_common(monkeypatch):
+    rng, packbits, compared = np.random.default_rng(0), np.packbits, []
+    monkeypatch.setattr(np, "packbits", lambda flags: compared.append(1) or packbits(flags))
+    rows = BinnedRows(rng.integers(32, size=(3, 100), dtype=np.uint8))
+    for _ in range(10):
+        random_tree(rng, 3, 8).predict(rows)
+    assert len(compared) == 3 * 32
+
+
 def test_a_large_forest_weighs_inputs_as_mllib_does_and_bootstraps_all_rows(spark):
     rows, forest = examples(spark, *curved_sample(3000, seed=1)), RandomForest(3, 4)
     fit = fit_as_large(forest, rows)

@@ -3,6 +3,7 @@
 The method is MLlib's: an input is cut into up to 32 bins, and a node takes the cut that removes the
 most squared error. A pass is far cheaper, though. Rows are cached as blocks with one byte per
 input, and only the smaller child of a node is tallied, since its sibling is the rest of the parent.
+Near the root, rows are routed as sets of bits, and two inputs are tallied in one step.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ MAX_DEPTH = 14
 
 _BINS = 32
 _ROWS_FOR_BIN_EDGES = 20_000
-_BATCHES_PER_BLOCK = 6
+_BATCHES_PER_BLOCK = 24
 
 # A forest task ships histograms of every node however few rows it has, so it is given many.
 _ROWS_PER_FOREST_TASK = 4_000_000
@@ -50,8 +51,11 @@ _MAX_ROWS_PER_BOOSTING_TASK = 10_000_000
 # Residuals follow from the last round's. This often they follow from the labels, to cut lineage.
 _ROUNDS_PER_LINEAGE = 20
 
-# Down to this level, comparing whole columns node by node beats looking up each row's node.
-_NARROW_LEVELS = 6
+# Down to this level, a bit for every row and node beats looking up each row's node.
+_NARROW_LEVELS = 8
+
+# A joint histogram of two inputs halves the additions, which pays if its cells get this many rows.
+_MIN_ROWS_PER_JOINT_CELL = 2
 
 # Means that differ by less are equal but for rounding.
 _MIN_CONTRAST = 1e-9
@@ -60,6 +64,53 @@ _MIN_CONTRAST = 1e-9
 Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
 
 
+class BinnedRows:
+    """The ``bins`` (input, row) of some rows, and what several trees can share of their reading."""
+
+    def __init__(self, bins: np.ndarray):
+        self.bins = bins
+        self._above = {}
+
+    def __len__(self) -> int:
+        return self.bins.shape[1]
+
+    def above(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each split, one packed bit per row: whether its bin is above the cut."""
+        splits = list(zip(features.tolist(), cuts.tolist()))
+        for feature, cut in set(splits).difference(self._above):
+            self._above[feature, cut] = np.packbits(self.bins[feature] > cut)
+        return np.array([self._above[split] for split in splits])
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """The joint bins of inputs 0 and 1, 2 and 3, and so on, without an odd last input."""
+        joint = self.bins[:-1:2].astype(np.uint16)
+        joint *= _BINS
+        joint += self.bins[1::2]
+        return joint
+
+    def add_to(
+        self, histogram: np.ndarray, chosen: np.ndarray, nodes: np.ndarray, amounts: np.ndarray
+    ) -> None:
+        """Add the ``amounts`` of the ``chosen`` rows to their ``nodes``, for every input."""
+
+        def add(cells: np.ndarray, first_cells: np.ndarray, column: np.ndarray) -> None:
+            bins = column if len(chosen) == len(column) else column.take(chosen)
+            np.add.at(cells.ravel(), first_cells + bins, amounts)
+
+        n_nodes, n_paired = histogram.shape[1], 0
+        if len(chosen) >= _MIN_ROWS_PER_JOINT_CELL * n_nodes * _BINS**2:
+            first_cells, n_paired = nodes * _BINS**2, 2 * len(self.pairs)
+            for i, column in enumerate(self.pairs):
+                joint = np.zeros((n_nodes, _BINS, _BINS), complex)
+                add(joint, first_cells, column)
+                histogram[2 * i] += joint.sum(axis=2)
+                histogram[2 * i + 1] += joint.sum(axis=1)
+        first_cells = nodes * _BINS
+        for cells, column in zip(histogram[n_paired:], self.bins[n_paired:]):
+            add(cells, first_cells, column)
+
+
 @dataclass(frozen=True, eq=False)
 class Tree:
     """A full binary tree whose node ``k``, from 1, has the children ``2k`` and ``2k + 1``.
@@ -84,43 +135,62 @@ class Tree:
         blanks = (np.zeros(1, kind) for kind in (np.int32, np.uint8, float, float))
         return cls(*blanks, np.zeros(n_inputs))
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row, numbered from 0."""
-        depth, n_rows = len(self.values).bit_length() - 1, bins.shape[1]
-        nodes = np.ones(n_rows, np.uint8)
-        for level in range(min(depth, _NARROW_LEVELS)):
-            right = np.zeros(n_rows, bool)
-            for node in range(2**level, 2 ** (level + 1)):
-                right |= (nodes == node) & (bins[self.features[node]] > self.cuts[node])
-            nodes += nodes + right.view(np.uint8)
-        nodes = nodes.astype(np.intp)
-        for _ in range(_NARROW_LEVELS, depth):
-            places = (self.features * np.intp(n_rows)).take(nodes)
-            places += np.arange(n_rows)
-            right = bins.take(places) > self.cuts.take(nodes)
+    def leaves(self, rows: BinnedRows, chosen: np.ndarray | None = None) -> np.ndarray:
+        """The leaf of each row, or of the ``chosen`` ones, numbered from 0."""
+        nodes = self._narrow_nodes(rows)
+        nodes = (nodes if chosen is None else nodes.take(chosen)).astype(np.intp)
+        if self._depth <= _NARROW_LEVELS:
+            return nodes
+        chosen = np.arange(len(rows)) if chosen is None else chosen
+        starts = self.features * np.intp(len(rows))
+        nodes += 2**_NARROW_LEVELS
+        for _ in range(_NARROW_LEVELS, self._depth):
+            places = starts.take(nodes)
+            places += chosen
+            right = rows.bins.take(places) > self.cuts.take(nodes)
             nodes += nodes
             nodes += right
         nodes -= len(self.values)
         return nodes
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
+    def _narrow_nodes(self, rows: BinnedRows) -> np.ndarray:
+        """Where each row stands after the narrow levels, numbered from 0."""
+        nodes = np.zeros(len(rows), np.uint8)
+        members = np.full((1, math.ceil(len(rows) / 8)), 255, np.uint8)
+        n_levels = min(self._depth, _NARROW_LEVELS)
+        for level in range(n_levels):
+            splits = slice(2**level, 2 ** (level + 1))
+            right = rows.above(self.features[splits], self.cuts[splits])
+            right &= members
+            nodes += nodes
+            nodes += np.unpackbits(np.bitwise_or.reduce(right), count=len(rows))
+            if level + 1 < n_levels:
+                parents, members = members, np.empty((2 * len(right), right.shape[1]), np.uint8)
+                np.bitwise_xor(parents, right, out=members[::2])
+                members[1::2] = right
+        return nodes
+
+    def predict(self, rows: BinnedRows) -> np.ndarray:
         """The value of each row's leaf."""
-        return self.values.take(self.leaves(bins))
+        return self.values.take(self.leaves(rows))
 
     def empty_histogram(self) -> np.ndarray:
         """A histogram with one node for each pair of leaves."""
         return np.zeros((len(self.gains), (len(self.values) + 1) // 2, _BINS), complex)
 
-    def tally(
-        self, histogram: np.ndarray, bins: np.ndarray, targets: np.ndarray, weights: np.ndarray
-    ) -> None:
-        """Add the rows in the smaller leaf of each pair to ``histogram``."""
-        leaves = self.leaves(bins)
-        rows = np.flatnonzero(self._is_smaller.take(leaves) & (weights > 0))
-        first_cells = (leaves.take(rows) >> 1) * _BINS
-        amounts = (targets.take(rows) + 1j) * weights.take(rows)
-        for cells, column in zip(histogram, bins):
-            np.add.at(cells.ravel(), first_cells + column.take(rows), amounts)
+    def to_tally(
+        self, rows: BinnedRows, drawn: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows, or the ``drawn`` ones, in the smaller leaf of a pair, and the pair of each."""
+        if drawn is not None and self._depth > _NARROW_LEVELS:
+            chosen = np.flatnonzero(drawn)
+            leaves = self.leaves(rows, chosen)
+            smaller = np.flatnonzero(self._is_smaller.take(leaves))
+            return chosen.take(smaller), leaves.take(smaller) >> 1
+        leaves = self.leaves(rows)
+        is_smaller = self._is_smaller.take(leaves)
+        chosen = np.flatnonzero(is_smaller if drawn is None else is_smaller & drawn)
+        return chosen, leaves.take(chosen) >> 1
 
     def deepened(self, tallied: np.ndarray, parents: np.ndarray) -> tuple[Tree, np.ndarray]:
         """The tree with each leaf split at its best cut, and the histogram of those leaves."""
@@ -144,6 +214,10 @@ class Tree:
         )
         return tree, histogram
 
+    @property
+    def _depth(self) -> int:
+        return len(self.values).bit_length() - 1
+
     @cached_property
     def _is_smaller(self) -> np.ndarray:
         if len(self.sizes) == 1:
@@ -173,8 +247,9 @@ class TreeEnsemble(Regressor):
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         @F.arrow_udf("double")
         def votes(readings: pa.Array) -> pa.Array:
-            bins = _binned(to_matrix(pa.RecordBatch.from_struct_array(readings)), self.edges)
-            return pa.array(sum(tree.predict(bins) for tree in self.trees) / self.divisor)
+            points = to_matrix(pa.RecordBatch.from_struct_array(readings))
+            binned = BinnedRows(_binned(points, self.edges))
+            return pa.array(sum(tree.predict(binned) for tree in self.trees) / self.divisor)
 
         prediction = votes(F.struct(*map(quoted, inputs)))
         return rows.withColumn(PREDICTION, F.when(has_all(inputs), prediction))
@@ -183,9 +258,10 @@ class TreeEnsemble(Regressor):
         """The mean squared error of a boosted fit after each of its trees, from one pass."""
 
         def summarise(batch: np.ndarray) -> np.ndarray:
-            bins, residuals, sums = _binned(batch, self.edges), batch[:, -1], [len(batch)]
+            rows = BinnedRows(_binned(batch, self.edges))
+            residuals, sums = batch[:, -1], [len(batch)]
             for tree in self.trees:
-                residuals = residuals - tree.predict(bins)
+                residuals = residuals - tree.predict(rows)
                 sums.append(np.square(residuals).sum())
             return np.array(sums)
 
@@ -250,11 +326,15 @@ def _grow_grove(blocks: RDD, n_inputs: int, depth: int, salts: np.ndarray) -> li
 def _tally_grove(trees: Sequence[Tree], salts: np.ndarray, blocks: Iterable[Block]) -> Iterator:
     at_most = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
     poisson = np.searchsorted(at_most * 2**16, np.arange(2**16) + 0.5).astype(np.uint8)
+    lowest_drawn = np.uint32(np.count_nonzero(poisson == 0) << 16)
     histograms = [tree.empty_histogram() for tree in trees]
     for bins, labels, hashes in blocks:
-        labels = np.trunc(labels / _LABEL_STEP) * _LABEL_STEP
+        rows, amounts = BinnedRows(bins), np.trunc(labels / _LABEL_STEP) * _LABEL_STEP + 1j
         for tree, (factor, shift), histogram in zip(trees, salts, histograms):
-            tree.tally(histogram, bins, labels, poisson.take((hashes * factor + shift) >> 16))
+            draws = hashes * factor + shift
+            chosen, nodes = tree.to_tally(rows, draws >= lowest_drawn)
+            weights = poisson.take(draws.take(chosen) >> 16)
+            rows.add_to(histogram, chosen, nodes, amounts.take(chosen) * weights)
     return ((i, (False, _compact(histogram))) for i, histogram in enumerate(histograms))
 
 
@@ -310,14 +390,17 @@ def _grow_tree(blocks: RDD, n_inputs: int, depth: int) -> Tree:
 def _tally_tree(tree: Tree, blocks: Iterable[Block]) -> Iterator:
     histogram = tree.empty_histogram()
     for bins, targets, _ in blocks:
-        tree.tally(histogram, bins, targets, np.ones(len(targets), np.uint8))
+        rows = BinnedRows(bins)
+        chosen, nodes = tree.to_tally(rows)
+        rows.add_to(histogram, chosen, nodes, targets.take(chosen) + 1j)
     yield _compact(histogram)
 
 
 def _corrected(trees: Sequence[Tree], block: Block) -> Block:
     bins, residuals, _ = block
+    rows = BinnedRows(bins)
     for tree in trees:
-        residuals = residuals - tree.predict(bins)
+        residuals = residuals - tree.predict(rows)
     return bins, residuals, None
 
 
