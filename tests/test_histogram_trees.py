@@ -7,11 +7,14 @@ from pytest import approx
 from tests.support import root_mean_square, rows_of
 from tests.test_learners import INPUTS, curved_sample, examples, predictions
 from tests.test_model_jobs import SMALL_ENSEMBLES, write_deliveries
+from wearline.models import histogram_trees
 from wearline.models.histogram_trees import BinnedRows, Tree, TreeEnsemble
 from wearline.models.life import LifeModel
 from wearline.models.scoring import trajectories
-from wearline.models.selection import BEST_MODEL
+from wearline.models.selection import BEST_MODEL, fit_candidates
+from wearline.models.training import TrainingSet
 from wearline.models.trees import MLLIB_ROWS_SETTING, RandomForest, boosted_trees
+from wearline.operators.profile import ChannelProfile
 from wearline.plans import studies, tuning
 from wearline.runtime import settings
 from wearline.schema import PREDICTION
@@ -105,6 +108,22 @@ def test_large_boosting_has_the_error_curve_of_mllib(boosted_both_ways):
     assert fit.errors_by_round(rows, INPUTS) == approx(by_mllib.errors_by_round(rows, INPUTS))
 
 
+def test_candidates_share_one_binning_and_grow_the_trees_they_do_alone(spark, outputs, monkeypatch):
+    rows = examples(spark, *curved_sample(500, seed=6))
+    learners = {"forest": RandomForest(1, 2), "boosted": boosted_trees(2, 2)}
+    training = TrainingSet(rows, ChannelProfile(500, dict.fromkeys(INPUTS, (0.0, 1.0)), INPUTS))
+    bin_edges, binnings = histogram_trees._bin_edges, []
+    monkeypatch.setattr(
+        histogram_trees, "_bin_edges", lambda *args: binnings.append(1) or bin_edges(*args)
+    )
+    with beyond_mllib(spark):
+        models = fit_candidates(learners, training, outputs.path("models"))
+    assert len(binnings) == 1
+    for model in models:
+        alone = fit_as_large(learners[model.name], rows)
+        assert predictions(model.regressor, rows) == predictions(alone, rows)
+
+
 def saved_kinds(outputs, folder, *names) -> set[type]:
     paths = (outputs.path(f"{folder}/{name}") for name in names)
     return {type(LifeModel.load(outputs.spark, path).regressor) for path in paths}

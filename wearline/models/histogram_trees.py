@@ -9,6 +9,7 @@ Near the root, rows are routed as sets of bits, and two inputs are tallied in on
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, fields, replace
@@ -26,7 +27,7 @@ from wearline.functions.statistics import uniform
 from wearline.models.base import Regressor
 from wearline.operators.readings import has_all
 from wearline.operators.reduction import pack, reduce_rows, to_matrix, unpack
-from wearline.runtime import concurrently, small_frame
+from wearline.runtime import concurrently, materialize, small_frame
 from wearline.schema import PREDICTION, RUL
 
 # A level is an array with a place for every possible node, which deeper trees would outgrow.
@@ -281,29 +282,51 @@ class TreeEnsemble(Regressor):
         return cls(saved["n_train"], np.array(saved["edges"]), trees, saved["divisor"])
 
 
+@dataclass(frozen=True, eq=False)
+class BinnedTable:
+    """All ``n_rows`` examples, binned at the ``edges`` and stored as packed ``batches``."""
+
+    n_rows: int
+    edges: np.ndarray
+    batches: DataFrame
+
+
+class Binner:
+    """Bins the ``inputs`` of some ``examples`` once per seed, for any number of concurrent fits."""
+
+    def __init__(self, examples: DataFrame, inputs: Sequence[str]):
+        self._examples = examples
+        self._inputs = inputs
+        self._lock = threading.Lock()
+        self._tables = {}
+
+    def table(self, n_rows: int, seed: int) -> BinnedTable:
+        """The binned examples, of which there are ``n_rows``."""
+        with self._lock:
+            if seed not in self._tables:
+                edges = _bin_edges(self._examples, self._inputs, n_rows, seed)
+                batches = materialize(_binned_batches(self._examples, self._inputs, edges))
+                self._tables[seed] = BinnedTable(n_rows, edges, batches)
+            return self._tables[seed]
+
+
 def grow_forest(
-    examples: DataFrame,
-    inputs: Sequence[str],
-    n_rows: int,
-    trees: int,
-    depth: int,
-    seed: int,
-    memory_mb: int,
+    table: BinnedTable, trees: int, depth: int, seed: int, memory_mb: int
 ) -> TreeEnsemble:
-    """Grow each tree on its own Poisson bootstrap of all ``n_rows`` examples.
+    """Grow each tree on its own Poisson bootstrap of all rows of the ``table``.
 
     Trees are grown side by side in groves, whose histograms take half of ``memory_mb`` in a task.
     """
-    edges = _bin_edges(examples, inputs, n_rows, seed)
+    n_rows, edges = table.n_rows, table.edges
     salts = np.random.default_rng(seed).integers(2**32, size=(trees, 2), dtype=np.uint32) | 1
-    histogram_mb = len(inputs) * 2 ** (depth - 1) * _BINS * np.dtype(complex).itemsize / 2**20
+    histogram_mb = len(edges) * 2 ** (depth - 1) * _BINS * np.dtype(complex).itemsize / 2**20
     n_groves = max(_MIN_GROVES, math.ceil(2 * trees * histogram_mb / memory_mb))
     n_tasks = max(_MIN_FOREST_TASKS, math.ceil(n_rows / _ROWS_PER_FOREST_TASK))
-    with _blocks(examples, inputs, edges, n_tasks) as blocks:
+    with _blocks(table, n_tasks) as blocks:
         groves = np.array_split(salts, min(trees, n_groves))
-        fits = (partial(_grow_grove, blocks, len(inputs), depth, grove) for grove in groves)
+        fits = (partial(_grow_grove, blocks, len(edges), depth, grove) for grove in groves)
         at_once = math.ceil(blocks.context.defaultParallelism / n_tasks) + 1
-        grown = concurrently(examples.sparkSession, fits, at_once)
+        grown = concurrently(table.batches.sparkSession, fits, at_once)
     return TreeEnsemble(n_rows, edges, [tree for grove in grown for tree in grove], trees)
 
 
@@ -349,24 +372,16 @@ def _split_grove(trees: Sequence[Tree], goes_on: bool, histograms: Iterable) ->
         yield i, (tree.arrays, _compact(histogram) if goes_on else None)
 
 
-def boost(
-    examples: DataFrame,
-    inputs: Sequence[str],
-    n_rows: int,
-    rounds: int,
-    depth: int,
-    rate: float,
-    seed: int,
-) -> TreeEnsemble:
-    """Fit each tree to the residuals of all ``n_rows`` examples. The first has full weight."""
-    edges, trees = _bin_edges(examples, inputs, n_rows, seed), []
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+def boost(table: BinnedTable, rounds: int, depth: int, rate: float) -> TreeEnsemble:
+    """Fit each tree to the residuals of all rows of the ``table``. The first has full weight."""
+    n_rows, edges, trees = table.n_rows, table.edges, []
+    cores = table.batches.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_rows / cores / _MAX_ROWS_PER_BOOSTING_TASK)
     n_tasks = min(waves * cores, math.ceil(n_rows / _MIN_ROWS_PER_BOOSTING_TASK))
-    with _blocks(examples, inputs, edges, n_tasks) as labelled, _replaceable_cache() as cache:
+    with _blocks(table, n_tasks) as labelled, _replaceable_cache() as cache:
         residuals = labelled
         for round_no in range(1, rounds + 1):
-            tree = _grow_tree(residuals, len(inputs), depth)
+            tree = _grow_tree(residuals, len(edges), depth)
             trees.append(replace(tree, values=rate * tree.values) if trees else tree)
             if round_no % _ROUNDS_PER_LINEAGE:
                 residuals = cache(residuals.map(partial(_corrected, trees[-1:])))
@@ -425,26 +440,29 @@ def _binned(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([flags.view(np.uint8).sum(axis=0, dtype=np.uint8) for flags in above])
 
 
-@contextmanager
-def _blocks(
-    examples: DataFrame, inputs: Sequence[str], edges: np.ndarray, n_tasks: int
-) -> Iterator[RDD]:
-    """Bin the examples where they lie, deal them over ``n_tasks`` and cache them as blocks."""
+def _binned_batches(examples: DataFrame, inputs: Sequence[str], edges: np.ndarray) -> DataFrame:
+    """Bin the examples where they lie. Each row of the result holds a batch of them."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(to_matrix, batches):
             arrays = (_binned(rows, edges), rows[:, -2], rows[:, -1].astype(np.uint32))
             yield pa.record_batch([[pack(array)] for array in arrays], ["bins", "labels", "hashes"])
 
+    row_hash = F.shiftrightunsigned(F.xxhash64(*map(quoted, examples.columns)), 32)
+    rows = examples.select(*map(quoted, inputs), RUL, row_hash.alias("_hash"))
+    return rows.mapInArrow(encode, "bins binary, labels binary, hashes binary")
+
+
+@contextmanager
+def _blocks(table: BinnedTable, n_tasks: int) -> Iterator[RDD]:
+    """Deal the batches over ``n_tasks`` and cache them as blocks."""
+
     def decode(batches: Iterator) -> Iterator[Block]:
         while some := list(islice(batches, _BATCHES_PER_BLOCK)):
             yield tuple(np.hstack([unpack(cell) for cell in column]) for column in zip(*some))
 
-    row_hash = F.shiftrightunsigned(F.xxhash64(*map(quoted, examples.columns)), 32)
-    rows = examples.select(*map(quoted, inputs), RUL, row_hash.alias("_hash"))
-    encoded = rows.mapInArrow(encode, "bins binary, labels binary, hashes binary")
     with _replaceable_cache() as cache:
-        yield cache(encoded.repartition(n_tasks).rdd.mapPartitions(decode))
+        yield cache(table.batches.repartition(n_tasks).rdd.mapPartitions(decode))
 
 
 @contextmanager

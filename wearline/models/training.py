@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.defaults import BOOSTING_ROUNDS, FOREST_TREES, N_FOLDS, RUL_CAP
 from wearline.models.base import Learner
+from wearline.models.histogram_trees import Binner
 from wearline.models.life import LifeModel
 from wearline.models.linear import LeastSquares
 from wearline.models.svr import KernelSVR
-from wearline.models.trees import RandomForest, boosted_trees
+from wearline.models.trees import BoostingLearner, RandomForest, boosted_trees
 from wearline.operators.labels import cap_rul, profile_and_label
 from wearline.operators.profile import ChannelProfile, Ranges
 from wearline.operators.readings import complete
@@ -37,6 +38,10 @@ class TrainingSet:
 
     examples: DataFrame
     profile: ChannelProfile
+    _binner: Binner = field(init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "_binner", Binner(self.examples, self.features))
 
     @classmethod
     def of(
@@ -56,8 +61,11 @@ class TrainingSet:
         return list(self.profile.live)
 
     def fit(self, learner: Learner, name: str) -> LifeModel:
-        """Train a model on all examples."""
-        regressor = learner.fit(self.examples, self.features)
+        """Train a model on all examples. The tree ensembles of one set share its binned rows."""
+        if isinstance(learner, RandomForest | BoostingLearner):
+            regressor = learner.fit(self.examples, self.features, self._binner)
+        else:
+            regressor = learner.fit(self.examples, self.features)
         return LifeModel(name, self.profile.feature_ranges, regressor)
 
     def extended(self, labelled: DataFrame, keys: Keys = READING_KEYS) -> TrainingSet:

@@ -30,6 +30,7 @@ from wearline.defaults import (
 from wearline.functions.sqltext import quoted
 from wearline.models import histogram_trees
 from wearline.models.base import TASKS_FOR_SMALL_INPUTS, Regressor, resident, task_count
+from wearline.models.histogram_trees import Binner
 from wearline.operators.readings import has_all
 from wearline.runtime import concurrently, shared_folder
 from wearline.schema import PREDICTION, RUL
@@ -113,13 +114,15 @@ def _with_settings(stage: Params) -> str:
 class BoostingLearner(MLlibLearner):
     """A ``GBTRegressor`` under squared error; on a large table its trees come from histograms."""
 
-    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
+    def fit(
+        self, examples: DataFrame, inputs: Sequence[str], binner: Binner | None = None
+    ) -> Regressor:
         booster, n_rows = self.estimator, examples.count()
         rounds, depth, rate = booster.getMaxIter(), booster.getMaxDepth(), 2 * booster.getStepSize()
         if not _outgrows_mllib(examples, inputs, n_rows, depth):
             return super().fit(examples, inputs)
-        seed = booster.getSeed()
-        return histogram_trees.boost(examples, inputs, n_rows, rounds, depth, rate, seed)
+        table = (binner or Binner(examples, inputs)).table(n_rows, booster.getSeed())
+        return histogram_trees.boost(table, rounds, depth, rate)
 
 
 def boosted_trees(
@@ -190,11 +193,14 @@ class RandomForest:
     groves: int | None = None
     memory_mb: int = FOREST_MEMORY_MB
 
-    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> Regressor:
+    def fit(
+        self, examples: DataFrame, inputs: Sequence[str], binner: Binner | None = None
+    ) -> Regressor:
         n_rows = examples.count()
         if not self.groves and _outgrows_mllib(examples, inputs, n_rows, self.depth):
+            table = (binner or Binner(examples, inputs)).table(n_rows, self.seed)
             return histogram_trees.grow_forest(
-                examples, inputs, n_rows, self.trees, self.depth, self.seed, self.memory_mb
+                table, self.trees, self.depth, self.seed, self.memory_mb
             )
         with resident(examples, [RUL, *inputs], _MIN_ROWS_PER_FOREST_TASK) as (rows, n_rows):
             if n_rows == 0:
